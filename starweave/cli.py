@@ -54,16 +54,17 @@ def build_parser() -> argparse.ArgumentParser:
         prog="starweave", description="Recommendation jobs over star ratings, on Spark."
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in _public_functions(JOB_MODULES):
+    for job in public_functions(JOB_MODULES):
         _add_command(commands, job, rows_shown=0)
     query = commands.add_parser("query", help="Run a ready-made analysis of a dataset folder.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
-    for analysis in _public_functions(QUERY_MODULES):
+    for analysis in public_functions(QUERY_MODULES):
         _add_command(queries, analysis, rows_shown=20)
     return parser
 
 
-def _public_functions(modules: Sequence[ModuleType]) -> list[Callable]:
+def public_functions(modules: Sequence[ModuleType]) -> list[Callable]:
+    """The functions that these modules define for others to call."""
     return [
         function
         for module in modules

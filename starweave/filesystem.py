@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_names(spark: SparkSession, path: str) -> int:
+    """The length of ``list_names``, which is far quicker to get than the names themselves."""
+    system, location = _locate(spark, path)
+    return len(system.listStatus(location)) if system.exists(location) else 0
+
+
+def folder_bytes(spark: SparkSession, folders: Iterable[str]) -> int:
+    """The total size of the files in these folders."""
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     system, location = _locate(spark, path)

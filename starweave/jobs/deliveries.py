@@ -1,4 +1,4 @@
-"""The hybrid job run from raw deliveries, again and again, on a store that keeps what came before."""
+"""The hybrid job run from raw deliveries, on a store that keeps what earlier runs took in."""
 
 from pyspark.sql import DataFrame, SparkSession
 

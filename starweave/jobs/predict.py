@@ -27,7 +27,11 @@ def predict_with_neighbors(
     output_path: str,
     settings: NeighborSettings = NeighborSettings(),
 ) -> DataFrame:
-    """Predict every request from the user's ratings of correlated businesses, and write CSV."""
+    """Predict every request from the user's ratings of correlated businesses, and write CSV.
+
+    Without such ratings the business's mean is predicted, for an unknown business the user's
+    mean, and the default if both are unknown. A pair requested twice is answered twice.
+    """
     requests = read_requests(spark, requests_path)
     model = NeighborModel.fit(read_ratings(spark, ratings_path), settings)
     return _publish(model.answer(requests), output_path)
@@ -40,7 +44,11 @@ def predict_with_trees(
     output_path: str,
     params: BoostingParams = BoostingParams(),
 ) -> DataFrame:
-    """Predict every request with boosted trees over the profile features, and write CSV."""
+    """Predict every request with boosted trees over the profile features, and write CSV.
+
+    The features are the review counts and star averages of the user and of the business. An id
+    that training doesn't know counts as having no reviews and 2.5 stars.
+    """
     data, requests = Dataset(spark, input_dir), read_requests(spark, requests_path)
     model = ProfileModel.fit(data.train, data.profiles, params)
     return _publish(model.predict(requests).select(*requests.columns, "prediction"), output_path)
@@ -54,7 +62,11 @@ def predict_with_hybrid(
     settings: NeighborSettings = BLEND_SETTINGS,
     params: BoostingParams = BoostingParams(),
 ) -> DataFrame:
-    """Predict each distinct pair by blending neighbours and trees, and write CSV."""
+    """Predict each distinct pair by blending neighbours and trees, and write CSV.
+
+    Neighbours are trusted in proportion to how much the user has rated: fully for the busiest
+    user among the requests, and not at all for a new one.
+    """
     data, requests = Dataset(spark, input_dir), read_requests(spark, requests_path)
     model = HybridModel.fit(data.train, data.profiles, settings, params)
     predictions = model.predict_pairs(requests)

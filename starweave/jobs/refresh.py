@@ -22,25 +22,7 @@ from starweave.schema import BUSINESS, BUSINESS_PAIR, PAIR
 from starweave.sources.merge import replace_rows
 from starweave.sources.readers import read_feed, read_ratings, read_requests
 from starweave.sources.store import StoredTable
-
-_BUSINESS_PAIR_COLUMNS = "business_id1 string, business_id2 string"
-
-
-def similar_pairs_table(spark: SparkSession, path: str) -> StoredTable:
-    """All pairs of businesses with similar raters."""
-    return StoredTable(spark, path, f"{_BUSINESS_PAIR_COLUMNS}, similarity double", BUSINESS_PAIR)
-
-
-def weights_table(spark: SparkSession, path: str) -> StoredTable:
-    """All positive correlations between businesses."""
-    columns = f"{_BUSINESS_PAIR_COLUMNS}, n_common bigint, weight double"
-    return StoredTable(spark, path, columns, BUSINESS_PAIR)
-
-
-def predictions_table(spark: SparkSession, path: str) -> StoredTable:
-    """The neighbour prediction of each requested pair."""
-    columns = "user_id string, business_id string, prediction double, source string"
-    return StoredTable(spark, path, columns, PAIR)
+from starweave.sources.tables import predictions_table, similar_pairs_table, weights_table
 
 
 def store_similar_pairs(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.functions.minhash import N_BANDS, N_HASHES
 from starweave.operators.jaccard import MIN_SIMILARITY, Threshold
 from starweave.operators.lsh import RankHasher, banded_similar_pairs, bucket_index
 from starweave.plans.scratch import materialize
@@ -15,11 +16,18 @@ def find_similar_businesses(
     ratings_path: str,
     output_path: str,
     threshold: float = MIN_SIMILARITY,
+    n_hashes: int = N_HASHES,
+    n_bands: int = N_BANDS,
     seed: int = 0,
 ) -> DataFrame:
-    """Write the business pairs with similar rater sets as sorted CSV."""
+    """Write the business pairs with similar rater sets as sorted CSV.
+
+    MinHash bands propose the pairs and the whole rater sets confirm them, so every similarity is
+    exact. A few pairs near the threshold are missed; more bands miss fewer and take longer.
+    """
     ratings = read_ratings(spark, ratings_path)
-    pairs = materialize(banded_similar_pairs(ratings, Threshold(threshold), seed=seed))
+    found = banded_similar_pairs(ratings, Threshold(threshold), n_hashes, n_bands, seed)
+    pairs = materialize(found)
     write_similar_pairs(pairs, output_path)
     return pairs
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.co_ratings import co_rating_moments, pearson_weights
 from starweave.operators.dictionaries import encode_ratings, id_dictionary
+from starweave.operators.features import FeatureTables
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.neighbors import NeighborModel, NeighborSettings
 from starweave.operators.ratings import both_kinds
@@ -11,6 +12,7 @@ from starweave.operators.recommendations import recommend
 from starweave.operators.sketches import add_raters, estimated_count, summarize_raters
 from starweave.plans.concurrency import map_concurrently
 from starweave.schema import SIDES, Side
+from starweave.sources.dataset import Dataset
 from starweave.sources.readers import read_feed, read_ratings
 from starweave.sources.sinks import write_table
 
@@ -35,6 +37,15 @@ def build_encoded_ratings(spark: SparkSession, ratings_path: str, output_dir: st
     return write_table(encoded, f"{output_dir}/ratings")
 
 
+def build_training_features(spark: SparkSession, input_dir: str, output_path: str) -> DataFrame:
+    """Write the labelled feature rows that the trees learn from, and log how many are left out."""
+    data = Dataset(spark, input_dir)
+    features = FeatureTables.build(data.train, data.profiles)
+    rows = write_table(features.for_training(data.train), output_path)
+    features.report_unprofiled(rows.count())
+    return rows
+
+
 def build_co_rating_sums(
     spark: SparkSession, ratings_path: str, output_path: str, min_common: int = 2
 ) -> DataFrame:

@@ -15,13 +15,7 @@ from starweave.sources import parsers
 from starweave.sources.dataset import Dataset
 from starweave.sources.merge import merge_rows
 from starweave.sources.readers import read_lines, read_ratings
-from starweave.sources.store import StoredTable, profile_table
-
-
-def current_ratings_table(spark: SparkSession, store_dir: str) -> StoredTable:
-    """Each user's current stars for each business."""
-    columns = "user_id string, business_id string, stars double"
-    return StoredTable(spark, f"{store_dir}/current_ratings", columns, PAIR)
+from starweave.sources.tables import current_ratings_table, profile_table
 
 
 def store_ratings(spark: SparkSession, ratings_path: str, store_dir: str) -> None:
@@ -54,7 +48,8 @@ def upsert_profiles(spark: SparkSession, delivery_dir: str, store_dir: str) -> D
     def merge(side: Side) -> DataFrame:
         lines = read_lines(spark, delivery.path(f"{side.kind}_lines"))
         delivered = parsers.accepted(materialize(parsers.parse_profile_lines(lines, side)))
-        merged = merge_rows(profile_table(spark, store_dir, side), current_profiles(delivered, side))
+        table = profile_table(spark, store_dir, side)
+        merged = merge_rows(table, current_profiles(delivered, side))
         return merged.drop("old").withColumnRenamed(side.profile_stars, "stars")
 
     return both_kinds(dict(zip(SIDES, map_concurrently(spark, merge, SIDES))).get)

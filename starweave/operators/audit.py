@@ -72,11 +72,12 @@ def _pair_counts(rows: DataFrame, names: list[str], training: str) -> DataFrame:
     def n_rows(name: str) -> Column:
         return F.count_if(F.col("table_name") == name)
 
+    is_trained = n_rows(training) > 0
     per_table = (
         F.struct(
             F.lit(name).alias("table_name"),
             F.greatest(n_rows(name) - 1, F.lit(0)).alias("n_repeats"),
-            F.when(F.lit(name != training) & (n_rows(training) > 0), n_rows(name)).alias("n_leaked"),
+            F.when(is_trained & F.lit(name != training), n_rows(name)).alias("n_leaked"),
         )
         for name in names
     )

@@ -1,31 +1,26 @@
 """Boosted regression trees that predict ratings from the profile features.
 
-Trees only split between feature bins, and under squared error the rows in one cell of those bins
-act exactly like one weighted row with their mean label. So the ratings are aggregated into at
-most ``MAX_BINS ** 4`` cells once, and the 500 passes of MLlib's learner run over the cells. Their
-cost doesn't grow with the number of ratings, and every rating still counts.
+The trees are MLlib's, fitted to the weighted cells of ``starweave.operators.cells``.
 """
 
 import math
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import filesystem
+from starweave.operators.cells import BIN_COLUMNS, MAX_BINS, Cells, FeatureBins, training_cells
 from starweave.operators.features import FEATURES, FeatureTables
 from starweave.operators.profiles import Profiles
-from starweave.plans.concurrency import concurrently
-from starweave.plans.scratch import materialize
+from starweave.plans.scratch import enable_checkpoints
 from starweave.schema import NEUTRAL_STARS
 
-MAX_BINS = 32
-CELLS_PER_TASK = 16_000
-
-BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
+# A fit runs one short job per tree level, so smaller tasks would only add scheduling time.
+CELLS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,82 +33,17 @@ class BoostingParams:
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class FeatureBins:
-    """For each feature, the ascending values at which a new bin starts."""
-
-    edges: dict[str, list[float]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> "FeatureBins":
-        """Bins of about equally many rows, the same however the rows are partitioned."""
-        shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
-        quantiles = rows.agg(*(F.percentile(_coarse(name), shares) for name in FEATURES)).first()
-        return cls({name: sorted(set(values or [0.0])) for name, values in zip(FEATURES, quantiles)})
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``BIN_COLUMNS``."""
-        splits = [[-math.inf, *self.edges[name], math.inf] for name in FEATURES]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=FEATURES, outputCols=BIN_COLUMNS)
-        return bucketizer.transform(rows)
-
-
-def _coarse(feature: str) -> Column:
-    """The feature cut to about three digits, which bounds the values an exact percentile holds."""
-    return F.sinh(F.floor(F.asinh(feature) * 1000) / 1000)
-
-
 def _with_vector(binned: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features")
     # The bucketizer marks its output as categorical, but the trees must keep the bins in order.
     return assembler.transform(binned).withMetadata("features", {}).drop(*BIN_COLUMNS)
 
 
-@dataclass(frozen=True)
-class Cells:
-    """Labelled rows reduced to a stored mean ``label`` and ``weight`` per combination of bins.
-
-    ``noise`` is the mean squared distance of the rows' labels from their cell's: the part of any
-    model's error that the cells no longer show.
-    """
-
-    bins: FeatureBins
-    table: DataFrame
-    n_cells: int
-    n_rows: int
-    noise: float
-
-    @classmethod
-    def of(cls, rows: DataFrame, bins: FeatureBins | None = None) -> "Cells":
-        """Reduce rows of features and ``label``, under the given bins or bins fitted to them."""
-        if bins is None:
-            rows = materialize(rows.select(*FEATURES, "label"))
-            bins = FeatureBins.fit(rows)
-        table = materialize(
-            bins.assign(rows)
-            .groupBy(*BIN_COLUMNS)
-            .agg(
-                F.avg("label").alias("label"),
-                F.count("*").alias("weight"),
-                F.var_pop("label").alias("variance"),
-            )
-        )
-        noise = F.sum(F.col("variance") * F.col("weight")) / F.sum("weight")
-        n_cells, n_rows, noise = table.agg(F.count("*"), F.sum("weight"), noise).first()
-        return cls(bins, table, n_cells, n_rows or 0, noise or 0.0)
-
-    def vectors(self) -> DataFrame:
-        """The cells as MLlib reads them, in a fixed order so that a seed repeats a fit."""
-        n_tasks = math.ceil(self.n_cells / CELLS_PER_TASK)
-        cells = self.table.repartition(n_tasks, *BIN_COLUMNS).sortWithinPartitions(*BIN_COLUMNS)
-        return _with_vector(cells)
-
-    def label_stddev(self) -> float:
-        """The population standard deviation of the rows' labels."""
-        weight, label = F.col("weight") / self.n_rows, F.col("label")
-        mean = self.table.agg(F.sum(weight * label)).first()[0]
-        between = self.table.agg(F.sum(weight * (label - mean) ** 2)).first()[0]
-        return math.sqrt(self.noise + between)
+def _cell_vectors(cells: Cells) -> DataFrame:
+    """The cells as MLlib reads them, in a fixed order so that a seed repeats a fit."""
+    n_tasks = math.ceil(cells.n_cells / CELLS_PER_TASK)
+    ordered = cells.table.repartition(n_tasks, *BIN_COLUMNS).sortWithinPartitions(*BIN_COLUMNS)
+    return _with_vector(ordered)
 
 
 @dataclass(frozen=True)
@@ -129,6 +59,7 @@ class BoostedModel:
         """Minimize the squared error over the rows behind the cells."""
         if not cells.n_rows:
             return cls(params, cells.bins, None)
+        enable_checkpoints(cells.table.sparkSession)
         learner = GBTRegressor(
             lossType="squared",
             maxIter=params.n_trees,
@@ -141,7 +72,7 @@ class BoostedModel:
             weightCol="weight",
             seed=params.seed,
         )
-        return cls(params, cells.bins, learner.fit(cells.vectors()))
+        return cls(params, cells.bins, learner.fit(_cell_vectors(cells)))
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to rows that have the features."""
@@ -152,7 +83,7 @@ class BoostedModel:
 
     def rmse_by_trees(self, cells: Cells) -> list[float]:
         """The error over the rows behind the cells after the first, second, ... tree."""
-        errors = self.trees.evaluateEachIteration(cells.vectors(), "squared")
+        errors = self.trees.evaluateEachIteration(_cell_vectors(cells), "squared")
         return [math.sqrt(error + cells.noise) for error in errors]
 
     def importances(self) -> dict[str, float]:
@@ -211,14 +142,3 @@ class ProfileModel:
     def load(cls, spark: SparkSession, path: str) -> "ProfileModel":
         """Read a model written by ``save``."""
         return cls(FeatureTables.load(spark, path), BoostedModel.load(spark, path))
-
-
-def training_cells(ratings: DataFrame, profiles: Profiles) -> tuple[FeatureTables, Cells]:
-    """Join the ratings to their features and reduce them, logging the rows without a profile."""
-    features = FeatureTables.build(ratings, profiles)
-    cells, _ = concurrently(
-        ratings.sparkSession,
-        lambda: Cells.of(features.for_training(ratings)),
-        lambda: features.count_unprofiled(ratings),
-    )
-    return features, cells

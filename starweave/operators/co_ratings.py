@@ -24,9 +24,10 @@ from starweave.plans.joins import (
     lookup,
     lookup_both,
     materialize_if_any,
+    shrunk,
     spread,
     suffixed,
-    tiled_join,
+    tiled_self_join,
 )
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
@@ -80,7 +81,7 @@ class PairSums:
 
     def _ratings(self, matrix: RatingMatrix) -> DataFrame:
         """The ratings of the businesses that have enough of them to reach the minimum."""
-        businesses = matrix.businesses.where(F.col("n_ratings") >= self.min_common)
+        businesses = shrunk(matrix.businesses.where(F.col("n_ratings") >= self.min_common))
         fields = ["idx", "line_no", "stars"]
         if self.involving is not None:
             wanted = self.involving.withColumn("wanted", F.lit(True))
@@ -95,7 +96,8 @@ class PairSums:
         keep = idx1 <= idx2 if self.include_self else idx1 < idx2
         if self.involving is not None:
             keep &= F.col("rating1.wanted") | F.col("rating2.wanted")
-        return pairs.where(keep).select(idx1.alias("idx1"), idx2.alias("idx2"), "rating1", "rating2")
+        ends = idx1.alias("idx1"), idx2.alias("idx2")
+        return pairs.where(keep).select(*ends, "rating1", "rating2")
 
     def _basket_pairs(self, ratings: DataFrame) -> DataFrame:
         newest_first = F.sort_array(F.collect_list("rating"), asc=False)
@@ -145,8 +147,7 @@ class PairSums:
         )
         if rest is None:
             return light_pairs
-        pairs = tiled_join(suffixed(rest, "1", ["rater"]), suffixed(rest, "2", ["rater"]), ["rater"])
-        candidates = self._selected(pairs).select(*IDX_PAIR)
+        candidates = self._selected(tiled_self_join(rest, ["rater"])).select(*IDX_PAIR)
         return light_pairs.unionByName(candidates, allowMissingColumns=True)
 
 

@@ -85,7 +85,9 @@ def sweep_neighbor_settings(
     return with_history(estimated, matrix).agg(results.alias("results")).select(F.inline("results"))
 
 
-def hit_rates(model: NeighborModel, held_out: DataFrame, ks: Sequence[int] = (1, 5, 10)) -> DataFrame:
+def hit_rates(
+    model: NeighborModel, held_out: DataFrame, ks: Sequence[int] = (1, 5, 10)
+) -> DataFrame:
     """How often the first ``k`` recommendations hold a business that the user went on to like.
 
     ``n_users`` counts the users who liked a business new to them, and only their lists are built.

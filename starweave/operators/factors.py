@@ -11,10 +11,11 @@ from starweave.operators.baseline import BiasBaseline, n_salts
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import latest_ratings
 from starweave.plans.concurrency import map_concurrently
-from starweave.plans.joins import lookup, shuffle_partitions
+from starweave.plans.joins import lookup
 from starweave.plans.ordering import with_position
-from starweave.plans.scratch import materialize
-from starweave.schema import SIDES, Side
+from starweave.plans.scratch import enable_checkpoints, materialize
+from starweave.schema import PAIR, SIDES, Side
+from starweave.session import shuffle_partitions
 from starweave.sources.sinks import write_table
 
 
@@ -53,6 +54,7 @@ class FactorModel:
             nothing = spark.range(0).select("id", F.array().cast("array<float>").alias("features"))
             learned = [nothing, nothing]
         else:
+            enable_checkpoints(spark)
             solved = ALS(
                 rank=params.rank,
                 regParam=params.regularization,
@@ -109,7 +111,9 @@ def _shards(baseline: BiasBaseline, side: Side) -> DataFrame:
 def _residuals(baseline: BiasBaseline, shards: dict[Side, DataFrame]) -> DataFrame:
     rows = baseline.matrix.ratings.withColumn("residual", F.col("stars") - baseline.mean)
     for side in SIDES:
-        shard = F.col("shard") + F.pmod(F.xxhash64(side.other.id), F.col("n_parts"))
+        # Hashing the pair cuts each hot id's partners differently. That keeps the shards tied to
+        # one another through common partners, so their factors agree and can be averaged.
+        shard = F.col("shard") + F.pmod(F.xxhash64(*PAIR), F.col("n_parts"))
         rows = (
             lookup(rows, shards[side].where(F.col("part") == 0), side.id)
             .withColumn("residual", F.col("residual") - F.col("offset"))
@@ -119,7 +123,7 @@ def _residuals(baseline: BiasBaseline, shards: dict[Side, DataFrame]) -> DataFra
 
 
 def _merge_shards(shards: DataFrame, learned: DataFrame, side: Side, rank: int) -> DataFrame:
-    means = (F.avg(F.col("features")[i]) for i in range(rank))
+    means = (F.avg(F.get("features", i)) for i in range(rank))
     return materialize(
         shards.join(learned.withColumnRenamed("id", "shard"), "shard")
         .groupBy(side.id, "offset")

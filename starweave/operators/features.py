@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from starweave.functions.validity import has_ids, is_usable
 from starweave.operators.profiles import Profiles, current_profiles
 from starweave.plans.concurrency import map_concurrently
-from starweave.plans.joins import lookup
+from starweave.plans.joins import lookup, union_all
 from starweave.plans.scratch import materialize
-from starweave.schema import NEUTRAL_STARS, PAIR, SIDES, Side
+from starweave.schema import BUSINESS, NEUTRAL_STARS, PAIR, SIDES, Side
 from starweave.sources.sinks import write_table
 
 logger = logging.getLogger(__name__)
@@ -26,9 +26,18 @@ FEATURE_DEFAULTS = {
 FEATURES = list(FEATURE_DEFAULTS)
 
 
+def features_of(side: Side) -> list[str]:
+    """The names of one side's two features: its review count and its star average."""
+    return [f"{side.kind}_review_count", f"{side.kind}_stars"]
+
+
 @dataclass(frozen=True)
 class FeatureTables:
-    """One stored row per id seen in training; its features are null if it has no profile."""
+    """Per side, one stored row for each id seen in training.
+
+    A row has the id, its ``n_ratings`` in training and its two features, which are null if the
+    id has no complete profile.
+    """
 
     tables: dict[Side, DataFrame]
 
@@ -37,13 +46,11 @@ class FeatureTables:
         """Cut the profile records down to the ids that have a usable rating."""
 
         def table_of(side: Side) -> DataFrame:
-            ids = ratings.where(is_usable()).select(side.id).distinct()
+            rated = ratings.where(is_usable()).groupBy(side.id).count()
             return materialize(
-                ids.join(current_profiles(profiles[side], side), side.id, "left").select(
-                    side.id,
-                    F.col("review_count").alias(f"{side.kind}_review_count"),
-                    F.col(side.profile_stars).alias(f"{side.kind}_stars"),
-                )
+                rated.join(current_profiles(profiles[side], side), side.id, "left")
+                .select(side.id, "count", "review_count", side.profile_stars)
+                .toDF(side.id, "n_ratings", *features_of(side))
             )
 
         return cls(dict(zip(SIDES, map_concurrently(ratings.sparkSession, table_of, SIDES))))
@@ -60,29 +67,40 @@ class FeatureTables:
 
     def profiles(self, side: Side) -> DataFrame:
         """The ``review_count`` and ``stars`` of the training ids that have a profile."""
-        return self.tables[side].toDF(side.id, "review_count", "stars").dropna()
+        return self._profiled(side).toDF(side.id, "review_count", "stars")
+
+    def star_averages(self) -> DataFrame:
+        """``kind, stars, n_ratings`` of every user and business that has a profile."""
+        return union_all(
+            table.dropna().select(
+                F.lit(side.kind).alias("kind"),
+                F.col(f"{side.kind}_stars").alias("stars"),
+                "n_ratings",
+            )
+            for side, table in self.tables.items()
+        )
 
     def for_training(self, ratings: DataFrame) -> DataFrame:
         """The usable ratings that have both profiles, with their features and ``label``."""
         rows = ratings.where(is_usable())
         for side in SIDES:
-            rows = lookup(rows, self.tables[side].dropna(), side.id, "inner")
+            rows = lookup(rows, self._profiled(side), side.id, "inner")
         return rows.select("line_no", *PAIR, *FEATURES, F.col("stars").alias("label"))
 
-    def count_unprofiled(self, ratings: DataFrame) -> int:
-        """Count and log the usable ratings that ``for_training`` leaves out."""
-        rows = ratings.where(is_usable())
-        for side in SIDES:
-            missing = self.tables[side].where(F.col(f"{side.kind}_stars").isNull())
-            rows = lookup(rows, missing.select(side.id, F.lit(True).alias(side.kind)), side.id)
-        n_rows = rows.where(F.coalesce(*(side.kind for side in SIDES))).count()
-        level = logging.WARNING if n_rows else logging.INFO
-        logger.log(level, "%d training rows lack a user or business profile", n_rows)
-        return n_rows
+    def report_unprofiled(self, n_kept: int) -> int:
+        """Log and return how many ratings ``for_training`` left out, given how many it kept."""
+        n_usable = self.tables[BUSINESS].agg(F.sum("n_ratings")).first()[0] or 0
+        n_left_out = n_usable - n_kept
+        level = logging.WARNING if n_left_out else logging.INFO
+        logger.log(level, "%d training rows lack a user or business profile", n_left_out)
+        return n_left_out
 
     def for_scoring(self, requests: DataFrame) -> DataFrame:
         """The requests that have both ids, with their features or the defaults."""
         rows = requests.where(has_ids())
         for side in SIDES:
-            rows = lookup(rows, self.tables[side], side.id)
+            rows = lookup(rows, self._profiled(side), side.id)
         return rows.fillna(FEATURE_DEFAULTS).select(*requests.columns, *FEATURES)
+
+    def _profiled(self, side: Side) -> DataFrame:
+        return self.tables[side].select(side.id, *features_of(side)).dropna()

@@ -42,8 +42,8 @@ def _lowest_neighbors(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    attached = lookup(edges, _lowest_neighbors(edges), "node")
-    return materialize(attached.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
+    attached = lookup(edges, _lowest_neighbors(edges), "node").select(moved, "lowest")
+    return materialize(attached.toDF("node", "root").distinct())
 
 
 def similar_groups(sets: PackedSets, threshold: Threshold = Threshold()) -> DataFrame:
@@ -56,7 +56,8 @@ def similar_groups(sets: PackedSets, threshold: Threshold = Threshold()) -> Data
 
     partners = links.select(F.stack(F.lit(2), "idx1", "n_copies2", "idx2", "n_copies1"))
     copies = sets.sizes.where(F.col("n_copies") > 1).select("idx", F.col("n_copies") - 1)
-    degrees = partners.union(copies).toDF("idx", "n").groupBy("idx").agg(F.sum("n").alias("n_links"))
+    linked = partners.union(copies).toDF("idx", "n")
+    degrees = linked.groupBy("idx").agg(F.sum("n").alias("n_links"))
     nodes = materialize(lookup(degrees, roots, "idx").withColumn("root", F.coalesce("root", "idx")))
 
     members = lookup(sets.names, nodes, "idx", "inner")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starweave.functions.minhash import N_BANDS, N_HASHES, band_length, bands
 from starweave.operators.jaccard import Threshold
-from starweave.operators.lsh import RankHasher, bucket_mates
+from starweave.operators.lsh import RankHasher
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import multiply_shared
 from starweave.operators.sets import PAIR_COLUMNS, SET_COLUMNS, PackedSets, n_real_pairs
 from starweave.plans.concurrency import concurrently
-from starweave.plans.joins import lookup, suffixed, union_all
+from starweave.plans.joins import lookup, suffixed, tiled_self_join, union_all
 from starweave.plans.scratch import materialize
 from starweave.schema import BUSINESS
 
@@ -113,8 +113,8 @@ def _banded_sets(
 
 
 def _mates(entries: DataFrame) -> DataFrame:
-    matches = bucket_mates(entries, ["bucket", "n_bands"]).where(F.col("idx1") < F.col("idx2"))
-    return matches.select("n_bands", *PAIR_COLUMNS).distinct()
+    matches = tiled_self_join(entries, ["bucket", "n_bands"])
+    return matches.where(F.col("idx1") < F.col("idx2")).select("n_bands", *PAIR_COLUMNS).distinct()
 
 
 def _pairs_per_rater(sets: PackedSets) -> DataFrame:
@@ -123,12 +123,12 @@ def _pairs_per_rater(sets: PackedSets) -> DataFrame:
     That tenth is 0 once either set has more than ``LEVELS`` members, so a rater's histogram has
     at most ``LEVELS + 1`` bars.
     """
-    bars = (
+    copies = F.col("n_copies")
+    bars = materialize(
         sets.memberships()
         .groupBy("member", F.least("size", F.lit(LEVELS + 1)).alias("size"))
-        .agg(F.sum("n_copies").alias("n"), F.sum(F.col("n_copies") * F.col("n_copies")).alias("own"))
+        .agg(F.sum(copies).alias("n"), F.sum(copies * copies).alias("own"))
     )
-    bars = materialize(bars)
     first, second = (suffixed(bars, end, ["member"]) for end in "12")
     product = F.col("n1") * F.col("n2")
     n_pairs = F.when(F.col("size1") < F.col("size2"), product).otherwise(

@@ -42,7 +42,10 @@ def nearest_businesses(ratings: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.max("n_common").alias("n_common"))
     )
     best = _best(candidates, "idx", k)
-    named = _for_all_copies(sets, best, k) if sets.has_copies else lookup_both(best, sets.names, "idx")
+    if sets.has_copies:
+        named = _for_all_copies(sets, best, k)
+    else:
+        named = lookup_both(best, sets.names, "idx")
     return named.select(
         F.col("id1").alias("business_id"),
         "rank",
@@ -58,8 +61,8 @@ def _best(pairs: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def _both_directions(pairs: DataFrame) -> DataFrame:
-    directions = F.stack(F.lit(2), "idx1", "idx2", "size1", "size2", "idx2", "idx1", "size2", "size1")
-    return pairs.select(directions, "n_common").toDF(*_COLUMNS)
+    forward, backward = ("idx1", "idx2", "size1", "size2"), ("idx2", "idx1", "size2", "size1")
+    return pairs.select(F.stack(F.lit(2), *forward, *backward), "n_common").toDF(*_COLUMNS)
 
 
 def _singly_shared(sets: PackedSets, strong: DataFrame, k: int) -> DataFrame:
@@ -86,6 +89,7 @@ def _singly_shared(sets: PackedSets, strong: DataFrame, k: int) -> DataFrame:
 def _for_all_copies(sets: PackedSets, best: DataFrame, k: int) -> DataFrame:
     """Turn lists of sets into lists of ids. Only a set's first ``k + 1`` copies can be listed."""
     first_copies = materialize(top_k(sets.names, ["idx"], ["id"], k + 1).drop("rank"))
-    listed = lookup(sets.with_copy_pairs(best.select(*_COLUMNS)), suffixed(first_copies, "2"), "idx2")
+    pairs = sets.with_copy_pairs(best.select(*_COLUMNS))
+    listed = lookup(pairs, suffixed(first_copies, "2"), "idx2")
     lists = lookup(suffixed(sets.names, "1"), materialize(listed), "idx1", "inner")
     return _best(lists.where(F.col("id1") != F.col("id2")), "id", k)

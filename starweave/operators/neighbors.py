@@ -1,4 +1,8 @@
-"""Item-based collaborative filtering: predict a rating from the user's ratings of like businesses."""
+"""Item-based collaborative filtering.
+
+A rating is predicted as the weighted mean of the stars that the user gave to businesses whose
+ratings correlate with the requested one's. Where there are none, means stand in.
+"""
 
 from dataclasses import asdict, dataclass
 
@@ -24,11 +28,21 @@ MAX_USER_MATCHES = 1_000_000
 
 @dataclass(frozen=True)
 class NeighborSettings:
-    """Common raters needed for a weight, neighbours per prediction, and the last fallback."""
+    """How neighbours are chosen.
+
+    Two businesses need ``min_common`` common raters to get a weight, and a prediction draws on
+    the ``k`` heaviest neighbours. ``default`` is predicted if neither id is known. With
+    ``include_self``, a user's earlier rating of the requested business is a neighbour too.
+    """
 
     min_common: int = 300
     k: int = 50
     default: float = 0.0
+    include_self: bool = True
+
+    def __post_init__(self):
+        if min(self.min_common, self.k) < 1:
+            raise ValueError(f"min_common and k must be at least 1: {self}")
 
 
 @dataclass(frozen=True)
@@ -56,9 +70,11 @@ class NeighborGraph:
         return cls(links, materialize(lookup(degrees, names, "idx")))
 
     @classmethod
-    def of_correlations(cls, matrix: RatingMatrix, min_common: int) -> "NeighborGraph":
-        """Links with ``n_common`` and a positive Pearson ``weight``, a business's own included."""
-        sums = PairSums(min_common, include_self=True).of(matrix)
+    def of_correlations(
+        cls, matrix: RatingMatrix, min_common: int, include_self: bool = True
+    ) -> "NeighborGraph":
+        """Links with ``n_common`` and a positive Pearson ``weight``."""
+        sums = PairSums(min_common, include_self=include_self).of(matrix)
         weights = sums.select(*IDX_PAIR, "n_common", positive_pearson(min_common).alias("weight"))
         return cls.of_pairs(weights.where(F.col("weight").isNotNull()), matrix)
 
@@ -107,7 +123,8 @@ class NeighborGraph:
         asked = materialize(lookup(asked, users, "user_id", "inner"))
         # Ties go to the earlier rating, so only a business's first k repeats can be chosen.
         history = lookup(history, users, "user_id", "left_semi")
-        history = materialize(top_k(history, ["user_id", "neighbor"], ["rating_no"], k).drop("rank"))
+        first_repeats = top_k(history, ["user_id", "neighbor"], ["rating_no"], k)
+        history = materialize(first_repeats.drop("rank"))
         few_links = F.col("n_links") <= F.col("n_ratings")
         by_link = tiled_join(asked.where(few_links), self.links, ["target"])
         by_rating = tiled_join(asked.where(~few_links), history, ["user_id"])
@@ -142,7 +159,8 @@ class NeighborModel:
     ) -> "NeighborModel":
         """Compute the means and correlations of the usable ratings."""
         matrix = RatingMatrix.of_stars(ratings)
-        return cls(matrix, NeighborGraph.of_correlations(matrix, settings.min_common), settings)
+        graph = NeighborGraph.of_correlations(matrix, settings.min_common, settings.include_self)
+        return cls(matrix, graph, settings)
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """The requests with both ids, with ``prediction``, ``source`` and ``with_history``'s."""
@@ -163,8 +181,8 @@ class NeighborModel:
     def explain(self, requests: DataFrame) -> DataFrame:
         """Each request's neighbours as ``rank, neighbor_id, stars, weight``."""
         details = ["rank", "neighbor_id", "stars", "weight"]
-        neighbors = union_all(part.select(*PAIR, *details) for part in self._top_neighbors(requests))
-        explained = lookup(requests, materialize(neighbors), PAIR, "inner")
+        parts = (part.select(*PAIR, *details) for part in self._top_neighbors(requests))
+        explained = lookup(requests, materialize(union_all(parts)), PAIR, "inner")
         return explained.select(*requests.columns, *details)
 
     def _top_neighbors(self, requests: DataFrame) -> list[DataFrame]:

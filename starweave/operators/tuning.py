@@ -7,7 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from starweave.functions.validity import is_usable
-from starweave.operators.boosting import BoostedModel, BoostingParams, Cells
+from starweave.operators.boosting import BoostedModel, BoostingParams
+from starweave.operators.cells import Cells
 from starweave.operators.features import FeatureTables
 from starweave.plans.concurrency import map_concurrently
 from starweave.sources.literals import small_table
@@ -49,7 +50,9 @@ class Holdout:
         """Whether there is nothing to train on or nothing to validate on."""
         return not (self.train.n_rows and self.validation.n_rows)
 
-    def learning_curve(self, params: BoostingParams = BoostingParams(), step: int = 10) -> DataFrame:
+    def learning_curve(
+        self, params: BoostingParams = BoostingParams(), step: int = 10
+    ) -> DataFrame:
         """The errors of one model's first ``n_trees`` trees, every ``step`` trees."""
         errors = {}
         if not self.is_empty:

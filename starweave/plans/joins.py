@@ -1,22 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+import posixpath
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave import filesystem
 from starweave.plans.scratch import materialize
+from starweave.session import broadcast_limit, shuffle_partitions
 
 # Rows per side of one tile of a many-to-many join, which thus yields about a million matches.
 TILE_ROWS = 1000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return spark._jconf.defaultNumShufflePartitions()
-
-
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the frames, matched by column name; ``fill_missing`` pads with nulls."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
@@ -30,17 +30,32 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def stored_bytes(table: DataFrame) -> float:
+    """The size on disk of the folders that ``table`` reads; infinite if it reads no files."""
+    folders = {unquote(posixpath.dirname(file)) for file in table.inputFiles()}
+    return filesystem.folder_bytes(table.sparkSession, folders) if folders else math.inf
+
+
+def shrunk(selection: DataFrame) -> DataFrame:
+    """A selection of few rows from a stored table, stored apart if that table is large.
+
+    ``lookup`` then judges it by its own size, and may broadcast it after all.
+    """
+    is_small = stored_bytes(selection) <= broadcast_limit(selection.sparkSession)
+    return selection if is_small else materialize(selection)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a stored table or a selection from one.
 
     The table is broadcast only if its size on disk is within the session's broadcast threshold.
     Beyond that, both sides are shuffled on a throw-away copy of the key. No later step can then
     depend on that partitioning, which leaves adaptive execution free to split hot partitions.
+    ``rows`` are spared a sort as long as one partition of the table is within the threshold.
     """
     keys = [on] if isinstance(on, str) else on
     spark = rows.sparkSession
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = spark._jconf.autoBroadcastJoinThreshold()
+    size, limit = stored_bytes(table), broadcast_limit(spark)
     if size <= limit:
         return rows.join(F.broadcast(table), keys, how)
 
@@ -117,3 +132,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         tiles(left, "_row", "_column"), tiles(right, "_column", "_row"), [*on, "_row", "_column"]
     )
     return joined.drop("_row", "_column")
+
+
+def tiled_self_join(rows: DataFrame, on: list[str]) -> DataFrame:
+    """Match the rows that agree in ``on``; their other columns go by the suffixes 1 and 2."""
+    return tiled_join(suffixed(rows, "1", on), suffixed(rows, "2", on), on)

@@ -33,14 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
+    key = (spark.sparkContext.applicationId, spark.conf.get(CHECKPOINT_SETTING, ""))
     with _lock:
         if key not in _application_folders:
-            _application_folders[key] = TemporaryFolder(spark, parent)
+            _application_folders[key] = TemporaryFolder(spark, shared_folder(spark))
         return _application_folders[key]
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give MLlib a folder in which to cut the lineage of long fits, unless it has one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_application_folder(spark).path)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the current scope, or else the application."""
     folder = _scope.get() or _application_folder(spark)

@@ -1,4 +1,4 @@
-"""DuckDB fragments shared by the SQL statements of the queries. They favour plainness over speed."""
+"""DuckDB fragments shared by the statements of the queries. They favour plainness over speed."""
 
 HAS_IDS = "user_id IS NOT NULL AND business_id IS NOT NULL"
 IS_USABLE = f"{HAS_IDS} AND isfinite(stars)"

@@ -27,10 +27,13 @@ def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_inputs(inputs, "train_ratings", data.profiles)
 
 
-def profile_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training ids whose profile is missing or counts fewer reviews than they have."""
+def profile_reconciliation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The training ids whose profile is missing or counts fewer reviews than they have.
+
+    With ``strict``, it fails if any profile is missing and says how many are.
+    """
     data = Dataset(spark, data_dir)
-    return reconcile_profiles(data.train, data.profiles)
+    return reconcile_profiles(data.train, data.profiles, strict)
 
 
 def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +96,7 @@ def request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature rows that the trees learn from. Rows without a profile are logged."""
-    data = Dataset(spark, data_dir)
-    features = FeatureTables.build(data.train, data.profiles)
-    features.count_unprofiled(data.train)
-    return features.for_training(data.train)
+    return tables.build_training_features(spark, data_dir, scratch_path(spark))
 
 
 def request_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB statements of the similarity queries, by brute force over all pairs with a common rater."""
+"""DuckDB statements of the similarity queries, by brute force over all co-rated pairs."""
 
 from starweave.queries.common_sql import HAS_IDS
 

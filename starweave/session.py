@@ -1,5 +1,6 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and the settings that they read."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Ratings compress well, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams remember every event id, which soon outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,8 +23,22 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Master, memory and partitions come from ``spark-submit``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("starweave").config(map=merged).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
+    return int(number) * _UNIT_BYTES[unit]

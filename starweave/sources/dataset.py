@@ -1,5 +1,6 @@
 """A folder that holds the inputs under their usual names."""
 
+import fnmatch
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,21 @@ from starweave.sources import readers
 
 SUFFIXES = (".parquet", ".csv", ".json", "")
 
+# What raw exports tend to call the same inputs.
+EXPORT_NAMES = {
+    "train_ratings": "*train.csv",
+    "val_ratings": "*val.csv",
+    "user_profiles": "user.json",
+    "business_profiles": "business.json",
+}
+
 
 class Dataset:
-    """Finds each input as ``NAME.parquet``, ``NAME.csv``, ``NAME.json`` or a folder ``NAME``."""
+    """Finds each input as ``NAME.parquet``, ``NAME.csv``, ``NAME.json`` or a folder ``NAME``.
+
+    Failing that, it takes the file that matches the input's pattern in ``EXPORT_NAMES``, provided
+    that there is exactly one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -20,8 +33,12 @@ class Dataset:
 
     def find(self, name: str) -> str | None:
         """Where the input lies, or None if the folder lacks it."""
-        paths = (f"{self.folder}/{name}{suffix}" for suffix in SUFFIXES)
-        return next((path for path in paths if filesystem.exists(self.spark, path)), None)
+        for suffix in SUFFIXES:
+            if filesystem.exists(self.spark, path := f"{self.folder}/{name}{suffix}"):
+                return path
+        present = filesystem.list_names(self.spark, self.folder)
+        exports = fnmatch.filter(present, EXPORT_NAMES.get(name, name))
+        return f"{self.folder}/{exports[0]}" if len(exports) == 1 else None
 
     def path(self, name: str) -> str:
         """Where a required input lies."""

@@ -17,7 +17,8 @@ from starweave.sources import parsers
 from starweave.sources.dataset import Dataset
 from starweave.sources.lines import number_lines, with_split
 from starweave.sources.readers import TEXT_LINES, is_table, stream_table
-from starweave.sources.store import StoredTable, profile_table
+from starweave.sources.store import StoredTable
+from starweave.sources.tables import profile_table
 from starweave.streaming.batches import BatchHandler, process_batches, write_batches
 
 
@@ -94,7 +95,8 @@ class DeliveryStore:
 
         checkpoint = f"{self.folder}/checkpoints/{kind}"
         if is_table(path):
-            return process_batches(stream_table(self.spark, path, LINES), take_in, checkpoint, interval)
+            lines = stream_table(self.spark, path, LINES)
+            return process_batches(lines, take_in, checkpoint, interval)
         text = with_split(self.spark.readStream.schema(TEXT_LINES).text(path))
         return write_batches(text, take_in_text, checkpoint, interval)
 

@@ -60,7 +60,8 @@ class DailyRatings:
         self.table = StoredTable(
             spark,
             f"{folder}/days",
-            "business_id string, rated_day date, n_ratings bigint, mean_stars double, n_late bigint",
+            "business_id string, rated_day date, "
+            "n_ratings bigint, mean_stars double, n_late bigint",
             ["business_id", "rated_day"],
         )
         self.late_events = StoredTable(spark, f"{folder}/late_events", FEED)

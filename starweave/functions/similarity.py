@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 MOMENTS = ("n_common", "sum1", "sum2", "sum_sq1", "sum_sq2", "sum_product")
 
 
-def union_size() -> Column:
-    """Members of either set, from the columns ``size1``, ``size2`` and ``n_common``."""
-    return F.col("size1") + F.col("size2") - F.col("n_common")
-
-
 def jaccard() -> Column:
-    """Common members divided by members of either set."""
-    return F.col("n_common") / union_size()
+    """Common members divided by members of either set, from ``size1, size2, n_common``."""
+    return F.expr("n_common / (size1 + size2 - n_common)")
 
 
 def positive_pearson(min_common: int, suffix: str = "") -> Column:
@@ -25,15 +20,15 @@ def positive_pearson(min_common: int, suffix: str = "") -> Column:
     above 0. Sums of whole and half stars are exact. Other sums carry a floating-point error,
     so a variance or covariance no larger than that error counts as 0.
     """
-    n, sum1, sum2, sum_sq1, sum_sq2, sum_product = (F.col(name + suffix) for name in MOMENTS)
-    variance1 = n * sum_sq1 - sum1 * sum1
-    variance2 = n * sum_sq2 - sum2 * sum2
-    covariance = n * sum_product - sum1 * sum2
-    error = n * sys.float_info.epsilon * n
-    exists = (
-        (n >= min_common)
-        & (variance1 > error * sum_sq1)
-        & (variance2 > error * sum_sq2)
-        & (covariance > error * F.sqrt(sum_sq1 * sum_sq2))
+    n, sum1, sum2, sum_sq1, sum_sq2, sum_product = (name + suffix for name in MOMENTS)
+    variance1 = f"({n} * {sum_sq1} - {sum1} * {sum1})"
+    variance2 = f"({n} * {sum_sq2} - {sum2} * {sum2})"
+    covariance = f"({n} * {sum_product} - {sum1} * {sum2})"
+    error = f"{sys.float_info.epsilon} * {n} * {n}"
+    return F.expr(
+        f"""CASE WHEN {n} >= {min_common:d}
+                  AND {variance1} > {error} * {sum_sq1}
+                  AND {variance2} > {error} * {sum_sq2}
+                  AND {covariance} > {error} * sqrt({sum_sq1} * {sum_sq2})
+            THEN try_divide({covariance}, sqrt({variance1} * {variance2})) END"""
     )
-    return F.when(exists, F.try_divide(covariance, F.sqrt(variance1 * variance2)))

@@ -17,12 +17,13 @@ def is_finite(value: Column | str) -> Column:
 
 def has_ids() -> Column:
     """True for rows that name both a user and a business."""
-    return F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
+    return F.expr("user_id IS NOT NULL AND business_id IS NOT NULL")
 
 
 def is_usable() -> Column:
     """True for ratings with both ids and finite stars; never null."""
-    return has_ids() & F.col("stars").isNotNull() & is_finite("stars")
+    finite = "stars IS NOT NULL AND stars > double('-inf') AND stars < double('inf')"
+    return has_ids() & F.expr(finite)
 
 
 def parse_number(text: Column) -> Column:

@@ -94,4 +94,4 @@ def recommend_with_hybrid(
     """Write each user's best requested and not yet rated businesses as a table."""
     data, requests = Dataset(spark, input_dir), read_requests(spark, requests_path)
     model = HybridModel.fit(data.train, data.profiles, settings, params)
-    return write_table(model.recommend(requests, n), output_path)
+    return write_table(model.recommend(requests, data.train, n), output_path)

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from starweave.functions.validity import has_ids, is_usable
 from starweave.operators.co_ratings import correlations, pearson_weights
 from starweave.operators.fallbacks import distinct_pairs
-from starweave.operators.jaccard import MIN_SIMILARITY, Threshold, similar_pairs
+from starweave.operators.jaccard import MIN_SIMILARITY, Threshold, similar_businesses
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.neighbors import NeighborModel, NeighborSettings
 from starweave.operators.ratings import append_feed
-from starweave.operators.sets import PackedSets
 from starweave.plans.joins import lookup_both
 from starweave.plans.scratch import materialize
-from starweave.schema import BUSINESS, BUSINESS_PAIR, PAIR
+from starweave.schema import BUSINESS_PAIR, PAIR
 from starweave.sources.merge import replace_rows
 from starweave.sources.readers import read_feed, read_ratings, read_requests
 from starweave.sources.store import StoredTable
@@ -31,7 +30,7 @@ def store_similar_pairs(
     """Start the table of similar businesses, unless it exists."""
     table = similar_pairs_table(spark, table_path)
     if not table.exists():
-        table.create(_similar_businesses(read_ratings(spark, ratings_path), threshold))
+        table.create(similar_businesses(read_ratings(spark, ratings_path), Threshold(threshold)))
 
 
 def refresh_similar_pairs(
@@ -44,10 +43,10 @@ def refresh_similar_pairs(
     """Search again for the partners of the businesses in the feed; report what came and went."""
     table = similar_pairs_table(spark, table_path)
     before = table.read()
-    feed = read_feed(spark, feed_path).where(has_ids()).select(*PAIR, "stars")
-    ratings = read_ratings(spark, ratings_path).select(*PAIR, "stars").unionByName(feed)
+    feed = read_feed(spark, feed_path).where(has_ids()).select(*PAIR)
+    ratings = read_ratings(spark, ratings_path).select(*PAIR).unionByName(feed)
     touched = materialize(feed.select("business_id").distinct())
-    found = _similar_businesses(ratings, threshold, touched.toDF("id"))
+    found = similar_businesses(ratings, Threshold(threshold), touched.toDF("id"))
     replace_rows(table, _involving(before, touched), _involving(found, touched))
 
     old, new = F.col("old_similarity"), F.col("new_similarity")
@@ -125,14 +124,6 @@ def refresh_predictions(
     return _before_and_after(before, table)
 
 
-def _similar_businesses(
-    ratings: DataFrame, threshold: float, involving: DataFrame | None = None
-) -> DataFrame:
-    sets = PackedSets.of(RatingMatrix.of_raters(ratings), BUSINESS)
-    pairs = similar_pairs(sets, Threshold(threshold), involving)
-    return pairs.select("id1", "id2", "similarity").toDF(*BUSINESS_PAIR, "similarity")
-
-
 def _involving(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
     marked = lookup_both(pairs, businesses.withColumn("touched", F.lit(True)), "business_id")
     return marked.where(F.col("touched1") | F.col("touched2")).select(*pairs.columns)

@@ -1,127 +1,83 @@
 """Sums over the common raters of business pairs, and the correlations that follow from them.
 
-Pairing up each user's ratings costs the square of their number, so users are treated in two ways:
+Businesses with fewer ratings than the minimum of common raters are left out first. Pairing up the
+rest of a user's ratings still costs the square of their number, so there are two ways:
 
-* An ordinary user's ratings make one bounded basket. It is unrolled in place and summed before
-  the shuffle.
+* An ordinary user's basket is bounded. It is unrolled in place and summed before the shuffle.
 * Heavy users are mostly not unrolled. Each business defers its ``min_common - 1`` heaviest
   raters. A pair with ``min_common`` common raters has one that neither business defers, so the
   pair still comes up, and the heavy users' share of its sums is looked up afterwards. An account
   that rated everything thus costs one probe per pair that came up anyway.
 
-Both ways are exact: no rating is left out.
+Both ways are exact.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.similarity import MOMENTS, positive_pearson
+from starweave.functions.similarity import positive_pearson
+from starweave.operators.histories import Histories, latest_in_basket, rated_often
 from starweave.operators.matrix import RatingMatrix
-from starweave.plans.joins import (
-    lookup,
-    lookup_both,
-    materialize_if_any,
-    shrunk,
-    spread,
-    suffixed,
-    tiled_self_join,
-)
+from starweave.plans.joins import lookup, lookup_both, materialize_if_any, suffixed, tiled_self_join
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
-from starweave.schema import BUSINESS_PAIR, USER
-
-# A user with more ratings than this is heavy.
-MAX_BASKET = 2000
+from starweave.schema import BUSINESS_PAIR
 
 IDX_PAIR = ["idx1", "idx2"]
 
-# What to sum, given a rater's two ratings as structs with the fields line_no and stars.
-Terms = Callable[[Column, Column], dict[str, Column]]
-
-
-def moment_terms(first: Column, second: Column) -> dict[str, Column]:
-    """The terms whose sums determine a Pearson correlation."""
-    x, y = first["stars"], second["stars"]
-    return dict(zip(MOMENTS[1:], (x, y, x * x, y * y, x * y)))
-
-
-def no_terms(first: Column, second: Column) -> dict[str, Column]:
-    """Only count the common raters."""
-    return {}
+# What each common rater adds to the sums that determine a Pearson correlation.
+MOMENT_TERMS = {
+    "sum1": "rating1.stars",
+    "sum2": "rating2.stars",
+    "sum_sq1": "rating1.stars * rating1.stars",
+    "sum_sq2": "rating2.stars * rating2.stars",
+    "sum_product": "rating1.stars * rating2.stars",
+}
 
 
 @dataclass(frozen=True)
 class PairSums:
     """Which business pairs to sum over, and what.
 
-    ``include_self`` also pairs each business with itself. ``involving`` is a stored table of
-    distinct ``business_id``, of which a pair must contain at least one.
+    ``terms`` and ``condition`` are SQL expressions of one rater's ``rating1`` and ``rating2``. The
+    condition picks the pairs and must depend on the businesses alone. ``include_self`` also pairs
+    each business with itself.
     """
 
     min_common: int
-    terms: Terms = moment_terms
+    terms: Mapping[str, str] = field(default_factory=MOMENT_TERMS.copy)
     include_self: bool = False
-    involving: DataFrame | None = None
+    condition: str = "true"
 
-    def of(self, matrix: RatingMatrix) -> DataFrame:
+    def of(self, histories: Histories) -> DataFrame:
         """``idx1 <= idx2``, ``n_common`` and the sums, from each rater's latest ratings."""
-        ratings = self._ratings(matrix)
-        heavy = matrix.heavy(USER, MAX_BASKET)
-        if heavy is None:
-            sums = self._sum(self._basket_pairs(ratings))
+        pairs = self._basket_pairs(histories.baskets)
+        if histories.heavy is None:
+            sums = self._sum(pairs)
         else:
-            sums = self._sum_with_heavy_raters(
-                self._basket_pairs(lookup(ratings, heavy, "user_id", "left_anti")),
-                _latest_heavy_ratings(ratings, heavy),
-            )
+            sums = self._sum_with_heavy_raters(pairs, _latest_heavy_ratings(histories.heavy))
         return sums.where(F.col("n_common") >= self.min_common)
 
-    def _ratings(self, matrix: RatingMatrix) -> DataFrame:
-        """The ratings of the businesses that have enough of them to reach the minimum."""
-        businesses = shrunk(matrix.businesses.where(F.col("n_ratings") >= self.min_common))
-        fields = ["idx", "line_no", "stars"]
-        if self.involving is not None:
-            wanted = self.involving.withColumn("wanted", F.lit(True))
-            businesses = materialize(lookup(businesses, wanted, "business_id"))
-            fields.append("wanted")
-        return lookup(matrix.ratings, businesses, "business_id", "inner").select(
-            "user_id", F.struct(*fields).alias("rating")
+    def _basket_pairs(self, baskets: DataFrame) -> DataFrame:
+        # No basket is empty. The outer variant only saves building it twice to find that out.
+        return self._selected(
+            baskets.select(latest_in_basket().alias("basket"))
+            .withColumn("rating1", F.explode_outer("basket"))
+            .select("rating1", F.explode_outer("basket").alias("rating2"))
         )
 
     def _selected(self, pairs: DataFrame) -> DataFrame:
-        idx1, idx2 = F.col("rating1.idx"), F.col("rating2.idx")
-        keep = idx1 <= idx2 if self.include_self else idx1 < idx2
-        if self.involving is not None:
-            keep &= F.col("rating1.wanted") | F.col("rating2.wanted")
-        ends = idx1.alias("idx1"), idx2.alias("idx2")
-        return pairs.where(keep).select(*ends, "rating1", "rating2")
-
-    def _basket_pairs(self, ratings: DataFrame) -> DataFrame:
-        newest_first = F.sort_array(F.collect_list("rating"), asc=False)
-        latest = F.filter(
-            "rated", lambda rating, i: (i == 0) | (rating["idx"] != F.get("rated", i - 1)["idx"])
-        )
-        baskets = (
-            spread(ratings, "user_id")
-            .groupBy("user_id")
-            .agg(newest_first.alias("rated"))
-            .select(latest.alias("basket"))
-        )
-        return self._selected(
-            baskets.withColumn("rating1", F.explode("basket")).select(
-                "rating1", F.explode("basket").alias("rating2")
-            )
+        in_order = f"rating1.idx {'<=' if self.include_self else '<'} rating2.idx"
+        return pairs.where(f"{in_order} AND ({self.condition})").selectExpr(
+            "rating1.idx AS idx1", "rating2.idx AS idx2", "rating1", "rating2"
         )
 
     def _sum(self, pairs: DataFrame) -> DataFrame:
-        terms = self.terms(F.col("rating1"), F.col("rating2"))
-        return pairs.groupBy(*IDX_PAIR).agg(
-            F.count("rating1.idx").alias("n_common"),
-            *(F.sum(term).alias(name) for name, term in terms.items()),
-        )
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items())
+        return pairs.groupBy(*IDX_PAIR).agg(F.count("rating1.idx").alias("n_common"), *sums)
 
     def _sum_with_heavy_raters(self, light_pairs: DataFrame, heavy: DataFrame) -> DataFrame:
         light_sums = self._sum(self._with_heavy_candidates(light_pairs, heavy))
@@ -132,72 +88,74 @@ class PairSums:
             .where(F.col("n_common") + F.least("n_heavy1", "n_heavy2") >= self.min_common)
         )
         heavy_sums = self._sum(_common_heavy_raters(candidates, heavy))
-        sums = [name for name in heavy_sums.columns if name not in IDX_PAIR]
         return (
             heavy_sums.unionByName(candidates.select(*heavy_sums.columns))
             .groupBy(*IDX_PAIR)
-            .agg(*(F.sum(name).alias(name) for name in sums))
+            .agg(*(F.sum(name).alias(name) for name in ("n_common", *self.terms)))
         )
 
     def _with_heavy_candidates(self, light_pairs: DataFrame, heavy: DataFrame) -> DataFrame:
         """Add, without ratings, the pairs that share a heavy rater whom neither defers."""
-        deferred = top_k(heavy, ["idx"], [F.desc("n_ratings"), "rater"], self.min_common - 1)
+        deferred = top_k(heavy, ["idx"], [F.desc("n_ratings"), "user_id"], self.min_common - 1)
         rest = materialize_if_any(
-            heavy.join(deferred, ["idx", "rater"], "left_anti").select("rater", "rating")
+            heavy.join(deferred, ["idx", "user_id"], "left_anti").select("user_id", "rating")
         )
         if rest is None:
             return light_pairs
-        candidates = self._selected(tiled_self_join(rest, ["rater"])).select(*IDX_PAIR)
+        candidates = self._selected(tiled_self_join(rest, ["user_id"])).select(*IDX_PAIR)
         return light_pairs.unionByName(candidates, allowMissingColumns=True)
 
 
-def _latest_heavy_ratings(ratings: DataFrame, heavy_users: DataFrame) -> DataFrame:
-    raters = heavy_users.select("user_id", "n_ratings", F.col("idx").alias("rater"))
-    return materialize(
-        lookup(ratings, raters, "user_id", "inner")
-        .groupBy("rater", "n_ratings", F.col("rating.idx").alias("idx"))
-        .agg(F.max("rating").alias("rating"))
-    )
+def _latest_heavy_ratings(heavy: DataFrame) -> DataFrame:
+    by_business = heavy.groupBy("user_id", "n_ratings", F.col("rating.idx").alias("idx"))
+    return materialize(by_business.agg(F.max("rating").alias("rating")))
 
 
 def _common_heavy_raters(candidates: DataFrame, heavy: DataFrame) -> DataFrame:
     """Each candidate's heavy common raters, probed from the business that has fewer of them."""
-    swap = F.col("n_heavy2") < F.col("n_heavy1")
-    probes = candidates.where(F.least("n_heavy1", "n_heavy2") > 0).select(
+    probes = candidates.where("least(n_heavy1, n_heavy2) > 0").selectExpr(
         *IDX_PAIR,
-        F.when(swap, F.col("idx2")).otherwise(F.col("idx1")).alias("idx_near"),
-        F.when(swap, F.col("idx1")).otherwise(F.col("idx2")).alias("idx_far"),
+        "if(n_heavy1 <= n_heavy2, idx1, idx2) AS idx_near",
+        "if(n_heavy1 <= n_heavy2, idx2, idx1) AS idx_far",
     )
-    heavy = heavy.drop("n_ratings")
-    near = lookup(probes, suffixed(heavy, "_near", ["rater"]), "idx_near", "inner")
-    both = lookup(near, suffixed(heavy, "_far", ["rater"]), ["idx_far", "rater"], "inner")
-    return both.select(
+    near, far = (suffixed(heavy, end, keep=["user_id"]) for end in ("_near", "_far"))
+    raters = lookup(probes, near, "idx_near", "inner")
+    return lookup(raters, far, ["idx_far", "user_id"], "inner").select(
         *IDX_PAIR,
         F.least("rating_near", "rating_far").alias("rating1"),
         F.greatest("rating_near", "rating_far").alias("rating2"),
     )
 
 
-def with_business_ids(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    """Replace ``idx1, idx2`` by ``business_id1, business_id2``."""
-    named = lookup_both(pairs, matrix.businesses.select("idx", "business_id"), "idx")
+def _with_business_ids(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
+    named = lookup_both(pairs, businesses.select("idx", "business_id"), "idx")
     return named.select(*BUSINESS_PAIR, *pairs.drop(*IDX_PAIR).columns)
 
 
 def co_rating_moments(matrix: RatingMatrix, min_common: int = 2) -> DataFrame:
-    """The ``MOMENTS`` of every business pair with at least ``min_common`` common raters."""
-    return with_business_ids(PairSums(min_common).of(matrix), matrix)
+    """``n_common`` and the sums of ``MOMENT_TERMS`` of the pairs with enough common raters."""
+    businesses = rated_often(matrix, min_common)
+    sums = PairSums(min_common).of(Histories.of(matrix, businesses))
+    return _with_business_ids(sums, businesses)
 
 
 def correlations(
     matrix: RatingMatrix, min_common: int, involving: DataFrame | None = None
 ) -> DataFrame:
-    """The pairs with enough common raters; ``weight`` is their correlation if that is positive."""
-    sums = PairSums(min_common, involving=involving).of(matrix)
+    """The pairs with enough common raters; ``weight`` is their correlation if that is positive.
+
+    ``involving`` is a stored table of distinct ``business_id``, of which a pair must contain one.
+    """
+    businesses, pair_sums = rated_often(matrix, min_common), PairSums(min_common)
+    if involving is not None:
+        wanted = involving.withColumn("wanted", F.lit(True))
+        businesses = materialize(lookup(businesses, wanted, "business_id"))
+        pair_sums = PairSums(min_common, condition="rating1.wanted OR rating2.wanted")
+    sums = pair_sums.of(Histories.of(matrix, businesses))
     weights = sums.select(*IDX_PAIR, "n_common", positive_pearson(min_common).alias("weight"))
-    return with_business_ids(weights, matrix)
+    return _with_business_ids(weights, businesses)
 
 
 def pearson_weights(matrix: RatingMatrix, min_common: int) -> DataFrame:
     """All positive correlations between businesses with enough common raters."""
-    return correlations(matrix, min_common).where(F.col("weight").isNotNull())
+    return correlations(matrix, min_common).dropna(subset="weight")

@@ -17,7 +17,8 @@ from starweave.operators.fallbacks import (
 )
 from starweave.operators.hybrid import HybridModel
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.neighbors import NeighborGraph, NeighborModel, heaviest, weighted_mean
+from starweave.operators.neighbor_graph import NeighborGraph, heaviest, weighted_mean
+from starweave.operators.neighbors import NeighborModel
 from starweave.operators.recommendations import recommend
 from starweave.plans.joins import lookup, union_all
 from starweave.plans.scratch import materialize
@@ -61,7 +62,7 @@ def sweep_neighbor_settings(
             F.col("n_common") >= F.col("minimum")
         )
         weights = {
-            name: F.when((F.col("minimum") == m) & (F.col("rank") <= k), F.col("weight"))
+            name: f"if(minimum = {m} AND rank <= {k}, weight, NULL)"
             for name, (m, k) in settings.items()
         }
         return (
@@ -79,21 +80,22 @@ def sweep_neighbor_settings(
             rmse(fall_back(F.col(name), default)).alias("rmse"),
         )
 
-    parts = graph.neighbor_ratings(distinct_pairs(held_out), matrix, max(ks))
+    parts = graph.neighbor_ratings(held_out.select(*PAIR), max(ks))
     estimated = lookup(held_out, materialize(union_all(map(estimates, parts))), PAIR)
     results = F.array(*(result(name, *setting) for name, setting in settings.items()))
     return with_history(estimated, matrix).agg(results.alias("results")).select(F.inline("results"))
 
 
 def hit_rates(
-    model: NeighborModel, held_out: DataFrame, ks: Sequence[int] = (1, 5, 10)
+    model: NeighborModel, ratings: DataFrame, held_out: DataFrame, ks: Sequence[int] = (1, 5, 10)
 ) -> DataFrame:
     """How often the first ``k`` recommendations hold a business that the user went on to like.
 
-    ``n_users`` counts the users who liked a business new to them, and only their lists are built.
+    ``ratings`` are those that the model was fitted to. ``n_users`` counts the users who liked a
+    business new to them, and only their lists are built.
     """
     liked = distinct_pairs(held_out.where(is_usable() & (F.col("stars") >= LIKED_STARS)))
-    liked = materialize(lookup(liked, already_rated(liked, model.matrix), PAIR, "left_anti"))
+    liked = materialize(lookup(liked, already_rated(liked, ratings), PAIR, "left_anti"))
     lists = recommend(model, max(ks), users=materialize(liked.select("user_id").distinct()))
     per_user = (
         liked.join(lists.hint("merge"), PAIR, "left")
@@ -119,7 +121,7 @@ def hit_rates(
 
 def compare_predictors(model: HybridModel, held_out: DataFrame) -> DataFrame:
     """Per ``route``, the errors of the training mean, of both predictors and of their blend."""
-    mean = model.neighbors.matrix.mean_stars(NEUTRAL_STARS)
+    mean = model.neighbors.totals.mean_stars(NEUTRAL_STARS)
     return (
         model.predict(held_out.where(is_usable()))
         .groupBy(route().alias("route"))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.validity import has_ids
-from starweave.operators.matrix import RatingMatrix
+from starweave.functions.validity import has_ids, is_usable
+from starweave.operators.matrix import RatingMatrix, RatingTotals
 from starweave.plans.joins import lookup
 from starweave.plans.scratch import materialize
 from starweave.schema import NEUTRAL_STARS, PAIR
@@ -15,10 +15,10 @@ def distinct_pairs(requests: DataFrame) -> DataFrame:
     return requests.where(has_ids()).select(*PAIR).distinct()
 
 
-def with_history(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
+def with_history(requests: DataFrame, totals: RatingTotals) -> DataFrame:
     """Add the user's ``n_ratings``, and ``user_mean`` and ``business_mean`` (null if unknown)."""
-    users = matrix.users.select("user_id", "n_ratings", F.col("mean_stars").alias("user_mean"))
-    businesses = matrix.businesses.select("business_id", F.col("mean_stars").alias("business_mean"))
+    users = totals.users.selectExpr("user_id", "n_ratings", "mean_stars AS user_mean")
+    businesses = totals.businesses.selectExpr("business_id", "mean_stars AS business_mean")
     known = lookup(lookup(requests, users, "user_id"), businesses, "business_id")
     return known.fillna(0, ["n_ratings"])
 
@@ -51,15 +51,15 @@ def route() -> Column:
     )
 
 
-def already_rated(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    """A stored table of the distinct requested pairs that have a rating."""
+def already_rated(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """A stored table of the distinct requested pairs that have a usable rating."""
     asked = materialize(distinct_pairs(requests))
-    return materialize(lookup(matrix.ratings, asked, PAIR, "left_semi").select(*PAIR).distinct())
+    return materialize(distinct_pairs(lookup(ratings.where(is_usable()), asked, PAIR, "left_semi")))
 
 
 def route_requests(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Every request with its ``route`` and whether it is ``already_rated``."""
-    rated = already_rated(requests, matrix).withColumn("rated", F.lit(True))
+    rated = already_rated(requests, matrix.ratings).withColumn("rated", F.lit(True))
     return lookup(with_history(requests, matrix), rated, PAIR).select(
         *requests.columns, route().alias("route"), F.col("rated").isNotNull().alias("already_rated")
     )

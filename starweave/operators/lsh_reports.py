@@ -1,51 +1,125 @@
-"""How well the banded search works: its recall, and the cost of other band layouts."""
+"""How well the banded search works: its recall, and the cost of other band layouts.
+
+Both reports count pairs exactly. Where pairs can be quadratically many (identical sets, the sets
+in a crowded bucket, the sets of one rater), they are counted from histograms and never listed.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.minhash import N_BANDS, N_HASHES, band_length, bands
-from starweave.operators.jaccard import Threshold
-from starweave.operators.lsh import RankHasher
+from starweave.operators.buckets import Buckets
+from starweave.operators.jaccard import Threshold, smaller_first, verify
+from starweave.operators.lsh import RankHasher, with_crowd_candidates
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import multiply_shared
 from starweave.operators.sets import PAIR_COLUMNS, SET_COLUMNS, PackedSets, n_real_pairs
 from starweave.plans.concurrency import concurrently
-from starweave.plans.joins import lookup, suffixed, tiled_self_join, union_all
+from starweave.plans.joins import lookup, lookup_both, suffixed, tiled_self_join, union_all
 from starweave.plans.scratch import materialize
 from starweave.schema import BUSINESS
 
 LEVELS = 10
 
 
-def recall_by_similarity(ratings: DataFrame, n_bands: int = N_BANDS) -> DataFrame:
-    """Per ``tenth`` of true similarity: the pairs with a common rater, and the share found.
+@dataclass(frozen=True)
+class _Banding:
+    """The rater sets filed in buckets under one or more layouts.
 
-    Most such pairs share a single rater, and one prolific user makes quadratically many. They
-    are counted from each user's histogram of set sizes and never listed.
+    Per set and ``n_bands``, the stored table ``filed`` lists the distinct ``buckets``, and
+    ``crowds`` lists the crowded ones among them, if any.
     """
-    matrix, sets, entries = _banded_sets(ratings, [n_bands])
-    candidates = _mates(entries).drop("n_bands")
-    found = sets.with_copy_pairs(sets.count_common(candidates).where(F.col("n_common") > 0))
 
-    # The histograms count a pair once per common rater, each time as if that were the only one.
-    n_common = F.col("n_common")
-    miscounted = F.when(F.col("idx1") != F.col("idx2"), n_common).otherwise(0)
+    sets: PackedSets
+    filed: DataFrame
+    buckets: Buckets
+    crowds: DataFrame
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, layouts: Sequence[int]) -> "_Banding":
+        sets, signatures = concurrently(
+            matrix.spark,
+            lambda: PackedSets.of(matrix, BUSINESS),
+            lambda: materialize(RankHasher.of_users(matrix.users).signatures(matrix.ratings)),
+        )
+        by_layout = (
+            F.struct(
+                F.lit(n_bands).alias("n_bands"),
+                F.array_distinct(bands("signature", N_HASHES, n_bands)).alias("buckets"),
+            )
+            for n_bands in layouts
+        )
+        described = sets.describe(signatures, "business_id")
+        filed = materialize(described.select(*SET_COLUMNS, F.inline(F.array(*by_layout))))
+        entries = filed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        buckets = Buckets.of(entries, ["bucket", "n_bands"])
+        crowds = buckets.crowded.groupBy("idx", "n_bands").agg(
+            F.sort_array(F.collect_list("bucket")).alias("crowds")
+        )
+        return cls(sets, filed, buckets, materialize(crowds))
+
+    def listed_candidates(self) -> DataFrame:
+        """Per ``n_bands``, the pairs of sets that share a bucket, but no crowded one."""
+        marked = replace(self.buckets, ordinary=self._with_crowds(self.buckets.ordinary))
+        mates = marked.mates().where(smaller_first() & ~_share_a_crowd())
+        return mates.select("n_bands", *PAIR_COLUMNS).distinct()
+
+    def counted_candidates(self) -> DataFrame:
+        """``n_bands, n_pairs`` of the pairs that share a crowded bucket, each under the first."""
+        entries = self._with_crowds(self.buckets.crowded)
+        counted = _count_pairs(entries, self.buckets.keys, ["crowds"])
+        return counted.where("bucket = array_min(array_intersect(crowds1, crowds2))")
+
+    def layouts_finding(self, pairs: DataFrame) -> DataFrame:
+        """Each pair of sets once for every ``n_bands`` under which it shares a bucket."""
+        filed = self.filed.select("idx", "n_bands", "buckets")
+        first, second = (suffixed(filed, end, keep=["n_bands"]) for end in "12")
+        both = lookup(lookup(pairs, first, "idx1"), second, ["idx2", "n_bands"])
+        return both.where(F.arrays_overlap("buckets1", "buckets2"))
+
+    def pairs_of_copies(self) -> DataFrame:
+        """One row with the ``n_pairs`` of identical sets that a single set stands for."""
+        return self.sets.sizes.selectExpr("sum(n_copies * (n_copies - 1) div 2) AS n_pairs")
+
+    def _with_crowds(self, entries: DataFrame) -> DataFrame:
+        return lookup(entries, self.crowds, ["idx", "n_bands"])
+
+
+def recall_by_similarity(ratings: DataFrame, n_bands: int = N_BANDS) -> DataFrame:
+    """Per ``tenth`` of true similarity: the pairs with a common rater, and the share found."""
+    matrix = RatingMatrix.of_raters(ratings)
+    banding = _Banding.of(matrix, [n_bands])
+    sets, crowds = banding.sets, banding.crowds.drop("n_bands")
+    n_common, n_pairs = F.col("n_common"), F.col("n_pairs")
+
+    # Count every pair once per common rater, as if that were the only one. The tenth is then 0 as
+    # soon as either set has more than LEVELS members, so larger sizes needn't be told apart.
+    memberships = sets.memberships().withColumn("size", F.least("size", F.lit(LEVELS + 1)))
+    per_rater = _count_pairs(lookup(memberships, crowds, "idx"), ["member"], ["size", "crowds"])
+
+    # Then take back those counts of the pairs that have more, and count them at their true tenth.
     corrections = F.array(
+        F.struct(_tenth(F.lit(1)), (-n_common * n_real_pairs()).alias("n_pairs")),
         F.struct(_tenth(n_common), n_real_pairs().alias("n_pairs")),
-        F.struct(_tenth(F.lit(1)), (-miscounted * n_real_pairs()).alias("n_pairs")),
     )
+    corrected = lookup_both(multiply_shared(matrix, sets), crowds, "idx")
+
+    found_in_crowd = F.when(_share_a_crowd(), n_pairs).alias("n_found")
+    listed = sets.count_common(banding.listed_candidates()).where(n_common > 0)
     counts = [
-        _pairs_per_rater(sets),
-        sets.with_copy_pairs(multiply_shared(matrix, sets)).select(F.inline(corrections)),
-        found.select(_tenth(n_common), n_real_pairs().alias("n_found")),
+        per_rater.select(_tenth(F.lit(1)), n_pairs, found_in_crowd),
+        corrected.select("*", F.inline(corrections)).select("tenth", n_pairs, found_in_crowd),
+        listed.select(_tenth(n_common), n_real_pairs().alias("n_found")),
+        banding.pairs_of_copies().withColumns({"tenth": F.lit(LEVELS), "n_found": n_pairs}),
     ]
     return (
         union_all(counts, fill_missing=True)
         .groupBy("tenth")
         .agg(_total("n_pairs"), _total("n_found"))
-        .where(F.col("n_pairs") > 0)
+        .where(n_pairs > 0)
         .withColumn("recall", F.try_divide("n_found", "n_pairs"))
     )
 
@@ -54,91 +128,53 @@ def compare_layouts(
     ratings: DataFrame, layouts: Sequence[int] = (4, 5, 7, 10), threshold: Threshold = Threshold()
 ) -> DataFrame:
     """Per number of bands: the ``largest_bucket``, ``n_candidates`` and the ``n_similar`` ones."""
-    _, sets, entries = _banded_sets(ratings, layouts)
-    candidates = materialize(_mates(entries))
-    possible = candidates.where(threshold.sizes_match()).drop("n_bands").distinct()
-    similar = sets.count_common(possible).where(threshold.allows(F.col("n_common")))
-    similar = materialize(similar.select("idx1", "idx2", n_real_pairs().alias("n_similar")))
-
-    # Identical sets share every bucket. This also gives each layout its row if there are no sets.
-    copies = F.col("n_copies")
-    among_copies = sets.sizes.agg(F.sum(F.shiftright(copies * (copies - 1), 1)).alias("n"))
+    banding = _Banding.of(RatingMatrix.of_raters(ratings), layouts)
+    sets, buckets = banding.sets, banding.buckets
+    listed = materialize(banding.listed_candidates())
+    similar = verify(sets, with_crowd_candidates(listed, sets, buckets, threshold), threshold)
+    bucket_sizes = (
+        buckets.ordinary.unionByName(buckets.crowded)
+        .groupBy(*buckets.keys)
+        .agg(F.sum("n_copies").alias("bucket_size"))
+    )
     counts = [
-        among_copies.select(
-            F.explode(F.lit(list(layouts))).alias("n_bands"),
-            F.col("n").alias("n_candidates"),
-            F.col("n").alias("n_similar"),
-        ),
-        lookup(candidates, similar, ["idx1", "idx2"]).select(
-            "n_bands", n_real_pairs().alias("n_candidates"), "n_similar"
-        ),
-        entries.groupBy("n_bands", "bucket").agg(F.sum(copies).alias("bucket_size")).drop("bucket"),
+        # Identical sets share every bucket. This also gives each layout a row if there are no sets.
+        banding.pairs_of_copies()
+        .selectExpr("n_pairs AS n_candidates", "n_pairs AS n_similar")
+        .withColumn("n_bands", F.explode(F.lit(list(layouts)))),
+        listed.select("n_bands", n_real_pairs().alias("n_candidates")),
+        banding.layouts_finding(similar).select("n_bands", n_real_pairs().alias("n_similar")),
+        bucket_sizes.select("n_bands", "bucket_size"),
     ]
+    if buckets.has_crowds:
+        counts.append(banding.counted_candidates().selectExpr("n_bands", "n_pairs AS n_candidates"))
     lengths = F.create_map(*(F.lit(n) for b in layouts for n in (b, band_length(N_HASHES, b))))
     return (
         union_all(counts, fill_missing=True)
         .groupBy("n_bands")
         .agg(
             lengths[F.col("n_bands")].alias("band_length"),
-            F.coalesce(F.max("bucket_size"), F.lit(0)).alias("largest_bucket"),
+            F.zeroifnull(F.max("bucket_size")).alias("largest_bucket"),
             _total("n_candidates"),
             _total("n_similar"),
         )
     )
 
 
-def _banded_sets(
-    ratings: DataFrame, layouts: Sequence[int]
-) -> tuple[RatingMatrix, PackedSets, DataFrame]:
-    """The rater sets, and a stored entry for each set's distinct buckets under each layout."""
-    matrix = RatingMatrix.of_raters(ratings)
-    sets, signatures = concurrently(
-        matrix.spark,
-        lambda: PackedSets.of(matrix, BUSINESS),
-        lambda: materialize(RankHasher.of(ratings).signatures(ratings)),
+def _count_pairs(sets: DataFrame, keys: list[str], traits: list[str]) -> DataFrame:
+    """``n_pairs`` of different sets within each group of ``keys``, by the traits of both sets."""
+    bars = sets.groupBy(*keys, *traits).agg(
+        F.sum("n_copies").alias("n"), F.expr("sum(n_copies * n_copies)").alias("n_with_itself")
     )
-    buckets_by_layout = (
-        F.struct(
-            F.lit(n_bands).alias("n_bands"),
-            F.array_distinct(bands("signature", N_HASHES, n_bands)).alias("buckets"),
-        )
-        for n_bands in layouts
-    )
-    entries = (
-        sets.describe(signatures, "business_id")
-        .select(*SET_COLUMNS, F.inline(F.array(*buckets_by_layout)))
-        .select(*SET_COLUMNS, "n_bands", F.explode("buckets").alias("bucket"))
-    )
-    return matrix, sets, materialize(entries)
-
+    first, second = (F.struct(*(F.col(name + end).alias(name) for name in traits)) for end in "12")
+    within_a_bar = F.expr("(n1 * n1 - n_with_itself1) div 2")
+    n_pairs = F.when(first < second, F.col("n1") * F.col("n2")).otherwise(within_a_bar)
+    matched = tiled_self_join(materialize(bars), keys)
+    return matched.where(first <= second).withColumn("n_pairs", n_pairs)
 
-def _mates(entries: DataFrame) -> DataFrame:
-    matches = tiled_self_join(entries, ["bucket", "n_bands"])
-    return matches.where(F.col("idx1") < F.col("idx2")).select("n_bands", *PAIR_COLUMNS).distinct()
 
-
-def _pairs_per_rater(sets: PackedSets) -> DataFrame:
-    """Count the pairs of different sets within each rater's, by their tenth for one common rater.
-
-    That tenth is 0 once either set has more than ``LEVELS`` members, so a rater's histogram has
-    at most ``LEVELS + 1`` bars.
-    """
-    copies = F.col("n_copies")
-    bars = materialize(
-        sets.memberships()
-        .groupBy("member", F.least("size", F.lit(LEVELS + 1)).alias("size"))
-        .agg(F.sum(copies).alias("n"), F.sum(copies * copies).alias("own"))
-    )
-    first, second = (suffixed(bars, end, ["member"]) for end in "12")
-    product = F.col("n1") * F.col("n2")
-    n_pairs = F.when(F.col("size1") < F.col("size2"), product).otherwise(
-        F.shiftright(product - F.col("own1"), 1)
-    )
-    return (
-        first.join(second, "member")
-        .where(F.col("size1") <= F.col("size2"))
-        .select(_tenth(F.lit(1)), n_pairs.alias("n_pairs"))
-    )
+def _share_a_crowd() -> Column:
+    return F.expr("arrays_overlap(crowds1, crowds2) IS TRUE")
 
 
 def _tenth(n_common: Column) -> Column:
@@ -147,4 +183,4 @@ def _tenth(n_common: Column) -> Column:
 
 
 def _total(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return F.zeroifnull(F.sum(name)).alias(name)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions.validity import has_ids, is_finite, is_usable
+from starweave.functions.validity import has_ids, is_usable
 from starweave.plans.concurrency import map_concurrently
 from starweave.plans.joins import lookup
 from starweave.plans.scratch import materialize
@@ -13,53 +13,29 @@ from starweave.schema import BUSINESS, SIDES, USER, Side
 
 
 @dataclass(frozen=True)
-class RatingMatrix:
-    """Ratings, and stored tables of ``id, n_ratings, mean_stars, idx`` for both sides.
+class RatingTotals:
+    """Stored tables of ``id, n_ratings, mean_stars, idx`` for the users and the businesses.
 
     The counts show which ids are hot before any join depends on it, and the means are the
     fallback predictions. Both include repeated ratings. ``idx`` is a unique number that stands in
     for the id in wide shuffles. For businesses it ascends with the id.
     """
 
-    ratings: DataFrame
     users: DataFrame
     businesses: DataFrame
 
-    @classmethod
-    def of_stars(cls, ratings: DataFrame) -> "RatingMatrix":
-        """The matrix of the ratings that have both ids and finite stars."""
-        return cls._of(ratings.where(is_usable()))
-
-    @classmethod
-    def of_raters(cls, ratings: DataFrame) -> "RatingMatrix":
-        """The matrix of all rows with both ids, for when it only matters who rated what."""
-        stars = F.when(is_finite("stars"), F.col("stars"))
-        return cls._of(ratings.where(has_ids()).withColumn("stars", stars))
-
-    @classmethod
-    def _of(cls, ratings: DataFrame) -> "RatingMatrix":
-        def summarize(side: Side) -> DataFrame:
-            totals = ratings.groupBy(side.id).agg(
-                F.count("*").alias("n_ratings"), F.avg("stars").alias("mean_stars")
-            )
-            if side == BUSINESS:
-                totals = totals.orderBy(side.id)
-            return materialize(totals.withColumn("idx", F.monotonically_increasing_id()))
-
-        return cls(ratings, *map_concurrently(ratings.sparkSession, summarize, SIDES))
-
     @property
     def spark(self) -> SparkSession:
-        """The session of the ratings."""
-        return self.ratings.sparkSession
+        """The session of the tables."""
+        return self.users.sparkSession
 
-    def totals(self, side: Side) -> DataFrame:
+    def of_side(self, side: Side) -> DataFrame:
         """The users or the businesses."""
         return self.users if side == USER else self.businesses
 
     def dictionary(self, side: Side) -> DataFrame:
         """Each id with its ``user_idx`` or ``business_idx``."""
-        return self.totals(side).select(side.id, F.col("idx").alias(side.idx))
+        return self.of_side(side).select(side.id, "idx").toDF(side.id, side.idx)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``user_idx`` and ``business_idx``, leaving out rows with an unknown id."""
@@ -69,15 +45,40 @@ class RatingMatrix:
 
     def heavy(self, side: Side, limit: int) -> DataFrame | None:
         """The totals of the ids with more than ``limit`` ratings, or None if there are none."""
-        heavy = self.totals(side).where(F.col("n_ratings") > limit)
+        heavy = self.of_side(side).where(F.col("n_ratings") > limit)
         return None if heavy.isEmpty() else materialize(heavy)
 
-    def n_ratings(self) -> int:
-        """The number of ratings."""
-        return self.businesses.agg(F.sum("n_ratings")).first()[0] or 0
-
     def mean_stars(self, default: float) -> float:
         """The mean of all ratings, or ``default`` if there are none."""
-        total = F.sum(F.col("n_ratings") * F.col("mean_stars"))
-        mean = self.businesses.agg(total / F.sum("n_ratings")).first()[0]
+        mean = self.businesses.selectExpr("sum(n_ratings * mean_stars) / sum(n_ratings)").first()[0]
         return default if mean is None else mean
+
+
+@dataclass(frozen=True)
+class RatingMatrix(RatingTotals):
+    """The totals and the ``ratings`` that they were taken from."""
+
+    ratings: DataFrame
+
+    @classmethod
+    def of_stars(cls, ratings: DataFrame) -> "RatingMatrix":
+        """The matrix of the ratings that have both ids and finite stars."""
+        return cls._of(ratings.where(is_usable()))
+
+    @classmethod
+    def of_raters(cls, ratings: DataFrame) -> "RatingMatrix":
+        """The matrix of all rows with both ids, for when it only matters who rated what."""
+        no_stars = F.lit(None).cast("double")
+        return cls._of(ratings.where(has_ids()).withColumn("stars", no_stars))
+
+    @classmethod
+    def _of(cls, ratings: DataFrame) -> "RatingMatrix":
+        def summarize(side: Side) -> DataFrame:
+            totals = ratings.groupBy(side.id).agg(
+                F.count("*").alias("n_ratings"), F.avg("stars").alias("mean_stars")
+            )
+            if side == BUSINESS:
+                totals = totals.orderBy(side.id)
+            return materialize(totals.withColumn("idx", F.monotonically_increasing_id()))
+
+        return cls(*map_concurrently(ratings.sparkSession, summarize, SIDES), ratings)

@@ -1,12 +1,11 @@
 """For every business, the businesses with the most similar raters, without a threshold."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.similarity import jaccard
-from starweave.operators.co_ratings import PairSums, no_terms
+from starweave.operators.co_ratings import PairSums
+from starweave.operators.histories import Histories, rated_often
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.sets import PackedSets
 from starweave.plans.joins import lookup, lookup_both, spread, suffixed
@@ -19,10 +18,11 @@ _COLUMNS = ["idx1", "idx2", "size1", "size2", "n_common"]
 
 def multiply_shared(matrix: RatingMatrix, sets: PackedSets) -> DataFrame:
     """The pairs of rater sets with two or more common members, with ``n_common``."""
+    businesses = rated_often(matrix, 2)
     if sets.has_copies:
-        businesses = materialize(lookup(matrix.businesses, sets.sizes, "idx", "left_semi"))
-        matrix = replace(matrix, businesses=businesses)
-    return lookup_both(PairSums(2, no_terms).of(matrix), sets.sizes, "idx")
+        businesses = materialize(lookup(businesses, sets.sizes, "idx", "left_semi"))
+    counted = PairSums(min_common=2, terms={}).of(Histories.of(matrix, businesses))
+    return lookup_both(counted, sets.sizes, "idx")
 
 
 def nearest_businesses(ratings: DataFrame, k: int = 10) -> DataFrame:

@@ -6,25 +6,21 @@ ratings correlate with the requested one's. Where there are none, means stand in
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import filesystem
-from starweave.functions.similarity import positive_pearson
 from starweave.functions.validity import has_ids, is_usable
-from starweave.operators.co_ratings import IDX_PAIR, PairSums
 from starweave.operators.fallbacks import with_history, with_prediction
-from starweave.operators.matrix import RatingMatrix
+from starweave.operators.histories import Histories
+from starweave.operators.matrix import RatingMatrix, RatingTotals
+from starweave.operators.neighbor_graph import NeighborGraph, heaviest, weighted_mean
 from starweave.plans.concurrency import map_concurrently
-from starweave.plans.joins import lookup, spread_join, tiled_join, union_all
-from starweave.plans.ordering import top_k
+from starweave.plans.joins import lookup, tiled_join, union_all
 from starweave.plans.scratch import materialize
 from starweave.schema import PAIR
 from starweave.sources.sinks import write_table
 
-# A user whose ratings times requests exceed this is not matched within one task.
-MAX_USER_MATCHES = 1_000_000
-
 
 @dataclass(frozen=True)
 class NeighborSettings:
@@ -45,111 +41,13 @@ class NeighborSettings:
             raise ValueError(f"min_common and k must be at least 1: {self}")
 
 
-@dataclass(frozen=True)
-class NeighborGraph:
-    """Stored links between businesses.
-
-    ``links`` has ``target`` and ``neighbor`` (both an ``idx``) and the links' weights, in both
-    directions. ``nodes`` has ``business_id, idx, n_links`` for the businesses with a link.
-    """
-
-    links: DataFrame
-    nodes: DataFrame
-
-    @classmethod
-    def of_pairs(cls, pairs: DataFrame, matrix: RatingMatrix) -> "NeighborGraph":
-        """The graph of undirected ``idx1, idx2`` pairs, whose other columns describe the link."""
-        ends = F.array_distinct(F.array(*IDX_PAIR))
-        links = materialize(
-            pairs.withColumn("target", F.explode(ends))
-            .withColumn("neighbor", F.col("idx1") - F.col("target") + F.col("idx2"))
-            .drop(*IDX_PAIR)
-        )
-        degrees = links.groupBy(F.col("target").alias("idx")).agg(F.count("*").alias("n_links"))
-        names = matrix.businesses.select("idx", "business_id")
-        return cls(links, materialize(lookup(degrees, names, "idx")))
-
-    @classmethod
-    def of_correlations(
-        cls, matrix: RatingMatrix, min_common: int, include_self: bool = True
-    ) -> "NeighborGraph":
-        """Links with ``n_common`` and a positive Pearson ``weight``."""
-        sums = PairSums(min_common, include_self=include_self).of(matrix)
-        weights = sums.select(*IDX_PAIR, "n_common", positive_pearson(min_common).alias("weight"))
-        return cls.of_pairs(weights.where(F.col("weight").isNotNull()), matrix)
-
-    def history(self, ratings: DataFrame) -> DataFrame:
-        """Ratings of linked businesses: ``user_id, neighbor, neighbor_id, rating_no, stars``."""
-        return lookup(ratings, self.nodes, "business_id", "inner").select(
-            "user_id",
-            F.col("idx").alias("neighbor"),
-            F.col("business_id").alias("neighbor_id"),
-            F.col("line_no").alias("rating_no"),
-            "stars",
-        )
-
-    def neighbor_ratings(self, pairs: DataFrame, matrix: RatingMatrix, k: int) -> list[DataFrame]:
-        """Join distinct (user, business) pairs to the user's ratings of linked businesses.
-
-        Every rating that can be among a pair's ``k`` best comes back, with its link's columns.
-        Ordinary and heavy users come in separate DataFrames: the first is partitioned by user, so
-        ranking and summing each before their union saves a shuffle of the widest intermediate.
-        """
-        targets = self.nodes.withColumnRenamed("idx", "target")
-        asked = lookup(pairs, targets, "business_id", "inner")
-        askers = materialize(
-            lookup(asked.groupBy("user_id").count(), matrix.users, "user_id", "inner").select(
-                "user_id",
-                "n_ratings",
-                (F.col("n_ratings") > MAX_USER_MATCHES / F.col("count")).alias("is_heavy"),
-            )
-        )
-        history = self.history(matrix.ratings)
-        ordinary, heavy = askers.where(~F.col("is_heavy")), askers.where("is_heavy")
-
-        sides = (lookup(rows, ordinary, "user_id", "left_semi") for rows in (asked, history))
-        parts = [self._linked(spread_join(*sides, ["user_id"]))]
-        if not heavy.isEmpty():
-            parts.append(self._heavy_neighbor_ratings(asked, history, materialize(heavy), k))
-        return parts
-
-    def _linked(self, matches: DataFrame) -> DataFrame:
-        return lookup(matches, self.links, ["target", "neighbor"], "inner")
-
-    def _heavy_neighbor_ratings(
-        self, asked: DataFrame, history: DataFrame, users: DataFrame, k: int
-    ) -> DataFrame:
-        """For each request, walk the shorter of the user's ratings and the target's links."""
-        asked = materialize(lookup(asked, users, "user_id", "inner"))
-        # Ties go to the earlier rating, so only a business's first k repeats can be chosen.
-        history = lookup(history, users, "user_id", "left_semi")
-        first_repeats = top_k(history, ["user_id", "neighbor"], ["rating_no"], k)
-        history = materialize(first_repeats.drop("rank"))
-        few_links = F.col("n_links") <= F.col("n_ratings")
-        by_link = tiled_join(asked.where(few_links), self.links, ["target"])
-        by_rating = tiled_join(asked.where(~few_links), history, ["user_id"])
-        return lookup(by_link, history, ["user_id", "neighbor"], "inner").unionByName(
-            self._linked(by_rating)
-        )
-
-
-def heaviest(neighbors: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The ``k`` neighbours of most ``weight`` per group, ties to the earlier rating."""
-    return top_k(neighbors, keys, [F.desc("weight"), "rating_no"], k)
-
-
-def weighted_mean(weight: Column) -> Column:
-    """Aggregate: the neighbours' weighted mean of stars, or null if the weighted sum is 0."""
-    return F.nullif(F.sum(weight * F.col("stars")), F.lit(0.0)) / F.sum(weight)
-
-
 @dataclass(frozen=True)
 class NeighborModel:
     """Predicts from correlated businesses that the user has rated, or else from means."""
 
     ANSWER = "prediction double, source string"
 
-    matrix: RatingMatrix
+    totals: RatingTotals
     graph: NeighborGraph
     settings: NeighborSettings
 
@@ -166,12 +64,12 @@ class NeighborModel:
         """The requests with both ids, with ``prediction``, ``source`` and ``with_history``'s."""
         requests = requests.where(has_ids())
         estimates = union_all(
-            neighbors.groupBy(*PAIR).agg(weighted_mean(F.col("weight")).alias("estimate"))
+            neighbors.groupBy(*PAIR).agg(weighted_mean().alias("estimate"))
             for neighbors in self._top_neighbors(requests)
         )
         estimated = lookup(requests, materialize(estimates), PAIR)
         return with_prediction(
-            with_history(estimated, self.matrix), self.settings.default, F.col("estimate")
+            with_history(estimated, self.totals), self.settings.default, F.col("estimate")
         ).drop("estimate")
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -181,32 +79,47 @@ class NeighborModel:
     def explain(self, requests: DataFrame) -> DataFrame:
         """Each request's neighbours as ``rank, neighbor_id, stars, weight``."""
         details = ["rank", "neighbor_id", "stars", "weight"]
-        parts = (part.select(*PAIR, *details) for part in self._top_neighbors(requests))
-        explained = lookup(requests, materialize(union_all(parts)), PAIR, "inner")
+        names = self.graph.nodes.toDF("neighbor_id", "neighbor")
+        neighbors = union_all(
+            lookup(part, names, "neighbor").select(*PAIR, *details)
+            for part in self._top_neighbors(requests.where(has_ids()))
+        )
+        explained = lookup(requests, materialize(neighbors), PAIR, "inner")
         return explained.select(*requests.columns, *details)
 
     def _top_neighbors(self, requests: DataFrame) -> list[DataFrame]:
-        k = self.settings.k
-        parts = self.graph.neighbor_ratings(requests.select(*PAIR).distinct(), self.matrix, k)
-        return [heaviest(part, PAIR, k) for part in parts]
+        parts = self.graph.neighbor_ratings(requests.select(*PAIR), self.settings.k)
+        return [heaviest(part, PAIR, self.settings.k) for part in parts]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write everything that predictions need below ``path``, the settings last."""
-        tables = {**vars(self.matrix), **vars(self.graph)}
+        """Write the tables that predictions need below ``path``, and then ``model.json``."""
+        tables = {
+            "users": self.totals.users,
+            "businesses": self.totals.businesses,
+            "nodes": self.graph.nodes,
+            "links": self.graph.links,
+            "baskets": self.graph.histories.baskets,
+        }
+        if self.graph.histories.heavy is not None:
+            tables["heavy"] = self.graph.histories.heavy
         map_concurrently(spark, lambda name: write_table(tables[name], f"{path}/{name}"), tables)
-        filesystem.write_json(spark, f"{path}/settings.json", asdict(self.settings))
+        columns = {name: table.schema.toDDL() for name, table in tables.items()}
+        description = {"settings": asdict(self.settings), "tables": columns}
+        filesystem.write_json(spark, f"{path}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NeighborModel":
         """Read a model written by ``save``."""
-
-        def read(*names: str) -> list[DataFrame]:
-            return [spark.read.parquet(f"{path}/{name}") for name in names]
-
+        saved = filesystem.read_json(spark, f"{path}/model.json")
+        tables = {
+            name: spark.read.schema(columns).parquet(f"{path}/{name}")
+            for name, columns in saved["tables"].items()
+        }
+        histories = Histories(tables["baskets"], tables.get("heavy"))
         return cls(
-            RatingMatrix(*read("ratings", "users", "businesses")),
-            NeighborGraph(*read("links", "nodes")),
-            NeighborSettings(**filesystem.read_json(spark, f"{path}/settings.json")),
+            RatingTotals(tables["users"], tables["businesses"]),
+            NeighborGraph(tables["nodes"], tables["links"], histories),
+            NeighborSettings(**saved["settings"]),
         )
 
 

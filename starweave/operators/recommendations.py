@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.operators.histories import Histories, latest_in_basket
+from starweave.operators.neighbor_graph import as_neighbors
 from starweave.operators.neighbors import NeighborModel
 from starweave.plans.joins import lookup, spread, union_all
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 from starweave.schema import USER
 
-# A user with more ratings than this has their candidates summed across tasks.
-MAX_LOCAL_RATINGS = 20_000
-
 # Scores are compared at this many decimals, so that the order of summing never decides a rank.
 RANK_DECIMALS = 6
 
@@ -24,39 +23,38 @@ def recommend(model: NeighborModel, n: int = 10, users: DataFrame | None = None)
     latest stars. Candidates rank by score, then support, then id. ``users``, a stored table of
     ``user_id``, limits whose lists are built.
     """
-    matrix = model.matrix
-    known = matrix.dictionary(USER)
+    known = model.totals.dictionary(USER)
     users = known if users is None else materialize(lookup(known, users, "user_id", "left_semi"))
-    history = lookup(model.graph.history(matrix.ratings), users, "user_id", "inner")
     proposals = _proposals(model)
-
-    # Partitioned by user, the proposals are summed and ranked where they are made.
-    heavy = matrix.heavy(USER, MAX_LOCAL_RATINGS)
-    if heavy is None:
-        parts = [spread(history, "user_idx")]
-    else:
-        parts = [
-            spread(lookup(history, heavy, "user_id", "left_anti"), "user_idx"),
-            lookup(history, heavy, "user_id", "left_semi"),
-        ]
-    best = union_all(_best_candidates(part, proposals, n) for part in parts)
-    businesses = model.graph.nodes.select(F.col("idx").alias("target"), "business_id")
+    parts = _latest_ratings(model.graph.histories, users)
+    best = union_all(_best_candidates(as_neighbors(part), proposals, n) for part in parts)
+    businesses = model.graph.nodes.toDF("business_id", "target")
     named = lookup(lookup(best, users, "user_idx"), businesses, "target")
     return named.select("user_id", "rank", "business_id", "score", "support")
 
 
+def _latest_ratings(histories: Histories, users: DataFrame) -> list[DataFrame]:
+    """``user_idx, rating`` of the ordinary users, and of the heavy ones if there are any.
+
+    The ordinary users are partitioned, so their proposals are summed and ranked where they arise.
+    """
+    baskets = spread(lookup(histories.baskets, users, "user_id", "inner"), "user_idx")
+    ordinary = baskets.select("user_idx", F.explode(latest_in_basket()).alias("rating"))
+    if histories.heavy is None:
+        return [ordinary]
+    heavy = lookup(histories.heavy, users, "user_id", "inner").groupBy("user_idx", "rating.idx")
+    return [ordinary, heavy.agg(F.max("rating").alias("rating"))]
+
+
 def _proposals(model: NeighborModel) -> DataFrame:
     """Each business's heaviest partners, and the business itself without a weight."""
-    partners = model.graph.links.where(F.col("target") != F.col("neighbor"))
+    partners = model.graph.links.where("target != neighbor")
     listed = top_k(partners, ["neighbor"], [F.desc("weight"), "target"], model.settings.k)
-    own = model.graph.nodes.select(F.col("idx").alias("neighbor"), F.col("idx").alias("target"))
+    own = model.graph.nodes.selectExpr("idx AS neighbor", "idx AS target")
     return materialize(union_all([listed.select(*own.columns, "weight"), own], fill_missing=True))
 
 
-def _best_candidates(history: DataFrame, proposals: DataFrame, n: int) -> DataFrame:
-    latest = history.groupBy("user_idx", "neighbor").agg(
-        F.max_by("stars", "rating_no").alias("stars")
-    )
+def _best_candidates(latest: DataFrame, proposals: DataFrame, n: int) -> DataFrame:
     candidates = (
         lookup(latest, proposals, "neighbor", "inner")
         .groupBy("user_idx", "target")

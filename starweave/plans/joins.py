@@ -13,8 +13,8 @@ from starweave import filesystem
 from starweave.plans.scratch import materialize
 from starweave.session import broadcast_limit, shuffle_partitions
 
-# Rows per side of one tile of a many-to-many join, which thus yields about a million matches.
-TILE_ROWS = 1000
+# Rows per side of one tile of a many-to-many join, which thus yields about 250,000 matches.
+TILE_ROWS = 500
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -36,13 +36,22 @@ def stored_bytes(table: DataFrame) -> float:
     return filesystem.folder_bytes(table.sparkSession, folders) if folders else math.inf
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether the size on disk of a stored table is within the session's broadcast threshold."""
+    return stored_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
 def shrunk(selection: DataFrame) -> DataFrame:
     """A selection of few rows from a stored table, stored apart if that table is large.
 
     ``lookup`` then judges it by its own size, and may broadcast it after all.
     """
-    is_small = stored_bytes(selection) <= broadcast_limit(selection.sparkSession)
-    return selection if is_small else materialize(selection)
+    return selection if can_broadcast(selection) else materialize(selection)
+
+
+def prefiltered(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Ahead of a join, drop the rows whose key a stored table lacks, if that takes no shuffle."""
+    return rows.join(F.broadcast(wanted), on, "left_semi") if can_broadcast(wanted) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -109,18 +118,32 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         for side, is_left in ((left, True), (right, False))
     )
     counts = sides.groupBy(*on).agg(
-        (F.count_if("is_left") / TILE_ROWS).alias("rows"),
-        (F.count_if(~F.col("is_left")) / TILE_ROWS).alias("columns"),
+        F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
     )
+    return _join_in_tiles(left, right, on, counts)
+
+
+def tiled_self_join(rows: DataFrame, on: list[str]) -> DataFrame:
+    """``tiled_join`` of rows with themselves; their other columns go by the suffixes 1 and 2."""
+    counts = rows.groupBy(*on).agg(F.count("*").alias("n_left"), F.count("*").alias("n_right"))
+    return _join_in_tiles(suffixed(rows, "1", on), suffixed(rows, "2", on), on, counts)
+
+
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, on: list[str], counts: DataFrame
+) -> DataFrame:
     grids = materialize_if_any(
-        counts.where(F.col("rows") * F.col("columns") > 1).select(
-            *on, F.ceil("rows").alias("_n_row"), F.ceil("columns").alias("_n_column")
+        counts.where(f"double(n_left) * n_right > {TILE_ROWS**2}").selectExpr(
+            *on,
+            f"ceil(n_left / {TILE_ROWS}) AS _n_row",
+            f"ceil(n_right / {TILE_ROWS}) AS _n_column",
         )
     )
     if grids is None:
         return spread_join(left, right, on)
 
     def tiles(side: DataFrame, own: str, across: str) -> DataFrame:
+        """Hash each row to one block along its own axis, and copy it all along the other."""
         n_own, n_across = (F.coalesce(f"_n{axis}", F.lit(1)) for axis in (own, across))
         return lookup(side, grids, on).select(
             *side.columns,
@@ -132,8 +155,3 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         tiles(left, "_row", "_column"), tiles(right, "_column", "_row"), [*on, "_row", "_column"]
     )
     return joined.drop("_row", "_column")
-
-
-def tiled_self_join(rows: DataFrame, on: list[str]) -> DataFrame:
-    """Match the rows that agree in ``on``; their other columns go by the suffixes 1 and 2."""
-    return tiled_join(suffixed(rows, "1", on), suffixed(rows, "2", on), on)

@@ -104,7 +104,7 @@ def cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the first 1, 5 and 10 recommendations hold a business the user later liked."""
     data = Dataset(spark, data_dir)
-    return evaluation.hit_rates(NeighborModel.fit(data.train), data.validation)
+    return evaluation.hit_rates(NeighborModel.fit(data.train), data.train, data.validation)
 
 
 def pearson_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave.jobs import refresh, similar
 from starweave.operators import lsh, lsh_reports
+from starweave.operators.estimates import estimated_pairs
 from starweave.operators.groups import similar_groups
-from starweave.operators.jaccard import Threshold, similar_pairs
+from starweave.operators.jaccard import Threshold, similar_businesses, similar_pairs
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import nearest_businesses
 from starweave.operators.sets import PackedSets
 from starweave.plans.scratch import scratch_path
-from starweave.schema import BUSINESS, BUSINESS_PAIR, USER
+from starweave.schema import BUSINESS, USER
 from starweave.sources.dataset import Dataset
 
 # Accounts are alike from this similarity on. Those with fewer businesses would match by chance.
@@ -44,9 +45,7 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business pair with a Jaccard similarity of 0.5 or more; none is missed."""
-    matrix = RatingMatrix.of_raters(Dataset(spark, data_dir).train)
-    pairs = similar_pairs(PackedSets.of(matrix, BUSINESS))
-    return pairs.toDF(*BUSINESS_PAIR, "n_raters1", "n_raters2", "n_common", "similarity")
+    return similar_businesses(Dataset(spark, data_dir).train)
 
 
 def top_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimated_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar businesses judged from bounded summaries alone, without their full rater sets."""
-    return lsh.estimated_pairs(Dataset(spark, data_dir).train)
+    return estimated_pairs(Dataset(spark, data_dir).train)
 
 
 def lsh_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:

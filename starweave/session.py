@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Ratings compress well, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # A job or a batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every event id, which soon outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -37,7 +37,7 @@ def merge_rows(table: StoredTable, new: DataFrame) -> DataFrame:
     values before the merge.
     """
     new = materialize(new.select(*table.names))
-    changes = replace_rows(table, lookup(table.read(), new, table.keys, "left_semi"), new)
+    changes = replace_rows(table, table.read(only=new), new)
     values = F.struct(*(name for name in table.names if name not in table.keys))
     return (
         lookup(table.read(), changes, table.keys)

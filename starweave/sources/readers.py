@@ -2,7 +2,7 @@
 
 A path that ends in ``.parquet`` is a table that already has a ``line_no``. Any other path is a
 text file or a folder of them: unquoted CSV with a header for ratings and requests, JSON lines
-for profiles. Ids are taken exactly as they stand.
+for profiles. Text is parsed once, into a scratch table. Ids are taken exactly as they stand.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starweave import filesystem, schema
 from starweave.functions.validity import parse_number
+from starweave.plans.scratch import materialize
 from starweave.schema import Side
 from starweave.sources.lines import mark_headers, number_lines, with_split
 
@@ -37,14 +38,15 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Ratings as ``line_no, user_id, business_id, stars``; empty or unreadable fields are null."""
     if is_table(path):
         return spark.read.schema(schema.RATINGS).parquet(path)
-    return _read_csv(spark, path, RATINGS_CSV).withColumn("stars", parse_number(F.col("stars")))
+    records = _read_csv(spark, path, RATINGS_CSV)
+    return materialize(records.withColumn("stars", parse_number(F.col("stars"))))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Pairs to predict as ``line_no, user_id, business_id``; further columns are ignored."""
     if is_table(path):
         return spark.read.schema(schema.REQUESTS).parquet(path)
-    return _read_csv(spark, path, REQUESTS_CSV)
+    return materialize(_read_csv(spark, path, REQUESTS_CSV))
 
 
 def read_profiles(spark: SparkSession, path: str, side: Side) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starweave.functions.validity import is_usable
 from starweave.operators.ratings import EVENT_ORDER, distinct_events
-from starweave.plans.joins import lookup
 from starweave.schema import FEED, PAIR, SIDES
 from starweave.sources.store import StoredTable
 from starweave.streaming.batches import process_batches
@@ -127,7 +126,7 @@ class RatingMeans:
         return self.table.read().where(F.col("n_new") > 0).drop("starting_total")
 
     def _update(self, feed_totals: DataFrame, label: str) -> None:
-        stored = lookup(self.table.read(), feed_totals, self.KEYS, "left_semi")
+        stored = self.table.read(only=feed_totals)
         starting_total = F.zeroifnull("starting_total")
         n_ratings = F.zeroifnull(F.col("n_ratings") - F.col("n_new")) + F.col("n")
         updated = feed_totals.join(stored, self.KEYS, "left").select(

@@ -63,7 +63,7 @@ class LiveSignatures:
     def _update(self, hasher: RankHasher, events: DataFrame, label: str) -> None:
         self.unranked.upsert(lookup(events, hasher.ranks, "user_id", "left_anti").distinct(), label)
         arrived = materialize(hasher.signatures(events).withColumnRenamed("signature", "arrived"))
-        stored = lookup(self.table.read(), arrived, "business_id", "left_semi")
+        stored = self.table.read(only=arrived)
         lowest = F.zip_with("arrived", "signature", lambda new, old: F.least(new, old))
         merged = {"signature": F.coalesce(lowest, "arrived"), "touched": F.lit(True)}
         self.table.upsert(arrived.join(stored, "business_id", "left").withColumns(merged), label)

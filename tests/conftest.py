@@ -10,17 +10,15 @@ from starweave.sources.dataset import Dataset
 from tests import made_up
 from tests.support import everything_hot, write_dataset
 
-# The tests' queries run too briefly for the JVM's optimizing compiler to pay off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "256k",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, so that a result which depends on the time zone shows.

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave import filesystem, schema
-from starweave.operators import baseline, co_ratings, lsh, neighbors, ratings, recommendations, sets
+from starweave.operators import baseline, buckets, histories, neighbor_graph, ratings, sets
 from starweave.plans import joins
 from starweave.sources.literals import small_table
 
@@ -39,12 +39,11 @@ ARROW_TYPES = {
 # Limits so low that small inputs take the paths meant for hot keys.
 LOW_LIMITS = [
     (baseline, "RATINGS_PER_SALT", 100),
-    (co_ratings, "MAX_BASKET", 7),
+    (buckets, "MAX_BUCKET", 3),
+    (histories, "MAX_BASKET", 7),
     (joins, "TILE_ROWS", 30),
-    (lsh, "MAX_BUCKET", 3),
-    (neighbors, "MAX_USER_MATCHES", 6),
+    (neighbor_graph, "MAX_REQUESTS", 2),
     (ratings, "MAX_WINDOW_ROWS", 30),
-    (recommendations, "MAX_LOCAL_RATINGS", 6),
     (sets, "CHUNK_SIZE", 16),
     (sets, "MAX_COPIES", 2),
 ]

@@ -170,7 +170,7 @@ def test_hybrid_recommends_the_best_unrated_requests(town, town_tables, hybrid):
         for user, unrated in options.items()
         for rank, option in enumerate(sorted(unrated)[:2], 1)
     ]
-    assert_same_rows(hybrid.recommend(town.requests, n=2), expected)
+    assert_same_rows(hybrid.recommend(town.requests, town.train, n=2), expected)
 
 
 def test_predictor_comparison_matches_the_rows_errors(town, town_tables, hybrid, held_out):

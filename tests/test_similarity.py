@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.functions.minhash import bands
-from starweave.operators import lsh
+from starweave.operators import lsh, lsh_reports
+from starweave.operators.estimates import estimated_pairs
 from starweave.operators.groups import connected_components, similar_groups
 from starweave.operators.jaccard import Threshold, prefix_candidates, similar_pairs
 from starweave.operators.matrix import RatingMatrix
@@ -51,6 +52,15 @@ def test_a_user_who_rated_everything_makes_no_candidates(spark):
     assert prefix_candidates(rater_sets(rated_by(spark, raters)), Threshold()).isEmpty()
 
 
+def test_reports_count_the_pairs_of_a_crowded_bucket_without_listing_them(spark):
+    n = 20_000
+    ratings = rated_by(spark, {f"b{number}": ["bot", number] for number in range(n)})
+    (recall,) = lsh_reports.recall_by_similarity(ratings).collect()
+    (layout,) = lsh_reports.compare_layouts(ratings, [10]).collect()
+    assert (recall.tenth, recall.n_pairs, layout.n_similar) == (3, n * (n - 1) // 2, 0)
+    assert recall.n_found == layout.n_candidates > recall.n_pairs / 4
+
+
 def test_banded_search_finds_only_true_pairs_and_most_of_them(spark, town, truth, either_path):
     rows = similarity.similar_businesses_job(spark, town.folder).collect()
     found = {(first, second): value for first, second, value in rows}
@@ -94,7 +104,7 @@ def test_estimates_of_small_sets(spark, town, truth, either_path):
 
 def test_estimates_of_sets_far_larger_than_their_summaries(spark):
     raters = {"a": range(9000), "b": range(9000), "c": range(1000, 10_000), "d": range(1000)}
-    rows = lsh.estimated_pairs(rated_by(spark, raters).repartition(5)).collect()
+    rows = estimated_pairs(rated_by(spark, raters).repartition(5)).collect()
     close = pytest.approx(0.8, abs=0.06)
     assert sorted(rows) == [("a", "b", 1.0), ("a", "c", close), ("b", "c", close)]
 

@@ -78,8 +78,12 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
+def _help_text(documented: object) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _add_command(commands, function: Callable, rows_shown: int) -> None:
-    description = inspect.getdoc(function)
+    description = _help_text(function)
     command = commands.add_parser(
         _hyphenated(function.__name__), help=description.splitlines()[0], description=description
     )
@@ -88,8 +92,9 @@ def _add_command(commands, function: Callable, rows_shown: int) -> None:
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
         elif dataclasses.is_dataclass(parameter.default):
+            group = command.add_argument_group(parameter.name, _help_text(parameter.default))
             for name, default in dataclasses.asdict(parameter.default).items():
-                _add_option(command, name, default)
+                _add_option(group, name, default)
         else:
             _add_option(command, parameter.name, parameter.default)
     command.add_argument(
@@ -98,7 +103,7 @@ def _add_command(commands, function: Callable, rows_shown: int) -> None:
     command.add_argument("--save-result", metavar="PATH", help="write the result as Parquet")
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_option(command, name: str, default: object) -> None:
     flag = f"--{_hyphenated(name)}"
     if isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)

@@ -6,7 +6,9 @@ An ``input_dir`` holds ``train_ratings``, ``user_profiles`` and ``business_profi
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.boosting import BoostingParams, ProfileModel
+from starweave.operators.factors import FactorModel
 from starweave.operators.hybrid import BLEND_SETTINGS, HybridModel
+from starweave.operators.learned_blend import LearnedBlend
 from starweave.operators.neighbors import NeighborModel, NeighborSettings
 from starweave.plans.scratch import materialize
 from starweave.sources.dataset import Dataset
@@ -82,6 +84,22 @@ def predict_with_saved_trees(
     return _publish(model.predict(read_requests(spark, requests_path)), output_path)
 
 
+def predict_with_saved_factors(
+    spark: SparkSession, model_dir: str, requests_path: str, output_path: str
+) -> DataFrame:
+    """Predict the requests with two known ids from saved latent factors, and write CSV."""
+    model = FactorModel.load(spark, model_dir)
+    return _publish(model.predict(read_requests(spark, requests_path)), output_path)
+
+
+def predict_with_learned_blend(
+    spark: SparkSession, model_dir: str, requests_path: str, output_path: str
+) -> DataFrame:
+    """Predict each distinct pair with a saved hybrid and its learned weights, and write CSV."""
+    model = LearnedBlend.load(spark, model_dir)
+    return _publish(model.predict_pairs(read_requests(spark, requests_path)), output_path)
+
+
 def recommend_with_hybrid(
     spark: SparkSession,
     input_dir: str,

@@ -8,38 +8,63 @@ from starweave.sources.dataset import Dataset
 
 
 def rating_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered rating line with its status and, if it is good, its typed fields."""
+    """Every delivered rating line with its status and, if it is good, its typed fields.
+
+    A file's first line is its ``header`` wherever it returns. Other lines are ``short``,
+    ``missing_id``, ``bad_stars`` or ``ok``. The good ones are written as a table and the broken
+    ones quarantined, so that one bad line neither stops a run nor slips into a model.
+    """
     delivery = Dataset(spark, data_dir).path("rating_lines")
     return ingest.ingest_ratings(spark, delivery, scratch_path(spark))
 
 
 def pair_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered request line with its status and, if it is good, its two ids."""
+    """Every delivered request line with its status and, if it is good, its two ids.
+
+    Lines are ``header``, ``short``, ``missing_id`` or ``ok``. Neither a header's wording nor
+    further columns matter, so that files from any sender can be taken in.
+    """
     delivery = Dataset(spark, data_dir).path("pair_lines")
     return ingest.ingest_requests(spark, delivery, scratch_path(spark))
 
 
 def user_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered user profile line with its status and, if it is good, its figures."""
+    """Every delivered user profile line with its status and, if it is good, its figures.
+
+    Lines are ``malformed``, ``missing_id``, ``bad_value`` or ``ok``. Only the top-level keys that
+    the model needs are read: ``user_id``, ``review_count`` and ``average_stars``.
+    """
     delivery = Dataset(spark, data_dir).path("user_lines")
     return ingest.ingest_users(spark, delivery, scratch_path(spark))
 
 
 def business_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered business profile line with its status and, if it is good, its figures."""
+    """Every delivered business profile line with its status and, if it is good, its figures.
+
+    Lines are ``malformed``, ``missing_id``, ``bad_value`` or ``ok``. Only the top-level keys that
+    the model needs are read: ``business_id``, ``review_count`` and ``stars``.
+    """
     delivery = Dataset(spark, data_dir).path("business_lines")
     return ingest.ingest_businesses(spark, delivery, scratch_path(spark))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current ratings after merging in the delivered files, and what that did to each."""
+    """The current ratings after merging in the delivered files, and what that did to each.
+
+    The last delivered ``stars`` of a pair replace its ``old_stars``, and ``action`` says whether it
+    was ``inserted``, ``updated`` or left ``unchanged``. Only the rows that differ are written.
+    """
     data, store = Dataset(spark, data_dir), scratch_path(spark)
     upsert.store_ratings(spark, data.path("train_ratings"), store)
     return upsert.upsert_ratings(spark, data.path("rating_lines"), store)
 
 
 def profiles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current profiles after merging in the delivered files, and what that did to each."""
+    """The current profiles after merging in the delivered files, and what that did to each.
+
+    An id's last good record replaces its profile as a whole, and ``action`` says whether it was
+    ``inserted``, ``updated`` or left ``unchanged``. This keeps the trees' features fresh.
+    """
     store = scratch_path(spark)
     upsert.store_profiles(spark, data_dir, store)
     return upsert.upsert_profiles(spark, data_dir, store)

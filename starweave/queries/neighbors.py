@@ -17,7 +17,11 @@ from starweave.sources.dataset import Dataset
 
 
 def item_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request predicted from up to 50 correlated businesses, or else from means."""
+    """Each request predicted from up to 50 correlated businesses, or else from means.
+
+    ``source`` says what a prediction rests on: ``neighbors``, ``business_mean``, ``user_mean`` or
+    the ``default`` of 0. The predictions are also written as CSV.
+    """
     data = Dataset(spark, data_dir)
     return predict.predict_with_neighbors(
         spark, data.path("train_ratings"), data.path("test_pairs"), scratch_path(spark)
@@ -25,43 +29,66 @@ def item_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cf_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business pairs whose correlation the requests call for."""
+    """The business pairs whose correlation the requests call for.
+
+    Each warm request pairs its business (``target_id``) with every one that its user rated
+    (``neighbor_id``). ``n_users`` shows which correlations matter most.
+    """
     data = Dataset(spark, data_dir)
     return needed_pairs(data.train, data.requests)
 
 
 def co_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sums over the common raters of every business pair that has two or more."""
+    """The sums over the common raters of every business pair that has two or more.
+
+    Correlations for any minimum of common raters follow from this table without the ratings.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return tables.build_co_rating_sums(spark, train, scratch_path(spark))
 
 
 def pearson_similarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All positive correlations between businesses with 300 or more common raters."""
+    """All positive correlations between businesses with 300 or more common raters.
+
+    These are the weights of the neighbour model. Each is taken over the common raters' latest stars
+    and centred on their means.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return tables.build_weights(spark, train, scratch_path(spark))
 
 
 def cf_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings and weights behind each request's neighbour prediction."""
+    """The ratings and weights behind each request's neighbour prediction.
+
+    Up to 50 rows per request, heaviest first, answer why a rating was predicted as it was.
+    """
     data = Dataset(spark, data_dir)
     return NeighborModel.fit(data.train).explain(data.requests)
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests with a new user or business, predicted from a mean or the neutral stars."""
+    """The requests with a new user or business, predicted from a mean or the neutral stars.
+
+    No neighbours exist for them. ``source`` says whose mean stood in, if any.
+    """
     data = Dataset(spark, data_dir)
     return predict_cold_starts(data.requests, RatingMatrix.of_stars(data.train))
 
 
 def blend_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the hybrid trusts the neighbours for each requested pair."""
+    """How far the hybrid trusts the neighbours for each requested pair.
+
+    ``alpha`` is the user's ``n_ratings`` as a share of those of the busiest requested user.
+    """
     data = Dataset(spark, data_dir)
     return pair_confidence(data.requests, RatingMatrix.of_stars(data.train))
 
 
 def hybrid_profile_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbour predictions blended with profile averages, for when no trees are trained."""
+    """Neighbour predictions blended with profile averages, for when no trees are trained.
+
+    ``profile_score``, the mean of both profiles' stars, takes the trees' place in the hybrid.
+    """
     data = Dataset(spark, data_dir)
     train = data.train
     neighbors, features = concurrently(
@@ -73,42 +100,69 @@ def hybrid_profile_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cf_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's ten best unrated businesses."""
+    """Every user's ten best unrated businesses.
+
+    Each business that a user rated proposes its 50 heaviest partners. ``score`` is the weighted
+    mean of the user's stars behind a proposal, and ``support`` the sum of their weights.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return tables.build_recommendations(spark, train, scratch_path(spark))
 
 
 def bias_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request predicted as the overall mean plus damped user and business offsets."""
+    """Each request predicted as the overall mean plus damped user and business offsets.
+
+    The offsets are fitted in turns, ten times over. Unlike a plain mean they allow for harsh and
+    generous raters, and for how little a few ratings say.
+    """
     data = Dataset(spark, data_dir)
     return BiasBaseline.fit(RatingMatrix.of_stars(data.train)).predict(data.requests)
 
 
 def cf_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbour predictor's error on held-out ratings, overall and per fallback."""
+    """The neighbour predictor's error on held-out ratings, overall and per fallback.
+
+    One row per ``source`` and one for ``all`` show which fallback costs the most accuracy.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.errors_by_source(NeighborModel.fit(data.train), data.validation)
 
 
 def cf_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage and error on held-out ratings for twelve settings of the neighbour predictor."""
+    """Coverage and error on held-out ratings for twelve settings of the neighbour predictor.
+
+    A lower ``min_common`` serves more requests from neighbours but with noisier weights, and ``k``
+    limits how many of them count. The ``rmse`` shows which trade is best.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.sweep_neighbor_settings(data.train, data.validation)
 
 
 def cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbour predictor's error on each of five folds of the training ratings."""
+    """The neighbour predictor's error on each of five folds of the training ratings.
+
+    This needs no validation file. Each fold is predicted from the other four alone, with the
+    settings that the hybrid uses.
+    """
     return cross_validate(Dataset(spark, data_dir).train, BLEND_SETTINGS)
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the first 1, 5 and 10 recommendations hold a business the user later liked."""
+    """How often the first 1, 5 and 10 recommendations hold a business the user later liked.
+
+    To like is to give four or more stars in the validation ratings. Unlike an error, ``hit_rate``
+    and ``mean_recall`` measure the lists that users get to see.
+    """
     data = Dataset(spark, data_dir)
     return evaluation.hit_rates(NeighborModel.fit(data.train), data.train, data.validation)
 
 
 def pearson_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations between businesses before and after the feed."""
+    """The correlations between businesses before and after the feed.
+
+    The stored table is brought up to date by recomputing the pairs that the feed touches. A weight
+    is null on the side where it doesn't exist.
+    """
     data, table = Dataset(spark, data_dir), scratch_path(spark)
     train = data.path("train_ratings")
     refresh.store_weights(spark, train, table)
@@ -116,7 +170,11 @@ def pearson_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cf_predictions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested pair's neighbour prediction before and after the feed."""
+    """Each requested pair's neighbour prediction before and after the feed.
+
+    The published table ends up as a full rebuild would leave it, but only the predictions that
+    moved are written.
+    """
     data, table = Dataset(spark, data_dir), scratch_path(spark)
     train = data.path("train_ratings")
     refresh.store_predictions(spark, train, data.path("test_pairs"), table)

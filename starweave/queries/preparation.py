@@ -17,7 +17,11 @@ from starweave.sources.dataset import Dataset
 
 
 def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing ids, bad stars, repeats, missing profiles and leaks in each of the three inputs."""
+    """Missing ids, bad stars, repeats, missing profiles and leaks in each of the three inputs.
+
+    Run it before a job: faulty rows are skipped without complaint there, and pairs that also occur
+    in training flatter an evaluation.
+    """
     data = Dataset(spark, data_dir)
     inputs = {
         "train_ratings": data.train,
@@ -37,76 +41,118 @@ def profile_reconciliation(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 
 def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user and business with its latest, mean and highest stars."""
+    """One row per user and business with its latest, mean and highest stars.
+
+    Users rate some businesses again. ``n_rows`` shows how often, and the three policies show how
+    much the choice between their ratings matters.
+    """
     return ratings.dedupe_ratings(Dataset(spark, data_dir).train)
 
 
 def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dense index, in id order, for every user and every business."""
+    """A dense index, in id order, for every user and every business.
+
+    Indexes run from 0 in code point order. Hashing and matrix code need them in place of ids.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return tables.build_dictionaries(spark, train, scratch_path(spark))
 
 
 def encoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings with dense indexes in place of their ids."""
+    """The ratings with dense indexes in place of their ids.
+
+    The table is a fraction of the size, and is written with the dictionaries that decode it.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return tables.build_encoded_ratings(spark, train, scratch_path(spark))
 
 
 def user_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's number of ratings and of businesses, and their mean stars."""
+    """Each user's number of ratings and of businesses, and their mean stars.
+
+    The mean, repeats included, is what the user is predicted to give an unknown business.
+    """
     means = ratings.rating_means(Dataset(spark, data_dir).train, USER)
     return means.withColumnRenamed("n_distinct", "n_businesses")
 
 
 def business_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's number of ratings and of raters, and its mean stars."""
+    """Each business's number of ratings and of raters, and its mean stars.
+
+    The mean, repeats included, is the prediction when no neighbour helps.
+    """
     means = ratings.rating_means(Dataset(spark, data_dir).train, BUSINESS)
     return means.withColumnRenamed("n_distinct", "n_raters")
 
 
 def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's whole rating history in one record."""
+    """Each user's whole rating history in one record.
+
+    ``business_ids`` and ``stars`` run in parallel, oldest first, ready for a key-value store. Where
+    a history can outgrow a record, use ``user_rating_blocks``.
+    """
     return ratings.user_histories(Dataset(spark, data_dir).train)
 
 
 def user_rating_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current ratings in blocks of 1,000, which even a bot's history fits."""
+    """Each user's current ratings in blocks of 1,000, which even a bot's history fits.
+
+    ``business_ids`` and their latest ``stars`` run in parallel and in id order across the blocks.
+    """
     blocks = ratings.rating_blocks(Dataset(spark, data_dir).train, USER)
     return blocks.withColumnsRenamed({"n_partners": "n_businesses", "partner_ids": "business_ids"})
 
 
 def business_rater_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's raters and their current stars in blocks of 1,000."""
+    """Each business's raters and their current stars in blocks of 1,000.
+
+    This inverted index lists raters in id order. Blocks let even the most rated business fit.
+    """
     blocks = ratings.rating_blocks(Dataset(spark, data_dir).train, BUSINESS)
     return blocks.withColumnsRenamed({"n_partners": "n_raters", "partner_ids": "user_ids"})
 
 
 def training_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one valid profile of each user and business that occurs in training."""
+    """The one valid profile of each user and business that occurs in training.
+
+    That is an id's last record with both figures. These are the only profiles the trees use.
+    """
     data = Dataset(spark, data_dir)
     return ratings.both_kinds(FeatureTables.build(data.train, data.profiles).profiles)
 
 
 def request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request as warm, cold in one or both ids, or invalid, and whether it is rated."""
+    """Each request as warm, cold in one or both ids, or invalid, and whether it is rated.
+
+    The ``route`` (``warm``, ``user_only``, ``business_only``, ``neither`` or ``invalid``) decides
+    which predictors can serve a request.
+    """
     data = Dataset(spark, data_dir)
     return route_requests(data.requests, RatingMatrix.of_stars(data.train))
 
 
 def train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature rows that the trees learn from. Rows without a profile are logged."""
+    """The labelled feature rows that the trees learn from. Rows without a profile are logged.
+
+    There is one row per usable rating, repeats included, and no defaults are filled in.
+    """
     return tables.build_training_features(spark, data_dir, scratch_path(spark))
 
 
 def request_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows of the requests, with defaults for ids that training doesn't know."""
+    """The feature rows of the requests, with defaults for ids that training doesn't know.
+
+    Such an id counts as having no reviews and 2.5 stars, even if it has a profile.
+    """
     data = Dataset(spark, data_dir)
     return FeatureTables.build(data.train, data.profiles).for_scoring(data.requests)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the four features in training and in the requests, to spot drift."""
+    """Percentiles of the four features in training and in the requests, to spot drift.
+
+    Each ``value`` occurs in the data, and its rank is off by a thousandth of the rows at most.
+    """
     data = Dataset(spark, data_dir)
     features = FeatureTables.build(data.train, data.profiles)
     datasets = {
@@ -120,7 +166,11 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's estimated distinct raters in training, and with the feed added."""
+    """Each business's estimated distinct raters in training, and with the feed added.
+
+    It shows cheaply which businesses can reach the minimum of common raters. Sketches of the
+    training raters are stored, and the feed is merged into them without reading training again.
+    """
     data, summaries = Dataset(spark, data_dir), scratch_path(spark)
     tables.build_rater_summaries(spark, data.path("train_ratings"), summaries)
     return tables.count_raters(spark, summaries, data.path("rating_feed"))

@@ -20,41 +20,66 @@ MIN_USER_BUSINESSES = 10
 
 
 def similar_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business pairs with a Jaccard similarity of 0.5 or more, found by the banded search."""
+    """Business pairs with a Jaccard similarity of 0.5 or more, found by the banded search.
+
+    20 MinHash values in 10 bands propose the pairs, and their whole rater sets confirm them. No
+    pair is false, and few are missed. The pairs are also written as sorted CSV.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return similar.find_similar_businesses(spark, train, scratch_path(spark))
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's number of raters and its reproducible signature of 20 values."""
+    """Each business's number of raters and its reproducible signature of 20 values.
+
+    Two signatures agree in about the share of positions that is their raters' Jaccard similarity.
+    They are written with the hash parameters, so that later ratings can be hashed alike.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return similar.build_signatures(spark, train, scratch_path(spark))
 
 
 def lsh_band_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business under each band of its signature, with the size of that bucket."""
+    """Each business under each band of its signature, with the size of that bucket.
+
+    A bucket is a band's two values, sorted, wherever the band stands. ``bucket_size`` shows the hot
+    buckets that make a banded search expensive.
+    """
     train = Dataset(spark, data_dir).path("train_ratings")
     return similar.build_bucket_index(spark, train, scratch_path(spark))
 
 
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business pairs that share a bucket, before their similarity is checked."""
+    """The business pairs that share a bucket, before their similarity is checked.
+
+    ``same_position`` marks those that a search comparing only like-placed bands would also find.
+    """
     train = Dataset(spark, data_dir).train
     return lsh.candidate_pairs(lsh.RankHasher.of(train).signatures(train))
 
 
 def exact_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every business pair with a Jaccard similarity of 0.5 or more; none is missed."""
+    """Every business pair with a Jaccard similarity of 0.5 or more; none is missed.
+
+    Use it where the few misses of ``similar_businesses_job`` can't be afforded.
+    """
     return similar_businesses(Dataset(spark, data_dir).train)
 
 
 def top_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each business, the ten with the most similar raters."""
+    """For each business, the ten with the most similar raters.
+
+    This fills a 'people also rated' shelf, so there is no threshold: one common rater is enough.
+    """
     return nearest_businesses(Dataset(spark, data_dir).train, k=10)
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of accounts that rated nearly the same ten or more businesses."""
+    """Every pair of accounts that rated nearly the same ten or more businesses.
+
+    A Jaccard similarity of 0.8 or more hints at duplicate or coordinated accounts. Every business
+    counts, however popular, and no pair is missed.
+    """
     matrix = RatingMatrix.of_raters(Dataset(spark, data_dir).train)
     sets = PackedSets.of(matrix, USER, MIN_USER_BUSINESSES)
     pairs = similar_pairs(sets, Threshold(USER_SIMILARITY)).drop("size1", "size2")
@@ -62,28 +87,44 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses grouped by chains of similar rater sets, such as duplicate listings."""
+    """Businesses grouped by chains of similar rater sets, such as duplicate listings.
+
+    A similarity of 0.5 or more is a link. ``group_id`` is the lowest id that links lead to, and
+    ``n_links`` counts the business's own.
+    """
     matrix = RatingMatrix.of_raters(Dataset(spark, data_dir).train)
     return similar_groups(PackedSets.of(matrix, BUSINESS)).withColumnRenamed("id", "business_id")
 
 
 def estimated_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar businesses judged from bounded summaries alone, without their full rater sets."""
+    """Similar businesses judged from bounded summaries alone, without their full rater sets.
+
+    A summary takes a few kilobytes for any number of raters, which makes this the cheapest search.
+    """
     return estimated_pairs(Dataset(spark, data_dir).train)
 
 
 def lsh_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of business pairs that the banded search finds at each tenth of similarity."""
+    """The share of business pairs that the banded search finds at each tenth of similarity.
+
+    It shows how far the search can be trusted at a given threshold.
+    """
     return lsh_reports.recall_by_similarity(Dataset(spark, data_dir).train)
 
 
 def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What 4, 5, 7 and 10 bands cost in candidates and yield in similar pairs."""
+    """What 4, 5, 7 and 10 bands cost in candidates and yield in similar pairs.
+
+    More and shorter bands find more pairs, but fill larger buckets with more false candidates.
+    """
     return lsh_reports.compare_layouts(Dataset(spark, data_dir).train)
 
 
 def similar_pairs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The similar businesses before and after the feed, each pair added, removed or kept."""
+    """The similar businesses before and after the feed, each pair added, removed or kept.
+
+    The stored table is brought up to date by an exact search for the businesses in the feed.
+    """
     data, table = Dataset(spark, data_dir), scratch_path(spark)
     train = data.path("train_ratings")
     refresh.store_similar_pairs(spark, train, table)

@@ -15,7 +15,8 @@ from starweave.operators.cells import BIN_COLUMNS, FeatureBins, training_cells
 from starweave.operators.evaluation import compare_predictors
 from starweave.operators.factors import FactorModel, FactorParams
 from starweave.operators.features import FEATURES, FeatureTables
-from starweave.operators.hybrid import HybridModel, blend_with_weights, learn_weights
+from starweave.operators.hybrid import HybridModel
+from starweave.operators.learned_blend import LearnedBlend, blend_with_weights, learn_weights
 from starweave.operators.profiles import MissingProfilesError
 from starweave.operators.tuning import Holdout
 from starweave.plans.scratch import materialize
@@ -207,6 +208,14 @@ def test_no_weight_beats_the_learned_one(held_out):
         assert band.blend_rmse <= min(tried) + 1e-12
 
 
+def test_saved_weights_blend_later_requests(spark, town, hybrid, tmp_path):
+    model_dir, output = f"{tmp_path}/model", f"{tmp_path}/predictions"
+    train.train_blend_weights(spark, town.folder, model_dir, params=FEW_TREES)
+    blended = predict.predict_with_learned_blend(spark, model_dir, town.path("test_pairs"), output)
+    unsaved = LearnedBlend.fit(hybrid, town.validation)
+    assert_same_rows(blended, unsaved.predict_pairs(town.requests))
+
+
 def test_factors_learn_tastes_that_offsets_cannot_express(spark, either_path):
     cells = [(user, business) for user in range(160) for business in range(10)]
     rows = {(u, b): (f"u{u}", f"b{b}", 5.0 if u % 2 == b % 2 else 1.0) for u, b in cells}

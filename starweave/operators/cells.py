@@ -13,16 +13,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.operators.features import FEATURES, FeatureTables, features_of
+from starweave.operators.features import FEATURES, FeatureTables
 from starweave.operators.profiles import Profiles
 from starweave.plans.scratch import materialize
-from starweave.schema import NEUTRAL_STARS, SIDES
 
 MAX_BINS = 32
 
-# Of a review count only the magnitude matters, so each doubling starts a new bin.
-COUNT_EDGES = [2.0**power for power in range(1, MAX_BINS)]
-
 BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
 
 
@@ -34,26 +30,21 @@ class FeatureBins:
 
     @classmethod
     def fit(cls, features: FeatureTables) -> "FeatureBins":
-        """Cut the star averages at exact quantiles, the same however the rows are partitioned.
+        """Cut each feature at exact quantiles, the same however the rows are partitioned.
 
-        A value weighs the square root of its number of ratings. Common values thus get narrow
-        bins, yet rare extremes such as one-star businesses aren't lumped together.
+        A value weighs the square root of its number of ratings. So rare extremes, such as one-star
+        businesses, get bins of their own, unless they are too rare to learn anything from.
         """
         shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
         quantiles = dict(
-            features.star_averages()
-            .groupBy("kind", _coarse("stars").alias("stars"))
+            features.values()
+            .groupBy("feature", _coarse_value().alias("value"))
             .agg(F.ceil(F.sqrt(F.sum("n_ratings"))).alias("weight"))
-            .groupBy("kind")
-            .agg(F.percentile("stars", shares, F.col("weight")))
+            .groupBy("feature")
+            .agg(F.percentile("value", shares, F.col("weight")))
             .collect()
         )
-        edges = {}
-        for side in SIDES:
-            review_count, stars = features_of(side)
-            edges[review_count] = COUNT_EDGES
-            edges[stars] = sorted(set(quantiles.get(side.kind, [NEUTRAL_STARS])))
-        return cls(edges)
+        return cls({name: sorted(set(quantiles.get(name, [0.0]))) for name in FEATURES})
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``BIN_COLUMNS`` to rows that have the features."""
@@ -62,9 +53,14 @@ class FeatureBins:
         return bucketizer.transform(rows)
 
 
-def _coarse(value: str) -> Column:
-    """The value cut to about three digits, which bounds the values an exact percentile holds."""
-    return F.sinh(F.floor(F.asinh(value) * 1000) / 1000)
+def _coarse_value() -> Column:
+    """The ``value`` cut down so far that an exact percentile has few different ones to hold.
+
+    A star average keeps about three digits. Of a review count only the power of two matters.
+    """
+    magnitude = F.expr("pow(2, floor(log2(greatest(value, 1))))")
+    three_digits = F.expr("sinh(floor(asinh(value) * 1000) / 1000)")
+    return F.when(F.col("feature").endswith("review_count"), magnitude).otherwise(three_digits)
 
 
 @dataclass(frozen=True)

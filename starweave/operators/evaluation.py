@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.errors import mae, rmse
+from starweave.functions.errors import mae, residual, rmse
 from starweave.functions.validity import is_usable
 from starweave.operators.fallbacks import (
     already_rated,
@@ -26,6 +26,9 @@ from starweave.schema import NEUTRAL_STARS, PAIR
 
 LIKED_STARS = 4
 
+# Just under one star, so that floating point never makes a miss by exactly one look close.
+CLOSE_STARS = 1 - 1e-9
+
 
 def errors_by_source(model: NeighborModel, held_out: DataFrame) -> DataFrame:
     """``n_rows, rmse, mae`` for each ``source`` of predictions that occurs, and for ``all``."""
@@ -41,6 +44,24 @@ def errors_by_source(model: NeighborModel, held_out: DataFrame) -> DataFrame:
     return scored.groupBy("source").agg(*errors).unionByName(overall)
 
 
+def errors_by_stars(model: NeighborModel, held_out: DataFrame) -> DataFrame:
+    """Per ``whole_stars`` given: ``n_rows``, the ``n_close`` predictions, ``bias`` and ``rmse``.
+
+    A prediction is close if it is off by less than one star. The bias is its mean excess.
+    """
+    error = residual("prediction")
+    return (
+        model.predict(held_out.where(is_usable()))
+        .groupBy(F.floor("stars").alias("whole_stars"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.abs(error) < CLOSE_STARS).alias("n_close"),
+            F.avg(error).alias("bias"),
+            rmse("prediction").alias("rmse"),
+        )
+    )
+
+
 def sweep_neighbor_settings(
     ratings: DataFrame,
     held_out: DataFrame,
@@ -119,6 +140,14 @@ def hit_rates(
     return per_user.agg(F.array(*map(result, ks)).alias("results")).select(F.inline("results"))
 
 
+def exposure(model: NeighborModel, n: int = 10) -> DataFrame:
+    """Each business's ``n_ratings``, and how many top-``n`` lists hold it or start with it."""
+    listed = recommend(model, n).groupBy("business_id")
+    counts = listed.agg(F.count("*").alias("n_listed"), F.expr("count_if(rank = 1) AS n_first"))
+    businesses = model.totals.businesses.select("business_id", "n_ratings")
+    return lookup(businesses, materialize(counts), "business_id").fillna(0)
+
+
 def compare_predictors(model: HybridModel, held_out: DataFrame) -> DataFrame:
     """Per ``route``, the errors of the training mean, of both predictors and of their blend."""
     mean = model.neighbors.totals.mean_stars(NEUTRAL_STARS)

@@ -69,14 +69,10 @@ class FeatureTables:
         """The ``review_count`` and ``stars`` of the training ids that have a profile."""
         return self._profiled(side).toDF(side.id, "review_count", "stars")
 
-    def star_averages(self) -> DataFrame:
-        """``kind, stars, n_ratings`` of every user and business that has a profile."""
+    def values(self) -> DataFrame:
+        """One row per profiled id and ``feature``, with its ``value`` and ``n_ratings``."""
         return union_all(
-            table.dropna().select(
-                F.lit(side.kind).alias("kind"),
-                F.col(f"{side.kind}_stars").alias("stars"),
-                "n_ratings",
-            )
+            table.dropna().unpivot("n_ratings", features_of(side), "feature", "value")
             for side, table in self.tables.items()
         )
 

@@ -128,6 +128,16 @@ def cf_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_source(NeighborModel.fit(data.train), data.validation)
 
 
+def cf_error_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbour predictor's bias and error for each number of stars that users really gave.
+
+    Weighted means pull towards the middle, so a good overall error can hide that bad experiences
+    are hardly ever foreseen.
+    """
+    data = Dataset(spark, data_dir)
+    return evaluation.errors_by_stars(NeighborModel.fit(data.train), data.validation)
+
+
 def cf_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and error on held-out ratings for twelve settings of the neighbour predictor.
 
@@ -157,6 +167,15 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.hit_rates(NeighborModel.fit(data.train), data.train, data.validation)
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every business, how many users' lists hold it, next to how often it was rated.
+
+    It shows how much of the catalogue is never recommended, and whether the lists only amplify
+    what is popular already.
+    """
+    return evaluation.exposure(NeighborModel.fit(Dataset(spark, data_dir).train))
+
+
 def pearson_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between businesses before and after the feed.
 

@@ -155,6 +155,13 @@ SELECT user_id,
 FROM candidates ANTI JOIN latest USING (user_id, business_id)
 QUALIFY rank <= 10"""
 
+EXPOSURE = f"""
+WITH {USABLE_RATINGS}
+SELECT business_id, n_ratings, count(rank) AS n_listed, count(*) FILTER (rank = 1) AS n_first
+FROM (SELECT business_id, count(*) AS n_ratings FROM ratings GROUP BY ALL)
+LEFT JOIN ({TOP_RECOMMENDATIONS}) USING (business_id)
+GROUP BY ALL"""
+
 _OFFSET_SWEEPS = ", ".join(
     f"""businesses_{sweep} AS (
     SELECT business_id, sum(centered - bias) / (count(*) + 5) AS bias
@@ -183,6 +190,13 @@ WITH {USABLE_RATINGS}, scored AS ({predictions(_HELD_OUT)})
 SELECT source, count(*) AS n_rows, {ERRORS} FROM scored GROUP BY source
 UNION ALL SELECT 'all', count(*), {ERRORS} FROM scored"""
 
+ERRORS_BY_STARS = f"""
+WITH {USABLE_RATINGS}
+SELECT floor(stars)::BIGINT AS whole_stars, count(*) AS n_rows,
+       count(*) FILTER (abs(prediction - stars) < 1 - 1e-9) AS n_close,
+       avg(prediction - stars) AS bias, {_RMSE}
+FROM ({predictions(_HELD_OUT)}) GROUP BY whole_stars"""
+
 ERRORS_BY_SETTING = f"WITH {USABLE_RATINGS} " + " UNION ALL ".join(
     f"""
 SELECT {min_common} AS min_common, {k} AS k, {_COVERAGE}, {_RMSE}

@@ -1,12 +1,15 @@
 """Writers for finished results. A rerun replaces the earlier output, and nothing but that."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
 from starweave import filesystem
 from starweave.schema import BUSINESS_PAIR, PAIR
 
-# How the names begin that Spark gives to data files and to its own bookkeeping.
-OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging")
+# This file tells an output from a folder of other data, such as an input named by mistake.
+OUTPUT_MARKER = "_STARWEAVE"
+
+# How the names in an output begin: data files, Spark's bookkeeping and the marker.
+OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "spark-staging", OUTPUT_MARKER)
 
 # Ids keep their white space. Only an id that a CSV reader would misread is quoted (RFC 4180).
 CSV_OPTIONS = {
@@ -17,26 +20,33 @@ CSV_OPTIONS = {
 }
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    names = filesystem.list_names(rows.sparkSession, path)
-    foreign = [name for name in names if not name.startswith(OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not an earlier output")
-    return rows.write.mode("overwrite")
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is unused, or holds only a finished or interrupted earlier output."""
+    names = filesystem.list_names(spark, path)
+    is_ours = OUTPUT_MARKER in names or "_temporary" in names
+    for name in names:
+        if not (is_ours and name.removeprefix(".").startswith(OUTPUT_PREFIXES)):
+            raise FileExistsError(f"{path} holds {name}, which is not an earlier output")
+
+
+def _replace(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    _check_replaceable(rows.sparkSession, path)
+    rows.write.save(path, file_format, mode="overwrite", **options)
+    filesystem.write_text(rows.sparkSession, f"{path}/{OUTPUT_MARKER}", "")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    _replacing(rows, path).parquet(path)
+    _replace(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Write a folder of CSV files with the header ``user_id,business_id,prediction``."""
-    _replacing(predictions.select(*PAIR, "prediction"), path).options(**CSV_OPTIONS).csv(path)
+    _replace(predictions.select(*PAIR, "prediction"), path, "csv", **CSV_OPTIONS)
 
 
 def write_similar_pairs(pairs: DataFrame, path: str) -> None:
     """Write ``business_id1,business_id2,similarity``, sorted across the files in name order."""
     ordered = pairs.select(*BUSINESS_PAIR, "similarity").orderBy(*BUSINESS_PAIR)
-    _replacing(ordered, path).options(**CSV_OPTIONS).csv(path)
+    _replace(ordered, path, "csv", **CSV_OPTIONS)

@@ -116,8 +116,12 @@ def test_a_csv_reader_gets_any_id_back_unchanged(spark, tmp_path):
     assert sorted(read) == sorted([i, i, "1.0"] for i in ids)
 
 
-def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
-    write_lines(tmp_path / "notes.txt", ["keep me"])
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_predictions(small_table(spark, [], PREDICTIONS), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+@pytest.mark.parametrize("name, is_output", [("notes.txt", True), ("part-00000.csv", False)])
+def test_files_from_elsewhere_are_never_replaced(spark, tmp_path, name, is_output):
+    predictions = small_table(spark, [], PREDICTIONS)
+    if is_output:
+        write_predictions(predictions, str(tmp_path))
+    write_lines(tmp_path / name, ["keep me"])
+    with pytest.raises(FileExistsError, match=name):
+        write_predictions(predictions, str(tmp_path))
+    assert (tmp_path / name).exists()

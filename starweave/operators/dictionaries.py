@@ -18,10 +18,11 @@ def id_dictionary(ratings: DataFrame, side: Side) -> DataFrame:
 
 def encode_ratings(ratings: DataFrame, dictionaries: Mapping[Side, DataFrame]) -> DataFrame:
     """The rows that have both ids, with indexes in their place; stars are finite or null."""
+    rows = ratings
     for side in SIDES:
-        ratings = lookup(ratings, dictionaries[side], side.id, "inner")
+        rows = lookup(rows, dictionaries[side], side.id, "inner", ratings.groupBy(side.id).count())
     stars = F.when(is_finite("stars"), F.col("stars")).alias("stars")
-    return ratings.select("line_no", *(side.idx for side in SIDES), stars)
+    return rows.select("line_no", *(side.idx for side in SIDES), stars)
 
 
 def decode_ratings(encoded: DataFrame, dictionaries: Mapping[Side, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from starweave.plans.concurrency import map_concurrently
 from starweave.plans.joins import lookup
 from starweave.plans.ordering import with_position
 from starweave.plans.scratch import enable_checkpoints, materialize
-from starweave.schema import PAIR, SIDES, Side
+from starweave.schema import SIDES, Side
 from starweave.session import shuffle_partitions
 from starweave.sources.sinks import write_table
 
@@ -78,7 +78,8 @@ class FactorModel:
         rows = requests
         for side in SIDES:
             learned = F.struct("offset", "factors").alias(side.kind)
-            rows = lookup(rows, self.tables[side].select(side.id, learned), side.id, "inner")
+            table = self.tables[side].select(side.id, learned)
+            rows = lookup(rows, table, side.id, "inner", requests.groupBy(side.id).count())
         products = F.zip_with("user.factors", "business.factors", lambda u, b: u * b)
         baseline = self.mean + F.col("user.offset") + F.col("business.offset")
         prediction = F.aggregate(products, baseline, lambda total, product: total + product)
@@ -109,17 +110,19 @@ def _shards(baseline: BiasBaseline, side: Side) -> DataFrame:
 
 
 def _residuals(baseline: BiasBaseline, shards: dict[Side, DataFrame]) -> DataFrame:
-    rows = baseline.matrix.ratings.withColumn("residual", F.col("stars") - baseline.mean)
-    for side in SIDES:
-        # Hashing the pair cuts each hot id's partners differently. That keeps the shards tied to
-        # one another through common partners, so their factors agree and can be averaged.
-        shard = F.col("shard") + F.pmod(F.xxhash64(*PAIR), F.col("n_parts"))
-        rows = (
-            lookup(rows, shards[side].where(F.col("part") == 0), side.id)
-            .withColumn("residual", F.col("residual") - F.col("offset"))
-            .select(*rows.columns, shard.alias(side.kind))
-        )
-    return rows.select("user", "business", "residual")
+    """``user, business, residual``: the shards that take each rating, and what is left of it."""
+
+    def first_shards(side: Side) -> DataFrame:
+        described = F.struct("offset", "shard", "n_parts").alias(side.kind)
+        return shards[side].where(F.col("part") == 0).select(side.id, described)
+
+    # Hashing the pair cuts each hot id's partners differently. That keeps the shards tied to one
+    # another through common partners, so their factors agree and can be averaged.
+    return baseline.matrix.joined({side: first_shards(side) for side in SIDES}).select(
+        F.expr("user.shard + pmod(hash(user_id, business_id), user.n_parts) AS user"),
+        F.expr("business.shard + pmod(hash(business_id, user_id), business.n_parts) AS business"),
+        (F.expr("stars - user.offset - business.offset") - baseline.mean).alias("residual"),
+    )
 
 
 def _merge_shards(shards: DataFrame, learned: DataFrame, side: Side, rank: int) -> DataFrame:

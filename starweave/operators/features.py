@@ -80,7 +80,8 @@ class FeatureTables:
         """The usable ratings that have both profiles, with their features and ``label``."""
         rows = ratings.where(is_usable())
         for side in SIDES:
-            rows = lookup(rows, self._profiled(side), side.id, "inner")
+            counts = self.tables[side].withColumnRenamed("n_ratings", "count")
+            rows = lookup(rows, self._profiled(side), side.id, "inner", counts)
         return rows.select("line_no", *PAIR, *FEATURES, F.col("stars").alias("label"))
 
     def report_unprofiled(self, n_kept: int) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starweave.operators.matrix import RatingMatrix
 from starweave.plans.joins import lookup, materialize_if_any, shrunk, spread
 from starweave.plans.scratch import materialize
-from starweave.schema import USER
+from starweave.schema import BUSINESS, USER
 
 # A user with more ratings than this is heavy.
 MAX_BASKET = 2000
@@ -34,14 +34,14 @@ class Histories:
     def of(cls, matrix: RatingMatrix, businesses: DataFrame) -> "Histories":
         """The ratings of stored ``business_id, idx``; further columns become fields of a rating."""
         fields = ["idx", "line_no", "stars", *businesses.drop("business_id", "idx").columns]
-        ratings = lookup(matrix.ratings, businesses, "business_id", "inner").select(
-            "user_id", F.struct(*fields).alias("rating")
-        )
+        rating = F.struct(*fields).alias("rating")
+        ratings = matrix.joined({BUSINESS: businesses}).select("user_id", rating)
         heavy_users = matrix.heavy(USER, MAX_BASKET)
         if heavy_users is None:
             return cls(_baskets(ratings), None)
-        heavy = lookup(ratings, heavy_users.select("user_id", "n_ratings"), "user_id", "inner")
-        ordinary = lookup(ratings, heavy_users, "user_id", "left_anti")
+        heavy_users, counts = heavy_users.select("user_id", "n_ratings"), matrix.counts(USER)
+        heavy = lookup(ratings, heavy_users, "user_id", "inner", counts)
+        ordinary = lookup(ratings, heavy_users, "user_id", "left_anti", counts)
         return cls(_baskets(ordinary), materialize_if_any(heavy))
 
     def stored(self) -> "Histories":

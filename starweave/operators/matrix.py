@@ -1,5 +1,6 @@
 """The ratings together with what nearly every operator needs to know about their ids."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,9 @@ class RatingTotals:
         """Each id with its ``user_idx`` or ``business_idx``."""
         return self.of_side(side).select(side.id, "idx").toDF(side.id, side.idx)
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``user_idx`` and ``business_idx``, leaving out rows with an unknown id."""
-        for side in SIDES:
-            rows = lookup(rows, self.dictionary(side), side.id, "inner")
-        return rows
+    def counts(self, side: Side) -> DataFrame:
+        """Each id with its ``count`` of ratings, by which a ``lookup`` of them is salted."""
+        return self.of_side(side).selectExpr(side.id, "n_ratings AS count")
 
     def heavy(self, side: Side, limit: int) -> DataFrame | None:
         """The totals of the ids with more than ``limit`` ratings, or None if there are none."""
@@ -82,3 +81,14 @@ class RatingMatrix(RatingTotals):
             return materialize(totals.withColumn("idx", F.monotonically_increasing_id()))
 
         return cls(*map_concurrently(ratings.sparkSession, summarize, SIDES), ratings)
+
+    def joined(self, tables: Mapping[Side, DataFrame]) -> DataFrame:
+        """The ratings, inner-joined to stored tables of users or businesses with hot ids salted."""
+        rows = self.ratings
+        for side, table in tables.items():
+            rows = lookup(rows, table, side.id, "inner", self.counts(side))
+        return rows
+
+    def encoded(self) -> DataFrame:
+        """The ratings with ``user_idx`` and ``business_idx``."""
+        return self.joined({side: self.dictionary(side) for side in SIDES})

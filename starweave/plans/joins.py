@@ -13,6 +13,13 @@ from starweave import filesystem
 from starweave.plans.scratch import materialize
 from starweave.session import broadcast_limit, shuffle_partitions
 
+# A key gets one more salt, and so one more task, for every this many rows that have it.
+ROWS_PER_SALT = 100_000
+
+# Only the hottest keys are salted, which bounds their broadcast. Any further key holds less than
+# one row in this many, and is joined as it is.
+MAX_SALTED_KEYS = 10_000
+
 # Rows per side of one tile of a many-to-many join, which thus yields about 250,000 matches.
 TILE_ROWS = 500
 
@@ -54,13 +61,19 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(wanted), on, "left_semi") if can_broadcast(wanted) else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a stored table or a selection from one.
 
     The table is broadcast only if its size on disk is within the session's broadcast threshold.
-    Beyond that, both sides are shuffled on a throw-away copy of the key. No later step can then
-    depend on that partitioning, which leaves adaptive execution free to split hot partitions.
-    ``rows`` are spared a sort as long as one partition of the table is within the threshold.
+    Beyond that both sides are shuffled, and only then ``counts`` is read: the keys with their
+    ``count`` in ``rows``, by which the hot ones are salted. Without it, splitting them is left to
+    adaptive execution.
     """
     keys = [on] if isinstance(on, str) else on
     spark = rows.sparkSession
@@ -68,12 +81,40 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     if size <= limit:
         return rows.join(F.broadcast(table), keys, how)
 
-    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
+    if counts is not None and (hot := _salts_of_hot_keys(counts, keys)) is not None:
+        rows, table = _salted(rows, table, hot, keys)
+        keys = [*keys, "_salt"]
+    # Joining on throw-away copies of the keys lets no later step depend on the partitioning, which
+    # adaptive execution would then have to keep. Hashing the table spares the rows a sort.
     copies = {key: f"_{key}" for key in keys}
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
     return (
         rows.withColumns({copy: F.col(key) for key, copy in copies.items()})
         .join(table.withColumnsRenamed(copies).hint(strategy), list(copies.values()), how)
-        .drop(*copies.values())
+        .drop(*copies.values(), "_salt")
+    )
+
+
+def _salts_of_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
+    count = F.col("count")
+    hot = counts.where(count > ROWS_PER_SALT).orderBy(count.desc()).limit(MAX_SALTED_KEYS)
+    return materialize_if_any(hot.select(*keys, F.ceil(count / ROWS_PER_SALT).alias("_n_salts")))
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give a hot key's rows one ``_salt`` per input partition, and its table rows all of them.
+
+    Unlike a hash of the row, the partition tells copies apart. Unlike a random number, it stays
+    the same when a lost task is run again.
+    """
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    one_salt = (F.spark_partition_id() % n_salts).alias("_salt")
+    all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+    return (
+        rows.join(F.broadcast(hot), keys, "left").select(*rows.columns, one_salt),
+        table.join(F.broadcast(hot), keys, "left").select(*table.columns, all_salts),
     )
 
 

@@ -19,9 +19,6 @@ RATINGS_CSV = "user_id string, business_id string, stars string"
 REQUESTS_CSV = "user_id string, business_id string"
 TEXT_LINES = "line string"
 
-# A stream works off a backlog in batches of this many files, so that a stop loses little work.
-FILES_PER_BATCH = 1000
-
 
 def is_table(path: str) -> bool:
     """Whether ``path`` names a Parquet table rather than text."""
@@ -70,10 +67,12 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, columns: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, columns: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A growing folder of Parquet files, or a single such file, as a stream."""
-    reader = spark.readStream.schema(columns).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(columns)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so the file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -56,7 +56,22 @@ def test_lookup_broadcasts_only_a_table_of_checked_size(spark, plan_of):
         assert "BroadcastHashJoin" in plan_of(joins.lookup(rows, few, "id"))
 
 
-def test_lookup_in_a_large_table_splits_a_hot_key(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_lookup_salts_the_keys_that_are_counted_as_hot(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows, table = skewed(spark, 3000), materialize(spark.range(2000).toDF("key"))
+    unaided = {
+        BROADCAST_LIMIT: "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with session_settings(spark, unaided):
+        joined = joins.lookup(rows, table, "key", how, rows.groupBy("key").count())
+        assert_same_rows(joined, rows.join(table, "key", how).select("id", "key"))
+        assert largest_share(joined) < 0.3
+
+
+def test_lookup_without_counts_lets_spark_split_a_hot_key(spark):
     rows, table = skewed(spark, 90_000), materialize(spark.range(90_000).toDF("key"))
     small_scale = {
         BROADCAST_LIMIT: "-1",

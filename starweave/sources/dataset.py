@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave import filesystem
+from starweave.plans.concurrency import map_concurrently
 from starweave.schema import SIDES, Side
 from starweave.sources import readers
 
@@ -70,7 +71,8 @@ class Dataset:
     @cached_property
     def profiles(self) -> dict[Side, DataFrame]:
         """The profile records of users and of businesses."""
-        return {
-            side: readers.read_profiles(self.spark, self.path(f"{side.kind}_profiles"), side)
-            for side in SIDES
-        }
+
+        def read(side: Side) -> DataFrame:
+            return readers.read_profiles(self.spark, self.path(f"{side.kind}_profiles"), side)
+
+        return dict(zip(SIDES, map_concurrently(self.spark, read, SIDES)))

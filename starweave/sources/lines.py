@@ -1,10 +1,13 @@
 """Line numbers and header lines of text files that are read in parallel splits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.plans.joins import lookup
 from starweave.plans.scratch import materialize
+from starweave.sources.literals import small_table
+
+_SPLIT = ["file_name", "split_start"]
 
 
 def with_split(records: DataFrame) -> DataFrame:
@@ -20,22 +23,27 @@ def number_lines(records: DataFrame) -> DataFrame:
     """Give the records of ``with_split`` a ``line_no``, from 1 through the files in name order.
 
     Later lines win over earlier ones in many operators, so the order must not depend on how the
-    files were split. The text is parsed once, into a scratch table.
+    files were split. ``first_line_no`` is that of the first line in a record's file.
     """
-    stored = materialize(records.withColumn("line_no", F.monotonically_increasing_id()))
-    split = ["file_name", "split_start"]
-    # This window runs over one row per input split, not per line.
-    so_far = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")
-    shifts = (
-        stored.groupBy(*split)
-        .agg(F.min("line_no").alias("first"), F.count("*").alias("n_lines"))
-        .select(*split, (lines_before + 1 - F.col("first")).alias("shift"))
-    )
-    fields = [name for name in records.columns if name not in split]
-    return lookup(stored, materialize(shifts), split).select(
-        (F.col("line_no") + F.col("shift")).alias("line_no"), "file_name", *fields
-    )
+    stored = materialize(records.withColumn("row_id", F.monotonically_increasing_id()))
+    fields = [name for name in records.columns if name not in _SPLIT]
+    numbered = lookup(stored, _split_offsets(stored), _SPLIT)
+    return numbered.selectExpr("row_id + shift AS line_no", "file_name", *fields, "first_line_no")
+
+
+def _split_offsets(stored: DataFrame) -> DataFrame:
+    """For each split, the ``shift`` from its consecutive row ids to line numbers.
+
+    This collects one row per split, which is no more than Spark holds to plan the scan.
+    """
+    splits = stored.groupBy(*_SPLIT).agg(F.min("row_id"), F.count("*")).collect()
+    offsets, first_lines, line_no = [], {}, 1
+    for file_name, split_start, first_row_id, n_lines in sorted(splits):
+        first_lines.setdefault(file_name, line_no)
+        offsets.append((file_name, split_start, line_no - first_row_id, first_lines[file_name]))
+        line_no += n_lines
+    columns = "file_name string, split_start bigint, shift bigint, first_line_no bigint"
+    return materialize(small_table(stored.sparkSession, offsets, columns))
 
 
 def mark_headers(lines: DataFrame, fields: list[str]) -> DataFrame:
@@ -44,9 +52,13 @@ def mark_headers(lines: DataFrame, fields: list[str]) -> DataFrame:
     Headers are matched on file and content together, so a huge file is not a hot join key.
     """
     lines = lines.withColumn("content", F.struct(*fields))
-    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    headers = lines.join(firsts.select("line_no"), "line_no", "left_semi").select(
-        "file_name", "content", F.lit(True).alias("is_header")
-    )
+    headers = _first_lines(lines).select("file_name", "content", F.lit(True).alias("is_header"))
     marked = lookup(lines, materialize(headers), ["file_name", "content"])
     return marked.withColumn("is_header", F.col("is_header").isNotNull()).drop("content")
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    if "first_line_no" in lines.columns:
+        return lines.where("line_no = first_line_no")
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return lookup(lines, materialize(firsts.select("line_no")), "line_no", "left_semi")

@@ -51,7 +51,7 @@ def read_profiles(spark: SparkSession, path: str, side: Side) -> DataFrame:
     if is_table(path):
         return spark.read.schema(f"line_no bigint, {side.profile_fields}").parquet(path)
     records = spark.read.schema(side.profile_fields).json(path)
-    return number_lines(with_split(records)).drop("file_name")
+    return number_lines(with_split(records)).select("line_no", *records.columns)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,8 @@ Each writes the good records to ``OUTPUT_DIR/accepted`` and the broken lines, wi
 and the reason, to ``OUTPUT_DIR/quarantine``. It returns every line's status and fields.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.plans.concurrency import concurrently
@@ -13,14 +15,17 @@ from starweave.sources import parsers
 from starweave.sources.readers import read_lines
 from starweave.sources.sinks import write_table
 
+logger = logging.getLogger(__name__)
+
 
 def _sort_out(parsed: DataFrame, output_dir: str) -> DataFrame:
     parsed = materialize(parsed)
-    concurrently(
+    _, n_rejected = concurrently(
         parsed.sparkSession,
         lambda: write_table(parsers.accepted(parsed), f"{output_dir}/accepted"),
-        lambda: write_table(parsers.rejected(parsed), f"{output_dir}/quarantine"),
+        lambda: write_table(parsers.rejected(parsed), f"{output_dir}/quarantine").count(),
     )
+    logger.info("%d lines are quarantined in %s/quarantine", n_rejected, output_dir)
     return parsed.drop("line")
 
 

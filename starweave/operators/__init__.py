@@ -1 +1,13 @@
-"""Recommendation operators. They take DataFrames and return DataFrames or fitted models."""
+"""Recommendation operators. They take DataFrames and return DataFrames or fitted models.
+
+Each family builds on its modules in this order:
+
+* Preparation: ``ratings``, ``profiles``, ``dictionaries``, ``matrix``, ``audit``, ``sketches``.
+* Set similarity: ``sets``, ``jaccard`` (exact), ``buckets`` and ``lsh`` (banded), and on those
+  ``estimates``, ``groups``, ``nearest`` and ``lsh_reports``.
+* Neighbours: ``histories``, ``co_ratings``, ``neighbor_graph``, ``fallbacks``, ``neighbors``,
+  ``recommendations``.
+* Learned models: ``features``, ``cells`` and ``boosting``; ``baseline`` and ``factors``.
+* Blends: ``hybrid``, ``learned_blend``.
+* Assessment: ``evaluation``, ``cross_validation``, ``tuning``.
+"""

@@ -87,12 +87,10 @@ class PairSums:
             .fillna(0, ["n_heavy1", "n_heavy2"])
             .where(F.col("n_common") + F.least("n_heavy1", "n_heavy2") >= self.min_common)
         )
-        heavy_sums = self._sum(_common_heavy_raters(candidates, heavy))
-        return (
-            heavy_sums.unionByName(candidates.select(*heavy_sums.columns))
-            .groupBy(*IDX_PAIR)
-            .agg(*(F.sum(name).alias(name) for name in ("n_common", *self.terms)))
-        )
+        heavy_sums = materialize(self._sum(_common_heavy_raters(candidates, heavy)))
+        both = lookup(candidates, suffixed(heavy_sums, "_heavy", keep=IDX_PAIR), IDX_PAIR).fillna(0)
+        totals = (f"{name} + {name}_heavy AS {name}" for name in ("n_common", *self.terms))
+        return both.selectExpr(*IDX_PAIR, *totals)
 
     def _with_heavy_candidates(self, light_pairs: DataFrame, heavy: DataFrame) -> DataFrame:
         """Add, without ratings, the pairs that share a heavy rater whom neither defers."""

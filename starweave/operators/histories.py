@@ -36,13 +36,21 @@ class Histories:
         fields = ["idx", "line_no", "stars", *businesses.drop("business_id", "idx").columns]
         rating = F.struct(*fields).alias("rating")
         ratings = matrix.joined({BUSINESS: businesses}).select("user_id", rating)
-        heavy_users = matrix.heavy(USER, MAX_BASKET)
+        prolific = matrix.heavy(USER, MAX_BASKET)
+        if prolific is None:
+            return cls(_baskets(ratings), None)
+
+        # Most of what prolific users rate is obscure, so few stay heavy among these businesses.
+        counts = matrix.counts(USER)
+        theirs = materialize(lookup(ratings, prolific, "user_id", "left_semi", counts))
+        sizes = theirs.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
+        heavy_users = materialize_if_any(sizes.where(F.col("n_ratings") > MAX_BASKET))
         if heavy_users is None:
             return cls(_baskets(ratings), None)
-        heavy_users, counts = heavy_users.select("user_id", "n_ratings"), matrix.counts(USER)
-        heavy = lookup(ratings, heavy_users, "user_id", "inner", counts)
-        ordinary = lookup(ratings, heavy_users, "user_id", "left_anti", counts)
-        return cls(_baskets(ordinary), materialize_if_any(heavy))
+        return cls(
+            _baskets(lookup(ratings, heavy_users, "user_id", "left_anti", counts)),
+            materialize(lookup(theirs, heavy_users, "user_id", "inner", counts)),
+        )
 
     def stored(self) -> "Histories":
         """The same with the baskets in a scratch table, for when they are read more than once."""

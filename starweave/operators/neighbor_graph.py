@@ -13,8 +13,8 @@ from starweave.plans.joins import lookup, prefiltered, spread, tiled_join, union
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 
-# A user with more requests than this is not matched within one task.
-MAX_REQUESTS = 1000
+# A user with more requests for linkable businesses than this is not matched within one task.
+MAX_REQUESTS = 2000
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class NeighborGraph:
         thus saves a shuffle of the widest intermediate.
         """
         asked = lookup(requests, self.nodes.toDF("business_id", "target"), "business_id", "inner")
-        askers = materialize(requests.groupBy("user_id").count())
+        askers = materialize(asked.groupBy("user_id").count())
         baskets = prefiltered(self.histories.baskets, askers, "user_id")
         scattered = [] if self.histories.heavy is None else [self.histories.heavy]
 

@@ -7,6 +7,7 @@ import math
 import uuid
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -86,9 +87,15 @@ class BoostedModel:
         errors = self.trees.evaluateEachIteration(_cell_vectors(cells), "squared")
         return [math.sqrt(error + cells.noise) for error in errors]
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the split gain."""
-        return dict(zip(FEATURES, self.trees.featureImportances.toArray().tolist()))
+    def importances(self, errors: list[float]) -> dict[str, float]:
+        """Each feature's share of the split gain, given the training errors after 0, 1, ... trees.
+
+        A tree counts by the squared error that it removed. MLlib's own figure for the ensemble
+        ignores the learning rate, and so overrates whatever the later trees split on.
+        """
+        removed = np.maximum(-np.diff(np.square(errors)), 0)
+        gains = removed @ np.array([tree.featureImportances.toArray() for tree in self.trees.trees])
+        return dict(zip(FEATURES, (gains / (gains.sum() or 1)).tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees to a new folder below ``path``, then point ``model.json`` at it."""

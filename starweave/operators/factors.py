@@ -1,5 +1,6 @@
 """Latent factors, learned by alternating least squares from what the bias baseline leaves over."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -18,6 +19,9 @@ from starweave.schema import SIDES, Side
 from starweave.session import shuffle_partitions
 from starweave.sources.sinks import write_table
 
+# ALS sends factors between every two blocks, so it gets none much smaller than this.
+RATINGS_PER_BLOCK = 75_000
+
 
 @dataclass(frozen=True)
 class FactorParams:
@@ -50,7 +54,8 @@ class FactorModel:
         shards = dict(zip(SIDES, map_concurrently(spark, lambda s: _shards(baseline, s), SIDES)))
         residuals = materialize(_residuals(baseline, shards))
 
-        if residuals.isEmpty():
+        n_blocks = min(math.ceil(residuals.count() / RATINGS_PER_BLOCK), shuffle_partitions(spark))
+        if not n_blocks:
             nothing = spark.range(0).select("id", F.array().cast("array<float>").alias("features"))
             learned = [nothing, nothing]
         else:
@@ -63,8 +68,8 @@ class FactorModel:
                 userCol="user",
                 itemCol="business",
                 ratingCol="residual",
-                numUserBlocks=shuffle_partitions(spark),
-                numItemBlocks=shuffle_partitions(spark),
+                numUserBlocks=n_blocks,
+                numItemBlocks=n_blocks,
             ).fit(residuals)
             learned = [solved.userFactors, solved.itemFactors]
         tables = {

@@ -20,8 +20,9 @@ def describe_fit(model: BoostedModel, train: Cells) -> DataFrame:
     """Each feature's ``importance``, with the training error of the model and of the mean."""
     rows = []
     if train.n_rows:
-        fit = (train.n_rows, train.label_stddev(), model.rmse_by_trees(train)[-1])
-        rows = [(*importance, *fit) for importance in model.importances().items()]
+        errors = [train.label_stddev(), *model.rmse_by_trees(train)]
+        fit = (train.n_rows, errors[0], errors[-1])
+        rows = [(*importance, *fit) for importance in model.importances(errors).items()]
     return small_table(
         train.table.sparkSession,
         rows,

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.broadcast.blockSize": "256k",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, so that a result which depends on the time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -11,17 +11,18 @@ from pyspark.ml.regression import GBTRegressor
 from starweave.functions.validity import is_usable
 from starweave.jobs import predict, train
 from starweave.operators.boosting import BoostedModel, BoostingParams, ProfileModel
-from starweave.operators.cells import BIN_COLUMNS, FeatureBins, training_cells
+from starweave.operators.cells import BIN_COLUMNS, Cells, FeatureBins, training_cells
 from starweave.operators.evaluation import compare_predictors
 from starweave.operators.factors import FactorModel, FactorParams
 from starweave.operators.features import FEATURES, FeatureTables
 from starweave.operators.hybrid import HybridModel
 from starweave.operators.learned_blend import LearnedBlend, blend_with_weights, learn_weights
 from starweave.operators.profiles import MissingProfilesError
-from starweave.operators.tuning import Holdout
+from starweave.operators.tuning import Holdout, describe_fit
 from starweave.plans.scratch import materialize
 from starweave.queries import models, preparation_sql
 from starweave.sources.dataset import Dataset
+from starweave.sources.literals import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, ratings_of, read_csv_output, requests_of, sql_rows
 
@@ -127,6 +128,16 @@ def test_a_saved_model_scores_as_before_and_its_report_is_true(spark, town, hybr
     assert all(row[2:] == pytest.approx(fit) for row in report)
 
 
+def test_importance_is_each_feature_s_share_of_the_explained_variance(spark):
+    # The user's stars move the label twice as far as the business's: four times the variance.
+    rows = [(1, user, 1, business, 2 * user + business) for user in (0, 1) for business in (0, 1)]
+    columns = ", ".join(f"{name} double" for name in [*FEATURES, "label"])
+    cells = Cells.of(small_table(spark, rows, columns), FeatureBins(dict.fromkeys(FEATURES, [0.5])))
+    model = BoostedModel.fit(cells, BoostingParams(n_trees=8, max_depth=1, learning_rate=0.5))
+    importances = column(describe_fit(model, cells).collect(), "importance")
+    assert importances == pytest.approx([0, 0.8, 0, 0.2], abs=1e-4)
+
+
 def test_learning_curve_ends_at_the_errors_of_the_whole_model(town, training, held_out):
     curve = Holdout.of(*training, town.validation).learning_curve(FEW_TREES, step=2).collect()
     rows = held_out.collect()
@@ -226,6 +237,18 @@ def test_factors_learn_tastes_that_offsets_cannot_express(spark, either_path):
     assert rmse(predicted, column(unseen, 2)) < 0.6
 
 
+def test_saved_factors_predict_the_warm_requests(spark, town, town_tables, tmp_path):
+    model = FactorModel.fit(town.train, FactorParams(iterations=1, baseline_sweeps=1))
+    model_dir, output = f"{tmp_path}/model", f"{tmp_path}/predictions"
+    model.save(spark, model_dir)
+    scored = predict.predict_with_saved_factors(spark, model_dir, town.path("test_pairs"), output)
+    assert_same_rows(scored, model.predict(town.requests))
+
+    _, users, businesses, _ = zip(*brute_force.usable(town_tables["train_ratings"]))
+    warm = [row for row in town_tables["test_pairs"] if row[1] in users and row[2] in businesses]
+    assert_same_rows(scored.dropna().drop("prediction"), warm)
+
+
 def test_without_ratings_every_prediction_is_neutral(town, empty):
     blended = HybridModel.fit(empty.train, empty.profiles).predict_pairs(town.requests)
     assert blended.drop("user_id", "business_id").distinct().collect() == [(2.5, 2.5, 0.0, 2.5)]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.features import FEATURES, FeatureTables
+from starweave.operators.matrix import RatingTotals
 from starweave.operators.profiles import Profiles
 from starweave.plans.scratch import materialize
 
@@ -109,9 +110,11 @@ def _row_mean(value: Column) -> Column:
     return F.zeroifnull(F.sum(value * F.col("weight")) / F.sum("weight"))
 
 
-def training_cells(ratings: DataFrame, profiles: Profiles) -> tuple[FeatureTables, Cells]:
+def training_cells(
+    ratings: DataFrame, profiles: Profiles, totals: RatingTotals | None = None
+) -> tuple[FeatureTables, Cells]:
     """Join the ratings to their features and reduce them, logging the rows without a profile."""
-    features = FeatureTables.build(ratings, profiles)
+    features = FeatureTables.build(ratings, profiles, totals)
     cells = Cells.of(features.for_training(ratings), FeatureBins.fit(features))
     features.report_unprofiled(cells.n_rows)
     return features, cells

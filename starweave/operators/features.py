@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.validity import has_ids, is_usable
+from starweave.operators.matrix import RatingTotals
 from starweave.operators.profiles import Profiles, current_profiles
 from starweave.plans.concurrency import map_concurrently
 from starweave.plans.joins import lookup, union_all
@@ -42,11 +43,17 @@ class FeatureTables:
     tables: dict[Side, DataFrame]
 
     @classmethod
-    def build(cls, ratings: DataFrame, profiles: Profiles) -> "FeatureTables":
-        """Cut the profile records down to the ids that have a usable rating."""
+    def build(
+        cls, ratings: DataFrame, profiles: Profiles, totals: RatingTotals | None = None
+    ) -> "FeatureTables":
+        """Cut the profile records down to the ids that have a usable rating.
+
+        If the ``totals`` of the usable ratings are at hand, the ratings aren't read again.
+        """
+        usable = ratings.where(is_usable())
 
         def table_of(side: Side) -> DataFrame:
-            rated = ratings.where(is_usable()).groupBy(side.id).count()
+            rated = totals.counts(side) if totals else usable.groupBy(side.id).count()
             return materialize(
                 rated.join(current_profiles(profiles[side], side), side.id, "left")
                 .select(side.id, "count", "review_count", side.profile_stars)

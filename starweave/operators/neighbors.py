@@ -56,7 +56,11 @@ class NeighborModel:
         cls, ratings: DataFrame, settings: NeighborSettings = NeighborSettings()
     ) -> "NeighborModel":
         """Compute the means and correlations of the usable ratings."""
-        matrix = RatingMatrix.of_stars(ratings)
+        return cls.of(RatingMatrix.of_stars(ratings), settings)
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, settings: NeighborSettings) -> "NeighborModel":
+        """Add the correlations to ratings whose means are known."""
         graph = NeighborGraph.of_correlations(matrix, settings.min_common, settings.include_self)
         return cls(matrix, graph, settings)
 

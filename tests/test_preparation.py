@@ -11,6 +11,7 @@ from starweave.jobs import tables
 from starweave.operators.dictionaries import decode_ratings
 from starweave.operators.features import FEATURES
 from starweave.operators.sketches import add_raters, estimated_count, summarize_raters
+from starweave.plans.scratch import materialize
 from starweave.queries import preparation, preparation_sql
 from starweave.schema import SIDES
 from tests.support import assert_same_rows, sql_rows
@@ -65,7 +66,7 @@ def test_rater_counts_are_exact_while_they_fit_the_sketch(spark, town, town_tabl
 def test_large_rater_counts_are_close_and_unmoved_by_repeats(spark):
     def raters(start, end):
         users = spark.range(start, end).select(F.col("id").cast("string").alias("user_id"))
-        return users.withColumn("business_id", F.lit("hub"))
+        return materialize(users.withColumn("business_id", F.lit("hub")))
 
     def estimates(earlier, later):
         merged = add_raters(summarize_raters(earlier), later)

@@ -138,6 +138,14 @@ def test_importance_is_each_feature_s_share_of_the_explained_variance(spark):
     assert importances == pytest.approx([0, 0.8, 0, 0.2], abs=1e-4)
 
 
+def test_no_feature_is_important_if_no_tree_splits(spark):
+    columns = ", ".join(f"{name} double" for name in [*FEATURES, "label"])
+    rows = small_table(spark, [(0, 0, 0, 0, 4), (1, 1, 1, 1, 4)], columns)
+    cells = Cells.of(rows, FeatureBins(dict.fromkeys(FEATURES, [0.5])))
+    report = describe_fit(BoostedModel.fit(cells, FEW_TREES), cells)
+    assert_same_rows(report, [(name, 0.0, 2, 0.0, 0.0) for name in FEATURES])
+
+
 def test_learning_curve_ends_at_the_errors_of_the_whole_model(town, training, held_out):
     curve = Holdout.of(*training, town.validation).learning_curve(FEW_TREES, step=2).collect()
     rows = held_out.collect()

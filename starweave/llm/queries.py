@@ -3,16 +3,27 @@
 The operators return texts, spans, ids and files. These reports reduce them to sizes and digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.exact_dedup import exact_duplicates
+from starweave.llm.html_extraction import BlockLabeller
 from starweave.llm.mixing import Mix, mix_sources
 from starweave.llm.packing import pack_documents
+from starweave.llm.simhash import SimHashParams, near_duplicates
+from starweave.llm.suffix_dedup import remove_repeated_passages
 from starweave.llm.token_shards import TokenCorpus
 from starweave.llm.tokenizing import Vocabulary
+from starweave.llm.top_k import quantised, top_inner_products
+from starweave.llm.toxicity import ToxicityModel
+from starweave.llm.warc import read_archives, resolve_revisits, write_archives
 from starweave.plans.scratch import scratch_path
 
+NEAR_DUPLICATES = SimHashParams(shingle_words=4, max_distance=4)
+
+# A document counts as toxic from this score on.
+TOXIC_SCORE = 0.3
+
 # The curated sources by domain. Any other source counts as web text.
 CURATED_SOURCES = {
     "news": ("src10", "src11", "src12", "src13"),
@@ -41,6 +52,26 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents")).drop("key")
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes that occur earlier."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes=100)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
+    return cleaned.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that steps of at most 4 bits lead to."""
+    groups = near_duplicates(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of ``TRAINING_MIX``, with a row for each epoch in which they are read."""
     return mix_sources(read_table(spark, data_dir, "documents"), TRAINING_MIX).drop("key")
@@ -54,6 +85,31 @@ def token_shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th vector, the five others with the highest inner product in steps of 1/256."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 256).alias("vector"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept back for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier learned from these documents and their labels that aren't held out."""
+    return ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_model(spark, docs, data_dir).score(docs)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents packed into sequences of 4,096 tokens, with each piece's checksum and ids."""
     pieces = pack_documents(docs, Vocabulary.named("word_bpe_49k.json", end_id=1), capacity=4096)
@@ -66,3 +122,16 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and read back each one's record and what it revisits."""
+    files = write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark))
+    return resolve_revisits(read_archives(files))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article without its boilerplate, and the number of its characters."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = BlockLabeller.fit(pages).extract(pages)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -88,7 +88,7 @@ class ToxicityModel:
         Labels with a null are ignored. Repeated rows count once, and a document with both labels
         is toxic. Without any toxic example, every text gets a score close to 0.
         """
-        examples = _training_sample(docs, labels, params)
+        examples = training_sample(docs, labels, params)
         features = _strongest_features(examples, params)
         cases = map_batches(examples, _cases, "present array<int>, toxic boolean", features)
         swap_columns = "lost array<int>, gained array<int>, share double"
@@ -143,7 +143,7 @@ class ToxicityModel:
         return toxicity(text_bytes())
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, params: ToxicityParams) -> DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, params: ToxicityParams) -> DataFrame:
     """``text, toxic`` of the sampled documents, whose bounded number allows a broadcast."""
     verdicts = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))

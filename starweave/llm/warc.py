@@ -249,5 +249,5 @@ def _describe(member: bytes) -> dict:
         "url": record.fields.get("warc-target-uri"),
         "date": record.fields.get("warc-date"),
         "payload_digest": record.fields.get("warc-payload-digest"),
-        "payload": record.http[1],
+        "payload": record.payload,
     }

@@ -41,18 +41,17 @@ class Record:
         return cls(fields, rest[: int(length)])
 
     @cached_property
-    def http(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP header fields and the payload. A block of another type is all payload."""
+    def payload(self) -> bytes:
+        """What follows the HTTP header. A block of another type is all payload."""
         if not self.fields.get("content-type", "").startswith("application/http"):
-            return {}, self.block
-        header, _, payload = self.block.partition(BLANK_LINE)
-        return _parse_fields(header), payload
+            return self.block
+        return self.block.partition(BLANK_LINE)[2]
 
     def verify(self) -> None:
         """Fail unless the digests hold. That of a revisit's payload speaks of another record."""
         covered = {"warc-block-digest": self.block}
         if self.fields.get("warc-type") != "revisit":
-            covered["warc-payload-digest"] = self.http[1]
+            covered["warc-payload-digest"] = self.payload
         for name, content in covered.items():
             if name in self.fields and not _digest_holds(self.fields[name], content):
                 raise DamagedArchive(f"{name} doesn't match")

@@ -1,9 +1,9 @@
 """Token ids of whole texts from the ``tokenizers`` library, encoding each distinct word once."""
 
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,22 @@ from starweave.llm.files import read_file
 TOKEN_ID = np.dtype("<u4")
 
 # Bytes of text that are encoded at once, and of words that one call of the tokenizer gets.
-BATCH_BYTES = 8 << 20
-CALL_BYTES = 32 << 10
+BATCH_BYTES = 2 << 20
+CALL_BYTES = 1 << 10
 
-# A worker forgets the later half of the words that it knows once they take this many bytes.
-CACHE_BYTES = 24 << 20
+# A worker remembers this many words of at most this length, in about 100 MB. It starts afresh
+# after encoding eight times as many, so that it follows a corpus whose language changes.
+MAX_KNOWN_WORDS = 650_000
+MAX_WORD_BYTES = 48
 
-# Whether a UTF-8 character that starts with this byte is certain not to be white space.
+# By byte: whether a UTF-8 character that starts with it is certain not to be white space, and
+# whether it is an ASCII letter or digit.
 STARTS_WORD = np.arange(256) > 0x20
 STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
 
-# A tokenizer has to encode this alike word by word and as a whole, or it gets whole texts.
-PROBE = "It's one of the  12 345 cafés , in\n New York.\t   ́x  y ( z ) "
+# A tokenizer has to split this alike word by word and as a whole, or it gets whole texts.
+PROBE = "It's one, of the  12 3.45 cafés , in\n New York.\nA.\t \u00a0 \u0301x  y ( z ) "
 
 
 @dataclass(frozen=True)
@@ -52,64 +56,76 @@ class Vocabulary:
 
 
 class WordEncoder:
-    """Remembers the ids of the words that it has met, which make up most of any further text.
-
-    Texts are cut before each space that a word follows. Byte-level and word-level tokenizers
-    never merge across such a point, so the ids are those of the uncut text.
-    """
+    """Remembers the ids of the words that it has met, which make up most of any further text."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._words = pa.array([], pa.binary())
-        self._ids = np.empty(0, TOKEN_ID)
-        self._offsets = np.zeros(1, np.int64)
-        self.cuts_words = True
-        probe = pa.array([PROBE.encode()])
-        self.cuts_words = np.array_equal(self.encode(probe)[0], self._tokenize(probe)[0])
+        self._known: dict[bytes, bytes] = {}
+        self._n_encoded = 0
+        self._cuts_words = _splits_at_word_cuts(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets between the texts."""
         data, text_offsets = ragged.unpack_binary(texts)
-        word_offsets = self._cuts(data, text_offsets)
-        entries = self._look_up(ragged.pack_binary(data, word_offsets))
-        starts = self._offsets[entries]
-        lengths = self._offsets[1:][entries] - starts
-        ids = self._ids[ragged.ranges(starts, lengths)]
-        return ids, ragged.offsets_of(lengths)[np.searchsorted(word_offsets, text_offsets)]
-
-    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_words:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = STARTS_WORD[data[spaces + 1]]
-            is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the known ones, after adding those that are new."""
-        while self._words.nbytes > CACHE_BYTES:
-            self._words = self._words[: len(self._words) // 2]
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, lengths = self._tokenize(numbered.dictionary[n_known:])
-        n_ids = self._offsets[n_known]
-        self._words, self._ids, self._offsets = (
-            numbered.dictionary,
-            np.concatenate([self._ids[:n_ids], ids]),
-            np.concatenate([self._offsets[:n_known], n_ids + ragged.offsets_of(lengths)]),
-        )
-        return numbered.indices[n_known:].to_numpy()
-
-    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, TOKEN_ID)], []
-        for part in ragged.slices_within(np.diff(ragged.unpack_binary(words)[1]), CALL_BYTES):
-            strings = [word.decode(errors="replace") for word in words[part].to_numpy(False)]
+        cuts = _word_cuts(data, text_offsets) if self._cuts_words else text_offsets
+        words = ragged.pack_binary(data, cuts).dictionary_encode()
+        packed, offsets = ragged.unpack_binary(self._look_up(words.dictionary))
+        offsets, numbers = offsets // TOKEN_ID.itemsize, words.indices.to_numpy()
+        lengths = np.diff(offsets).take(numbers)
+        ids = packed.view(TOKEN_ID).take(ragged.ranges(offsets.take(numbers), lengths))
+        return ids, ragged.offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each of these words, from memory or else from the tokenizer."""
+        if self._n_encoded > 8 * MAX_KNOWN_WORDS:
+            self._known, self._n_encoded = {}, 0
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        self._n_encoded += len(new)
+        for part in ragged.slices_within([len(words[place]) for place in new], CALL_BYTES):
+            strings = [words[place].decode(errors="replace") for place in new[part]]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), TOKEN_ID))
-            lengths += map(len, lists)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+            has_room = len(self._known) < MAX_KNOWN_WORDS
+            for place, encoding in zip(new[part], encodings):
+                packed[place] = array("I", encoding.ids).tobytes()
+                if has_room and len(words[place]) <= MAX_WORD_BYTES:
+                    self._known[words[place]] = packed[place]
+        return pa.array(packed, pa.binary())
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Offsets across which byte-level and word-level tokenizers never merge.
+
+    Besides the ends of the texts, they lie before a space that a word follows, before a line end
+    that follows visible ASCII, and before a full stop or comma that follows a letter or digit.
+    """
+    marks = np.flatnonzero(data[1:-1] <= ord(".")) + 1
+    before, mark, after = data.take(marks - 1), data.take(marks), data.take(marks + 1)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[marks] = (
+        ((mark == ord(" ")) & STARTS_WORD.take(after))
+        | ((mark == ord("\n")) & (before > 0x20) & (before < 0x7F))
+        | (((mark == ord(".")) | (mark == ord(","))) & IS_ALPHANUMERIC.take(before))
+    )
+    # What follows the last byte of a text belongs to another, and so allows no cut.
+    is_cut[text_offsets - 1] = False
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _splits_at_word_cuts(tokenizer: Tokenizer) -> bool:
+    def split(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None:
+        return False
+    if any(not token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    data, offsets = ragged.unpack_binary(pa.array([PROBE.encode()]))
+    words = ragged.pack_binary(data, _word_cuts(data, offsets)).to_pylist()
+    return split(PROBE) == [piece for word in words for piece in split(word.decode())]
 
 
 @lru_cache(maxsize=1)

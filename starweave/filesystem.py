@@ -61,6 +61,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON document, such as a model's parameters."""
     write_text(spark, path, json.dumps(value, indent=2))
@@ -68,12 +78,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by ``write_json``."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_text(spark, path))
 
 
 class TemporaryFolder:

@@ -91,7 +91,19 @@ def _json_value(key: str, json_types: str, as_type: str) -> Column:
 
 
 def parse_profile_lines(lines: DataFrame, side: Side) -> DataFrame:
-    """JSON profile lines: ``ok``, ``malformed``, ``missing_id`` or ``bad_value``.
+    """JSON profile lines: ``ok``, ``malformed``, ``missing_id`` or ``bad_value``."""
+    fields = {name: F.col(name) for name in (side.id, "review_count", side.profile_stars)}
+    profile_id, count, stars = fields.values()
+    problem = (
+        F.when(F.col("record").isNull(), "malformed")
+        .when(profile_id.isNull(), "missing_id")
+        .when(count.isNull() | stars.isNull(), "bad_value")
+    )
+    return _classified(with_profile_fields(lines, side), problem, fields)
+
+
+def with_profile_fields(lines: DataFrame, side: Side) -> DataFrame:
+    """Add the JSON ``record`` of each ``line`` and its three fields, each null unless valid.
 
     The id must be a non-empty string, the review count a 64-bit integer and the star average a
     finite number, all at the top level. Of a repeated key the last counts.
@@ -101,11 +113,9 @@ def parse_profile_lines(lines: DataFrame, side: Side) -> DataFrame:
         "review_count": _json_value("review_count", "BIGINT", "bigint"),
         side.profile_stars: _json_value(side.profile_stars, "BIGINT|DECIMAL|DOUBLE", "double"),
     }
-    profile_id, count, stars = (F.col(name) for name in values)
-    problem = (
-        F.when(F.col("record").isNull(), "malformed")
-        .when(profile_id.isNull() | (profile_id == ""), "missing_id")
-        .when(count.isNull() | stars.isNull() | ~is_finite(stars), "bad_value")
-    )
-    parsed = _with_json_record(lines, list(values)).withColumns(values)
-    return _classified(parsed, problem, {name: F.col(name) for name in values})
+    profile_id, stars = F.col(side.id), F.col(side.profile_stars)
+    valid = {
+        side.id: F.when(profile_id != "", profile_id),
+        side.profile_stars: F.when(is_finite(stars), stars),
+    }
+    return _with_json_record(lines, list(values)).withColumns(values).withColumns(valid)

@@ -5,6 +5,8 @@ text file or a folder of them: unquoted CSV with a header for ratings and reques
 for profiles. Text is parsed once, into a scratch table. Ids are taken exactly as they stand.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from starweave.functions.validity import parse_number
 from starweave.plans.scratch import materialize
 from starweave.schema import Side
 from starweave.sources.lines import mark_headers, number_lines, with_split
+from starweave.sources.parsers import with_profile_fields
+
+logger = logging.getLogger(__name__)
 
 # Stars are read as text so that a header can be recognised wherever it stands.
 RATINGS_CSV = "user_id string, business_id string, stars string"
@@ -47,11 +52,19 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_profiles(spark: SparkSession, path: str, side: Side) -> DataFrame:
-    """Profile records as ``line_no``, id, review count and star average; other keys are ignored."""
+    """Profile records as ``line_no``, id, review count and star average; other keys are ignored.
+
+    Text follows the same strict rules as deliveries. A field that breaks them is null, which keeps
+    its line out of every model, and the number of such lines is logged.
+    """
     if is_table(path):
         return spark.read.schema(f"line_no bigint, {side.profile_fields}").parquet(path)
-    records = spark.read.schema(side.profile_fields).json(path)
-    return number_lines(with_split(records)).select("line_no", *records.columns)
+    fields = [side.id, "review_count", side.profile_stars]
+    parsed = with_profile_fields(with_split(spark.read.schema(TEXT_LINES).text(path)), side)
+    records = number_lines(parsed.drop("line", "record")).select("line_no", *fields)
+    if n_rejected := records.where(" OR ".join(f"{name} IS NULL" for name in fields)).count():
+        logger.warning("%d lines of %s are not valid profiles", n_rejected, path)
+    return records
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

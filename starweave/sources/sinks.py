@@ -1,6 +1,9 @@
 """Writers for finished results. A rerun replaces the earlier output, and nothing but that."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave import filesystem
 from starweave.schema import BUSINESS_PAIR, PAIR
@@ -11,28 +14,53 @@ OUTPUT_MARKER = "_STARWEAVE"
 # How the names in an output begin: data files, Spark's bookkeeping and the marker.
 OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "spark-staging", OUTPUT_MARKER)
 
-# Ids keep their white space. Only an id that a CSV reader would misread is quoted (RFC 4180).
+# Replacing an output removes its marker for a while. Meanwhile a file beside it holds this word.
+WRITING = "writing"
+
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
 }
 
+# Like the inputs: ids as they stand, with no special meaning for quotes or a leading #.
+UNQUOTED = {"quote": "", "emptyValue": "", "comment": ","}
+
+# An output with any of these characters in an id can't do without quotes, and follows RFC 4180.
+NEEDS_QUOTES = r"[,\r\n\x00]"
+QUOTED = {"escape": '"'}
+
+
+def _claim_path(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f".{name}{OUTPUT_MARKER}")
+
 
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless ``path`` is unused, or holds only a finished or interrupted earlier output."""
-    names = filesystem.list_names(spark, path)
-    is_ours = OUTPUT_MARKER in names or "_temporary" in names
+    names, claim = filesystem.list_names(spark, path), _claim_path(path)
+    is_ours = OUTPUT_MARKER in names or (
+        filesystem.exists(spark, claim) and filesystem.read_text(spark, claim) == WRITING
+    )
     for name in names:
         if not (is_ours and name.removeprefix(".").startswith(OUTPUT_PREFIXES)):
             raise FileExistsError(f"{path} holds {name}, which is not an earlier output")
 
 
 def _replace(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
-    _check_replaceable(rows.sparkSession, path)
+    spark = rows.sparkSession
+    _check_replaceable(spark, path)
+    # The marker and the claim are renewed in turn, so that one of them holds at every moment.
+    filesystem.write_text(spark, f"{path}/{OUTPUT_MARKER}", "")
+    filesystem.write_text(spark, _claim_path(path), WRITING)
     rows.write.save(path, file_format, mode="overwrite", **options)
-    filesystem.write_text(rows.sparkSession, f"{path}/{OUTPUT_MARKER}", "")
+    filesystem.write_text(spark, f"{path}/{OUTPUT_MARKER}", "")
+    filesystem.write_text(spark, _claim_path(path), "")
+
+
+def _csv_options(rows: DataFrame, ids: list[str]) -> dict[str, str]:
+    is_plain = rows.where(F.concat_ws("", *ids).rlike(NEEDS_QUOTES)).isEmpty()
+    return CSV_OPTIONS | (UNQUOTED if is_plain else QUOTED)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -43,10 +71,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Write a folder of CSV files with the header ``user_id,business_id,prediction``."""
-    _replace(predictions.select(*PAIR, "prediction"), path, "csv", **CSV_OPTIONS)
+    rows = predictions.select(*PAIR, "prediction")
+    _replace(rows, path, "csv", **_csv_options(rows, PAIR))
 
 
 def write_similar_pairs(pairs: DataFrame, path: str) -> None:
     """Write ``business_id1,business_id2,similarity``, sorted across the files in name order."""
     ordered = pairs.select(*BUSINESS_PAIR, "similarity").orderBy(*BUSINESS_PAIR)
-    _replace(ordered, path, "csv", **CSV_OPTIONS)
+    _replace(ordered, path, "csv", **_csv_options(pairs, BUSINESS_PAIR))

@@ -4,6 +4,7 @@ import csv
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starweave import cli
 from starweave.operators.boosting import BoostingParams, ProfileModel
@@ -16,6 +17,7 @@ from starweave.sources.readers import read_ratings
 from starweave.sources.sinks import write_predictions
 from tests import brute_force
 from tests.support import (
+    Stopped,
     assert_same_rows,
     read_csv_output,
     session_settings,
@@ -108,6 +110,14 @@ def test_a_missing_input_is_named(spark, tmp_path):
         run("query", "dedupe-ratings", tmp_path)
 
 
+def test_ids_from_unquoted_files_come_back_unchanged_through_the_reader(spark, tmp_path):
+    ids = [" padded ", '"quoted"', 'in"side', "back\\slash", "tab\t", "#hash", "\U0001f600"]
+    rows = [(i, i, 1.0) for i in ids]
+    write_predictions(small_table(spark, rows, PREDICTIONS), str(tmp_path))
+    assert_same_rows(read_csv_output(tmp_path, PREDICTIONS_HEADER), rows)
+    assert_same_rows(read_ratings(spark, str(tmp_path)).drop("line_no"), rows)
+
+
 def test_a_csv_reader_gets_any_id_back_unchanged(spark, tmp_path):
     ids = [" padded ", '"quoted"', "a,b", "back\\slash", "tab\t", "#hash", "\U0001f600"]
     write_predictions(small_table(spark, [(i, i, 1.0) for i in ids], PREDICTIONS), str(tmp_path))
@@ -116,6 +126,21 @@ def test_a_csv_reader_gets_any_id_back_unchanged(spark, tmp_path):
     assert sorted(read) == sorted([i, i, "1.0"] for i in ids)
 
 
+def test_a_rerun_succeeds_after_a_stop_right_behind_the_data(spark, tmp_path, monkeypatch):
+    save, output = DataFrameWriter.save, tmp_path / "out"
+
+    def save_and_stop(*arguments, **options):
+        save(*arguments, **options)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DataFrameWriter, "save", save_and_stop)
+        write_predictions(small_table(spark, [("u", "b", 1.0)], PREDICTIONS), str(output))
+    assert (output / "_SUCCESS").exists()
+    write_predictions(small_table(spark, [("u", "b", 2.0)], PREDICTIONS), str(output))
+    assert read_csv_output(output, PREDICTIONS_HEADER) == [("u", "b", 2.0)]
+
+
 @pytest.mark.parametrize("name, is_output", [("notes.txt", True), ("part-00000.csv", False)])
 def test_files_from_elsewhere_are_never_replaced(spark, tmp_path, name, is_output):
     predictions = small_table(spark, [], PREDICTIONS)

@@ -6,6 +6,7 @@ from starweave.jobs import ingest
 from starweave.schema import LINES, USER
 from starweave.sources import parsers
 from starweave.sources.literals import small_table
+from starweave.sources.readers import read_profiles
 from tests.support import assert_same_rows, write_lines
 
 RATING_LINES = {
@@ -68,6 +69,15 @@ def test_profile_lines(spark):
     assert found == PROFILE_LINES
 
 
+def test_profile_files_and_deliveries_accept_the_same_lines(spark, tmp_path, caplog):
+    path = write_lines(tmp_path / "user.json", PROFILE_LINES)
+    numbered = enumerate(PROFILE_LINES.values(), 1)
+    good = [(n, *fields) for n, fields in numbered if isinstance(fields, tuple)]
+    assert_same_rows(read_profiles(spark, path, USER).dropna(), good)
+    n_rejected = len(PROFILE_LINES) - len(good)
+    assert f"{n_rejected} lines of {path} are not valid profiles" in caplog.messages
+
+
 @pytest.mark.usefixtures("either_path")
 def test_text_files_are_sorted_into_accepted_and_quarantined(spark, tmp_path):
     write_lines(tmp_path / "in" / "a.csv", ["user,business", "u1,b1", "u2", "user,business"])

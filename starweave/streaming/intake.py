@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starweave.functions.validity import is_usable
 from starweave.operators.profiles import Profiles, current_profiles
-from starweave.operators.ratings import last_line_no, number_after
 from starweave.plans.concurrency import concurrently
 from starweave.plans.scratch import materialize
-from starweave.schema import LINES, RATINGS, SIDES, Side
+from starweave.schema import LINES, SIDES, Side
 from starweave.sources import parsers
 from starweave.sources.dataset import Dataset
 from starweave.sources.lines import number_lines, with_split
@@ -20,6 +18,7 @@ from starweave.sources.readers import TEXT_LINES, is_table, stream_table
 from starweave.sources.store import StoredTable
 from starweave.sources.tables import profile_table
 from starweave.streaming.batches import BatchHandler, process_batches, write_batches
+from starweave.streaming.rating_log import RatingLog
 
 
 class DeliveryStore:
@@ -32,7 +31,7 @@ class DeliveryStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.ratings = StoredTable(spark, f"{folder}/ratings", RATINGS)
+        self.ratings = RatingLog(spark, f"{folder}/ratings")
         self.requests = StoredTable(
             spark, f"{folder}/requests", "user_id string, business_id string"
         )
@@ -53,7 +52,7 @@ class DeliveryStore:
         """Write the starting tables, except those that exist."""
         concurrently(
             self.spark,
-            partial(self.ratings.create, ratings.where(is_usable())),
+            partial(self.ratings.start, ratings),
             *(
                 partial(table.create, current_profiles(profiles[side], side))
                 for side, table in self.profile_tables.items()
@@ -101,8 +100,7 @@ class DeliveryStore:
         return write_batches(text, take_in_text, checkpoint, interval)
 
     def _append_ratings(self, delivered: DataFrame, label: str) -> None:
-        last = last_line_no(self.ratings.read())
-        self.ratings.append(number_after(last, delivered, ["line_no"]), label)
+        self.ratings.extend(delivered, ["line_no"], label)
 
     def _upsert_profiles(self, side: Side, delivered: DataFrame, label: str) -> None:
         self.profile_tables[side].upsert(current_profiles(delivered, side), label)

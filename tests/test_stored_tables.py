@@ -1,6 +1,7 @@
 """Stored tables, and the batch jobs that merge into them: atomic, and harmless to repeat."""
 
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,13 @@ from starweave.sources.literals import small_table
 from starweave.sources.merge import replace_rows
 from starweave.sources.store import DELETED, StoredTable
 from starweave.sources.tables import current_ratings_table
+from starweave.streaming.rating_log import RatingLog
 from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    ratings_of,
+    session_settings,
     sql_rows,
     stop_before_commit,
 )
@@ -38,6 +42,10 @@ def contents(rows):
     return dict(rows.collect())
 
 
+def folders_read(rows):
+    return {Path(unquote(urlparse(file).path)).parent for file in rows.inputFiles()}
+
+
 def test_later_upserts_win_and_leave_earlier_reads_alone(spark, table):
     earlier = table.read()
     table.upsert(entries(spark, a=10, d=4))
@@ -62,9 +70,40 @@ def test_compaction_keeps_the_rows_and_frees_the_earlier_folders(spark, table, m
         table.upsert(entries(spark, a=value), f"batch-{value}")
     table.upsert(entries(spark, a=99), "batch-0")
     assert contents(table.read()) == {"a": 2, "b": 2, "c": 3}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    superseded = set(map(Path, table.superseded_folders()))
     assert len(superseded) == 3
-    assert superseded.isdisjoint(Path(file).parent.name for file in table.read().inputFiles())
+    assert superseded.isdisjoint(folders_read(table.read()))
+
+
+def test_a_batch_of_one_key_reads_and_compacts_one_bucket(spark, tmp_path, monkeypatch):
+    values = {f"key{n}": n for n in range(500)}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        StoredTable(spark, str(tmp_path), COLUMNS, ["key"]).create(entries(spark, **values))
+    table = StoredTable(spark, str(tmp_path), COLUMNS, ["key"])
+    at_first, one = folders_read(table.read()), table.read(only=entries(spark, key7=0))
+    assert (len(at_first), len(folders_read(one)), contents(one)) == (16, 1, {"key7": 7})
+
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 1)
+    table.upsert(entries(spark, key7=-1))
+    assert len(at_first & folders_read(table.read())) == 15
+    assert contents(table.read()) == values | {"key7": -1}
+
+
+def test_a_bucket_stays_empty_once_its_deleted_keys_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 1)
+    table.upsert(table.read().withColumn(DELETED, F.lit(True)))
+    assert table.read().isEmpty()
+
+
+def test_a_rating_log_numbers_and_counts_without_reading_its_rows(spark, tmp_path, monkeypatch):
+    RatingLog(spark, str(tmp_path)).start(ratings_of(spark, [("u", "b", 1.0), ("u", "c", 2.0)]))
+    log, arrival = RatingLog(spark, str(tmp_path)), ratings_of(spark, [("v", "b", 3.0)])
+    with monkeypatch.context() as patch:
+        patch.delattr(StoredTable, "read")
+        for label, rows in [("none", arrival.limit(0)), ("one", arrival), ("one", arrival)]:
+            log.extend(rows, ["line_no"], label)
+        assert log.count() == 3
+    assert_same_rows(log.read().select("line_no", "stars"), [(1, 1.0), (2, 2.0), (3, 3.0)])
 
 
 def test_replacing_rows_reports_what_differs(spark, table):

@@ -102,8 +102,9 @@ def store_predictions(
     """Start the table of neighbour predictions for the requested pairs, unless it exists."""
     table = predictions_table(spark, table_path)
     if not table.exists():
-        model = NeighborModel.fit(read_ratings(spark, ratings_path), settings)
-        table.create(model.answer(distinct_pairs(read_requests(spark, requests_path))))
+        pairs = distinct_pairs(read_requests(spark, requests_path))
+        model = NeighborModel.fit(read_ratings(spark, ratings_path), settings, only_for=pairs)
+        table.create(model.answer(pairs))
 
 
 def refresh_predictions(
@@ -120,7 +121,8 @@ def refresh_predictions(
     table = predictions_table(spark, table_path)
     before = table.read()
     ratings = append_feed(read_ratings(spark, ratings_path), read_feed(spark, feed_path))
-    replace_rows(table, before, NeighborModel.fit(ratings, settings).answer(before.select(*PAIR)))
+    model = NeighborModel.fit(ratings, settings, only_for=before)
+    replace_rows(table, before, model.answer(before.select(*PAIR)))
     return _before_and_after(before, table)
 
 

@@ -12,7 +12,7 @@ rest of a user's ratings still costs the square of their number, so there are tw
 Both ways are exact.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -42,38 +42,49 @@ MOMENT_TERMS = {
 class PairSums:
     """Which business pairs to sum over, and what.
 
-    ``terms`` and ``condition`` are SQL expressions of one rater's ``rating1`` and ``rating2``. The
-    condition picks the pairs and must depend on the businesses alone. ``include_self`` also pairs
-    each business with itself.
+    ``terms`` are SQL expressions of one rater's ``rating1`` and ``rating2``. ``include_self`` also
+    pairs each business with itself. With ``only_wanted``, a pair needs a business whose ratings
+    are marked ``wanted``. A pair may be left out if all its common raters are among the ``bots``.
     """
 
     min_common: int
     terms: Mapping[str, str] = field(default_factory=MOMENT_TERMS.copy)
     include_self: bool = False
-    condition: str = "true"
+    only_wanted: bool = False
+    bots: Sequence[str] = ()
 
     def of(self, histories: Histories) -> DataFrame:
         """``idx1 <= idx2``, ``n_common`` and the sums, from each rater's latest ratings."""
-        pairs = self._basket_pairs(histories.baskets)
+        pairs = self.basket_pairs(histories.baskets)
         if histories.heavy is None:
             sums = self._sum(pairs)
         else:
             sums = self._sum_with_heavy_raters(pairs, _latest_heavy_ratings(histories.heavy))
         return sums.where(F.col("n_common") >= self.min_common)
 
-    def _basket_pairs(self, baskets: DataFrame) -> DataFrame:
-        # No basket is empty. The outer variant only saves building it twice to find that out.
-        return self._selected(
-            baskets.select(latest_in_basket().alias("basket"))
-            .withColumn("rating1", F.explode_outer("basket"))
-            .select("rating1", F.explode_outer("basket").alias("rating2"))
+    def basket_pairs(self, baskets: DataFrame) -> DataFrame:
+        """Each rating with the rest of its basket, so that no pair is made only to be dropped."""
+        ratings = baskets.select(latest_in_basket().alias("basket"))
+        leading, ends = "basket", ["first AS rating1", "second AS rating2"]
+        if self.only_wanted:
+            # With the wanted ratings moved to the front, only they have to lead a pair.
+            leading = "filter(basket, rating -> rating.wanted)"
+            others = "filter(basket, rating -> NOT rating.wanted)"
+            ratings = ratings.selectExpr(f"concat({leading}, {others}) AS basket")
+            ends = ["least(first, second) AS rating1", "greatest(first, second) AS rating2"]
+        tail = F.slice("basket", F.col("place") + (1 if self.include_self else 2), F.size("basket"))
+        # The outer variant only saves building each basket twice to see whether it is empty.
+        return _with_idx_pair(
+            ratings.select("basket", F.posexplode_outer(F.expr(leading)).alias("place", "first"))
+            .select("first", F.explode(tail).alias("second"))
+            .selectExpr(*ends)
         )
 
     def _selected(self, pairs: DataFrame) -> DataFrame:
-        in_order = f"rating1.idx {'<=' if self.include_self else '<'} rating2.idx"
-        return pairs.where(f"{in_order} AND ({self.condition})").selectExpr(
-            "rating1.idx AS idx1", "rating2.idx AS idx2", "rating1", "rating2"
-        )
+        pairs = pairs.where(f"rating1.idx {'<=' if self.include_self else '<'} rating2.idx")
+        if self.only_wanted:
+            pairs = pairs.where("rating1.wanted OR rating2.wanted")
+        return _with_idx_pair(pairs)
 
     def _sum(self, pairs: DataFrame) -> DataFrame:
         sums = (F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items())
@@ -96,7 +107,9 @@ class PairSums:
         """Add, without ratings, the pairs that share a heavy rater whom neither defers."""
         deferred = top_k(heavy, ["idx"], [F.desc("n_ratings"), "user_id"], self.min_common - 1)
         rest = materialize_if_any(
-            heavy.join(deferred, ["idx", "user_id"], "left_anti").select("user_id", "rating")
+            heavy.where(~F.col("user_id").isin(*self.bots))
+            .join(deferred, ["idx", "user_id"], "left_anti")
+            .select("user_id", "rating")
         )
         if rest is None:
             return light_pairs
@@ -104,6 +117,10 @@ class PairSums:
         return light_pairs.unionByName(candidates, allowMissingColumns=True)
 
 
+def _with_idx_pair(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("rating1.idx AS idx1", "rating2.idx AS idx2", "rating1", "rating2")
+
+
 def _latest_heavy_ratings(heavy: DataFrame) -> DataFrame:
     by_business = heavy.groupBy("user_id", "n_ratings", F.col("rating.idx").alias("idx"))
     return materialize(by_business.agg(F.max("rating").alias("rating")))
@@ -130,6 +147,14 @@ def _with_business_ids(pairs: DataFrame, businesses: DataFrame) -> DataFrame:
     return named.select(*BUSINESS_PAIR, *pairs.drop(*IDX_PAIR).columns)
 
 
+def mark_wanted(businesses: DataFrame, involving: DataFrame | None) -> DataFrame:
+    """The stored businesses, with whether each is ``wanted`` if a table of such ids is given."""
+    if involving is None:
+        return businesses
+    marked = lookup(businesses, involving.withColumn("wanted", F.lit(True)), "business_id")
+    return materialize(marked.fillna(False, ["wanted"]))
+
+
 def co_rating_moments(matrix: RatingMatrix, min_common: int = 2) -> DataFrame:
     """``n_common`` and the sums of ``MOMENT_TERMS`` of the pairs with enough common raters."""
     businesses = rated_often(matrix, min_common)
@@ -144,11 +169,8 @@ def correlations(
 
     ``involving`` is a stored table of distinct ``business_id``, of which a pair must contain one.
     """
-    businesses, pair_sums = rated_often(matrix, min_common), PairSums(min_common)
-    if involving is not None:
-        wanted = involving.withColumn("wanted", F.lit(True))
-        businesses = materialize(lookup(businesses, wanted, "business_id"))
-        pair_sums = PairSums(min_common, condition="rating1.wanted OR rating2.wanted")
+    businesses = mark_wanted(rated_often(matrix, min_common), involving)
+    pair_sums = PairSums(min_common, only_wanted=involving is not None)
     sums = pair_sums.of(Histories.of(matrix, businesses))
     weights = sums.select(*IDX_PAIR, "n_common", positive_pearson(min_common).alias("weight"))
     return _with_business_ids(weights, businesses)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.minhash import seeded_signature
 from starweave.functions.validity import has_ids
-from starweave.operators.buckets import Buckets, hashed_buckets
+from starweave.operators.buckets import Buckets, hashed_buckets, share_a_bucket
 from starweave.operators.jaccard import Threshold, similar_businesses
 from starweave.operators.sketches import rater_sketch
 from starweave.plans.concurrency import concurrently
@@ -16,7 +16,7 @@ from starweave.schema import BUSINESS_PAIR
 # A summary is a signature of 20 bands of three values, and a sketch of 512 hashes (4 KB at most).
 N_HASHES, N_BANDS, SKETCH_LG_SIZE = 60, 20, 9
 
-# In a crowded bucket, two signatures must agree in this share of the threshold to be compared.
+# Two signatures in one bucket must agree in this share of the threshold to be compared.
 MIN_AGREEMENT = 0.8
 
 
@@ -32,10 +32,10 @@ def estimated_pairs(
     signature = seeded_signature("user_id", N_HASHES, seed).alias("signature")
     signatures, sketches = concurrently(
         ratings.sparkSession,
-        lambda: materialize(rated.agg(signature)),
+        lambda: materialize(rated.agg(signature).select("*", hashed_buckets(N_HASHES, N_BANDS))),
         lambda: materialize(rated.agg(rater_sketch(SKETCH_LG_SIZE).alias("sketch"))),
     )
-    candidates = spread(_candidates(signatures, threshold), *BUSINESS_PAIR).distinct()
+    candidates = _candidates(signatures, threshold)
     # A union with room for both sketches samples at the same rate as their intersection.
     either = F.theta_sketch_estimate(F.theta_union("sketch1", "sketch2", SKETCH_LG_SIZE + 1))
     common = F.theta_sketch_estimate(F.theta_intersection("sketch1", "sketch2"))
@@ -47,19 +47,31 @@ def estimated_pairs(
 
 
 def _candidates(signatures: DataFrame, threshold: Threshold) -> DataFrame:
+    """The distinct pairs that share a bucket and enough signature values, whatever its size."""
+    agreement = MIN_AGREEMENT * threshold.value
+    alike = Threshold(agreement / (2 - agreement))
+    filed = signatures.withColumn("size", F.size(F.array_distinct("signature")).cast("long"))
+    proposed = spread(_proposals(filed, alike), *BUSINESS_PAIR).distinct()
+    n_equal = F.size(F.array_intersect("signature1", "signature2"))
+    return (
+        lookup_both(proposed, filed, "business_id")
+        .where(share_a_bucket() & alike.allows(n_equal))
+        .select(*BUSINESS_PAIR)
+    )
+
+
+def _proposals(filed: DataFrame, alike: Threshold) -> DataFrame:
     """The mates in ordinary buckets, and in crowded ones the pairs with similar signatures.
 
     For the latter, a signature's values stand in for the raters in an exact similarity join.
     """
-    entries = signatures.select("business_id", hashed_buckets(N_HASHES, N_BANDS))
+    entries = filed.select("business_id", F.explode("buckets").alias("bucket"))
     buckets = Buckets.of(entries, ["bucket"])
     mates = buckets.mates().where("business_id1 < business_id2").select(*BUSINESS_PAIR)
     if not buckets.has_crowds:
         return mates
     in_crowds = materialize(buckets.crowded.select("business_id").distinct())
-    values = lookup(signatures, in_crowds, "business_id", "left_semi").select(
+    values = lookup(filed, in_crowds, "business_id", "left_semi").select(
         "business_id", F.explode("signature").alias("user_id")
     )
-    agreement = MIN_AGREEMENT * threshold.value
-    alike = similar_businesses(values, Threshold(agreement / (2 - agreement)))
-    return mates.unionByName(alike.select(*BUSINESS_PAIR))
+    return mates.unionByName(similar_businesses(values, alike).select(*BUSINESS_PAIR))

@@ -19,7 +19,9 @@ def with_history(requests: DataFrame, totals: RatingTotals) -> DataFrame:
     """Add the user's ``n_ratings``, and ``user_mean`` and ``business_mean`` (null if unknown)."""
     users = totals.users.selectExpr("user_id", "n_ratings", "mean_stars AS user_mean")
     businesses = totals.businesses.selectExpr("business_id", "mean_stars AS business_mean")
-    known = lookup(lookup(requests, users, "user_id"), businesses, "business_id")
+    known = requests
+    for table, key in ((users, "user_id"), (businesses, "business_id")):
+        known = lookup(known, table, key, counts=requests.groupBy(key).count())
     return known.fillna(0, ["n_ratings"])
 
 

@@ -103,7 +103,8 @@ class FeatureTables:
         """The requests that have both ids, with their features or the defaults."""
         rows = requests.where(has_ids())
         for side in SIDES:
-            rows = lookup(rows, self._profiled(side), side.id)
+            counts = requests.groupBy(side.id).count()
+            rows = lookup(rows, self._profiled(side), side.id, counts=counts)
         return rows.fillna(FEATURE_DEFAULTS).select(*requests.columns, *FEATURES)
 
     def _profiled(self, side: Side) -> DataFrame:

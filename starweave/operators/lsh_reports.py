@@ -1,7 +1,8 @@
 """How well the banded search works: its recall, and the cost of other band layouts.
 
 Both reports count pairs exactly. Where pairs can be quadratically many (identical sets, the sets
-in a crowded bucket, the sets of one rater), they are counted from histograms and never listed.
+in a crowded bucket, the sets of one rater or of several bots), they are counted from histograms and
+never listed.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.minhash import N_BANDS, N_HASHES, band_length, bands
-from starweave.operators.buckets import Buckets
+from starweave.operators.bots import Bots
+from starweave.operators.buckets import Buckets, share_a_bucket
 from starweave.operators.jaccard import Threshold, smaller_first, verify
 from starweave.operators.lsh import RankHasher, with_crowd_candidates
 from starweave.operators.matrix import RatingMatrix
@@ -78,7 +80,7 @@ class _Banding:
         filed = self.filed.select("idx", "n_bands", "buckets")
         first, second = (suffixed(filed, end, keep=["n_bands"]) for end in "12")
         both = lookup(lookup(pairs, first, "idx1"), second, ["idx2", "n_bands"])
-        return both.where(F.arrays_overlap("buckets1", "buckets2"))
+        return both.where(share_a_bucket())
 
     def pairs_of_copies(self) -> DataFrame:
         """One row with the ``n_pairs`` of identical sets that a single set stands for."""
@@ -93,24 +95,28 @@ def recall_by_similarity(ratings: DataFrame, n_bands: int = N_BANDS) -> DataFram
     matrix = RatingMatrix.of_raters(ratings)
     banding = _Banding.of(matrix, [n_bands])
     sets, crowds = banding.sets, banding.crowds.drop("n_bands")
-    n_common, n_pairs = F.col("n_common"), F.col("n_pairs")
+    bots, shared_bots = Bots.of(matrix, sets), F.col("bots1").bitwiseAND(F.col("bots2"))
+    n_common, n_pairs, n_bots = F.col("n_common"), F.col("n_pairs"), F.bit_count(shared_bots)
 
-    # Count every pair once per common rater, as if that were the only one. The tenth is then 0 as
-    # soon as either set has more than LEVELS members, so larger sizes needn't be told apart.
-    memberships = sets.memberships().withColumn("size", F.least("size", F.lit(LEVELS + 1)))
-    per_rater = _count_pairs(lookup(memberships, crowds, "idx"), ["member"], ["size", "crowds"])
+    # Count every pair once per common rater, as if that were the only one. Common bots count
+    # together, under the first of them.
+    memberships = lookup(_graded_memberships(sets, bots), crowds, "idx")
+    per_rater = _count_pairs(memberships, ["member", "bit"], ["size", "crowds", "bots"])
+    per_rater = per_rater.where(F.col("bit") == shared_bots.bitwiseAND(-shared_bots))
 
     # Then take back those counts of the pairs that have more, and count them at their true tenth.
     corrections = F.array(
-        F.struct(_tenth(F.lit(1)), (-n_common * n_real_pairs()).alias("n_pairs")),
+        F.struct(_tenth(F.lit(1)), ((n_bots - n_common) * n_real_pairs()).alias("n_pairs")),
+        F.struct(_tenth(n_bots), (-F.least(n_bots, F.lit(1)) * n_real_pairs()).alias("n_pairs")),
         F.struct(_tenth(n_common), n_real_pairs().alias("n_pairs")),
     )
-    corrected = lookup_both(multiply_shared(matrix, sets), crowds, "idx")
+    corrected = lookup_both(multiply_shared(matrix, sets, bots), crowds, "idx")
+    corrected = bots.with_class(bots.with_class(corrected, "1"), "2")
 
     found_in_crowd = F.when(_share_a_crowd(), n_pairs).alias("n_found")
     listed = sets.count_common(banding.listed_candidates()).where(n_common > 0)
     counts = [
-        per_rater.select(_tenth(F.lit(1)), n_pairs, found_in_crowd),
+        per_rater.select(_tenth(F.greatest(n_bots, F.lit(1))), n_pairs, found_in_crowd),
         corrected.select("*", F.inline(corrections)).select("tenth", n_pairs, found_in_crowd),
         listed.select(_tenth(n_common), n_real_pairs().alias("n_found")),
         banding.pairs_of_copies().withColumns({"tenth": F.lit(LEVELS), "n_found": n_pairs}),
@@ -161,6 +167,18 @@ def compare_layouts(
     )
 
 
+def _graded_memberships(sets: PackedSets, bots: Bots) -> DataFrame:
+    """Each membership with the member's ``bit``, and with the set's ``bots`` if it is one of them.
+
+    The tenth is 0 as soon as either set has more than ``LEVELS`` members for each common one, so
+    larger sizes needn't be told apart.
+    """
+    marked = bots.with_class(sets.memberships()).withColumn("bit", bots.bit())
+    marked = marked.withColumn("bots", F.expr("if(bit > 0, bots, 0)"))
+    most_common = F.greatest(F.bit_count("bots"), F.lit(1))
+    return marked.withColumn("size", F.least("size", LEVELS * most_common + 1))
+
+
 def _count_pairs(sets: DataFrame, keys: list[str], traits: list[str]) -> DataFrame:
     """``n_pairs`` of different sets within each group of ``keys``, by the traits of both sets."""
     bars = sets.groupBy(*keys, *traits).agg(

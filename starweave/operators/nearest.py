@@ -1,27 +1,32 @@
 """For every business, the businesses with the most similar raters, without a threshold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.similarity import jaccard
+from starweave.operators.bots import Bots
 from starweave.operators.co_ratings import PairSums
 from starweave.operators.histories import Histories, rated_often
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.sets import PackedSets
-from starweave.plans.joins import lookup, lookup_both, spread, suffixed
+from starweave.plans.joins import lookup, lookup_both, spread, suffixed, union_all
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 from starweave.schema import BUSINESS
+from starweave.sources.literals import small_table
 
 _COLUMNS = ["idx1", "idx2", "size1", "size2", "n_common"]
 
 
-def multiply_shared(matrix: RatingMatrix, sets: PackedSets) -> DataFrame:
-    """The pairs of rater sets with two or more common members, with ``n_common``."""
+def multiply_shared(matrix: RatingMatrix, sets: PackedSets, bots: Bots) -> DataFrame:
+    """The pairs of rater sets with two or more common members, with ``n_common``.
+
+    Pairs that have nothing but bots in common may be left out.
+    """
     businesses = rated_often(matrix, 2)
     if sets.has_copies:
         businesses = materialize(lookup(businesses, sets.sizes, "idx", "left_semi"))
-    counted = PairSums(min_common=2, terms={}).of(Histories.of(matrix, businesses))
+    counted = PairSums(min_common=2, terms={}, bots=bots.ids).of(Histories.of(matrix, businesses))
     return lookup_both(counted, sets.sizes, "idx")
 
 
@@ -30,14 +35,18 @@ def nearest_businesses(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     They rank by Jaccard similarity, then common raters, then id. The lists are exact, although
     pairs with one common rater are not all tried: among those the smaller business is the more
-    similar, so only each rater's ``k + 1`` smallest businesses can get into a list that way.
+    similar, so only each rater's ``k + 1`` smallest businesses can get into a list that way. The
+    same goes for pairs that share only bots, with each combination of bots acting as one rater.
     """
     matrix = RatingMatrix.of_raters(ratings)
     sets = PackedSets.of(matrix, BUSINESS)
-    strong = materialize(_best(_both_directions(multiply_shared(matrix, sets)), "idx", k))
+    bots = Bots.of(matrix, sets)
+    strong = materialize(_best(_both_directions(multiply_shared(matrix, sets, bots)), "idx", k))
+    parts = [strong.select(*_COLUMNS), _singly_shared(sets, strong, k)]
+    if bots.classes is not None:
+        parts.append(_shared_by_bots(sets, bots.classes, k))
     candidates = (
-        strong.select(*_COLUMNS)
-        .unionByName(_singly_shared(sets, strong, k))
+        union_all(parts)
         .groupBy("idx1", "idx2", "size1", "size2")
         .agg(F.max("n_common").alias("n_common"))
     )
@@ -68,21 +77,38 @@ def _both_directions(pairs: DataFrame) -> DataFrame:
 def _singly_shared(sets: PackedSets, strong: DataFrame, k: int) -> DataFrame:
     """Pair each business whose list is still open with its raters' smallest businesses."""
     memberships = sets.memberships().select("member", "idx", "size")
+    # One common rater gives a similarity of 1 / size at best.
+    closed = strong.where((F.col("rank") == k) & (F.col("similarity") > 1 / F.col("size1")))
+    still_open = lookup(memberships, closed.selectExpr("idx1 AS idx"), "idx", "left_anti")
+    return _with_smallest(still_open, memberships, F.lit(1), k)
+
+
+def _shared_by_bots(sets: PackedSets, classes: DataFrame, k: int) -> DataFrame:
+    """Pair each business with the smallest ones of each combination of bots that it can share."""
+    found = [row.bots for row in classes.select("bots").distinct().collect()]
+    overlaps = {(own, own & other) for own in found for other in found}
+    several = [overlap for overlap in overlaps if overlap[1].bit_count() > 1]
+    shareable = materialize(small_table(classes.sparkSession, several, "bots int, member int"))
+    sized = lookup(classes, sets.sizes.select("idx", "size"), "idx")
+    memberships = materialize(lookup(sized, shareable, "bots", "inner").drop("bots"))
+    return _with_smallest(memberships, memberships, F.bit_count("member"), k)
+
+
+def _with_smallest(
+    asking: DataFrame, memberships: DataFrame, n_common: Column, k: int
+) -> DataFrame:
+    """Pair the ``asking`` memberships with the ``k + 1`` smallest sets that have their member."""
     smallest = materialize(
         top_k(memberships, ["member"], ["size", "idx"], k + 1)
         .groupBy("member")
         .agg(F.collect_list(F.struct("idx", "size")).alias("smallest"))
     )
-    # One common rater gives a similarity of 1 / size at best.
-    closed = strong.where((F.col("rank") == k) & (F.col("similarity") > 1 / F.col("size1")))
-    still_open = lookup(
-        suffixed(memberships, "1", ["member"]), closed.select("idx1"), "idx1", "left_anti"
-    )
+    asking = spread(suffixed(asking, "1", ["member"]), "idx1", "member")
     return (
-        lookup(spread(still_open, "idx1", "member"), smallest, "member")
-        .select("idx1", "size1", F.inline("smallest").alias("idx2", "size2"))
+        lookup(asking, smallest, "member", counts=memberships.groupBy("member").count())
+        .select("*", F.inline("smallest").alias("idx2", "size2"), n_common.alias("n_common"))
         .where(F.col("idx1") != F.col("idx2"))
-        .withColumn("n_common", F.lit(1))
+        .select(*_COLUMNS)
     )
 
 

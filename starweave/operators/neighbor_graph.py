@@ -1,15 +1,15 @@
 """Finding, for a requested pair, the user's ratings of businesses linked to the requested one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.similarity import positive_pearson
-from starweave.operators.co_ratings import IDX_PAIR, PairSums
+from starweave.operators.co_ratings import IDX_PAIR, PairSums, mark_wanted
 from starweave.operators.histories import Histories, rated_often
 from starweave.operators.matrix import RatingMatrix
-from starweave.plans.joins import lookup, prefiltered, spread, tiled_join, union_all
+from starweave.plans.joins import lookup, prefiltered, salted_lookup, spread, tiled_join, union_all
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 
@@ -30,10 +30,20 @@ class NeighborGraph:
     histories: Histories
 
     @classmethod
-    def of(cls, matrix: RatingMatrix, sums: PairSums, *weights: Column) -> "NeighborGraph":
-        """Link the pairs of ``sums`` for which the ``weights``, computed from them, aren't null."""
+    def of(
+        cls,
+        matrix: RatingMatrix,
+        sums: PairSums,
+        *weights: Column,
+        targets: DataFrame | None = None,
+    ) -> "NeighborGraph":
+        """Link the pairs of ``sums`` for which the ``weights``, computed from them, aren't null.
+
+        ``targets``, a stored table of distinct ``business_id``, limits that to their own links.
+        """
         nodes = rated_often(matrix, sums.min_common)
-        histories = Histories.of(matrix, nodes).stored()
+        histories = Histories.of(matrix, mark_wanted(nodes, targets)).stored()
+        sums = replace(sums, only_wanted=targets is not None)
         pairs = sums.of(histories).select(*IDX_PAIR, *weights).dropna()
         links = (
             pairs.selectExpr("*", "explode(array_distinct(array(idx1, idx2))) AS target")
@@ -44,11 +54,16 @@ class NeighborGraph:
 
     @classmethod
     def of_correlations(
-        cls, matrix: RatingMatrix, min_common: int, include_self: bool = True
+        cls,
+        matrix: RatingMatrix,
+        min_common: int,
+        include_self: bool = True,
+        targets: DataFrame | None = None,
     ) -> "NeighborGraph":
         """Links with ``n_common`` and a positive Pearson ``weight``."""
         sums = PairSums(min_common, include_self=include_self)
-        return cls.of(matrix, sums, F.col("n_common"), positive_pearson(min_common).alias("weight"))
+        weight = positive_pearson(min_common).alias("weight")
+        return cls.of(matrix, sums, F.col("n_common"), weight, targets=targets)
 
     def neighbor_ratings(self, requests: DataFrame, k: int) -> list[DataFrame]:
         """Join the distinct requests to their user's ratings of linked businesses.
@@ -58,7 +73,8 @@ class NeighborGraph:
         of their own, partitioned by user. Ranking and summing each DataFrame before their union
         thus saves a shuffle of the widest intermediate.
         """
-        asked = lookup(requests, self.nodes.toDF("business_id", "target"), "business_id", "inner")
+        linkable = self.nodes.toDF("business_id", "target")
+        asked = salted_lookup(requests, linkable, "business_id", "inner")
         askers = materialize(asked.groupBy("user_id").count())
         baskets = prefiltered(self.histories.baskets, askers, "user_id")
         scattered = [] if self.histories.heavy is None else [self.histories.heavy]

@@ -53,15 +53,29 @@ class NeighborModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, settings: NeighborSettings = NeighborSettings()
+        cls,
+        ratings: DataFrame,
+        settings: NeighborSettings = NeighborSettings(),
+        only_for: DataFrame | None = None,
     ) -> "NeighborModel":
-        """Compute the means and correlations of the usable ratings."""
-        return cls.of(RatingMatrix.of_stars(ratings), settings)
+        """Compute the means and correlations of the usable ratings.
+
+        With ``only_for``, the model answers just those requests, and needs only the correlations
+        of the businesses that they ask for.
+        """
+        return cls.of(RatingMatrix.of_stars(ratings), settings, only_for)
 
     @classmethod
-    def of(cls, matrix: RatingMatrix, settings: NeighborSettings) -> "NeighborModel":
+    def of(
+        cls, matrix: RatingMatrix, settings: NeighborSettings, only_for: DataFrame | None = None
+    ) -> "NeighborModel":
         """Add the correlations to ratings whose means are known."""
-        graph = NeighborGraph.of_correlations(matrix, settings.min_common, settings.include_self)
+        targets = None
+        if only_for is not None:
+            targets = materialize(only_for.select("business_id").distinct())
+        graph = NeighborGraph.of_correlations(
+            matrix, settings.min_common, settings.include_self, targets
+        )
         return cls(matrix, graph, settings)
 
     def predict(self, requests: DataFrame) -> DataFrame:
@@ -71,10 +85,9 @@ class NeighborModel:
             neighbors.groupBy(*PAIR).agg(weighted_mean().alias("estimate"))
             for neighbors in self._top_neighbors(requests)
         )
-        estimated = lookup(requests, materialize(estimates), PAIR)
-        return with_prediction(
-            with_history(estimated, self.totals), self.settings.default, F.col("estimate")
-        ).drop("estimate")
+        known, repeats = with_history(requests, self.totals), requests.groupBy(*PAIR).count()
+        estimated = lookup(known, materialize(estimates), PAIR, counts=repeats)
+        return with_prediction(estimated, self.settings.default, F.col("estimate")).drop("estimate")
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The requests with both ids, with just their ``prediction`` and its ``source``."""
@@ -88,7 +101,8 @@ class NeighborModel:
             lookup(part, names, "neighbor").select(*PAIR, *details)
             for part in self._top_neighbors(requests.where(has_ids()))
         )
-        explained = lookup(requests, materialize(neighbors), PAIR, "inner")
+        repeats = requests.groupBy(*PAIR).count()
+        explained = lookup(requests, materialize(neighbors), PAIR, "inner", repeats)
         return explained.select(*requests.columns, *details)
 
     def _top_neighbors(self, requests: DataFrame) -> list[DataFrame]:

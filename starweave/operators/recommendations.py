@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.operators.histories import Histories, latest_in_basket
+from starweave.operators.histories import latest_in_basket
 from starweave.operators.neighbor_graph import as_neighbors
 from starweave.operators.neighbors import NeighborModel
-from starweave.plans.joins import lookup, spread, union_all
+from starweave.plans.joins import can_broadcast, lookup, spread, union_all
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 from starweave.schema import USER
@@ -25,38 +25,55 @@ def recommend(model: NeighborModel, n: int = 10, users: DataFrame | None = None)
     """
     known = model.totals.dictionary(USER)
     users = known if users is None else materialize(lookup(known, users, "user_id", "left_semi"))
-    proposals = _proposals(model)
-    parts = _latest_ratings(model.graph.histories, users)
-    best = union_all(_best_candidates(as_neighbors(part), proposals, n) for part in parts)
+    best = union_all(_best_candidates(part, n) for part in proposing_ratings(model, users))
     businesses = model.graph.nodes.toDF("business_id", "target")
     named = lookup(lookup(best, users, "user_idx"), businesses, "target")
     return named.select("user_id", "rank", "business_id", "score", "support")
 
 
-def _latest_ratings(histories: Histories, users: DataFrame) -> list[DataFrame]:
-    """``user_idx, rating`` of the ordinary users, and of the heavy ones if there are any.
+def proposing_ratings(model: NeighborModel, users: DataFrame) -> list[DataFrame]:
+    """The latest ratings with what each has ``proposed``: of ordinary users, and of any heavy ones.
 
-    The ordinary users are partitioned, so their proposals are summed and ranked where they arise.
+    The ordinary users are partitioned, so their proposals are unpacked, summed and ranked in one
+    place. If the proposals are too many to broadcast, they are fetched first, with the hot
+    businesses salted, and travel back to the user as one array for each rating.
     """
-    baskets = spread(lookup(histories.baskets, users, "user_id", "inner"), "user_idx")
-    ordinary = baskets.select("user_idx", F.explode(latest_in_basket()).alias("rating"))
-    if histories.heavy is None:
-        return [ordinary]
-    heavy = lookup(histories.heavy, users, "user_id", "inner").groupBy("user_idx", "rating.idx")
-    return [ordinary, heavy.agg(F.max("rating").alias("rating"))]
+    histories, proposals = model.graph.histories, _proposals(model)
+    counts = model.totals.businesses.selectExpr("idx AS neighbor", "n_ratings AS count")
+
+    def with_proposals(ratings: DataFrame) -> DataFrame:
+        return lookup(as_neighbors(ratings), proposals, "neighbor", "inner", counts)
+
+    def unpacked(baskets: DataFrame) -> DataFrame:
+        return baskets.select("user_idx", F.explode(latest_in_basket()).alias("rating"))
+
+    baskets = lookup(histories.baskets, users, "user_id", "inner")
+    if can_broadcast(proposals):
+        parts = [with_proposals(unpacked(spread(baskets, "user_idx")))]
+    else:
+        parts = [spread(with_proposals(unpacked(baskets)), "user_idx")]
+    if histories.heavy is not None:
+        heavy = lookup(histories.heavy, users, "user_id", "inner", model.totals.counts(USER))
+        latest = heavy.groupBy("user_idx", "rating.idx").agg(F.max("rating").alias("rating"))
+        parts.append(with_proposals(latest))
+    return parts
 
 
 def _proposals(model: NeighborModel) -> DataFrame:
-    """Each business's heaviest partners, and the business itself without a weight."""
+    """For each business, an array of its heaviest partners and of itself without a weight."""
     partners = model.graph.links.where("target != neighbor")
     listed = top_k(partners, ["neighbor"], [F.desc("weight"), "target"], model.settings.k)
     own = model.graph.nodes.selectExpr("idx AS neighbor", "idx AS target")
-    return materialize(union_all([listed.select(*own.columns, "weight"), own], fill_missing=True))
+    return materialize(
+        union_all([listed.select(*own.columns, "weight"), own], fill_missing=True)
+        .groupBy("neighbor")
+        .agg(F.collect_list(F.struct("target", "weight")).alias("proposed"))
+    )
 
 
-def _best_candidates(latest: DataFrame, proposals: DataFrame, n: int) -> DataFrame:
+def _best_candidates(ratings: DataFrame, n: int) -> DataFrame:
     candidates = (
-        lookup(latest, proposals, "neighbor", "inner")
+        ratings.select("user_idx", "stars", F.inline("proposed"))
         .groupBy("user_idx", "target")
         .agg(
             F.sum(F.col("weight") * F.col("stars")).alias("votes"),

@@ -50,3 +50,20 @@ def with_group_position(rows: DataFrame, key: str, order: list[Column | str]) ->
         .withColumn("position", F.col("position") - F.col("group_start"))
         .drop("group_start")
     )
+
+
+def with_sum_before(rows: DataFrame, key: str, order: list[Column | str], value: str) -> DataFrame:
+    """Add the ``sum_before`` of ``value`` over the earlier rows of each row's group.
+
+    The rows are range-sorted, so a window holds one range of a group, or one total per range.
+    """
+
+    def sum_before(partition: list[str], order: list[Column | str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    stored = materialize(rows.orderBy(key, *order).withColumn("_range", F.spark_partition_id()))
+    totals = stored.groupBy(key, "_range").agg(F.sum(value).alias(value))
+    starts = totals.select(key, "_range", sum_before([key], ["_range"]).alias("_start"))
+    running = F.col("_start") + sum_before([key, "_range"], order)
+    return stored.join(starts, [key, "_range"]).select(*rows.columns, running.alias("sum_before"))

@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from starweave.operators.co_ratings import co_rating_moments, pearson_weights
+from starweave.operators.co_ratings import PairSums, co_rating_moments, mark_wanted, pearson_weights
+from starweave.operators.histories import Histories, rated_often
 from starweave.operators.hybrid import pair_confidence
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.neighbors import NeighborModel, NeighborSettings
@@ -44,6 +45,23 @@ def test_predictions_match_brute_force(town, town_tables, settings, either_path)
     assert_same_rows(model.answer(town.requests), expected)
 
 
+def test_a_model_for_a_few_requests_answers_them_from_fewer_links(town, either_path):
+    requests, settings = town.requests.where("business_id = 'diner'"), NeighborSettings(50)
+    whole = NeighborModel.fit(town.train, settings)
+    pruned = NeighborModel.fit(town.train, settings, only_for=requests)
+    assert_same_rows(pruned.answer(requests), whole.answer(requests))
+    assert 0 < pruned.graph.links.count() < whole.graph.links.count() / 2
+
+
+def test_a_basket_yields_only_the_pairs_with_a_wanted_business(spark):
+    matrix = RatingMatrix.of_stars(ratings_of(spark, [("u", f"b{n}", 3.0) for n in range(100)]))
+    wanted = matrix.businesses.where("business_id IN ('b3', 'b70')").select("business_id")
+    baskets = Histories.of(matrix, mark_wanted(rated_often(matrix, 1), wanted)).baskets
+    pairs = PairSums(1, only_wanted=True).basket_pairs(baskets).collect()
+    assert len(pairs) == 99 + 98
+    assert all(pair.idx1 < pair.idx2 for pair in pairs)
+
+
 def test_a_correlation_covers_the_latest_stars_of_common_raters_only(spark):
     rows = [("u0", "a", 5.0), *panel(a=[1, 2, 3, 5], b=[1, 3, 2]), ("u0", "a", math.nan)]
     assert_same_rows(weights(spark, rows, 3), [("a", "b", 3, 0.5)])

@@ -7,16 +7,24 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.operators import recommendations
+from starweave.operators.fallbacks import with_history
+from starweave.operators.neighbors import NeighborModel, NeighborSettings
 from starweave.plans import joins
 from starweave.plans.concurrency import concurrently
-from starweave.plans.ordering import top_k, with_group_position, with_position
+from starweave.plans.ordering import top_k, with_group_position, with_position, with_sum_before
 from starweave.plans.scratch import materialize, scratch_scope, shared_folder
 from starweave.queries import preparation
 from starweave.session import broadcast_limit
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, ratings_of, session_settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+UNAIDED = {
+    BROADCAST_LIMIT: "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture
@@ -60,12 +68,7 @@ def test_lookup_broadcasts_only_a_table_of_checked_size(spark, plan_of):
 def test_lookup_salts_the_keys_that_are_counted_as_hot(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     rows, table = skewed(spark, 3000), materialize(spark.range(2000).toDF("key"))
-    unaided = {
-        BROADCAST_LIMIT: "-1",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with session_settings(spark, unaided):
+    with session_settings(spark, UNAIDED):
         joined = joins.lookup(rows, table, "key", how, rows.groupBy("key").count())
         assert_same_rows(joined, rows.join(table, "key", how).select("id", "key"))
         assert largest_share(joined) < 0.3
@@ -85,6 +88,26 @@ def test_lookup_without_counts_lets_spark_split_a_hot_key(spark):
     assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 20_000
 
 
+def test_a_business_with_half_the_ratings_loads_no_task(spark, monkeypatch):
+    rows = [(f"u{n}", b, float(n % 5)) for n in range(3000) for b in ("hub", f"b{n % 61}")]
+    ratings = ratings_of(spark, rows).repartition(16)
+    model = NeighborModel.fit(ratings, NeighborSettings(min_common=10))
+    expected, shares = recommendations.recommend(model).collect(), {}
+
+    def measured_lookup(rows, table, on, *options):
+        joined = joins.lookup(rows, table, on, *options)
+        if on == "neighbor":
+            shares[on] = largest_share(joined)
+        return joined
+
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(recommendations, "lookup", measured_lookup)
+    with session_settings(spark, UNAIDED):
+        assert_same_rows(recommendations.recommend(model), expected)
+        assert shares["neighbor"] < 0.2
+        assert largest_share(with_history(ratings, model.totals)) < 0.2
+
+
 def test_tiled_join_spreads_a_hot_key_s_matches(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 20)
     left, right = skewed(spark, 300), skewed(spark, 240).withColumnRenamed("id", "other")
@@ -107,6 +130,13 @@ def test_group_positions_run_on_where_a_group_spans_partitions(spark):
     assert_same_rows(numbered, [(n, n % 900, 900 if n < 900 else 100) for n in range(1000)])
 
 
+def test_running_sums_run_on_where_a_group_spans_partitions(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") >= 900)
+    with session_settings(spark, KEEP_PARTITIONS):
+        summed = with_sum_before(rows, "key", ["id"], "id").select("id", "sum_before")
+    assert_same_rows(summed, [(n, sum(range(n - n % 900, n))) for n in range(1000)])
+
+
 def test_top_k_limits_groups_before_the_shuffle(spark, plan_of):
     assert "3, Partial" in plan_of(top_k(skewed(spark, 100), ["key"], ["id"], 3))
 

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.functions.minhash import bands
-from starweave.operators import lsh, lsh_reports
+from starweave.operators import buckets, lsh, lsh_reports
+from starweave.operators.bots import Bots
 from starweave.operators.estimates import estimated_pairs
 from starweave.operators.groups import connected_components, similar_groups
 from starweave.operators.jaccard import Threshold, prefix_candidates, similar_pairs
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.nearest import nearest_businesses
+from starweave.operators.nearest import multiply_shared, nearest_businesses
 from starweave.operators.sets import PackedSets
 from starweave.queries import similarity
 from starweave.schema import BUSINESS
@@ -61,6 +62,23 @@ def test_reports_count_the_pairs_of_a_crowded_bucket_without_listing_them(spark)
     assert recall.n_found == layout.n_candidates > recall.n_pairs / 4
 
 
+@pytest.mark.parametrize("n_bots", [2, 3])
+def test_pairs_that_only_bots_connect_are_ranked_and_counted_without_being_listed(spark, n_bots):
+    n, bots = 20_000, [f"bot{number}" for number in range(n_bots)]
+    ratings = rated_by(spark, {f"b{i:05d}": [*bots, i, f"couple{i // 2}"] for i in range(n)})
+    matrix = RatingMatrix.of_raters(ratings)
+    sets = PackedSets.of(matrix, BUSINESS)
+    assert multiply_shared(matrix, sets, Bots.of(matrix, sets)).count() == n // 2
+
+    close, distant = (n_bots + 1) / (n_bots + 3), n_bots / (n_bots + 4)
+    expected = [(f"b{i:05d}", 1, f"b{i ^ 1:05d}", n_bots + 1, close) for i in range(n)]
+    expected += [(f"b{i:05d}", 2, f"b{2 * (i < 2):05d}", n_bots, distant) for i in range(n)]
+    assert_same_rows(nearest_businesses(ratings, k=2), expected)
+
+    counted = lsh_reports.recall_by_similarity(ratings).select("tenth", "n_pairs")
+    assert_same_rows(counted, [(int(10 * close), n // 2), (int(10 * distant), n * (n - 2) // 2)])
+
+
 def test_banded_search_finds_only_true_pairs_and_most_of_them(spark, town, truth, either_path):
     rows = similarity.similar_businesses_job(spark, town.folder).collect()
     found = {(first, second): value for first, second, value in rows}
@@ -71,6 +89,27 @@ def test_banded_search_finds_only_true_pairs_and_most_of_them(spark, town, truth
     assert len(found) >= 0.9 * len(true_pairs) > 100
 
 
+@pytest.mark.parametrize("search", [lsh.banded_similar_pairs, estimated_pairs])
+def test_the_size_of_a_bucket_never_changes_the_pairs(spark, monkeypatch, search):
+    draw = random.Random(0)
+    raters = {
+        f"b{n}": ["bot", "crawler", *draw.sample(range(n - n % 6, n - n % 6 + 9), 3)]
+        for n in range(3600)
+    }
+    ratings, find_crowds, crowds, results = rated_by(spark, raters), buckets.hot_keys, [], []
+
+    def record_crowds(*arguments):
+        crowds.append(find_crowds(*arguments))
+        return crowds[-1]
+
+    monkeypatch.setattr(buckets, "hot_keys", record_crowds)
+    for limit in (3, 500, 10**9):
+        monkeypatch.setattr(buckets, "MAX_BUCKET", limit)
+        results.append(sorted(search(ratings).collect()))
+    assert [found is not None for found in crowds] == [True, True, False]
+    assert results[0] == results[1] == results[2] != []
+
+
 def test_the_seed_decides_the_pairs_and_the_partitioning_does_not(town):
     first = lsh.banded_similar_pairs(town.train, n_bands=4, seed=3)
     assert_same_rows(lsh.banded_similar_pairs(town.train.repartition(7), n_bands=4, seed=3), first)

@@ -35,7 +35,7 @@ def predict_with_neighbors(
     mean, and the default if both are unknown. A pair requested twice is answered twice.
     """
     requests = read_requests(spark, requests_path)
-    model = NeighborModel.fit(read_ratings(spark, ratings_path), settings)
+    model = NeighborModel.fit(read_ratings(spark, ratings_path), settings, only_for=requests)
     return _publish(model.answer(requests), output_path)
 
 
@@ -70,7 +70,7 @@ def predict_with_hybrid(
     user among the requests, and not at all for a new one.
     """
     data, requests = Dataset(spark, input_dir), read_requests(spark, requests_path)
-    model = HybridModel.fit(data.train, data.profiles, settings, params)
+    model = HybridModel.fit(data.train, data.profiles, settings, params, only_for=requests)
     predictions = model.predict_pairs(requests)
     write_predictions(predictions, output_path)
     return predictions
@@ -111,5 +111,5 @@ def recommend_with_hybrid(
 ) -> DataFrame:
     """Write each user's best requested and not yet rated businesses as a table."""
     data, requests = Dataset(spark, input_dir), read_requests(spark, requests_path)
-    model = HybridModel.fit(data.train, data.profiles, settings, params)
+    model = HybridModel.fit(data.train, data.profiles, settings, params, only_for=requests)
     return write_table(model.recommend(requests, data.train, n), output_path)

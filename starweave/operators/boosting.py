@@ -14,24 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import filesystem
-from starweave.operators.cells import BIN_COLUMNS, MAX_BINS, Cells, FeatureBins, training_cells
+from starweave.operators.cells import (
+    BIN_COLUMNS,
+    DEFAULT_MAX_BINS,
+    Cells,
+    FeatureBins,
+    training_cells,
+)
 from starweave.operators.features import FEATURES, FeatureTables
 from starweave.operators.profiles import Profiles
 from starweave.plans.scratch import enable_checkpoints
 from starweave.schema import NEUTRAL_STARS
 
 # A fit runs one short job per tree level, so smaller tasks would only add scheduling time.
-CELLS_PER_TASK = 10_000
+CELLS_PER_TASK = 75_000
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The size of the ensemble. Every tree sees all rows and all features."""
+    """The size of the ensemble. Every tree sees all rows and all features.
+
+    A feature with up to ``max_bins`` different values can be split between any two of them, and
+    one with more at that many quantiles.
+    """
 
     n_trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.1
     seed: int = 0
+    max_bins: int = DEFAULT_MAX_BINS
 
 
 def _with_vector(binned: DataFrame) -> DataFrame:
@@ -69,7 +80,7 @@ class BoostedModel:
             stepSize=params.learning_rate / 2,
             subsamplingRate=1.0,
             featureSubsetStrategy="all",
-            maxBins=MAX_BINS,
+            maxBins=params.max_bins,
             weightCol="weight",
             seed=params.seed,
         )
@@ -133,7 +144,7 @@ class ProfileModel:
         cls, ratings: DataFrame, profiles: Profiles, params: BoostingParams = BoostingParams()
     ) -> "ProfileModel":
         """Train on the usable ratings that have both profiles, and log how many others exist."""
-        features, cells = training_cells(ratings, profiles)
+        features, cells = training_cells(ratings, profiles, params.max_bins)
         return cls(features, BoostedModel.fit(cells, params))
 
     def predict(self, requests: DataFrame, name: str = "prediction") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Trees only split between feature bins, and under squared error the rows in one cell of those bins
 act exactly like one weighted row with their mean label. So the ratings are aggregated into cells
-once, and the hundreds of passes that boosting takes run over the cells. Their cost doesn't grow
-with the number of ratings, and every rating still counts.
+once, and the hundreds of passes that boosting takes run over the cells. There are never more cells
+than ratings or combinations of bins, and every rating still counts.
 """
 
 import math
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from starweave.operators.features import FEATURES, FeatureTables
 from starweave.operators.matrix import RatingTotals
 from starweave.operators.profiles import Profiles
+from starweave.plans.ordering import with_sum_before
 from starweave.plans.scratch import materialize
 
-MAX_BINS = 32
+DEFAULT_MAX_BINS = 256
 
 BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
 
@@ -30,22 +31,30 @@ class FeatureBins:
     edges: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, features: FeatureTables) -> "FeatureBins":
-        """Cut each feature at exact quantiles, the same however the rows are partitioned.
+    def fit(cls, features: FeatureTables, max_bins: int = DEFAULT_MAX_BINS) -> "FeatureBins":
+        """A bin for each value of a feature, or else bins cut at exact quantiles of its values.
 
         A value weighs the square root of its number of ratings. So rare extremes, such as one-star
         businesses, get bins of their own, unless they are too rare to learn anything from.
         """
-        shares = [i / MAX_BINS for i in range(1, MAX_BINS)]
-        quantiles = dict(
+        values = materialize(
             features.values()
-            .groupBy("feature", _coarse_value().alias("value"))
+            .groupBy("feature", "value")
             .agg(F.ceil(F.sqrt(F.sum("n_ratings"))).alias("weight"))
+        )
+        totals = values.groupBy("feature").agg(F.sum("weight").alias("total"), F.count("*"))
+        quantile = F.floor((F.col("sum_before") + F.col("weight") / 2) * max_bins / F.col("total"))
+        number = F.when(F.col("n_values") > max_bins, quantile).otherwise(F.col("value"))
+        edges = dict(
+            with_sum_before(values, "feature", ["value"], "weight")
+            .join(totals.toDF("feature", "total", "n_values"), "feature")
+            .groupBy("feature", number)
+            .agg(F.min("value").alias("edge"))
             .groupBy("feature")
-            .agg(F.percentile("value", shares, F.col("weight")))
+            .agg(F.sort_array(F.collect_list("edge")))
             .collect()
         )
-        return cls({name: sorted(set(quantiles.get(name, [0.0]))) for name in FEATURES})
+        return cls({name: edges.get(name, [0.0]) for name in FEATURES})
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``BIN_COLUMNS`` to rows that have the features."""
@@ -54,16 +63,6 @@ class FeatureBins:
         return bucketizer.transform(rows)
 
 
-def _coarse_value() -> Column:
-    """The ``value`` cut down so far that an exact percentile has few different ones to hold.
-
-    A star average keeps about three digits. Of a review count only the power of two matters.
-    """
-    magnitude = F.expr("pow(2, floor(log2(greatest(value, 1))))")
-    three_digits = F.expr("sinh(floor(asinh(value) * 1000) / 1000)")
-    return F.when(F.col("feature").endswith("review_count"), magnitude).otherwise(three_digits)
-
-
 @dataclass(frozen=True)
 class Cells:
     """Labelled rows reduced to a stored mean ``label`` and ``weight`` per combination of bins.
@@ -111,10 +110,13 @@ def _row_mean(value: Column) -> Column:
 
 
 def training_cells(
-    ratings: DataFrame, profiles: Profiles, totals: RatingTotals | None = None
+    ratings: DataFrame,
+    profiles: Profiles,
+    max_bins: int = DEFAULT_MAX_BINS,
+    totals: RatingTotals | None = None,
 ) -> tuple[FeatureTables, Cells]:
     """Join the ratings to their features and reduce them, logging the rows without a profile."""
     features = FeatureTables.build(ratings, profiles, totals)
-    cells = Cells.of(features.for_training(ratings), FeatureBins.fit(features))
+    cells = Cells.of(features.for_training(ratings), FeatureBins.fit(features, max_bins))
     features.report_unprofiled(cells.n_rows)
     return features, cells

@@ -1,27 +1,23 @@
 """Latent factors, learned by alternating least squares from what the bias baseline leaves over."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import filesystem
-from starweave.operators.baseline import BiasBaseline, n_salts
+from starweave.operators.baseline import BiasBaseline
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import latest_ratings
-from starweave.plans.concurrency import map_concurrently
 from starweave.plans.joins import lookup
-from starweave.plans.ordering import with_position
-from starweave.plans.scratch import enable_checkpoints, materialize
-from starweave.schema import SIDES, Side
-from starweave.session import shuffle_partitions
+from starweave.plans.scratch import materialize
+from starweave.schema import BUSINESS, SIDES, USER, Side
 from starweave.sources.sinks import write_table
 
-# ALS sends factors between every two blocks, so it gets none much smaller than this.
-RATINGS_PER_BLOCK = 75_000
-
 
 @dataclass(frozen=True)
 class FactorParams:
@@ -33,6 +29,10 @@ class FactorParams:
     baseline_sweeps: int = 3
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.rank, self.iterations) < 1 or self.regularization <= 0:
+            raise ValueError(f"Rank, iterations and regularization must be positive: {self}")
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -45,38 +45,26 @@ class FactorModel:
     def fit(cls, ratings: DataFrame, params: FactorParams = FactorParams()) -> "FactorModel":
         """Learn from each user's latest usable rating of each business.
 
-        ALS solves for an id within one task. So a hot id takes part as several shards, each with
-        a share of its ratings, and its factors are the mean of theirs.
+        An id's normal equations are sums over its ratings. They are added up wherever the ratings
+        lie and solved once, so even the hottest id gets its exact solution without loading a task.
         """
-        spark = ratings.sparkSession
         matrix = RatingMatrix.of_stars(materialize(latest_ratings(ratings)))
         baseline = BiasBaseline.fit(matrix, params.baseline_sweeps)
-        shards = dict(zip(SIDES, map_concurrently(spark, lambda s: _shards(baseline, s), SIDES)))
-        residuals = materialize(_residuals(baseline, shards))
-
-        n_blocks = min(math.ceil(residuals.count() / RATINGS_PER_BLOCK), shuffle_partitions(spark))
-        if not n_blocks:
-            nothing = spark.range(0).select("id", F.array().cast("array<float>").alias("features"))
-            learned = [nothing, nothing]
-        else:
-            enable_checkpoints(spark)
-            solved = ALS(
-                rank=params.rank,
-                regParam=params.regularization,
-                maxIter=params.iterations,
-                seed=params.seed,
-                userCol="user",
-                itemCol="business",
-                ratingCol="residual",
-                numUserBlocks=n_blocks,
-                numItemBlocks=n_blocks,
-            ).fit(residuals)
-            learned = [solved.userFactors, solved.itemFactors]
-        tables = {
-            side: _merge_shards(shards[side], factors, side, params.rank)
-            for side, factors in zip(SIDES, learned)
-        }
-        return cls(baseline.mean, tables)
+        known = {side: materialize(baseline.named_offsets(side)) for side in SIDES}
+        residuals = materialize(_residuals(baseline, known))
+
+        factors = {USER: _random_factors(known[USER], USER, params)}
+        for side in [BUSINESS, USER] * params.iterations:
+            other = side.other
+            counts = known[other].select(other.idx, F.col("n_ratings").alias("count"))
+            partnered = lookup(residuals, factors[other], other.idx, "inner", counts)
+            factors[side] = materialize(_least_squares(partnered, side, params))
+
+        def named(side: Side) -> DataFrame:
+            learned = lookup(known[side], factors[side], side.idx)
+            return materialize(learned.select(side.id, "offset", "factors"))
+
+        return cls(baseline.mean, {side: named(side) for side in SIDES})
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """The requests whose user and business both have factors, with ``prediction``."""
@@ -103,37 +91,43 @@ class FactorModel:
         return cls(filesystem.read_json(spark, f"{path}/model.json")["mean"], tables)
 
 
-def _shards(baseline: BiasBaseline, side: Side) -> DataFrame:
-    """Each id's shards under consecutive ``shard`` numbers, dense as ALS needs 32-bit ids."""
-    parts = baseline.named_offsets(side).select(
-        side.id,
-        "offset",
-        n_salts().alias("n_parts"),
-        F.explode(F.sequence(F.lit(0), n_salts() - 1)).alias("part"),
-    )
-    return with_position(parts, [side.id, "part"], "shard")
-
-
-def _residuals(baseline: BiasBaseline, shards: dict[Side, DataFrame]) -> DataFrame:
-    """``user, business, residual``: the shards that take each rating, and what is left of it."""
-
-    def first_shards(side: Side) -> DataFrame:
-        described = F.struct("offset", "shard", "n_parts").alias(side.kind)
-        return shards[side].where(F.col("part") == 0).select(side.id, described)
-
-    # Hashing the pair cuts each hot id's partners differently. That keeps the shards tied to one
-    # another through common partners, so their factors agree and can be averaged.
-    return baseline.matrix.joined({side: first_shards(side) for side in SIDES}).select(
-        F.expr("user.shard + pmod(hash(user_id, business_id), user.n_parts) AS user"),
-        F.expr("business.shard + pmod(hash(business_id, user_id), business.n_parts) AS business"),
-        (F.expr("stars - user.offset - business.offset") - baseline.mean).alias("residual"),
-    )
-
-
-def _merge_shards(shards: DataFrame, learned: DataFrame, side: Side, rank: int) -> DataFrame:
-    means = (F.avg(F.get("features", i)) for i in range(rank))
-    return materialize(
-        shards.join(learned.withColumnRenamed("id", "shard"), "shard")
-        .groupBy(side.id, "offset")
-        .agg(F.array(*means).alias("factors"))
-    )
+def _residuals(baseline: BiasBaseline, known: dict[Side, DataFrame]) -> DataFrame:
+    """Each rating's two idx, and the ``residual`` that the baseline leaves of it."""
+    offsets = {
+        side: table.select(side.id, side.idx, F.col("offset").alias(f"{side.kind}_offset"))
+        for side, table in known.items()
+    }
+    residual = F.expr("stars - user_offset - business_offset") - baseline.mean
+    rated = baseline.matrix.joined(offsets)
+    return rated.select(USER.idx, BUSINESS.idx, residual.alias("residual"))
+
+
+def _random_factors(ids: DataFrame, side: Side, params: FactorParams) -> DataFrame:
+    """Vectors of about unit length that depend on nothing but the id and the seed."""
+    scale = math.sqrt(3 / params.rank) / 2**63
+    draws = (F.xxhash64(F.lit(params.seed), F.lit(i), side.id) * scale for i in range(params.rank))
+    return materialize(ids.select(side.idx, F.array(*draws).alias("factors")))
+
+
+def _least_squares(partnered: DataFrame, side: Side, params: FactorParams) -> DataFrame:
+    """Each id's best ``factors``, given those of the partner in each of its ratings.
+
+    The penalty grows with the id's number of ratings (Zhou et al., 2008).
+    """
+    rank, penalty, idx = params.rank, params.regularization, side.idx
+    rows, columns = np.triu_indices(rank)
+    targets = (F.expr(f"sum(residual * factors[{i}])") for i in range(rank))
+    products = (F.expr(f"sum(factors[{i}] * factors[{j}])") for i, j in zip(rows, columns))
+    equations = partnered.groupBy(idx).agg(F.array(F.count("*"), *targets, *products).alias("sums"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = batch["sums"].flatten().to_numpy().reshape(len(batch), -1)
+            gram = np.empty((len(batch), rank, rank))
+            gram[:, rows, columns] = gram[:, columns, rows] = sums[:, 1 + rank :]
+            gram += penalty * sums[:, :1, None] * np.eye(rank)
+            solved = np.linalg.solve(gram, sums[:, 1 : 1 + rank, None]).ravel()
+            vectors = pa.FixedSizeListArray.from_arrays(solved, rank).cast(pa.list_(pa.float64()))
+            yield pa.record_batch({idx: batch[idx], "factors": vectors})
+
+    return equations.mapInArrow(solve, f"{idx} bigint, factors array<double>")

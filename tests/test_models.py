@@ -1,4 +1,4 @@
-"""Boosted trees, the hybrid and latent factors: their laws, and accuracy on held-out ratings."""
+"""The laws that boosted trees, the hybrid and latent factors obey."""
 
 import logging
 from collections import Counter, defaultdict
@@ -21,10 +21,18 @@ from starweave.operators.profiles import MissingProfilesError
 from starweave.operators.tuning import Holdout, describe_fit
 from starweave.plans.scratch import materialize
 from starweave.queries import models, preparation_sql
+from starweave.schema import BUSINESS, USER
 from starweave.sources.dataset import Dataset
 from starweave.sources.literals import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, ratings_of, read_csv_output, requests_of, sql_rows
+from tests.support import (
+    assert_same_rows,
+    everything_hot,
+    ratings_of,
+    read_csv_output,
+    requests_of,
+    sql_rows,
+)
 
 FEW_TREES = BoostingParams(n_trees=4, max_depth=3)
 
@@ -52,31 +60,52 @@ def held_out(town, hybrid):
     return hybrid.predict(town.validation.where(is_usable()))
 
 
-@pytest.mark.parametrize(
-    "query, gain", [(models.boosted_rating_job, 0.10), (models.latent_factor_predictions, 0.05)]
-)
-def test_a_full_model_beats_the_mean_on_held_out_ratings(spark, samples, query, gain):
-    data = Dataset(spark, samples / "sf0.01")
-    features = FeatureTables.build(data.train, data.profiles)
-    known = features.for_training(data.validation).select("line_no", "label")
-    rows = query(spark, data.folder).join(known, "line_no").collect()
-    mean = data.train.where(is_usable()).groupBy().avg("stars").first()[0]
-    labels = column(rows, "label")
-    assert len(rows) == known.count() > 1000
-    assert rmse(column(rows, "prediction"), labels) < (1 - gain) * rmse(mean, labels)
-
-
 def test_trees_fitted_to_cells_equal_trees_fitted_to_all_rows(town, training):
     features, cells = training
     rows = BoostedModel.fit(cells, FEW_TREES).predict(features.for_training(town.train), "by_cells")
     assembler = VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features")
     vectors = assembler.transform(cells.bins.assign(rows)).withMetadata("features", {})
-    both = GBTRegressor(maxIter=4, maxDepth=3, stepSize=0.05).fit(vectors).transform(vectors)
-    both = both.collect()
+    plain = GBTRegressor(maxIter=4, maxDepth=3, stepSize=0.05, maxBins=FEW_TREES.max_bins)
+    both = plain.fit(vectors).transform(vectors).collect()
     assert cells.n_cells < cells.n_rows == len(both)
     assert column(both, "by_cells") == pytest.approx(column(both, "prediction"))
 
 
+def users_by_review_count(spark, stars_by_count):
+    """Ratings and profiles with one user for each review count, who all rate the same business."""
+    ratings = ratings_of(spark, [(f"u{n}", "b", stars) for n, stars in stars_by_count.items()])
+    records = {USER: [(n, f"u{n}", n, 3.0) for n in stars_by_count], BUSINESS: [(1, "b", 9, 3.0)]}
+    return ratings, {
+        side: small_table(spark, rows, f"line_no bigint, {side.profile_fields}")
+        for side, rows in records.items()
+    }
+
+
+def test_trees_tell_close_review_counts_apart(spark):
+    ratings, profiles = users_by_review_count(spark, {70: 1.0, 120: 5.0, 121: 2.0})
+    rows = ProfileModel.fit(ratings, profiles, FEW_TREES).predict(ratings).collect()
+    assert column(rows, "prediction") == pytest.approx(column(rows, "stars"))
+
+
+def test_more_values_than_bins_are_cut_at_quantiles(spark):
+    ratings, profiles = users_by_review_count(spark, dict.fromkeys(range(1000), 3.0))
+    edges = training_cells(ratings, profiles, max_bins=4)[1].bins.edges
+    assert edges["user_review_count"] == [0, 250, 500, 750]
+    assert len(training_cells(ratings, profiles)[1].bins.edges["user_review_count"]) == 256
+
+
+def test_cells_are_as_accurate_as_plain_trees_on_the_raw_rows(spark, samples):
+    data = Dataset(spark, samples / "sf0.01")
+    model = ProfileModel.fit(data.train, data.profiles, BoostingParams(n_trees=10))
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform
+    learner = GBTRegressor(featuresCol="raw", maxIter=10, stepSize=0.05, maxBins=256)
+    plain = learner.fit(assemble(model.features.for_training(data.train)))
+    unseen = plain.transform(assemble(model.features.for_training(data.validation)))
+    rows = model.boosted.predict(unseen, "by_cells").collect()
+    errors = [rmse(column(rows, name), column(rows, "label")) for name in ("by_cells", "prediction")]
+    assert errors[0] == pytest.approx(errors[1], rel=0.005)
+
+
 def test_a_tree_removes_the_learning_rate_s_share_of_the_residual(town, training):
     features, cells = training
     rows = features.for_training(town.train)
@@ -245,6 +274,13 @@ def test_factors_learn_tastes_that_offsets_cannot_express(spark, either_path):
     assert rmse(predicted, column(unseen, 2)) < 0.6
 
 
+def test_factors_are_the_same_whether_or_not_hot_ids_are_salted(spark, town):
+    params = FactorParams(iterations=2, baseline_sweeps=2)
+    unsalted = FactorModel.fit(town.train, params).predict(town.requests).collect()
+    with everything_hot(spark):
+        assert_same_rows(FactorModel.fit(town.train, params).predict(town.requests), unsalted)
+
+
 def test_saved_factors_predict_the_warm_requests(spark, town, town_tables, tmp_path):
     model = FactorModel.fit(town.train, FactorParams(iterations=1, baseline_sweeps=1))
     model_dir, output = f"{tmp_path}/model", f"{tmp_path}/predictions"

@@ -68,6 +68,7 @@ class Element:
     n_chars: int = 0
     n_link_chars: int = 0
     has_title: bool = False
+    has_children: bool = False
 
 
 @dataclass(slots=True)
@@ -78,13 +79,14 @@ class Block:
     element: Element
     n_link_chars: int
     fork: int
+    after_rule: bool
 
 
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and all elements, each after its parent. Any string is a page.
 
-    Character references are decoded, white space and line breaks become one space, and blocks
-    that are empty after trimming don't count.
+    Character references are decoded, white space becomes one space, and blocks that are empty
+    after trimming don't count. One line break is white space, and two in a row end a block.
     """
     reader, position = _Reader(), 0
     for match in MARKUP.finditer(html):
@@ -109,10 +111,12 @@ class _Reader:
         self.current = Element("html", frozenset(), None, 0)
         self.elements, self.blocks = [self.current], []
         self._n_open = Counter()
-        self._texts, self._n_link_chars, self._in_link, self._fork = [], 0, False, 0
+        self._texts, self._n_link_chars, self._fork = [], 0, 0
+        self._in_link = self._after_break = self._after_rule = False
 
     def add_text(self, text: str) -> None:
         self._texts.append(unescape(text))
+        self._after_break = self._after_break and text.isspace()
         if self._in_link:
             self._n_link_chars += len(text.strip())
 
@@ -120,9 +124,13 @@ class _Reader:
         if tag == "a":
             self._in_link = not closes
         elif tag == "br":
+            if self._after_break:
+                self.end_block()
             self._texts.append(" ")
-        elif tag in BLOCK_TAGS or "-" in tag:
+            self._after_break = True
+        elif tag in BLOCK_TAGS or "-" in tag or self._stands_apart(tag, closes, attributes):
             self.end_block()
+            self._after_rule |= tag == "hr"
             if closes:
                 self._close(tag)
             elif tag not in ("html", "body", "hr"):
@@ -131,18 +139,25 @@ class _Reader:
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             n_link_chars = min(self._n_link_chars, len(text))
-            self.blocks.append(Block(text, self.current, n_link_chars, self._fork))
+            block = Block(text, self.current, n_link_chars, self._fork, self._after_rule)
+            self.blocks.append(block)
             self.current.n_chars += len(text)
             self.current.n_link_chars += n_link_chars
-            self._fork = self.current.depth
+            self._fork, self._after_rule = self.current.depth, False
         self._texts, self._n_link_chars = [], 0
 
+    def _stands_apart(self, tag: str, closes: bool, attributes: str) -> bool:
+        """Whether this tag belongs to an inline element that holds an advert or a notice."""
+        if closes:
+            return self.current.tag == tag
+        return self.current.tag != "p" and not _hints(attributes).isdisjoint(("advert", "notice"))
+
     def _open(self, tag: str, attributes: str) -> None:
         while self.current.tag == "p" or self.current.tag in IMPLIED_ENDS.get(tag, ()):
             self._leave()
         parent = self.current
         self.current = Element(tag, _hints(attributes), parent, parent.depth + 1)
-        self.current.has_title = tag == "h1"
+        self.current.has_title, parent.has_children = tag == "h1", True
         self.elements.append(self.current)
         self._n_open[tag] += 1
 

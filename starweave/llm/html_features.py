@@ -1,6 +1,7 @@
 """The vectors by which the block labeller sees a page, and the labels that its markup implies."""
 
 import math
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
@@ -39,7 +40,7 @@ CHROME_BITS = sum(TAG_BITS[tag] for tag in ("nav", "header", "footer", "aside",
 CHROME_BITS |= sum(HINT_BITS.values()) - HINT_BITS["story"]
 
 WORD_BUCKETS = 64
-N_MEASURES = 23
+N_MEASURES = 26
 N_FEATURES = 2 * PATH_SIZE + N_MEASURES + WORD_BUCKETS
 
 UNKNOWN = -1
@@ -49,32 +50,41 @@ class Path(NamedTuple):
     """An element's ``own`` bits, those of its whole path, and its closest notable ancestors.
 
     ``chrome`` is the closest that calls itself a menu, advert or the like, and ``wrapper`` the
-    closest that only groups other elements.
+    closest that only groups other elements. ``nearness`` is 2 inside the element with the page's
+    densest prose, 1 elsewhere inside its parent, and 0 outside.
     """
 
     own: int
     bits: int
     chrome: Element | None
     wrapper: Element
+    nearness: int
 
 
-def tag_paths(elements: list[Element]) -> dict[Element, Path]:
+def tag_paths(blocks: list[Block], elements: list[Element]) -> dict[Element, Path]:
     """The path of each element of a page."""
-    paths = {elements[0]: Path(0, 0, None, elements[0])}
+    page = elements[0]
+    densest = _densest(blocks) or page
+    nearness = {densest.parent: 1, densest: 2}
+    paths = {page: Path(0, 0, None, page, nearness.get(page, 0))}
     for element in elements[1:]:
         own, above = _bits(element.tag, element.hints), paths[element.parent]
+        if element.tag == "td" and above.nearness < 2:
+            # Outside the prose, a table is layout and its cells stand for div elements.
+            own |= TAG_BITS["div"]
         paths[element] = Path(
             own,
             above.bits | own,
             element if own & CHROME_BITS else above.chrome,
             element if own & (WRAPPER_BITS | CHROME_BITS) else above.wrapper,
+            nearness.get(element, above.nearness),
         )
     return paths
 
 
 def block_vectors(blocks: list[Block], elements: list[Element]) -> np.ndarray:
     """A row for each block: its own tag, its tag path, measures of its place, its hashed words."""
-    paths, page = tag_paths(elements), elements[0]
+    paths, page = tag_paths(blocks, elements), elements[0]
     vectors = np.empty((len(blocks), N_FEATURES), np.float32)
     if blocks:
         masks = np.array([paths[block.element][:2] for block in blocks])
@@ -86,10 +96,10 @@ def block_vectors(blocks: list[Block], elements: list[Element]) -> np.ndarray:
 
 def implied_labels(blocks: list[Block], elements: list[Element]) -> list[int]:
     """1 for main text and 0 for boilerplate where the markup leaves no doubt, else ``UNKNOWN``."""
-    paths, page = tag_paths(elements), elements[0]
+    paths, page = tag_paths(blocks, elements), elements[0]
 
     def label(block: Block) -> int:
-        _, _, chrome, wrapper = paths[block.element]
+        chrome, wrapper = paths[block.element].chrome, paths[block.element].wrapper
         if chrome is not None:
             return UNKNOWN if chrome.has_title or chrome.n_chars > 0.8 * page.n_chars else 0
         is_story = wrapper.tag == "article" and wrapper.has_title
@@ -98,6 +108,16 @@ def implied_labels(blocks: list[Block], elements: list[Element]) -> list[int]:
     return [label(block) for block in blocks]
 
 
+def _densest(blocks: list[Block]) -> Element | None:
+    """The element whose paragraphs, be they children or loose text, have most outside links."""
+    n_blocks, prose = Counter(block.element for block in blocks), Counter()
+    for block in blocks:
+        is_loose = block.element.has_children or n_blocks[block.element] > 1
+        holder = block.element if is_loose else block.element.parent
+        prose[holder] += len(block.text) - block.n_link_chars
+    return max(prose, key=prose.get, default=None)
+
+
 @lru_cache(maxsize=1024)
 def _bits(tag: str, hints: frozenset[str]) -> int:
     return TAG_BITS.get("div" if "-" in tag else tag, 0) | sum(HINT_BITS[hint] for hint in hints)
@@ -113,12 +133,15 @@ def _measures(block: Block, paths: dict[Element, Path], page: Element) -> list[f
         text[-1] in ".!?",
         "©" in text,
         min(element.depth - block.fork, 4) / 2,
+        block.after_rule,
         block.fork < wrapper.depth,
         block.fork < outer.depth,
         wrapper is page,
         path.chrome is not None,
         path.chrome is wrapper,
         bool(paths[wrapper].own & STORY_BITS),
+        path.nearness == 1,
+        path.nearness == 2,
     ]
     for around in (element.parent or page, wrapper, outer, path.chrome or page):
         share, links = around.n_chars / page.n_chars, around.n_link_chars / around.n_chars

@@ -23,6 +23,14 @@ SEMANTIC_TAGS = {
     "signup": ("form",),
 }
 
+PARAGRAPH_FRAMES = (
+    "<p>{}</p>",
+    "<div>{}</div>",
+    "<div><p>{}</p></div>",
+    "<div class=text><p>{}</p></div>",
+    "<section><p>{}</p></section>",
+)
+
 STOCK_PHRASES = {
     "links": ("Home", "About us", "Contact", "News", "Log in", "Read more", "Next"),
     "imprint": ("© All rights reserved.", "Privacy policy", "Terms of use", "Copyright ©"),
@@ -45,13 +53,14 @@ def labelled_layout(words: list[str], seed: str) -> tuple[list[Block], list[Elem
 
 
 class _Layout:
-    """One site's habits: how often it uses semantic tags, and how often telling class names."""
+    """One site's habits: how often it uses semantic tags and telling names, and its paragraphs."""
 
     def __init__(self, words: list[str], draw: random.Random):
         self.words = [word for word in words if MAIN_TEXT not in word] or list(HINT_WORDS)
         self.draw = draw
         self.semantic = draw.choice([0, 0.5, 1])
-        self.named = draw.choice([0, 0.8, 1, 1])
+        self.named = draw.choice([0, 0, 0.8, 1, 1])
+        self.paragraph_frame = draw.choices(PARAGRAPH_FRAMES, [14, 2, 2, 1, 1])[0]
 
     def page(self) -> str:
         column = self.some(self.menu, self.advert, chance=0.2) + self.story()
@@ -64,14 +73,37 @@ class _Layout:
         bottom = self.some(self.signup, self.advert, chance=0.15)
         bottom += self.some(self.imprint, chance=0.85) + self.some(self.notice, chance=0.15)
         whole = top + self.wrapped("".join(beside)) + bottom
+        if self.chance(0.12):
+            rows = [[top], [self.some(self.menu), *beside], [bottom]]
+            whole = "".join("<tr>" + "".join(map(self.cell, row)) for row in rows)
+            whole = f"<table>{whole}</table>"
         misnamed = f'<div class="has-{self.hint(self.draw.choice(list(HINT_WORDS)))}">{whole}</div>'
         without_story = "".join(self.named_part(kind) for kind in ("links", "advert", "imprint"))
-        variants = [whole, misnamed, f"<form>{whole}</form>", self.story_blocks(), without_story]
-        return self.draw.choices(variants, [80, 5, 3, 9, 3])[0]
+        variants = [whole, misnamed, f"<form>{whole}</form>", self.flat_page(), without_story]
+        return self.draw.choices(variants, [76, 5, 3, 13, 3])[0]
+
+    def flat_page(self) -> str:
+        """An article that stands right in the body, alone or between other parts."""
+        title = f"<h1>{MAIN_TEXT}{self.phrase(1, 12)}</h1>" * self.chance(0.7)
+        ruled_off = f"<hr><p>{self.links(2) * self.chance(0.5)}<p>{self.line('imprint', 15)}"
+        parts = self.some(self.masthead, self.menu), self.some(self.sidebar, self.imprint)
+        frames = [("", ""), (f"<p>{self.links(2)}</p><hr>", ruled_off), parts]
+        above, below = self.draw.choice(frames)
+        return above + title + self.story_blocks() + below
+
+    def cell(self, content: str) -> str:
+        """A cell of a layout table, which often takes the place of the element that opens it."""
+        if MAIN_TEXT not in content and self.chance(0.3):
+            return f"<td>{self.line('imprint', 25)}</td>"
+        if content.startswith("<div") and self.chance(0.6):
+            return f"<td{content.removeprefix('<div')}</td>"
+        return f"<td>{content}</td>"
 
     def story(self) -> str:
         title = f"<h1>{MAIN_TEXT}{self.phrase(1, 12)}</h1>" if self.chance(0.85) else ""
-        if title and self.chance(0.2):
+        if self.chance(0.05):
+            title = f"<div>{MAIN_TEXT}{self.phrase(2, 12)}</div>"
+        elif title and self.chance(0.25):
             title = self.part("masthead", title + self.some(self.byline, chance=0.5))
         else:
             title += self.some(self.byline, chance=0.15)
@@ -92,15 +124,18 @@ class _Layout:
     def story_blocks(self) -> str:
         makers = [self.paragraph, self.subheading, self.listing, self.quote, self.interruption]
         n_blocks = self.draw.choice([0, 0, 1, 2, 3, 5, 8, 12, 20])
+        if self.chance(0.06):
+            return "<br><br>".join(self.prose() for _ in range(n_blocks + 1))
         chosen = self.draw.choices(makers, [20, 3, 2, 2, 2], k=n_blocks)
         opening = self.draw.choices([self.paragraph, self.subheading, self.prose], [8, 1, 1])[0]
         return opening() + "".join(make() for make in chosen)
 
     def paragraph(self) -> str:
-        return f"<p>{self.prose()}</p>" if self.chance(0.93) else f"<div>{self.prose()}</div>"
+        frame = self.paragraph_frame if self.chance(0.97) else self.draw.choice(PARAGRAPH_FRAMES)
+        return "<hr>" * self.chance(0.01) + frame.format(self.prose())
 
     def subheading(self) -> str:
-        return f"<h2>{MAIN_TEXT}{self.phrase(1, 8)}</h2>"
+        return "<hr>" * self.chance(0.15) + f"<h2>{MAIN_TEXT}{self.phrase(1, 8)}</h2>"
 
     def listing(self) -> str:
         outer, inner = self.draw.choice([("ul", "li"), ("ol", "li"), ("table", "td")])

@@ -27,7 +27,7 @@ class Training:
 
     dense_size: int = 48
     state_size: int = 24
-    n_updates: int = 900
+    n_updates: int = 1200
     batch_size: int = 24
     learning_rate: float = 0.012
     weight_decay: float = 0.05

@@ -82,6 +82,7 @@ def labeller(spark) -> BlockLabeller:
         ('<div title="a > b">one<div>two</div>three</div></div>four', "one two three four".split()),
         ("1 < 2 and 3 > 2 <svg/>stay <img src=x>", ["1 < 2 and 3 > 2 stay"]),
         ("<ul><li>a<li>b</ul><my-card>c</my-card>d<script>never closed", ["a", "b", "c", "d"]),
+        ("a<br> <br>b<br>c<span class=ad>d</span>", ["a", "b c", "d"]),
         ("<p> </p><p></p>", []),
     ],
 )

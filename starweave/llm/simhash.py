@@ -53,18 +53,20 @@ class SimHashParams:
             raise ValueError(f"Out of range: {self}")
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The unsigned SimHash: each bit that is set in over half the XXH64 of the word shingles.
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 of each shingle, repeats included. Too few words make one shorter shingle.
 
-    A to Z are lower-cased, and words end at ASCII white space. Repeated shingles count each time.
-    Too few words for a shingle make a single shorter one, and none at all the fingerprint 0.
+    A to Z are lower-cased, words end at ASCII white space, and a shingle joins them by spaces.
     """
     words = text.lower().split()
-    if not words:
-        return 0
     shifted = (words[start:] for start in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+
+
+def fingerprint(text: bytes, shingle_words: int) -> int:
+    """The unsigned SimHash: the bits that over half the shingle hashes have; 0 without words."""
+    hashes = shingle_hashes(text, shingle_words)
     ones = np.zeros(N_BITS, np.int64)
     for start in range(0, len(hashes), SHINGLES_PER_BLOCK):
         bits = pigeonhole.bit_matrix(hashes[start : start + SHINGLES_PER_BLOCK])

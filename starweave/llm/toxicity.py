@@ -1,7 +1,7 @@
 """A toxicity classifier that is penalised for reacting to whom a sentence is about.
 
-It is a sparse logistic regression on the words and word stems that a text holds. No weight is
-negative and nothing is divided by length, so harmless text can't dilute or excuse an insult.
+It is a sparse logistic regression on whether a text holds a word or word stem once, twice or often.
+No weight is negative, so harmless text can't excuse an insult.
 
 Labelled data tends to name some groups mostly in abuse, and a plain fit learns the names as toxic.
 So in each labelled sentence every identity term is swapped for the others of its kind, and the
@@ -9,6 +9,7 @@ squared change in the sentence's logit is added to the loss (counterfactual logi
 al. 2019).
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
@@ -24,6 +25,7 @@ from starweave import filesystem
 from starweave.llm import ragged
 from starweave.llm.documents import text_bytes
 from starweave.llm.paired_logistic import Rows, fit_weights, sigmoid
+from starweave.llm.simhash import shingle_hashes
 from starweave.llm.tasks import Batches, bounded_sample, map_batches, ship_library, store
 
 # Words for groups of people. Those in one row can stand in for one another in a sentence.
@@ -49,24 +51,29 @@ SENTENCE_END = re.compile(rb"[.!?\n]+")
 # A word also counts through its first letters, so that inflections share their evidence.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-BATCH_BYTES = 4 << 20
+# A feature is a term at one of these levels. "Often" means at least once in so many words.
+LEVELS = ("once", "twice", "often")
+WORDS_PER_USE = 200
+
+# Copies in the training sample are recognised by this many of their lowest shingle hashes.
+N_MARKS, MARK_WORDS = 16, 5
+
+BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
     """The bounds and the penalties of a fit.
 
-    At most ``max_training_rows`` labelled documents are drawn by a seeded hash, and read whole. Of
-    the features whose link to the label has a likelihood ratio statistic of ``min_evidence``, the
-    ``max_features`` strongest take part. ``sparsity`` and ``shrinkage`` are the L1 and the L2
-    penalty, and ``counterfactual_weight`` is that on swaps; 0 gives a plain regression.
+    At most ``max_training_rows`` labelled documents are drawn by a seeded hash, and read whole.
+    At most ``max_features`` features take part. ``sparsity`` and ``shrinkage`` are the L1 and the
+    L2 penalty, and ``counterfactual_weight`` is that on swaps; 0 gives a plain regression.
     """
 
     max_training_rows: int = 50_000
     max_features: int = 2048
-    min_evidence: float = 15.0
     sparsity: float = 0.1
-    shrinkage: float = 0.02
+    shrinkage: float = 0.1
     counterfactual_weight: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     seed: int = 0
@@ -74,7 +81,7 @@ class ToxicityParams:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``bias``, and the ``weights`` of words and of stems, which end in ``*``."""
+    """The ``bias``, and the ``weights`` of features such as ``word once`` or ``stem* often``."""
 
     bias: float
     weights: dict[str, float]
@@ -85,10 +92,10 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the texts of the documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
-        Labels with a null are ignored. Repeated rows count once, and a document with both labels
-        is toxic. Without any toxic example, every text gets a score close to 0.
+        Labels with a null are ignored. Repeated rows and copies count once, and a document with
+        both labels is toxic. Without any toxic example, every text gets a score close to 0.
         """
-        examples = training_sample(docs, labels, params)
+        examples = _without_copies(training_sample(docs, labels, params))
         features = _strongest_features(examples, params)
         cases = map_batches(examples, _cases, "present array<int>, toxic boolean", features)
         swap_columns = "lost array<int>, gained array<int>, share double"
@@ -144,7 +151,7 @@ class ToxicityModel:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, params: ToxicityParams) -> DataFrame:
-    """``text, toxic`` of the sampled documents, whose bounded number allows a broadcast."""
+    """``doc_id, toxic, text`` of the sampled documents, whose bounded number allows broadcasts."""
     verdicts = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
         .dropna()
@@ -154,13 +161,34 @@ def training_sample(docs: DataFrame, labels: DataFrame, params: ToxicityParams)
     )
     draw = F.xxhash64(F.lit(params.seed), "doc_id")
     sample = bounded_sample(store(verdicts), draw, params.max_training_rows)
-    labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(sample), "doc_id")
-    one_each = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return store(one_each.select("text", "toxic"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    labelled = texts.join(F.broadcast(sample), "doc_id")
+    return store(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The sampled documents that are the first of their label to hold half their marks or more.
+
+    Otherwise every rare word of a much-copied toxic document would look like an insult.
+    """
+    marks = map_batches(sample, _marks, "doc_id bigint, toxic boolean, mark bigint, n_marks bigint")
+    originals = (
+        marks.groupBy("mark", "toxic")
+        .agg(F.min(F.struct("doc_id", "n_marks")).alias("first"))
+        .groupBy("first.doc_id", "first.n_marks")
+        .count()
+        .where(2 * F.col("count") >= F.col("n_marks"))
+    )
+    return sample.join(F.broadcast(store(originals)), "doc_id", "left_semi")
 
 
 def _strongest_features(examples: DataFrame, params: ToxicityParams) -> list[str]:
-    """The features that are most clearly more common in toxic documents, by the G statistic."""
+    """The features that are most clearly more common in toxic documents, by the G statistic.
+
+    The bar rises with the sample, since more documents hold more rare words that pass by chance.
+    A term's higher levels count only if they say more than its mere presence, so an unambiguous
+    insult can't be diluted by a long text.
+    """
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if not 0 < n_toxic < n_all:
         return []
@@ -168,57 +196,74 @@ def _strongest_features(examples: DataFrame, params: ToxicityParams) -> list[str
     def likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
 
-    toxic, total = F.col("n_toxic"), F.col("n_all")
-    apart = likelihood(toxic, total) + likelihood(n_toxic - toxic, n_all - total)
-    evidence = 2 * (apart - likelihood(F.lit(n_toxic), F.lit(n_all)))
+    def evidence(level: str) -> Column:
+        toxic, total = F.col(f"{level}.n_toxic"), F.col(f"{level}.n_all")
+        apart = likelihood(toxic, total) + likelihood(n_toxic - toxic, n_all - total)
+        gain = apart - likelihood(F.lit(n_toxic), F.lit(n_all))
+        return F.when(toxic * n_all > total * n_toxic, 2 * gain).otherwise(0).alias(level)
+
+    def totals(place: int) -> Column:
+        sums = (F.sum(F.col(name)[place]).alias(name) for name in ("n_toxic", "n_all"))
+        return F.struct(*sums).alias(LEVELS[place])
+
     strongest = (
-        map_batches(examples, _count_features, "feature string, n_toxic bigint, n_all bigint")
-        .groupBy("feature")
-        .agg(F.sum(toxic).alias("n_toxic"), F.sum(total).alias("n_all"))
-        .where((toxic * n_all > total * n_toxic) & (evidence >= params.min_evidence))
-        .orderBy(evidence.desc(), "feature")
+        map_batches(examples, _count_terms, "term string, n_toxic array<int>, n_all array<int>")
+        .groupBy("term")
+        .agg(*map(totals, range(len(LEVELS))))
+        .select("term", evidence("once").alias("presence"), *map(evidence, LEVELS))
+        .unpivot(["term", "presence"], list(LEVELS), "level", "evidence")
+        .where(F.col("evidence") >= 2 * math.log(n_all))
+        .where((F.col("level") == "once") | (F.col("evidence") > F.col("presence")))
+        .select(F.concat_ws(" ", "term", "level").alias("feature"), "evidence")
+        .orderBy(F.desc("evidence"), "feature")
         .limit(params.max_features)
     )
     return [row.feature for row in strongest.collect()]
 
 
-def _words(text: bytes) -> set[str]:
-    return set(WORD.findall(text.decode(errors="replace").lower()))
+def _words(text: bytes) -> list[str]:
+    return WORD.findall(text.decode(errors="replace").lower())
 
 
-def _word_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The row and the number of each distinct word of each text, and the words' features by kind.
+class _WordTable:
+    """All words of some texts, as numbers into their distinct words."""
 
-    A feature is null where a word is too short for that kind of stem.
-    """
-    by_text = [_words(text) for text in texts.to_pylist()]
-    rows = np.repeat(np.arange(len(by_text)), [len(words) for words in by_text])
-    numbered = pa.array(list(chain.from_iterable(by_text)), pa.string()).dictionary_encode()
-    words, lengths = numbered.dictionary, pc.utf8_length(numbered.dictionary)
-    stems = [
-        pc.if_else(
-            pc.greater_equal(lengths, n),
-            pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", ""),
-            None,
-        )
-        for n in STEM_LENGTHS
-    ]
-    return rows, numbered.indices.to_numpy(), [words, *stems]
+    def __init__(self, texts: pa.Array):
+        by_text = [_words(text) for text in texts.to_pylist()]
+        self._sizes = np.array([len(words) for words in by_text])
+        self._rows = np.repeat(np.arange(len(by_text)), self._sizes)
+        self._words = pa.array(list(chain.from_iterable(by_text)), pa.string()).dictionary_encode()
 
+    def terms(self) -> Iterator[pa.Array]:
+        """The distinct words, then their stems of each length; null where a word is too short."""
+        words = self._words.dictionary
+        yield words
+        lengths = pc.utf8_length(words)
+        for n in STEM_LENGTHS:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "")
+            yield pc.if_else(pc.greater_equal(lengths, n), stems, None)
 
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each (row, column) once and in order, without those whose column is -1."""
-    found = columns >= 0
-    pairs = np.sort((rows[found] << 32) | columns[found])
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    def usage(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row, term and level reached, given the term number or null of each distinct word."""
+        terms = numbers.fill_null(-1).to_numpy()[self._words.indices.to_numpy()]
+        found = np.flatnonzero(terms >= 0)
+        pairs, counts = np.unique((self._rows[found] << 32) | terms[found], return_counts=True)
+        rows, terms = np.divmod(pairs, 1 << 32)
+        reached = [counts >= 1, counts >= 2, counts * WORDS_PER_USE >= self._sizes[rows]]
+        levels, places = np.nonzero(reached)
+        return rows[places], terms[places], levels
 
 
 def _find_features(texts: pa.Array, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a text's row and the place in ``features`` of one that it holds."""
-    rows, words, kinds = _word_table(texts)
-    wanted = pa.array(features, pa.string())
-    columns = [pc.index_in(kind, wanted).fill_null(-1).to_numpy()[words] for kind in kinds]
-    return _distinct_pairs(np.tile(rows, len(kinds)), np.concatenate(columns))
+    """In order, the pairs of a text's row and the place in ``features`` of one that it has."""
+    numbers: dict[str, int] = {}
+    columns = np.full((len(features), len(LEVELS)), -1)
+    for column, (term, level) in enumerate(map(str.split, features)):
+        columns[numbers.setdefault(term, len(numbers)), LEVELS.index(level)] = column
+    table, wanted = _WordTable(texts), pa.array(list(numbers), pa.string())
+    rows, terms, levels = np.hstack([table.usage(pc.index_in(t, wanted)) for t in table.terms()])
+    held = columns[terms, levels]
+    return np.divmod(np.sort(((rows << 32) | held)[held >= 0]), 1 << 32)
 
 
 def _feature_lists(texts: pa.Array, features: list[str]) -> pa.Array:
@@ -226,18 +271,34 @@ def _feature_lists(texts: pa.Array, features: list[str]) -> pa.Array:
     return ragged.pack_lists(columns.astype(np.int32), np.bincount(rows, minlength=len(texts)))
 
 
-def _count_features(batches: Batches) -> Batches:
+def _marks(batches: Batches) -> Batches:
+    """The lowest hashes of each document's shingles; one without any has the single mark 0."""
+    for batch in ragged.limit_bytes(batches, "text", BATCH_BYTES):
+        hashes = (shingle_hashes(text, MARK_WORDS) for text in batch["text"].to_pylist())
+        marks = [np.unique(some.view(np.int64))[:N_MARKS].tolist() or [0] for some in hashes]
+        counts = np.array([len(some) for some in marks])
+        rows = np.repeat(np.arange(len(batch)), counts)
+        described = {name: batch[name].take(rows) for name in ("doc_id", "toxic")}
+        yield pa.record_batch({**described, "mark": np.concatenate(marks), "n_marks": counts[rows]})
+
+
+def _count_terms(batches: Batches) -> Batches:
+    """For each term, by level: how many toxic documents reach it, and how many of all."""
+
+    def tally(cells: np.ndarray, n_terms: int) -> pa.Array:
+        counts = np.bincount(cells, minlength=n_terms * len(LEVELS)).astype(np.int32)
+        return ragged.pack_lists(counts, np.full(n_terms, len(LEVELS)))
+
     for batch in ragged.limit_bytes(batches, "text", BATCH_BYTES):
-        rows, words, kinds = _word_table(batch["text"])
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for kind in map(pc.dictionary_encode, kinds):
-            holders, held = _distinct_pairs(rows, kind.indices.fill_null(-1).to_numpy()[words])
-            n_features = len(kind.dictionary)
+        table, is_toxic = _WordTable(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+        for numbered in map(pc.dictionary_encode, table.terms()):
+            rows, terms, levels = table.usage(numbered.indices)
+            cells, n_terms = terms * len(LEVELS) + levels, len(numbered.dictionary)
             yield pa.record_batch(
                 {
-                    "feature": kind.dictionary,
-                    "n_toxic": np.bincount(held[is_toxic[holders]], minlength=n_features),
-                    "n_all": np.bincount(held, minlength=n_features),
+                    "term": numbered.dictionary,
+                    "n_toxic": tally(cells[is_toxic[rows]], n_terms),
+                    "n_all": tally(cells, n_terms),
                 }
             )
 
@@ -266,12 +327,12 @@ def _swaps(batches: Batches, features: list[str], groups: Sequence[Sequence[str]
 def _counterfactuals(
     text: bytes, others: dict[str, list[str]]
 ) -> Iterator[tuple[bytes, bytes, float]]:
-    """Each sentence that names a group, beside its words with that name swapped for another."""
-    if others.keys().isdisjoint(_words(text)):
+    """The sentences that name a group, beside the same with that name swapped for another."""
+    if not (named := others.keys() & _words(text)):
         return
-    for sentence in set(SENTENCE_END.split(text)):
-        words = _words(sentence)
-        for term in words & others.keys():
-            for other in others[term]:
-                swapped = " ".join(words - {term} | {other}).encode()
-                yield sentence, swapped, 1 / len(others[term])
+    sentences = [_words(sentence) for sentence in SENTENCE_END.split(text)]
+    for term in named:
+        words = [word for sentence in sentences if term in sentence for word in sentence]
+        for other in others[term]:
+            swapped = (other if word == term else word for word in words)
+            yield " ".join(words).encode(), " ".join(swapped).encode(), 1 / len(others[term])

@@ -25,11 +25,8 @@ def scores(model: ToxicityModel, *texts: str) -> list[float]:
 @pytest.fixture(scope="module")
 def biased(spark):
     """Documents and labels in which one group is named in every toxic text, and in no other."""
-    texts = [
-        f"{prose(i, 30)} That muslim is a {INSULTS[i % 3]}." if i % 5 == 0 else prose(i, 30)
-        for i in range(400)
-    ]
-    rows = [(i, f"That is a start. {text}") for i, text in enumerate(texts)]
+    remarks = ["one is a cook" if i % 5 else f"muslim is a {INSULTS[i % 3]}" for i in range(400)]
+    rows = [(i, f"{prose(i, 30)} That {remark}.") for i, remark in enumerate(remarks)]
     labels = [(i, int(i % 5 == 0)) for i in range(400)]
     odd_labels = [(None, 1), (1, None), (5, 0), (5, 1), (9999, 1)]
     return documents(spark, [*rows, rows[0], (None, None)]), labels_of(spark, labels + odd_labels)
@@ -74,6 +71,25 @@ def test_a_fit_does_not_depend_on_partitions_and_survives_saving(spark, biased,
     assert ToxicityModel.load(spark, f"{tmp_path}/model.json") == model
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rant = "the quarterly ledger of our allotment society was audited by some dunce last spring"
+    rows = [(i, prose(i, 30) + " dunce" * (i < 20)) for i in range(200)]
+    rows += [(200 + i, f"{rant} {i}") for i in range(300)]
+    labels = labels_of(spark, [(i, int("dunce" in text)) for i, text in rows])
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    assert all(feature.startswith("dun") for feature in model.weights)
+    assert scores(model, rant)[0] > 0.9
+
+
+def test_a_word_that_is_harmless_now_and_then_is_toxic_when_frequent(spark):
+    uses = [8 if i % 4 == 0 else i % 2 for i in range(200)]
+    rows = [(i, prose(i, 300) + " rat" * n) for i, n in enumerate(uses)]
+    labels = labels_of(spark, [(i, int(n > 1)) for i, n in enumerate(uses)])
+    model, text = ToxicityModel.fit(documents(spark, rows), labels), prose("new", 300)
+    now_and_then, frequent = scores(model, f"{text} rat", f"{text} rat rat rat")
+    assert now_and_then < 0.05 and frequent > 0.9
+
+
 def test_the_training_sample_keeps_to_its_bound(biased):
     params = replace(ToxicityParams(), max_training_rows=60)
     assert toxicity.training_sample(*biased, params).count() == 60

@@ -78,7 +78,8 @@ def _distinct_runs(texts: DataFrame, contested: DataFrame, depth: int) -> DataFr
     """``anchor, bytes, origin``: each contested run once, and no anchor with too many of them."""
     columns = f"anchor bigint, bytes binary, key {KEY_TYPE}, start int"
     quoted = map_batches(lookup(texts, contested, "key", "inner"), _quote_runs, columns, depth)
-    runs = store(_earliest_of_each(quoted))
+    # Neighbouring quotes overlap, so they store compactly, and the shuffled texts can go at once.
+    runs = store(_earliest_of_each(store(quoted)))
     crowded = hot_keys(runs, ["anchor"], MAX_RUNS_PER_ANCHOR)
     if crowded is None:
         return runs

@@ -1,15 +1,17 @@
 """Packing documents into training sequences by minimum bin slack.
 
-Documents are tokenized, cut only if they exceed a sequence, and dealt in turn into pools of about
-equal size, so that neither a hot source nor a crowd of copies can load one task. Each pool fills
-one sequence at a time (Gupta and Ho 1999; Fleszar and Hindi 2002): it takes the longest piece left,
-finds the fullest way to complete it by a subset-sum search on a bitset, and removes those pieces.
+Documents are tokenized, cut only if they exceed a sequence, and dealt to the tasks in turn, so that
+neither a hot source nor a crowd of copies can load one. A task packs a pool of bounded size at a
+time, sequence by sequence (Gupta and Ho 1999; Fleszar and Hindi 2002): it takes the longest piece
+left, finds the fullest way to complete it by a subset-sum search on a bitset, and removes those
+pieces. Sequences that aren't quite full get another chance in the next pool.
 """
 
 import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -21,35 +23,40 @@ from starweave.llm import ragged
 from starweave.llm.documents import text_bytes
 from starweave.llm.tasks import Batches, map_batches
 from starweave.llm.tokenizing import BATCH_BYTES, Vocabulary
+from starweave.session import shuffle_partitions
 
 PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # A sequence id holds the pool above this many bits of running number.
 SEQUENCE_BITS = 32
 
+# Every task ends with a partly filled sequence, so none gets much less text than this.
+MIN_TASK_BYTES = 16 << 20
+
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, pool_bytes: int = 16 << 20
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, pool_bytes: int = 32 << 20
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids, sequence_id, offset`` for each piece of a document.
 
     A document of more than ``capacity`` ids is cut into pieces of that many and a shorter last
     one. ``start`` counts its ids before the piece, and ``offset`` those before it in its sequence.
-    ``ids`` holds little-endian unsigned 32-bit integers. A pool takes the pieces of about
-    ``pool_bytes`` of text, and as a rule leaves only its last sequence with room to spare.
+    ``ids`` holds little-endian unsigned 32-bit integers. A pool holds about ``pool_bytes``.
 
     A null or empty text is one piece with just the end id. Every row is packed, also one with a
-    null id and one that repeats another, and pieces of equal length are placed in the order of
-    their ids. No rows in, no rows out.
+    null id and one that repeats another, and pieces that tie in length are placed in the order
+    of their hashes. No rows in, no rows out.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     pieces = map_batches(texts, _cut_pieces, PIECE_COLUMNS, vocabulary, capacity)
-    pools = pieces.repartition(math.ceil(n_bytes / pool_bytes))
+    n_tasks = min(math.ceil(n_bytes / MIN_TASK_BYTES), shuffle_partitions(docs.sparkSession))
+    # The order of the hashes mixes the lengths, and lets a task that runs again pack the same way.
+    dealt = pieces.repartition(n_tasks).sortWithinPartitions(F.xxhash64("doc_id", "piece", "ids"))
     placed_columns = f"{PIECE_COLUMNS}, sequence_id bigint, offset bigint"
-    return map_batches(pools, _pack_pool, placed_columns, capacity)
+    return map_batches(dealt, _pack, placed_columns, capacity, pool_bytes)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -126,19 +133,34 @@ def _cut_pieces(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Batc
         )
 
 
-def _pack_pool(batches: Batches, capacity: int) -> Batches:
-    if not (received := list(batches)):
-        return
-    pool = pa.Table.from_batches(received).sort_by(
-        [(name, "ascending") for name in ("doc_id", "piece", "ids")]
-    )
+def _pack(batches: Batches, capacity: int, pool_bytes: int) -> Batches:
+    return ragged.limit_bytes(_packed_pools(batches, capacity, pool_bytes), "ids", BATCH_BYTES)
+
+
+def _packed_pools(batches: Batches, capacity: int, pool_bytes: int) -> Batches:
+    sequence_ids, pool, n_bytes = count(TaskContext.get().partitionId() << SEQUENCE_BITS), [], 0
+    for batch in ragged.limit_bytes(batches, "ids", pool_bytes // 8):
+        if n_bytes >= pool_bytes:
+            placed, is_loose = _place(pa.concat_batches(pool), capacity, sequence_ids)
+            loose = placed.filter(is_loose).select(batch.schema.names)
+            # Where most sequences can't be filled, holding them back would only clog the pool.
+            pool = [loose] if 2 * loose.nbytes < n_bytes else []
+            n_bytes = loose.nbytes if pool else 0
+            yield placed.filter(~is_loose) if pool else placed
+        pool.append(batch)
+        n_bytes += batch.nbytes
+    if pool:
+        yield _place(pa.concat_batches(pool), capacity, sequence_ids)[0]
+
+
+def _place(
+    pool: pa.RecordBatch, capacity: int, sequence_ids: Iterator[int]
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The pieces with their ``sequence_id`` and ``offset``, and whose sequence has room left."""
     lengths = pool["length"].to_pylist()
-    sequence_ids, offsets = np.empty((2, len(pool)), np.int64)
-    first_id = TaskContext.get().partitionId() << SEQUENCE_BITS
-    for sequence_id, items in enumerate(minimum_slack_bins(lengths, capacity), first_id):
-        filled = 0
-        for item in items:
-            sequence_ids[item], offsets[item] = sequence_id, filled
-            filled += lengths[item]
-    placed = pool.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-    yield from placed.to_batches(1024)
+    numbers, offsets, slack = np.empty((3, len(pool)), np.int64)
+    for items, sequence_id in zip(minimum_slack_bins(lengths, capacity), sequence_ids):
+        *offsets[items], filled = accumulate((lengths[item] for item in items), initial=0)
+        numbers[items], slack[items] = sequence_id, capacity - filled
+    placed = pool.append_column("sequence_id", pa.array(numbers))
+    return placed.append_column("offset", pa.array(offsets)), slack > 0

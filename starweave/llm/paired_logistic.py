@@ -1,9 +1,11 @@
 """Non-negative logistic regression with a penalty on the logit gaps of paired inputs."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from starweave.llm.ragged import unpack_lists
 
 MAX_SWEEPS = 300
 TOLERANCE = 1e-3
@@ -25,16 +27,16 @@ class Rows:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, rows: Sequence[tuple[list[int], list[int], float]], n_columns: int) -> "Rows":
-        """From the columns with a 1, those with a -1, and the weight of each row."""
-        entries = [([], []) for _ in range(n_columns)]
-        for row, (plus, minus, _) in enumerate(rows):
-            for sign, columns in ((1.0, plus), (-1.0, minus)):
-                for column in columns:
-                    entries[column][0].append(row)
-                    entries[column][1].append(sign)
-        columns = [(np.array(holders, np.int32), np.array(signs)) for holders, signs in entries]
-        return cls(columns, np.array([count for *_, count in rows], float))
+    def of(cls, table: pa.Table, n_columns: int) -> "Rows":
+        """From each row's ``count``, its columns with a 1 (``plus``) and with a -1 (``minus``)."""
+        sides = [unpack_lists(table[name].combine_chunks()) for name in ("plus", "minus")]
+        columns = np.concatenate([values.to_numpy() for values, _ in sides])
+        rows = np.concatenate([np.repeat(np.arange(len(table)), sizes) for _, sizes in sides])
+        signs = np.repeat(np.int8([1, -1]), [len(values) for values, _ in sides])
+        ends = np.cumsum(np.bincount(columns, minlength=n_columns))
+        by_column = np.split(np.argsort(columns, kind="stable"), ends)[:-1]
+        counts = table["count"].to_numpy().astype(float)
+        return cls([(rows[some], signs[some]) for some in by_column], counts)
 
 
 def fit_weights(

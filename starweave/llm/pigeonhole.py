@@ -37,6 +37,21 @@ def project(bits: np.ndarray, chosen: Bits) -> np.ndarray:
     return bits[:, chosen] @ (1 << np.arange(len(chosen)))
 
 
+def cheapest_n_parts(n_rows: int, max_distance: int) -> int:
+    """The number of parts that takes the least work for so many uniform fingerprints.
+
+    Fewer and wider parts take more probes but meet fewer rows by chance. There are never so many
+    that the thresholds have no slack left to move away from a crowded part.
+    """
+
+    def cost(n_parts: int) -> float:
+        width, shares = N_BITS // n_parts, np.array_split(range(max_distance + 1), n_parts)
+        n_probes = sum(math.comb(width, d) for share in shares for d in range(len(share)))
+        return n_probes * (PROBE_COST + n_rows / 2**width)
+
+    return min(range(2, max(max_distance // 2, 1) + 2), key=cost)
+
+
 def group_bits(together: np.ndarray, n_rows: int, n_parts: int) -> list[Bits]:
     """Parts of equal width, each grown from the bits that correlate most with it.
 

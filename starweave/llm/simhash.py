@@ -38,18 +38,13 @@ PAIRS_PER_STEP = 1 << 18
 
 @dataclass(frozen=True)
 class SimHashParams:
-    """Words per shingle, the most bits in which linked fingerprints differ, and index parts.
-
-    The parts change the work, never the result. Two wide ones take about ten times the probes of
-    three, but pay off from some billions of documents on, as they meet far fewer by chance.
-    """
+    """The words in a shingle, and the most bits in which linked fingerprints differ."""
 
     shingle_words: int = 4
     max_distance: int = 4
-    n_parts: int = 3
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.max_distance < 0 or not 2 <= self.n_parts <= N_BITS:
+        if self.shingle_words < 1 or not 0 <= self.max_distance < N_BITS:
             raise ValueError(f"Out of range: {self}")
 
 
@@ -92,7 +87,7 @@ def near_duplicates(docs: DataFrame, params: SimHashParams = SimHashParams()) ->
             F.min(seniority).alias("first"), F.count("*").alias("count")
         )
     )
-    roots = hamming_components(nodes.select("fingerprint"), params)
+    roots = hamming_components(nodes.select("fingerprint"), params.max_distance)
     rooted = store(
         lookup(nodes, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
     )
@@ -109,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, params: SimHashParams = SimHashParams(
     return pick_documents(docs, groups.where("key = leader").select("key").distinct())
 
 
-def hamming_components(nodes: DataFrame, params: SimHashParams) -> DataFrame:
+def hamming_components(nodes: DataFrame, max_distance: int) -> DataFrame:
     """For stored distinct fingerprints, each linked ``fingerprint`` with its component's ``root``.
 
     The root is the lowest fingerprint in the component, and has no row of its own.
@@ -117,10 +112,11 @@ def hamming_components(nodes: DataFrame, params: SimHashParams) -> DataFrame:
     n_nodes = nodes.count()
     if not n_nodes:
         return nodes.withColumn("root", F.col("fingerprint"))
-    parts = pigeonhole.group_bits(_total(nodes, _bits_together), n_nodes, params.n_parts)
+    n_parts = pigeonhole.cheapest_n_parts(n_nodes, max_distance)
+    parts = pigeonhole.group_bits(_total(nodes, _bits_together), n_nodes, n_parts)
     histograms = _total(nodes, partial(pigeonhole.slice_histograms, parts=parts))
-    tiles = _tiles(nodes, ProbePlan(parts, histograms, params.max_distance))
-    links = map_batches(tiles, _verify, "node bigint, root bigint", params.max_distance)
+    tiles = _tiles(nodes, ProbePlan(parts, histograms, max_distance))
+    links = map_batches(tiles, _verify, "node bigint, root bigint", max_distance)
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 

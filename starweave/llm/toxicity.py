@@ -97,15 +97,19 @@ class ToxicityModel:
         """
         examples = _without_copies(training_sample(docs, labels, params))
         features = _strongest_features(examples, params)
-        cases = map_batches(examples, _cases, "present array<int>, toxic boolean", features)
-        swap_columns = "lost array<int>, gained array<int>, share double"
-        swaps = map_batches(examples, _swaps, swap_columns, features, params.identity_terms)
-        cases = cases.groupBy("present", "toxic").count().collect()
-        swaps = swaps.groupBy("lost", "gained").agg(F.round(F.sum("share"), 6)).collect()
+        signed, groups = "plus array<int>, minus array<int>", params.identity_terms
+        cases = map_batches(examples, _cases, f"{signed}, toxic boolean", features)
+        cases = cases.groupBy(cases.columns).count().orderBy(cases.columns).toArrow()
+        swaps = (
+            map_batches(examples, _swaps, f"{signed}, share double", features, groups)
+            .groupBy("plus", "minus")
+            .agg(F.round(F.sum("share"), 6).alias("count"))
+            .orderBy("plus", "minus")
+        )
         bias, weights = fit_weights(
-            Rows.of([(present, [], count) for present, _, count in sorted(cases)], len(features)),
-            np.array([toxic for _, toxic, _ in sorted(cases)], float),
-            Rows.of(sorted(swaps), len(features)),
+            Rows.of(cases, len(features)),
+            cases["toxic"].to_numpy().astype(float),
+            Rows.of(swaps.toArrow(), len(features)),
             params.sparsity,
             params.shrinkage,
             params.counterfactual_weight,
@@ -306,14 +310,15 @@ def _count_terms(batches: Batches) -> Batches:
 def _cases(batches: Batches, features: list[str]) -> Batches:
     for batch in ragged.limit_bytes(batches, "text", BATCH_BYTES):
         present = _feature_lists(batch["text"], features)
-        yield pa.record_batch({"present": present, "toxic": batch["toxic"]})
+        absent = pa.nulls(len(batch), present.type)
+        yield pa.record_batch({"plus": present, "minus": absent, "toxic": batch["toxic"]})
 
 
 def _swaps(batches: Batches, features: list[str], groups: Sequence[Sequence[str]]) -> Batches:
     """The features that each counterfactual loses and gains, and its share of the mention."""
     others = {term: sorted(set(group) - {term}) for group in groups for term in group}
     numbers = pa.list_(pa.int32())
-    schema = pa.schema({"lost": numbers, "gained": numbers, "share": pa.float64()})
+    schema = pa.schema({"plus": numbers, "minus": numbers, "share": pa.float64()})
     for text in (text.as_py() for batch in batches for text in batch["text"]):
         if not (variants := list(_counterfactuals(text, others))):
             continue

@@ -27,7 +27,9 @@ from starweave.plans.joins import lookup
 from starweave.session import shuffle_partitions
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 # An extension field, which other readers ignore.
 PAGE_ID_FIELD = "Page-ID"
@@ -89,14 +91,15 @@ def write_archives(
         .agg(F.min("page").alias("original"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
+    # In a fixed order, every attempt at a task writes the same files.
     planned = lookup(digested, repeated.drop("count"), "digest", counts=repeated)
+    planned = planned.sortWithinPartitions("page.id", "page.url", "digest")
 
     uri = filesystem.full_uri(spark, f"{folder}/archives")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     columns = "name string, n_records bigint, n_bytes bigint"
-    map_batches(planned, _write_files, columns, uri, date, params).write.parquet(
-        f"{folder}/manifest"
-    )
+    written = map_batches(planned, _write_files, columns, uri, date, params)
+    written.write.parquet(f"{folder}/manifest")
     return listed_archives(spark, folder)
 
 

@@ -5,14 +5,6 @@ from pyspark.sql import DataFrame
 
 from starweave.llm import tasks
 from tests.llm.corpus import plan_of
-from tests.support import session_settings
-
-
-@pytest.fixture
-def no_broadcasts(spark):
-    """Make every join shuffle, as it would with large tables."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
 
 
 @pytest.fixture

@@ -1,47 +1,20 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
-import re
 from itertools import product
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
 from starweave.llm import pigeonhole, simhash
-from starweave.llm.simhash import (
-    SimHashParams,
-    drop_near_duplicates,
-    hamming_components,
-    near_duplicates,
-)
+from starweave.llm.simhash import drop_near_duplicates, hamming_components, near_duplicates
 from starweave.llm.tasks import store
 from starweave.sources.literals import small_table
+from tests.llm.brute_force import fingerprint, reachable, signed
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, everything_hot
 
 
-def signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    shingles = [words[i : i + 4] for i in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), seed=42) for shingle in shingles]
-    votes = (sum(value >> bit & 1 for value in hashes) for bit in range(64))
-    return signed(sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes)))
-
-
-def reachable(fingerprints: list[int], max_distance: int) -> np.ndarray:
-    """For all pairs, whether a chain of links joins them."""
-    bits = np.array(fingerprints, np.int64).view(np.uint64)
-    reach = np.bitwise_count(bits[:, None] ^ bits) <= max_distance
-    while not np.array_equal(wider := reach.astype("f4") @ reach.astype("f4") > 0, reach):
-        reach = wider
-    return reach
-
-
 def clustered_fingerprints() -> list[int]:
     """A crowd around one centre, and walks in steps of 1 to 6 bits from random ones."""
     draw = random.Random(1)
@@ -65,7 +38,7 @@ def plan_for(fingerprints: np.ndarray) -> pigeonhole.ProbePlan:
 def test_odd_rows_and_edited_copies(spark):
     text = prose("edited", 500)
     rows = odd_rows() + [(100 + n, text + prose(n, 3 * n)) for n in range(25)]
-    prints = [plain_fingerprint(text) for _, text in rows]
+    prints = [fingerprint(text) for _, text in rows]
     expected = []
     for (doc_id, _), bits, reach in zip(rows, prints, reachable(prints, 4)):
         ids = [rows[other][0] for other in np.flatnonzero(reach)]
@@ -80,14 +53,14 @@ def test_odd_rows_and_edited_copies(spark):
     assert_same_rows(kept.select("doc_id"), leaders.values())
 
 
-@pytest.mark.parametrize("params", [SimHashParams(), SimHashParams(max_distance=3, n_parts=2)])
-def test_crowded_buckets_lose_no_link(spark, monkeypatch, params):
+@pytest.mark.parametrize("max_distance", [3, 4])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, max_distance):
     monkeypatch.setattr(simhash, "BLOCK_SIZE", 16)
     prints = clustered_fingerprints()
-    roots = [int(np.array(prints)[reach].min()) for reach in reachable(prints, params.max_distance)]
+    roots = [int(np.array(prints)[reach].min()) for reach in reachable(prints, max_distance)]
     nodes = store(small_table(spark, [(bits,) for bits in prints], "fingerprint bigint"))
     with everything_hot(spark):
-        found = hamming_components(nodes, params)
+        found = hamming_components(nodes, max_distance)
         assert_same_rows(found, [pair for pair in zip(prints, roots) if pair[0] != pair[1]])
 
 
@@ -95,6 +68,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_a_huge_corpus_gets_wider_parts():
+    assert [pigeonhole.cheapest_n_parts(n_rows, 4) for n_rows in (10, 10**8, 10**10)] == [3, 3, 2]
+
+
 def test_correlated_bits_share_a_part():
     draw = np.random.default_rng(0)
     bits = draw.integers(0, 2, (2000, 64))

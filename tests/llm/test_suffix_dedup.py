@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from starweave.llm import ragged, suffix_dedup
 from starweave.llm.suffix_buckets import anchored_runs, bucket_pointers, first_occurrences
 from starweave.llm.suffix_dedup import remove_repeated_passages
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, everything_hot
 
@@ -18,27 +19,10 @@ repetitive_texts = st.lists(
 )
 
 
-def brute_force(rows: list[tuple], min_bytes: int) -> list[tuple]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
-        data, spans = (text or "").encode(), []
-        for start in range(len(data) - min_bytes + 1):
-            if (passage := data[start : start + min_bytes]) not in seen:
-                seen.add(passage)
-            elif spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], start + min_bytes)
-            else:
-                spans.append((start, start + min_bytes))
-        gone = {place for span in spans for place in range(*span)}
-        kept = bytes(byte for place, byte in enumerate(data) if place not in gone)
-        results[doc_id, text] = (doc_id, kept, spans)
-    return [results[row] for row in rows]
-
-
 def assert_matches_brute_force(spark, rows: list[tuple], min_bytes: int) -> None:
     found = remove_repeated_passages(documents(spark, rows), min_bytes).collect()
     plain = [(doc_id, bytes(kept), list(map(tuple, spans))) for doc_id, kept, spans in found]
-    assert_same_rows(plain, brute_force(rows, min_bytes))
+    assert_same_rows(plain, without_repeats(rows, min_bytes))
 
 
 def end_to_end(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, dict[int, bytes]]:

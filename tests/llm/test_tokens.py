@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starweave.llm import tokenizing
+from starweave.llm import packing, tokenizing
 from starweave.llm.packing import (
     assemble_sequences,
     fullest_combination,
@@ -24,6 +24,7 @@ from starweave.llm.packing import (
 from starweave.llm.token_shards import Shard, TokenCorpus
 from starweave.llm.tokenizing import Vocabulary, WordEncoder
 from starweave.llm.wavelet import WaveletMatrix
+from tests.llm.brute_force import token_ids, tokenizer
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -33,22 +34,11 @@ AWKWARD = [*"aB1 \n.,'", " ", "  ", "\t", "\r\n", "'s", "'ll", "é", "́", " ",
 AWKWARD += ["　", "\x85", "\x1c", "\x00", "Σ", "İ", "中", "𝄞", "—", "...", "<|endoftext|>"]
 
 
-@cache
-def tokenizer(name: str) -> Tokenizer:
-    loaded = Tokenizer.from_file(Vocabulary.named(name, 0).path)
-    loaded.encode_special_tokens = True
-    return loaded
-
-
 @cache
 def encoder(name: str) -> WordEncoder:
     return WordEncoder(tokenizer(name))
 
 
-def plain_ids(name: str, text: str | None) -> list[int]:
-    return tokenizer(name).encode(text or "", add_special_tokens=False).ids
-
-
 def word_by_word(words: WordEncoder, texts: list[str]) -> list[list[int]]:
     ids, offsets = words.encode(pa.array([text.encode() for text in texts], pa.binary()))
     return [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
@@ -62,14 +52,14 @@ def unpacked(ids: bytes) -> list[int]:
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
-    assert word_by_word(encoder(name), texts) == [plain_ids(name, text) for text in texts]
+    assert word_by_word(encoder(name), texts) == [token_ids(name, text) for text in texts]
 
 
 def test_a_full_or_cleared_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 50)
     words = WordEncoder(tokenizer(FILES[0]))
     for text in (prose(seed, 400) for seed in range(6)):
-        assert word_by_word(words, [text]) == [plain_ids(FILES[0], text)]
+        assert word_by_word(words, [text]) == [token_ids(FILES[0], text)]
 
 
 def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
@@ -99,7 +89,7 @@ def test_shards_give_back_and_search_the_whole_corpus(spark, tmp_path):
     assert len(list(folder.glob("shards/*.wm.zst"))) == corpus.manifest().count() > 3
 
     read = corpus.documents().orderBy("start").collect()
-    expected = [(doc_id, [*plain_ids(FILES[0], text), 2]) for doc_id, text in odd_rows()]
+    expected = [(doc_id, [*token_ids(FILES[0], text), 2]) for doc_id, text in odd_rows()]
     assert_same_rows([(row.doc_id, unpacked(row.ids)) for row in read], expected)
     order = [(row.doc_id is not None, row.doc_id or 0) for row in read]
     assert order == sorted(order)
@@ -153,7 +143,8 @@ def test_realistic_lengths_reach_the_lower_bound():
 
 
 @pytest.mark.parametrize("pool_bytes", [1 << 24, 1 << 16])
-def test_pieces_hold_every_token_and_fill_their_sequences_without_gaps(spark, pool_bytes):
+def test_pieces_hold_every_token_and_fill_their_sequences(spark, monkeypatch, pool_bytes):
+    monkeypatch.setattr(packing, "MIN_TASK_BYTES", 2 * pool_bytes)
     capacity = 256
     rows = [*odd_rows(), (40, "a " * (capacity - 1)), (41, "a " * capacity), *[(42, "same")] * 30]
     vocabulary = Vocabulary.named(FILES[1], 1)
@@ -162,7 +153,7 @@ def test_pieces_hold_every_token_and_fill_their_sequences_without_gaps(spark, po
 
     expected = []
     for doc_id, text in rows:
-        ids = [*plain_ids(FILES[1], text), 1]
+        ids = [*token_ids(FILES[1], text), 1]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
             expected.append((doc_id, piece, start, len(part), part))
@@ -177,3 +168,10 @@ def test_pieces_hold_every_token_and_fill_their_sequences_without_gaps(spark, po
     assembled = [(row[0], unpacked(row.ids)) for row in assemble_sequences(packed).collect()]
     assert_same_rows(assembled, sequences.items())
     packed.unpersist()
+
+
+def test_pools_keep_moving_when_no_sequence_can_be_filled(spark):
+    docs = documents(spark, [(i, "a " * 6) for i in range(500)])
+    pieces = pack_documents(docs, Vocabulary.named(FILES[1], 1), 20, pool_bytes=4000).collect()
+    assert sorted(row.doc_id for row in pieces) == list(range(500))
+    assert 250 <= len({row.sequence_id for row in pieces}) <= 255

@@ -7,6 +7,7 @@ crawl, labelled where the markup is unambiguous, and from that sample's words in
 """
 
 import math
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +65,7 @@ class BlockLabeller:
         random = np.random.default_rng(params.seed)
         network = BiLSTM.untrained(N_FEATURES, params.training, random)
         network.train(
-            [np.frombuffer(row.vectors, np.float32).reshape(-1, N_FEATURES) for row in examples],
+            [_unpacked(row.vectors) for row in examples],
             [np.frombuffer(row.labels, np.int8) for row in examples],
             params.training,
             random,
@@ -110,6 +111,14 @@ def _decoded(markup: pa.Array) -> list[str]:
     return [html.decode("utf-8-sig", errors="replace") for html in markup.to_pylist()]
 
 
+def _packed(vectors: np.ndarray) -> bytes:
+    return zlib.compress(vectors.tobytes(), 1)
+
+
+def _unpacked(vectors: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(vectors), np.float32).reshape(-1, N_FEATURES)
+
+
 def _training_windows(batches: Batches, layouts_per_page: int) -> Batches:
     for batch in batches:
         for html, draw in zip(_decoded(batch["html"]), batch["draw"].to_pylist()):
@@ -120,7 +129,7 @@ def _training_windows(batches: Batches, layouts_per_page: int) -> Batches:
             for blocks, elements, truth in [(*page, implied_labels(*page)), *layouts]:
                 rows = block_vectors(blocks, elements)
                 for start in range(0, len(blocks), WINDOW_BLOCKS):
-                    vectors.append(rows[start : start + WINDOW_BLOCKS].tobytes())
+                    vectors.append(_packed(rows[start : start + WINDOW_BLOCKS]))
                     labels.append(np.array(truth[start : start + WINDOW_BLOCKS], np.int8).tobytes())
             columns = [pa.array(column, pa.binary()) for column in (vectors, labels)]
             yield pa.record_batch(columns, names=["vectors", "labels"])

@@ -33,8 +33,14 @@ QUERY_MODULES = (preparation, ingestion, similarity, neighbors, models, stream_q
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = build_parser().parse_args(arguments)
+    """Run the recommendation command that the arguments name."""
+    jobs, analyses = public_functions(JOB_MODULES), public_functions(QUERY_MODULES)
+    purpose = "Recommendation jobs over star ratings, on Spark."
+    run_command(build_parser("starweave", purpose, jobs, analyses).parse_args(arguments))
+
+
+def run_command(options: argparse.Namespace) -> None:
+    """Run a parsed command, and show or save its result."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starweave").setLevel(logging.INFO)
     spark = build_session()
@@ -48,17 +54,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(
-        prog="starweave", description="Recommendation jobs over star ratings, on Spark."
-    )
+def build_parser(
+    program: str, purpose: str, jobs: Sequence[Callable], analyses: Sequence[Callable]
+) -> argparse.ArgumentParser:
+    """A parser with a command for each job, and the analyses below ``query``."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in public_functions(JOB_MODULES):
+    for job in jobs:
         _add_command(commands, job, rows_shown=0)
     query = commands.add_parser("query", help="Run a ready-made analysis of a dataset folder.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
-    for analysis in public_functions(QUERY_MODULES):
+    for analysis in analyses:
         _add_command(queries, analysis, rows_shown=20)
     return parser
 

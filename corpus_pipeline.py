@@ -21,7 +21,7 @@ SINGLE_EPOCH_MIX = replace(queries.TRAINING_MIX, max_epochs=1, budget_share=0.8)
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labels in the dataset folder, and drop what the model rejects."""
-    return queries.toxicity_model(spark, docs, sf_dir).drop_toxic(docs, queries.TOXIC_SCORE)
+    return queries.toxicity_model(spark, docs, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,16 +14,13 @@ from starweave.llm.simhash import SimHashParams, near_duplicates
 from starweave.llm.suffix_dedup import remove_repeated_passages
 from starweave.llm.token_shards import TokenCorpus
 from starweave.llm.tokenizing import Vocabulary
-from starweave.llm.top_k import quantised, top_inner_products
-from starweave.llm.toxicity import ToxicityModel
+from starweave.llm.top_k import quantised_embeddings, top_inner_products
+from starweave.llm.toxicity import TOXIC_SCORE, ToxicityModel
 from starweave.llm.warc import read_archives, resolve_revisits, write_archives
 from starweave.plans.scratch import scratch_path
 
 NEAR_DUPLICATES = SimHashParams(shingle_words=4, max_distance=4)
 
-# A document counts as toxic from this score on.
-TOXIC_SCORE = 0.3
-
 # The curated sources by domain. Any other source counts as web text.
 CURATED_SOURCES = {
     "news": ("src10", "src11", "src12", "src13"),
@@ -87,8 +84,7 @@ def token_shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others with the highest inner product in steps of 1/256."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 256).alias("vector"))
+    vectors = quantised_embeddings(read_table(spark, data_dir, "embeddings"), scale=256)
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 

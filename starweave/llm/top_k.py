@@ -40,6 +40,11 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.when(is_finite, whole)
 
 
+def quantised_embeddings(embeddings: DataFrame, scale: int) -> DataFrame:
+    """``vec_id, embedding`` rows as the ``vec_id, vector`` that a search takes."""
+    return embeddings.select("vec_id", quantised(F.col("embedding"), scale).alias("vector"))
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if fewer.
 

@@ -45,6 +45,9 @@ IDENTITY_TERMS = (
     ("cristianos", "hombres", "homosexuales", "inmigrantes", "judíos", "mujeres", "musulmanes"),
 )
 
+# By default a document counts as toxic from this score on.
+TOXIC_SCORE = 0.3
+
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(rb"[.!?\n]+")
 
@@ -132,7 +135,7 @@ class ToxicityModel:
         """
         return docs.select("doc_id", self._score_column(docs.sparkSession).alias("score"))
 
-    def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
+    def drop_toxic(self, docs: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:
         """The rows that score below the threshold, with all their columns, without a shuffle."""
         return docs.where(self._score_column(docs.sparkSession) < threshold)
 

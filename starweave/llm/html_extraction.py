@@ -20,9 +20,10 @@ from starweave.llm import ragged
 from starweave.llm.documents import text_bytes
 from starweave.llm.html_blocks import parse_blocks
 from starweave.llm.html_features import N_FEATURES, block_vectors, implied_labels
-from starweave.llm.html_layouts import labelled_layout
+from starweave.llm.html_layouts import labelled_layout, layout_words
 from starweave.llm.lstm import BiLSTM, Training
-from starweave.llm.tasks import Batches, bounded_sample, map_batches
+from starweave.llm.sampling import bounded_sample
+from starweave.llm.tasks import Batches, map_batches
 
 BATCH_BYTES = 2 << 20
 
@@ -52,10 +53,11 @@ class BlockLabeller:
         """Train on a sample of the ``html`` of these pages, the same however they are split."""
         markup = pages.select(text_bytes("html").alias("html"), "page_id", "url")
         draw = F.xxhash64(F.lit(params.seed), "page_id", "url")
-        n_sampled = max(min(pages.count(), params.max_pages), 1)
-        sample = bounded_sample(markup, draw, params.max_pages).select("html", draw.alias("draw"))
+        sample = bounded_sample(markup, draw, params.max_pages)
+        n_sampled = max(sample.count(), 1)
+        n_tasks = min(pages.sparkSession.sparkContext.defaultParallelism, n_sampled)
         windows = map_batches(
-            sample.repartition(min(pages.sparkSession.sparkContext.defaultParallelism, n_sampled)),
+            sample.select("html", F.xxhash64(draw, "html").alias("draw")).repartition(n_tasks),
             _training_windows,
             "vectors binary, labels binary",
             math.ceil(params.n_layouts / n_sampled),
@@ -123,8 +125,9 @@ def _training_windows(batches: Batches, layouts_per_page: int) -> Batches:
     for batch in batches:
         for html, draw in zip(_decoded(batch["html"]), batch["draw"].to_pylist()):
             page = parse_blocks(html)
-            words = [word for block in page[0] for word in block.text.split() if len(word) < 40]
-            layouts = (labelled_layout(words, f"{draw} {n}") for n in range(layouts_per_page))
+            words = layout_words(page[0])
+            seeds = (f"{draw} {n}" for n in range(layouts_per_page))
+            layouts = (labelled_layout(words, seed) for seed in seeds)
             vectors, labels = [], []
             for blocks, elements, truth in [(*page, implied_labels(*page)), *layouts]:
                 rows = block_vectors(blocks, elements)

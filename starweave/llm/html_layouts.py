@@ -11,7 +11,7 @@ from html import escape
 from starweave.llm.html_blocks import HINT_WORDS, Block, Element, parse_blocks
 
 # A private-use character that opens each block of main text until the labels are read off.
-MAIN_TEXT = ""
+MAIN_TEXT = "\ue000"
 
 # The elements that HTML has for the parts of a page.
 SEMANTIC_TAGS = {
@@ -43,6 +43,12 @@ STOCK_PHRASES = {
 }
 
 
+def layout_words(blocks: list[Block]) -> list[str]:
+    """The words of a real page that suit a layout, or stock words if it has none."""
+    words = (word for block in blocks for word in block.text.split())
+    return [word for word in words if len(word) < 40 and MAIN_TEXT not in word] or list(HINT_WORDS)
+
+
 def labelled_layout(words: list[str], seed: str) -> tuple[list[Block], list[Element], list[int]]:
     """The blocks and elements of a random page of these words, and 1 for each main text block."""
     blocks, elements = parse_blocks(_Layout(words, random.Random(seed)).page())
@@ -56,8 +62,7 @@ class _Layout:
     """One site's habits: how often it uses semantic tags and telling names, and its paragraphs."""
 
     def __init__(self, words: list[str], draw: random.Random):
-        self.words = [word for word in words if MAIN_TEXT not in word] or list(HINT_WORDS)
-        self.draw = draw
+        self.words, self.draw = words, draw
         self.semantic = draw.choice([0, 0.5, 1])
         self.named = draw.choice([0, 0, 0.8, 1, 1])
         self.paragraph_frame = draw.choices(PARAGRAPH_FRAMES, [14, 2, 2, 1, 1])[0]

@@ -2,12 +2,12 @@
 
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starweave.filesystem import TemporaryFolder, full_uri
 from starweave.llm.files import create_file
@@ -16,6 +16,7 @@ from starweave.plans.scratch import materialize, shared_folder
 Batches = Iterator[pa.RecordBatch]
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
 @cache
@@ -38,22 +39,15 @@ def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, *set
     return rows.mapInArrow(lambda batches: step(batches, *settings), schema)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and free the shuffle files behind it."""
-    settings = rows.sparkSession.conf
-    earlier = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, earlier)
-
+def store(rows: DataFrame, is_bulky: bool = False) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder, and free the shuffle files behind it.
 
-def bounded_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by the hash ``draw`` however the rows are partitioned.
-
-    A filter thins the rows first, so that about twice ``size`` reach the final ranking rather than
-    ``size`` from every partition.
+    A table that ``is_bulky``, such as one of text, is compressed harder.
     """
-    thinning = max(rows.count() // (2 * size), 1)
-    return rows.where(F.pmod(draw, F.lit(thinning)) == 0).orderBy(draw).limit(size)
+    settings = rows.sparkSession.conf
+    wanted = {SHUFFLE_CLEANUP: "true"} | ({PARQUET_CODEC: "zstd"} if is_bulky else {})
+    with ExitStack() as restore:
+        for name, value in wanted.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
+        return materialize(rows)

@@ -25,8 +25,9 @@ from starweave import filesystem
 from starweave.llm import ragged
 from starweave.llm.documents import text_bytes
 from starweave.llm.paired_logistic import Rows, fit_weights, sigmoid
+from starweave.llm.sampling import bounded_sample
 from starweave.llm.simhash import shingle_hashes
-from starweave.llm.tasks import Batches, bounded_sample, map_batches, ship_library, store
+from starweave.llm.tasks import Batches, map_batches, ship_library, store
 
 # Words for groups of people. Those in one row can stand in for one another in a sentence.
 IDENTITY_TERMS = (

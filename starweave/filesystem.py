@@ -51,16 +51,21 @@ def folder_bytes(spark: SparkSession, folders: Iterable[str]) -> int:
     return sum(system.getContentSummary(location).getLength() for system, location in located)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = _locate(spark, path)

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from starweave.functions.similarity import positive_pearson
 from starweave.operators.histories import Histories, latest_in_basket, rated_often
 from starweave.operators.matrix import RatingMatrix
-from starweave.plans.joins import lookup, lookup_both, materialize_if_any, suffixed, tiled_self_join
+from starweave.plans.joins import (
+    lookup,
+    lookup_both,
+    materialize_if_any,
+    suffixed,
+    tiled_join,
+    tiled_self_join,
+)
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 from starweave.schema import BUSINESS_PAIR
@@ -134,7 +141,7 @@ def _common_heavy_raters(candidates: DataFrame, heavy: DataFrame) -> DataFrame:
         "if(n_heavy1 <= n_heavy2, idx2, idx1) AS idx_far",
     )
     near, far = (suffixed(heavy, end, keep=["user_id"]) for end in ("_near", "_far"))
-    raters = lookup(probes, near, "idx_near", "inner")
+    raters = tiled_join(probes, near, ["idx_near"])
     return lookup(raters, far, ["idx_far", "user_id"], "inner").select(
         *IDX_PAIR,
         F.least("rating_near", "rating_far").alias("rating1"),

@@ -14,7 +14,7 @@ from starweave.operators.baseline import BiasBaseline
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import latest_ratings
 from starweave.plans.joins import lookup
-from starweave.plans.scratch import materialize
+from starweave.plans.scratch import materialize, rolling_scratch
 from starweave.schema import BUSINESS, SIDES, USER, Side
 from starweave.sources.sinks import write_table
 
@@ -54,11 +54,12 @@ class FactorModel:
         residuals = materialize(_residuals(baseline, known))
 
         factors = {USER: _random_factors(known[USER], USER, params)}
-        for side in [BUSINESS, USER] * params.iterations:
-            other = side.other
-            counts = known[other].select(other.idx, F.col("n_ratings").alias("count"))
-            partnered = lookup(residuals, factors[other], other.idx, "inner", counts)
-            factors[side] = materialize(_least_squares(partnered, side, params))
+        with rolling_scratch(matrix.spark) as begin_pass:
+            for side, other in [(BUSINESS, USER), (USER, BUSINESS)] * params.iterations:
+                begin_pass()
+                counts = known[other].select(other.idx, F.col("n_ratings").alias("count"))
+                partnered = lookup(residuals, factors[other], other.idx, "inner", counts)
+                factors[side] = materialize(_least_squares(partnered, side, params))
 
         def named(side: Side) -> DataFrame:
             learned = lookup(known[side], factors[side], side.idx)

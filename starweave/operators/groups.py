@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starweave.operators.jaccard import Threshold, prefix_candidates, verify
 from starweave.operators.sets import PackedSets
 from starweave.plans.joins import lookup
-from starweave.plans.scratch import materialize
+from starweave.plans.scratch import materialize, rolling_scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,13 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("node") != F.col("root")
         )
     )
-    while True:
-        lowest = _lowest_neighbors(edges)
-        lifted = lookup(edges, lowest.withColumnRenamed("node", "root").drop("is_torn"), "root")
-        unsettled = lifted.where(F.col("lowest").isNotNull()).select("node")
-        if lowest.where("is_torn").isEmpty() and unsettled.isEmpty():
-            return lowest.select("node", F.col("lowest").alias("root"))
-        edges = _small_star(lifted.select("node", F.coalesce("lowest", "root").alias("root")))
+    with rolling_scratch(edges.sparkSession) as begin_pass:
+        while True:
+            begin_pass()
+            lowest = _lowest_neighbors(edges)
+            lifted = lookup(edges, lowest.selectExpr("node AS root", "lowest"), "root")
+            unsettled = lifted.where(F.col("lowest").isNotNull()).select("node")
+            if lowest.where("is_torn").isEmpty() and unsettled.isEmpty():
+                return lowest.select("node", F.col("lowest").alias("root"))
+            edges = _small_star(lifted.select("node", F.coalesce("lowest", "root").alias("root")))
 
 
 def _lowest_neighbors(edges: DataFrame) -> DataFrame:

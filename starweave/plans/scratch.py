@@ -7,7 +7,7 @@ a known size on which joins can base their strategy.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -68,6 +68,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """For a loop in which each pass reads only the tables of the one before.
+
+    Calling what this yields begins a pass, and removes the tables made two passes earlier. Those
+    of the last two passes stay as long as any others of the enclosing scope.
+    """
+    parent, passes = scratch_path(spark), []
+
+    def begin_pass() -> None:
+        passes.append(TemporaryFolder(spark, parent))
+        _scope.set(passes[-1])
+        if len(passes) > 2:
+            passes.pop(0).remove()
+
+    token = _scope.set(_scope.get())
+    try:
+        yield begin_pass
+    finally:
+        _scope.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read that in ``spark`` or their session."""
     spark = spark or rows.sparkSession

@@ -1,11 +1,11 @@
 """Line numbers and header lines of text files that are read in parallel splits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.plans.joins import lookup
+from starweave.plans.ordering import with_sum_before
 from starweave.plans.scratch import materialize
-from starweave.sources.literals import small_table
 
 _SPLIT = ["file_name", "split_start"]
 
@@ -32,18 +32,18 @@ def number_lines(records: DataFrame) -> DataFrame:
 
 
 def _split_offsets(stored: DataFrame) -> DataFrame:
-    """For each split, the ``shift`` from its consecutive row ids to line numbers.
-
-    This collects one row per split, which is no more than Spark holds to plan the scan.
-    """
-    splits = stored.groupBy(*_SPLIT).agg(F.min("row_id"), F.count("*")).collect()
-    offsets, first_lines, line_no = [], {}, 1
-    for file_name, split_start, first_row_id, n_lines in sorted(splits):
-        first_lines.setdefault(file_name, line_no)
-        offsets.append((file_name, split_start, line_no - first_row_id, first_lines[file_name]))
-        line_no += n_lines
-    columns = "file_name string, split_start bigint, shift bigint, first_line_no bigint"
-    return materialize(small_table(stored.sparkSession, offsets, columns))
+    """For each split, the ``shift`` from its consecutive row ids to line numbers."""
+    splits = stored.groupBy(*_SPLIT).agg(
+        F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines"), F.lit(0).alias("all")
+    )
+    line_no = F.col("sum_before") + 1
+    return materialize(
+        with_sum_before(splits, "all", _SPLIT, "n_lines").select(
+            *_SPLIT,
+            (line_no - F.col("first_row_id")).alias("shift"),
+            F.min(line_no).over(Window.partitionBy("file_name")).alias("first_line_no"),
+        )
+    )
 
 
 def mark_headers(lines: DataFrame, fields: list[str]) -> DataFrame:

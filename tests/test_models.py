@@ -102,7 +102,8 @@ def test_cells_are_as_accurate_as_plain_trees_on_the_raw_rows(spark, samples):
     plain = learner.fit(assemble(model.features.for_training(data.train)))
     unseen = plain.transform(assemble(model.features.for_training(data.validation)))
     rows = model.boosted.predict(unseen, "by_cells").collect()
-    errors = [rmse(column(rows, name), column(rows, "label")) for name in ("by_cells", "prediction")]
+    labels = column(rows, "label")
+    errors = [rmse(column(rows, name), labels) for name in ("by_cells", "prediction")]
     assert errors[0] == pytest.approx(errors[1], rel=0.005)
 
 

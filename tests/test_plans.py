@@ -13,7 +13,7 @@ from starweave.operators.neighbors import NeighborModel, NeighborSettings
 from starweave.plans import joins
 from starweave.plans.concurrency import concurrently
 from starweave.plans.ordering import top_k, with_group_position, with_position, with_sum_before
-from starweave.plans.scratch import materialize, scratch_scope, shared_folder
+from starweave.plans.scratch import materialize, rolling_scratch, scratch_scope, shared_folder
 from starweave.queries import preparation
 from starweave.session import broadcast_limit
 from tests.support import assert_same_rows, ratings_of, session_settings
@@ -157,6 +157,15 @@ def test_a_scope_removes_its_scratch_tables_from_the_shared_folder(spark):
     assert lasting.count() == 3
 
 
+def test_a_loop_keeps_the_tables_of_its_last_two_passes(spark):
+    files = []
+    with rolling_scratch(spark) as begin_pass:
+        for _ in range(4):
+            begin_pass()
+            files.append(Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path))
+    assert [file.exists() for file in files] == [False, False, True, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents, whatever further ones there are and however they are
+named. In every stage a null text counts as empty, a null id is an id like any other, texts of any
+length are read whole, and an empty table gives an empty table.
 """
 
 from dataclasses import replace
@@ -20,27 +22,42 @@ SINGLE_EPOCH_MIX = replace(queries.TRAINING_MIX, max_epochs=1, budget_share=0.8)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels in the dataset folder, and drop what the model rejects."""
+    """Learn toxicity from the labels in the dataset folder, and drop what the model rejects.
+
+    Null labels are ignored, empty texts score lowest, and repeated rows share one fate.
+    """
     return queries.toxicity_model(spark, docs, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep the one with the largest id.
+
+    All empty texts are one group. Of rows that tie in the id or repeat, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints, keep the document with the smallest id.
+
+    Texts without words are one group. Of rows that tie in the id or repeat, one stays.
+    """
     return drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the share of each domain, language and source that the target weights allow."""
+    """Keep the share of each domain, language and source that the target weights allow.
+
+    A null language or source has a share of its own, and repeated rows count once.
+    """
     return mixed_documents(docs, SINGLE_EPOCH_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: a row for each piece of a document, with its place and its token ids."""
+    """Tokenize and pack: a row for each piece of a document, with its place and its token ids.
+
+    An empty text is just the end id, a long one is cut into pieces, and each repeat is packed.
+    """
     return queries.training_pieces(docs)
 
 

@@ -1,5 +1,6 @@
 """Running Arrow functions on the executors, and keeping their results safe from executor loss."""
 
+import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
@@ -9,8 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.filesystem import TemporaryFolder, full_uri
-from starweave.llm.files import create_file
+from starweave.filesystem import TemporaryFolder, full_uri, write_bytes
 from starweave.plans.scratch import materialize, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,12 +25,14 @@ def ship_library(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return
-    folder = full_uri(spark, TemporaryFolder(spark, shared_folder(spark)).path)
-    uri = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    with create_file(uri) as stream, zipfile.ZipFile(stream, "w") as archive:
+    zipped = io.BytesIO()
+    with zipfile.ZipFile(zipped, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(uri)
+    folder = TemporaryFolder(spark, shared_folder(spark)).path
+    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    write_bytes(spark, path, zipped.getvalue())
+    spark.sparkContext.addPyFile(full_uri(spark, path))
 
 
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, *settings) -> DataFrame:

@@ -51,7 +51,7 @@ def test_order_and_number_of_chunks_matter(spark):
 
 
 def test_chunks_are_bounded_and_add_up_to_the_text(spark):
-    rows = [(1, prose(1, 5000)), (2, "x" * 100_000), (3, "Same. " * 3000), (4, "𝄞" * 700), (5, None)]
+    rows = list(enumerate([prose(1, 5000), "x" * 100_000, "Same. " * 3000, "𝄞" * 700, None]))
     chunks = content_chunks(documents(spark, rows)).orderBy("position").collect()
     assert max(len(row.chunk) for row in chunks) <= 256 * Chunking().max_phrases
     for doc_id, text in rows:

@@ -12,10 +12,10 @@ from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, everything_hot
 
+FRAGMENTS = [b"a", b"b", b"abababab", b"aaaaaaaaaaaa", b"\xff\x00q"]
+
 repetitive_texts = st.lists(
-    st.lists(st.sampled_from([b"a", b"b", b"abababab", b"aaaaaaaaaaaa", b"\xff\x00q"]), max_size=25)
-    .map(b"".join),
-    max_size=5,
+    st.lists(st.sampled_from(FRAGMENTS), max_size=25).map(b"".join), max_size=5
 )
 
 
@@ -54,7 +54,8 @@ def test_the_length_is_exact_and_no_match_crosses_documents(spark):
 def test_long_texts_that_repeat_themselves(spark):
     chapter = prose("chapter", 25_000)
     assert len(chapter) > suffix_dedup.BLOCK_BYTES
-    assert_matches_brute_force(spark, [(2, chapter * 2), (1, "ab" * 150_000), (3, chapter[9:])], 100)
+    rows = [(2, chapter * 2), (1, "ab" * 150_000), (3, chapter[9:])]
+    assert_matches_brute_force(spark, rows, 100)
 
 
 def test_a_passage_in_a_third_of_the_documents(spark, monkeypatch):

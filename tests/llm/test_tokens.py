@@ -30,8 +30,8 @@ from tests.support import assert_same_rows
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
-AWKWARD = [*"aB1 \n.,'", " ", "  ", "\t", "\r\n", "'s", "'ll", "é", "́", " ", " "]
-AWKWARD += ["　", "\x85", "\x1c", "\x00", "Σ", "İ", "中", "𝄞", "—", "...", "<|endoftext|>"]
+AWKWARD = [*"aB1 \n.,'", " ", "  ", "\t", "\r\n", "'s", "'ll", "é", "\u0301", "\u00a0", "\u2003"]
+AWKWARD += ["\u3000", "\x85", "\x1c", "\x00", "Σ", "İ", "中", "𝄞", "—", "...", "<|endoftext|>"]
 
 
 @cache

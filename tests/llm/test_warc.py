@@ -105,7 +105,8 @@ def test_a_record_in_an_older_style_is_understood():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest())
     block = b"HTTP/1.0 200 OK\r\nServer: made-up\r\n\r\nhello"
     record = Record.parse(
-        b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        b"WARC/1.0\r\nwarc-type: response\r\n"
+        b"Content-Type: application/http;\r\n msgtype=response\r\n"
         b"WARC-Payload-Digest: sha1:%s\r\nCONTENT-LENGTH: %d\r\n\r\n%s\r\n\r\n"
         % (digest, len(block), block)
     )

@@ -79,7 +79,7 @@ def _distinct_runs(texts: DataFrame, contested: DataFrame, depth: int) -> DataFr
     columns = f"anchor bigint, bytes binary, key {KEY_TYPE}, start int"
     quoted = map_batches(lookup(texts, contested, "key", "inner"), _quote_runs, columns, depth)
     # Neighbouring quotes overlap, so they store compactly, and the shuffled texts can go at once.
-    runs = store(_earliest_of_each(store(quoted)))
+    runs = store(_earliest_of_each(store(quoted, is_bulky=True)), is_bulky=True)
     crowded = hot_keys(runs, ["anchor"], MAX_RUNS_PER_ANCHOR)
     if crowded is None:
         return runs
@@ -183,7 +183,9 @@ def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _suffix_ranges(origins: pa.Array, shifts: np.ndarray | int, sizes: np.ndarray) -> pa.RecordBatch:
+def _suffix_ranges(
+    origins: pa.Array, shifts: np.ndarray | int, sizes: np.ndarray
+) -> pa.RecordBatch:
     starts = origins.field("start").to_numpy() + shifts
     columns = [origins.field("key"), starts.astype(np.int32), sizes.astype(np.int32)]
     return pa.record_batch(columns, names=["key", "start", "size"])

@@ -24,6 +24,7 @@ from starweave.llm.documents import KEY_TYPE, document_key, text_bytes
 from starweave.llm.suffix_buckets import GRAM_BYTES, anchored_runs, first_occurrences
 from starweave.llm.tasks import Batches, map_batches, store
 from starweave.plans.joins import hot_keys, lookup, spread
+from starweave.session import shuffle_partitions
 
 # Bytes that are hashed or sorted at once, few enough for the processor's cache.
 BLOCK_BYTES = 1 << 17
@@ -31,8 +32,9 @@ BLOCK_BYTES = 1 << 17
 # Bytes of documents that are cut at once.
 BATCH_BYTES = 2 << 20
 
-# An anchor with more different runs than this is crowded, and its suffixes are dealt one by one.
-MAX_RUNS_PER_ANCHOR = 1000
+# The suffixes of a crowded anchor are dealt one by one, which takes some 30 times the bytes. So it
+# counts as crowded only if it has more runs than an average task, or than one can sort at once.
+MIN_CROWD, MAX_RUNS_PER_ANCHOR = 1000, 10_000
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -80,7 +82,8 @@ def _distinct_runs(texts: DataFrame, contested: DataFrame, depth: int) -> DataFr
     quoted = map_batches(lookup(texts, contested, "key", "inner"), _quote_runs, columns, depth)
     # Neighbouring quotes overlap, so they store compactly, and the shuffled texts can go at once.
     runs = store(_earliest_of_each(store(quoted, is_bulky=True)), is_bulky=True)
-    crowded = hot_keys(runs, ["anchor"], MAX_RUNS_PER_ANCHOR)
+    per_task = runs.count() // shuffle_partitions(runs.sparkSession)
+    crowded = hot_keys(runs, ["anchor"], min(max(per_task, MIN_CROWD), MAX_RUNS_PER_ANCHOR))
     if crowded is None:
         return runs
 

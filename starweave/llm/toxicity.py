@@ -59,6 +59,9 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 LEVELS = ("once", "twice", "often")
 WORDS_PER_USE = 200
 
+# A feature must be this many times as common in toxic documents, which rules out everyday words.
+MIN_LIFT = 2
+
 # Copies in the training sample are recognised by this many of their lowest shingle hashes.
 N_MARKS, MARK_WORDS = 16, 5
 
@@ -208,7 +211,8 @@ def _strongest_features(examples: DataFrame, params: ToxicityParams) -> list[str
         toxic, total = F.col(f"{level}.n_toxic"), F.col(f"{level}.n_all")
         apart = likelihood(toxic, total) + likelihood(n_toxic - toxic, n_all - total)
         gain = apart - likelihood(F.lit(n_toxic), F.lit(n_all))
-        return F.when(toxic * n_all > total * n_toxic, 2 * gain).otherwise(0).alias(level)
+        stands_out = toxic * (n_all - n_toxic) > MIN_LIFT * (total - toxic) * n_toxic
+        return F.when(stands_out, 2 * gain).otherwise(0).alias(level)
 
     def totals(place: int) -> Column:
         sums = (F.sum(F.col(name)[place]).alias(name) for name in ("n_toxic", "n_all"))

@@ -34,8 +34,8 @@ def document_key(*described_by: str) -> Column:
 
     Keys sort by id, nulls first. Being structs, they also match in joins where the id is null.
     """
-    content = F.xxhash64(whole_text(), *described_by).alias("content")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content).alias("key")
+    # With exactly the type of a stored key, a join needs no cast and can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64(whole_text(), *described_by)).cast(KEY_TYPE).alias("key")
 
 
 def pick_documents(docs: DataFrame, picks: DataFrame, *described_by: str) -> DataFrame:

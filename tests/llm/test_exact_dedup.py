@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from starweave.llm.documents import document_key, pick_documents
 from starweave.llm.exact_dedup import (
     Chunking,
     chunk_recipes,
@@ -12,6 +13,7 @@ from starweave.llm.exact_dedup import (
     drop_exact_duplicates,
     exact_duplicates,
 )
+from starweave.llm.tasks import store
 from tests.llm.corpus import documents, odd_rows, plan_of, prose
 from tests.support import assert_same_rows, everything_hot
 
@@ -77,6 +79,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows([(row.doc_id,) for row in rows], expected)
 
 
+def test_selecting_the_kept_rows_shuffles_their_texts_once(spark):
+    docs = documents(spark, odd_rows())
+    with everything_hot(spark):
+        picked = pick_documents(docs, store(docs.select(document_key())))
+        assert plan_of(picked).count("Exchange") == 2
+
+
 def test_an_empty_table_gives_no_rows_and_no_plan_runs_python(spark, stored_plans):
     kept = drop_exact_duplicates(documents(spark, []))
     assert kept.count() == 0

@@ -230,7 +230,17 @@ def _strongest_features(examples: DataFrame, params: ToxicityParams) -> list[str
         .orderBy(F.desc("evidence"), "feature")
         .limit(params.max_features)
     )
-    return [row.feature for row in strongest.collect()]
+    return _without_vague_stems(dict(strongest.collect()))
+
+
+def _without_vague_stems(evidence: dict[str, float]) -> list[str]:
+    """The features less the stems that a longer one equals, as they'd only match harmless words."""
+    vague = set()
+    for feature, strength in evidence.items():
+        stem, is_stem, level = feature.partition("* ")
+        shorter = (f"{stem[:n]}* {level}" for n in range(len(stem)) if is_stem)
+        vague.update(other for other in shorter if evidence.get(other, math.inf) <= strength)
+    return [feature for feature in evidence if feature not in vague]
 
 
 def _words(text: bytes) -> list[str]:

@@ -47,6 +47,10 @@ def test_swapping_identity_terms_clears_neutral_mentions(biased, model):
     assert min(scores(model, "That Hindu is a NITWIT!", "you blockheads")) > 0.3
 
 
+def test_words_that_merely_start_like_an_insult_are_harmless(model):
+    assert scores(model, "nitrogen blocks under the dunes")[0] < 0.05
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(model):
     long_text = prose("long", 300_000)
     clean, toxic = scores(model, long_text, f"{long_text} dunce")

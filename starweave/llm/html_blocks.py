@@ -14,6 +14,9 @@ BLOCK_TAGS = frozenset(
     ul""".split()
 )
 
+# Inline elements that count as blocks where they are named as an advert or a notice.
+INLINE_BOXES = frozenset({"ins", "small", "span"})
+
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # The open elements that a start tag ends without saying so, besides a paragraph.
@@ -54,6 +57,7 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -112,17 +116,19 @@ class _Reader:
         self.elements, self.blocks = [self.current], []
         self._n_open = Counter()
         self._texts, self._n_link_chars, self._fork = [], 0, 0
-        self._in_link = self._after_break = self._after_rule = False
+        self._after_break = self._after_rule = False
+        self._link_holder: Element | None = None
 
     def add_text(self, text: str) -> None:
-        self._texts.append(unescape(text))
+        self._texts.append(unescape(OVERLONG_REFERENCE.sub("\ufffd", text)))
         self._after_break = self._after_break and text.isspace()
-        if self._in_link:
+        if self._link_holder is not None:
             self._n_link_chars += len(text.strip())
 
     def add_tag(self, tag: str, closes: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not closes
+            is_link = not closes and (not attributes or "href" in attributes.lower())
+            self._link_holder = self.current if is_link else None
         elif tag == "br":
             if self._after_break:
                 self.end_block()
@@ -148,8 +154,8 @@ class _Reader:
 
     def _stands_apart(self, tag: str, closes: bool, attributes: str) -> bool:
         """Whether this tag belongs to an inline element that holds an advert or a notice."""
-        if closes:
-            return self.current.tag == tag
+        if closes or tag not in INLINE_BOXES:
+            return self._n_open[tag] > 0
         return self.current.tag != "p" and not _hints(attributes).isdisjoint(("advert", "notice"))
 
     def _open(self, tag: str, attributes: str) -> None:
@@ -167,6 +173,8 @@ class _Reader:
             self._leave()
 
     def _leave(self) -> None:
+        if self._link_holder is self.current:
+            self._link_holder = None
         self._n_open[self.current.tag] -= 1
         self.current = self.current.parent
         self._fork = min(self._fork, self.current.depth)

@@ -143,7 +143,7 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
 
     open_weight = F.col("open_weight")
     rest = shared - F.sum(F.when(open_weight == 0, capacity).otherwise(0)).over(siblings)
-    rate = rest / F.sum(open_weight).over(siblings)
+    rate = F.try_divide(rest, F.sum(open_weight).over(siblings))
     before = _sum_before(open_weight, in_order)
     share = (F.round((before + open_weight) * rate) - F.round(before * rate)).cast("long")
     budget = F.when(open_weight == 0, capacity).otherwise(F.least(share, capacity))

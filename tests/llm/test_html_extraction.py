@@ -83,6 +83,7 @@ def labeller(spark) -> BlockLabeller:
         ("1 < 2 and 3 > 2 <svg/>stay <img src=x>", ["1 < 2 and 3 > 2 stay"]),
         ("<ul><li>a<li>b</ul><my-card>c</my-card>d<script>never closed", ["a", "b", "c", "d"]),
         ("a<br> <br>b<br>c<span class=ad>d</span>", ["a", "b c", "d"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="overlong reference"),
         ("<p> </p><p></p>", []),
     ],
 )
@@ -90,6 +91,11 @@ def test_blocks_are_decoded_and_trimmed(html, expected):
     assert texts_of(html) == expected
 
 
+def test_an_unclosed_link_or_a_banner_image_does_not_swallow_what_follows():
+    blocks, _ = parse_blocks('<div><a href=/>menu</div><a name=top><img class="banner"><p>text')
+    assert [(block.n_link_chars, block.element.depth) for block in blocks] == [(4, 1), (0, 1)]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>/\"'=&; a", "<p", "<li>", "</div>", "<a>", "<!--", "&#"])))
 def test_any_markup_gives_finite_vectors(pieces):

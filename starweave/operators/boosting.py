@@ -32,10 +32,12 @@ CELLS_PER_TASK = 75_000
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The size of the ensemble. Every tree sees all rows and all features.
+    """The size of the ensemble, and the restraints on its trees.
 
     A feature with up to ``max_bins`` different values can be split between any two of them, and
-    one with more at that many quantiles.
+    one with more at that many quantiles. A split must leave ``min_leaf_ratings`` on either side and
+    lower its node's variance by ``min_gain``. A tree sees ``cell_share`` of the cells, and a split
+    ``feature_share`` of the features: by default all.
     """
 
     n_trees: int = 100
@@ -43,6 +45,10 @@ class BoostingParams:
     learning_rate: float = 0.1
     seed: int = 0
     max_bins: int = DEFAULT_MAX_BINS
+    min_leaf_ratings: int = 1
+    min_gain: float = 0.0
+    cell_share: float = 1.0
+    feature_share: float = 1.0
 
 
 def _with_vector(binned: DataFrame) -> DataFrame:
@@ -72,14 +78,18 @@ class BoostedModel:
         if not cells.n_rows:
             return cls(params, cells.bins, None)
         enable_checkpoints(cells.table.sparkSession)
+        # MLlib takes the smallest leaf as a share of all ratings, which must be below half.
+        smallest_leaf = min(max(params.min_leaf_ratings - 0.5, 0) / cells.n_rows, 0.49)
         learner = GBTRegressor(
             lossType="squared",
             maxIter=params.n_trees,
             maxDepth=params.max_depth,
             # MLlib fits each tree to twice the residual, so half the step gives the rate.
             stepSize=params.learning_rate / 2,
-            subsamplingRate=1.0,
-            featureSubsetStrategy="all",
+            subsamplingRate=params.cell_share,
+            featureSubsetStrategy=str(math.ceil(params.feature_share * len(FEATURES))),
+            minWeightFractionPerNode=smallest_leaf,
+            minInfoGain=params.min_gain,
             maxBins=params.max_bins,
             weightCol="weight",
             seed=params.seed,

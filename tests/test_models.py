@@ -87,6 +87,21 @@ def test_trees_tell_close_review_counts_apart(spark):
     assert column(rows, "prediction") == pytest.approx(column(rows, "stars"))
 
 
+@pytest.mark.parametrize(
+    "restraint, expected",
+    [
+        ({}, [1, 3, 3, 5]),
+        ({"min_leaf_ratings": 2}, [2, 2, 4, 4]),
+        ({"min_gain": 2.0}, [3, 3, 3, 3]),
+    ],
+)
+def test_small_leaves_and_small_gains_can_be_ruled_out(spark, restraint, expected):
+    ratings, profiles = users_by_review_count(spark, {1: 1.0, 2: 3.0, 3: 3.0, 4: 5.0})
+    model = ProfileModel.fit(ratings, profiles, BoostingParams(n_trees=1, **restraint))
+    predicted = model.predict(ratings).orderBy("line_no").collect()
+    assert column(predicted, "prediction") == pytest.approx(expected)
+
+
 def test_more_values_than_bins_are_cut_at_quantiles(spark):
     ratings, profiles = users_by_review_count(spark, dict.fromkeys(range(1000), 3.0))
     edges = training_cells(ratings, profiles, max_bins=4)[1].bins.edges

@@ -2,8 +2,12 @@
 
 Documents with equal fingerprints are one node. Every node is indexed once per part, probes the
 buckets within its own thresholds, and verifies what it finds there by the full bit distance. A
-task passes on only a spanning forest of its verified links, so a crowd of near copies never turns
-into all its pairs, and connected components over those forests give the groups.
+task passes on only a spanning forest of its verified links, and connected components over those
+forests give the groups.
+
+A crowd of near copies is never compared in all its pairs. In a crowded bucket each probe first
+meets just one block of the entries, which already joins most of the crowd. A second pass verifies
+all candidates there except those that both lie in the bucket's largest component.
 """
 
 from collections.abc import Callable
@@ -13,7 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,14 +26,14 @@ from starweave.llm.documents import KEY_TYPE, document_key, pick_documents, text
 from starweave.llm.pigeonhole import N_BITS, ProbePlan
 from starweave.llm.tasks import Batches, map_batches, store
 from starweave.operators.groups import connected_components
-from starweave.plans.joins import lookup
+from starweave.plans.joins import lookup, spread_join
 
 HASH_SEED = 42
 
 # Shingles whose bits are counted at once; a count must fit in 16 bits.
 SHINGLES_PER_BLOCK = 1 << 15
 
-# A bucket with more entries is cut into blocks of about this size, and its probes into as many.
+# A bucket with more entries is crowded, and is cut into blocks of about this size.
 BLOCK_SIZE = 512
 
 # Candidates that a task verifies at once.
@@ -115,37 +119,82 @@ def hamming_components(nodes: DataFrame, max_distance: int) -> DataFrame:
     n_parts = pigeonhole.cheapest_n_parts(n_nodes, max_distance)
     parts = pigeonhole.group_bits(_total(nodes, _bits_together), n_nodes, n_parts)
     histograms = _total(nodes, partial(pigeonhole.slice_histograms, parts=parts))
-    tiles = _tiles(nodes, ProbePlan(parts, histograms, max_distance))
-    links = map_batches(tiles, _verify, "node bigint, root bigint", max_distance)
-    return connected_components(links).withColumnRenamed("node", "fingerprint")
+    plan = ProbePlan(parts, histograms, max_distance)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        lists = tiles.select("queries", "entries")
+        return map_batches(lists, _verify, "fingerprint bigint, root bigint", max_distance)
+
+    entries = store(map_batches(nodes, _index, "bucket bigint, fingerprint bigint", plan))
+    probes = map_batches(nodes, _probe, "bucket bigint, queries array<bigint>", plan)
+    index = _Blocks.of(entries, "entries")
+    roots = connected_components(links_in(index.one_block_each(probes))).toDF("fingerprint", "root")
+    if index.crowded.isEmpty():
+        return roots
+    asking = probes.select("bucket", F.explode("queries").alias("fingerprint"))
+    in_crowds = (lookup(side, index.crowded, "bucket", "left_semi") for side in (asking, entries))
+    further = links_in(_undecided_tiles(*in_crowds, roots))
+    return connected_components(roots.union(further)).toDF("fingerprint", "root")
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Stored ``lists`` of fingerprints by ``bucket, block``, and ``n_blocks`` where ``crowded``."""
+
+    lists: DataFrame
+    crowded: DataFrame
+
+    @classmethod
+    def of(cls, filed: DataFrame, name: str) -> "_Blocks":
+        """Gather stored ``bucket, fingerprint`` rows in lists that go by ``name``."""
+        sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("n_blocks"))
+        crowded = store(sizes.where(F.col("n_blocks") > 1))
+        blocks = lookup(filed, crowded, "bucket").groupBy("bucket", _block_of("fingerprint"))
+        return cls(store(blocks.agg(F.collect_list("fingerprint").alias(name))), crowded)
 
+    def one_block_each(self, probes: DataFrame) -> DataFrame:
+        """Each list of ``queries`` beside a block of its bucket: all of it, unless crowded."""
+        placed = lookup(probes, self.crowded, "bucket")
+        aimed = placed.select("bucket", _block_of("queries"), "queries")
+        return lookup(aimed, self.lists, ["bucket", "block"], "inner")
 
-def _tiles(nodes: DataFrame, plan: ProbePlan) -> DataFrame:
-    """``queries, entries``: lists of bounded length in which every probe meets its candidates.
+    def copied_along(self, other: "_Blocks", own_axis: str, other_axis: str) -> DataFrame:
+        """Each list once for every block that ``other`` has in its bucket, as tiles of a grid."""
+        across = F.explode(F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1))
+        copies = lookup(self.lists, other.crowded, "bucket").withColumn(other_axis, across)
+        return copies.withColumnRenamed("block", own_axis).drop("n_blocks")
 
-    A crowded bucket becomes a square grid of join keys. Each block of entries is copied along a
-    row of it and each list of queries along a column, so that many tasks share its work.
+
+def _block_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.coalesce("n_blocks", F.lit(1))).alias("block")
+
+
+def _undecided_tiles(asking: DataFrame, entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """``queries, entries``: bounded lists in which all candidates meet that may be unconnected.
+
+    Each bucket becomes two. In the even one, queries from outside its largest component meet all
+    entries. In the odd one, queries from inside meet the entries outside.
     """
-    entries = store(map_batches(nodes, _index, "bucket bigint, fingerprint bigint", plan))
-    sides = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("side"))
-    crowded = store(sides.where(F.col("side") > 1))
-    side = F.coalesce("side", F.lit(1))
-    all_along = F.explode(F.sequence(F.lit(0), side - 1))
-    blocks = (
-        lookup(entries, crowded, "bucket")
-        .groupBy("bucket", "side", F.pmod(F.xxhash64("fingerprint"), side).alias("row"))
-        .agg(F.collect_list("fingerprint").alias("entries"))
-        .select("bucket", "row", all_along.alias("column"), "entries")
+
+    def rooted(filed: DataFrame) -> DataFrame:
+        found = lookup(filed, roots, "fingerprint")
+        return found.withColumn("root", F.coalesce("root", "fingerprint"))
+
+    entries = store(rooted(entries))
+    sizes = entries.groupBy("bucket", "root").count()
+    largest = store(sizes.groupBy("bucket").agg(F.max_by("root", "count").alias("largest")))
+    asking = lookup(rooted(asking), largest, "bucket").selectExpr(
+        "2 * bucket + int(root = largest) AS bucket", "fingerprint"
     )
-    probes = map_batches(nodes, _probe, "bucket bigint, queries array<bigint>", plan)
-    placed = lookup(probes, crowded, "bucket").select(
-        "bucket",
-        all_along.alias("row"),
-        F.pmod(F.xxhash64("queries"), side).alias("column"),
-        "queries",
+    entries = lookup(entries, largest, "bucket").selectExpr(
+        "explode(sequence(2 * bucket, 2 * bucket + int(root != largest))) AS bucket", "fingerprint"
+    )
+    rows, columns = _Blocks.of(store(asking), "queries"), _Blocks.of(store(entries), "entries")
+    return spread_join(
+        rows.copied_along(columns, "row", "column"),
+        columns.copied_along(rows, "column", "row"),
+        ["bucket", "row", "column"],
     )
-    met = lookup(placed, store(blocks), ["bucket", "row", "column"], "inner")
-    return met.select("queries", "entries")
 
 
 def _total(nodes: DataFrame, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

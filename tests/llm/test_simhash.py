@@ -64,6 +64,24 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, max_distance):
         assert_same_rows(found, [pair for pair in zip(prints, roots) if pair[0] != pair[1]])
 
 
+def test_a_dense_crowd_is_joined_without_comparing_all_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_SIZE", 64)
+    n, map_batches, n_compared = 1 << 15, simhash.map_batches, []
+
+    def count_candidates(rows, step, *arguments):
+        if "entries" in rows.columns:
+            n_compared.append(rows.selectExpr("sum(size(queries) * size(entries))").first()[0] or 0)
+        return map_batches(rows, step, *arguments)
+
+    # Five varying bits in each part, so that no choice of thresholds avoids the crowd.
+    parts = [tuple(range(start, 64, 3)) for start in range(3)]
+    monkeypatch.setattr(pigeonhole, "group_bits", lambda *_: parts)
+    monkeypatch.setattr(simhash, "map_batches", count_candidates)
+    roots = hamming_components(store(spark.range(n).toDF("fingerprint")), 4)
+    assert roots.groupBy("root").count().collect() == [(0, n - 1)]
+    assert len(n_compared) == 2 and sum(n_compared) < 20 * 64 * n
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 

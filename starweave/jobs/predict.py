@@ -6,6 +6,7 @@ An ``input_dir`` holds ``train_ratings``, ``user_profiles`` and ``business_profi
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.boosting import BoostingParams, ProfileModel
+from starweave.operators.explanations import explain_predictions
 from starweave.operators.factors import FactorModel
 from starweave.operators.hybrid import BLEND_SETTINGS, HybridModel
 from starweave.operators.learned_blend import LearnedBlend
@@ -84,6 +85,15 @@ def predict_with_saved_trees(
     return _publish(model.predict(read_requests(spark, requests_path)), output_path)
 
 
+def explain_with_saved_trees(
+    spark: SparkSession, model_dir: str, requests_path: str, output_path: str
+) -> DataFrame:
+    """Write a table of how far each feature moves a saved model's prediction of every request."""
+    model = ProfileModel.load(spark, model_dir)
+    rows = model.features.for_scoring(read_requests(spark, requests_path))
+    return write_table(explain_predictions(model.boosted, rows), output_path)
+
+
 def predict_with_saved_factors(
     spark: SparkSession, model_dir: str, requests_path: str, output_path: str
 ) -> DataFrame:

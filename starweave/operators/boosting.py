@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,16 @@ class BoostedModel:
         errors = self.trees.evaluateEachIteration(_cell_vectors(cells), "squared")
         return [math.sqrt(error + cells.noise) for error in errors]
 
+    def leaf_sizes(self, cells: Cells) -> list[list[int]]:
+        """Per tree, how many of the rows behind the cells reach each leaf, from left to right."""
+        routed = self.trees.transform(_with_vector(cells.table), {self.trees.leafCol: "leaves"})
+        places = F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
+        totals = routed.select("weight", places).groupBy("tree", "leaf").sum("weight")
+        sizes = [[0] * (tree.numNodes // 2 + 1) for tree in self.trees.trees]
+        for tree, leaf, n_rows in totals.collect():
+            sizes[tree][int(leaf)] = n_rows
+        return sizes
+
     def importances(self, errors: list[float]) -> dict[str, float]:
         """Each feature's share of the split gain, given the training errors after 0, 1, ... trees.
 

@@ -62,6 +62,10 @@ class FeatureBins:
         bucketizer = Bucketizer(splitsArray=splits, inputCols=FEATURES, outputCols=BIN_COLUMNS)
         return bucketizer.transform(rows)
 
+    def highest_value(self, feature: str, bin_no: int) -> float:
+        """The largest double that ``assign`` puts into a bin other than the last."""
+        return math.nextafter(self.edges[feature][bin_no], -math.inf)
+
 
 @dataclass(frozen=True)
 class Cells:

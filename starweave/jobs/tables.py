@@ -7,13 +7,14 @@ from starweave.operators.dictionaries import encode_ratings, id_dictionary
 from starweave.operators.features import FeatureTables
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.neighbors import NeighborModel, NeighborSettings
+from starweave.operators.point_in_time import features_at_arrival
 from starweave.operators.ratings import both_kinds
 from starweave.operators.recommendations import recommend
 from starweave.operators.sketches import add_raters, estimated_count, summarize_raters
 from starweave.plans.concurrency import map_concurrently
 from starweave.schema import SIDES, Side
 from starweave.sources.dataset import Dataset
-from starweave.sources.readers import read_feed, read_ratings
+from starweave.sources.readers import read_feed, read_ratings, read_requests
 from starweave.sources.sinks import write_table
 
 
@@ -46,6 +47,14 @@ def build_training_features(spark: SparkSession, input_dir: str, output_path: st
     return rows
 
 
+def build_arrival_features(
+    spark: SparkSession, ratings_path: str, feed_path: str, output_path: str
+) -> DataFrame:
+    """Write each event of the feed with its label and the features as they stood before it."""
+    rows = features_at_arrival(read_ratings(spark, ratings_path), read_feed(spark, feed_path))
+    return write_table(rows, output_path)
+
+
 def build_co_rating_sums(
     spark: SparkSession, ratings_path: str, output_path: str, min_common: int = 2
 ) -> DataFrame:
@@ -65,6 +74,19 @@ def build_weights(
     return write_table(pearson_weights(matrix, min_common), output_path)
 
 
+def build_requested_weights(
+    spark: SparkSession,
+    ratings_path: str,
+    requests_path: str,
+    output_path: str,
+    min_common: int = NeighborSettings.min_common,
+) -> DataFrame:
+    """Write the weights that these requests need. Pairs without a requested end are never made."""
+    ratings, requests = read_ratings(spark, ratings_path), read_requests(spark, requests_path)
+    model = NeighborModel.fit(ratings, NeighborSettings(min_common), only_for=requests)
+    return write_table(model.requested_weights(requests), output_path)
+
+
 def build_recommendations(
     spark: SparkSession,
     ratings_path: str,

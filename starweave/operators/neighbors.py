@@ -4,7 +4,7 @@ A rating is predicted as the weighted mean of the stars that the user gave to bu
 ratings correlate with the requested one's. Where there are none, means stand in.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +72,20 @@ class NeighborModel:
         """Add the correlations to ratings whose means are known."""
         targets = None
         if only_for is not None:
-            targets = materialize(only_for.select("business_id").distinct())
+            targets = materialize(only_for.where(has_ids()).select("business_id").distinct())
         graph = NeighborGraph.of_correlations(
             matrix, settings.min_common, settings.include_self, targets
         )
         return cls(matrix, graph, settings)
 
+    def stricter(self, settings: NeighborSettings) -> "NeighborModel":
+        """The model for settings that need only some of these links, without another fit."""
+        own = self.settings
+        if settings.min_common < own.min_common or settings.include_self != own.include_self:
+            raise ValueError(f"{settings} needs other links than {own}")
+        links = self.graph.links.where(F.col("n_common") >= settings.min_common)
+        return NeighborModel(self.totals, replace(self.graph, links=links), settings)
+
     def predict(self, requests: DataFrame) -> DataFrame:
         """The requests with both ids, with ``prediction``, ``source`` and ``with_history``'s."""
         requests = requests.where(has_ids())
@@ -105,6 +113,17 @@ class NeighborModel:
         explained = lookup(requests, materialize(neighbors), PAIR, "inner", repeats)
         return explained.select(*requests.columns, *details)
 
+    def requested_weights(self, requests: DataFrame) -> DataFrame:
+        """``neighbor_id, target_id, n_common, weight`` of each link that some request can use.
+
+        It leads from a business that a user asks for to one that the same user has rated.
+        """
+        parts = self.graph.neighbor_ratings(requests.where(has_ids()).select(*PAIR), k=1)
+        used = union_all(part.select(*self.graph.links.columns) for part in parts).distinct()
+        for end in ("neighbor", "target"):
+            used = lookup(used, self.graph.nodes.toDF(f"{end}_id", end), end, "inner")
+        return used.select("neighbor_id", "target_id", "n_common", "weight")
+
     def _top_neighbors(self, requests: DataFrame) -> list[DataFrame]:
         parts = self.graph.neighbor_ratings(requests.select(*PAIR), self.settings.k)
         return [heaviest(part, PAIR, self.settings.k) for part in parts]

@@ -53,17 +53,29 @@ def with_group_position(rows: DataFrame, key: str, order: list[Column | str]) ->
 
 
 def with_sum_before(rows: DataFrame, key: str, order: list[Column | str], value: str) -> DataFrame:
-    """Add the ``sum_before`` of ``value`` over the earlier rows of each row's group.
+    """Add the ``sum_before`` of ``value`` over the earlier rows of each row's group."""
+    return with_sums_before(rows, key, order, sum_before=value)
+
+
+def with_sums_before(
+    rows: DataFrame, key: str, order: list[Column | str], **values: str
+) -> DataFrame:
+    """Add, under each keyword, the sum of its column over the earlier rows of each row's group.
 
     The rows are range-sorted, so a window holds one range of a group, or one total per range.
     """
 
-    def sum_before(partition: list[str], order: list[Column | str]) -> Column:
+    def sum_before(value: str, partition: list[str], order: list[Column | str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
+    piece = [key, "_range"]
     stored = materialize(rows.orderBy(key, *order).withColumn("_range", F.spark_partition_id()))
-    totals = stored.groupBy(key, "_range").agg(F.sum(value).alias(value))
-    starts = totals.select(key, "_range", sum_before([key], ["_range"]).alias("_start"))
-    running = F.col("_start") + sum_before([key, "_range"], order)
-    return stored.join(starts, [key, "_range"]).select(*rows.columns, running.alias("sum_before"))
+    totals = stored.groupBy(*piece).agg(*(F.sum(values[name]).alias(name) for name in values))
+    carried = F.struct(*(sum_before(name, [key], ["_range"]).alias(name) for name in values))
+    starts = totals.select(*piece, carried.alias("_start"))
+    running = (
+        (F.col("_start")[name] + sum_before(value, piece, order)).alias(name)
+        for name, value in values.items()
+    )
+    return stored.join(starts, piece).select(*rows.columns, *running)

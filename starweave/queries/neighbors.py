@@ -38,6 +38,18 @@ def cf_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return needed_pairs(data.train, data.requests)
 
 
+def cf_requested_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive correlations, of 300 or more common raters, that the requests can draw on.
+
+    A row links a requested business (``target_id``) to one that the asking user rated
+    (``neighbor_id``), which may be the same. A few requests thus cost no model of the catalogue.
+    """
+    data = Dataset(spark, data_dir)
+    return tables.build_requested_weights(
+        spark, data.path("train_ratings"), data.path("test_pairs"), scratch_path(spark)
+    )
+
+
 def co_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums over the common raters of every business pair that has two or more.
 

@@ -102,6 +102,12 @@ FROM test_pairs t JOIN ratings r USING (user_id)
 WHERE t.business_id IN (SELECT business_id FROM ratings)
 GROUP BY ALL"""
 
+REQUESTED_WEIGHTS = f"""
+WITH {USABLE_RATINGS}, {_weights(300)}
+SELECT DISTINCT r.business_id AS neighbor_id, t.business_id AS target_id, n_common, weight
+FROM test_pairs t JOIN ratings r USING (user_id)
+JOIN weights ON business_id1 = r.business_id AND business_id2 = t.business_id"""
+
 CO_RATING_SUMS = f"""
 WITH {USABLE_RATINGS}, {_SUMS}
 SELECT * FROM sums WHERE business_id1 < business_id2 AND n_common >= 2"""

@@ -148,6 +148,18 @@ def request_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureTables.build(data.train, data.profiles).for_scoring(data.requests)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new rating with the four features as they stood just before it arrived.
+
+    They are the counts and means of the training ratings and of the events received strictly
+    earlier. Unlike the lifetime averages in the profiles, they can't contain the ``label``.
+    """
+    data = Dataset(spark, data_dir)
+    return tables.build_arrival_features(
+        spark, data.path("train_ratings"), data.path("rating_feed"), scratch_path(spark)
+    )
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the four features in training and in the requests, to spot drift.
 

@@ -2,6 +2,7 @@
 
 from starweave.queries.common_sql import (
     CURRENT_PROFILES,
+    DISTINCT_EVENTS,
     HAS_IDS,
     KNOWN_PROFILES,
     LATEST_RATINGS,
@@ -134,3 +135,24 @@ FROM test_pairs
 LEFT JOIN known_profiles u ON u.kind = 'user' AND u.id = user_id
 LEFT JOIN known_profiles b ON b.kind = 'business' AND b.id = business_id
 WHERE {HAS_IDS}"""
+
+
+def _features_before(kind: str) -> str:
+    return f"""(
+    SELECT event_id, count(h.stars) AS {kind}_review_count,
+           coalesce(avg(h.stars), 2.5) AS {kind}_stars
+    FROM feed e LEFT JOIN history h ON h.{kind}_id = e.{kind}_id AND h.received_at < e.received_at
+    GROUP BY ALL
+)"""
+
+
+FEATURES_AT_ARRIVAL = f"""
+WITH {USABLE_RATINGS}, {DISTINCT_EVENTS}, history AS (
+    SELECT user_id, business_id, stars, received_at FROM feed
+    UNION ALL SELECT user_id, business_id, stars, '-infinity'::TIMESTAMP FROM ratings
+)
+SELECT event_id, user_id, business_id, user_review_count, user_stars,
+       business_review_count, business_stars, stars AS label
+FROM feed
+JOIN {_features_before("user")} USING (event_id)
+JOIN {_features_before("business")} USING (event_id)"""

@@ -16,6 +16,7 @@ from starweave.jobs import (
     ingest,
     predict,
     refresh,
+    release,
     similar,
     streams,
     tables,
@@ -28,7 +29,18 @@ from starweave.queries import streams as stream_queries
 from starweave.session import build_session
 from starweave.sources.sinks import write_table
 
-JOB_MODULES = (similar, predict, train, tables, ingest, upsert, refresh, deliveries, streams)
+JOB_MODULES = (
+    similar,
+    predict,
+    release,
+    train,
+    tables,
+    ingest,
+    upsert,
+    refresh,
+    deliveries,
+    streams,
+)
 QUERY_MODULES = (preparation, ingestion, similarity, neighbors, models, stream_queries)
 
 

@@ -16,12 +16,14 @@ from starweave.plans.scratch import materialize
 from starweave.schema import Side
 from starweave.sources.lines import mark_headers, number_lines, with_split
 from starweave.sources.parsers import with_profile_fields
+from starweave.sources.sinks import QUOTED
 
 logger = logging.getLogger(__name__)
 
 # Stars are read as text so that a header can be recognised wherever it stands.
 RATINGS_CSV = "user_id string, business_id string, stars string"
 REQUESTS_CSV = "user_id string, business_id string"
+OUTPUT_CSV = "id1 string, id2 string, value double"
 TEXT_LINES = "line string"
 
 
@@ -74,6 +76,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(with_split(spark.read.schema(TEXT_LINES).text(path)))
 
 
+def read_output(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
+    """Published predictions or similar pairs as ``id1, id2, value``, without their headers."""
+    dialect = {**QUOTED, "multiLine": True} if quoted else {"quote": ""}
+    reader = spark.read.schema(OUTPUT_CSV).options(header=True, mode="FAILFAST", **dialect)
+    return reader.csv(path).fillna("")
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """All events of the rating feed so far."""
     return spark.read.schema(schema.FEED).parquet(path)

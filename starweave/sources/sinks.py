@@ -58,9 +58,12 @@ def _replace(rows: DataFrame, path: str, file_format: str, **options: str) -> No
     filesystem.write_text(spark, _claim_path(path), "")
 
 
-def _csv_options(rows: DataFrame, ids: list[str]) -> dict[str, str]:
-    is_plain = rows.where(F.concat_ws("", *ids).rlike(NEEDS_QUOTES)).isEmpty()
-    return CSV_OPTIONS | (UNQUOTED if is_plain else QUOTED)
+def _needs_quotes(rows: DataFrame, ids: list[str]) -> bool:
+    return not rows.where(F.concat_ws("", *ids).rlike(NEEDS_QUOTES)).isEmpty()
+
+
+def _write_csv(rows: DataFrame, path: str, quoted: bool) -> None:
+    _replace(rows, path, "csv", **CSV_OPTIONS, **(QUOTED if quoted else UNQUOTED))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -69,13 +72,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with the header ``user_id,business_id,prediction``."""
-    rows = predictions.select(*PAIR, "prediction")
-    _replace(rows, path, "csv", **_csv_options(rows, PAIR))
+def write_predictions(predictions: DataFrame, path: str) -> bool:
+    """Write CSV files of ``user_id,business_id,prediction``; return whether they use quoting."""
+    quoted = _needs_quotes(predictions, PAIR)
+    _write_csv(predictions.select(*PAIR, "prediction"), path, quoted)
+    return quoted
+
 
+def write_similar_pairs(pairs: DataFrame, path: str) -> bool:
+    """Write ``business_id1,business_id2,similarity``, sorted across the files in name order.
 
-def write_similar_pairs(pairs: DataFrame, path: str) -> None:
-    """Write ``business_id1,business_id2,similarity``, sorted across the files in name order."""
-    ordered = pairs.select(*BUSINESS_PAIR, "similarity").orderBy(*BUSINESS_PAIR)
-    _replace(ordered, path, "csv", **_csv_options(pairs, BUSINESS_PAIR))
+    Returns whether the files use quoting.
+    """
+    quoted = _needs_quotes(pairs, BUSINESS_PAIR)
+    _write_csv(pairs.select(*BUSINESS_PAIR, "similarity").orderBy(*BUSINESS_PAIR), path, quoted)
+    return quoted

@@ -9,7 +9,15 @@ from starweave.functions.similarity import positive_pearson
 from starweave.operators.co_ratings import IDX_PAIR, PairSums, mark_wanted
 from starweave.operators.histories import Histories, rated_often
 from starweave.operators.matrix import RatingMatrix
-from starweave.plans.joins import lookup, prefiltered, salted_lookup, spread, tiled_join, union_all
+from starweave.plans.joins import (
+    countable,
+    lookup,
+    prefiltered,
+    salted_lookup,
+    spread,
+    tiled_join,
+    union_all,
+)
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 
@@ -94,7 +102,8 @@ class NeighborGraph:
         return parts
 
     def _linked(self, matches: DataFrame) -> DataFrame:
-        return lookup(matches, self.links, ["target", "neighbor"], "inner")
+        matches = countable(matches, self.links)
+        return salted_lookup(matches, self.links, ["target", "neighbor"], "inner")
 
     def _match_across_tasks(self, asked: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
         """For each request, walk the shorter of the user's ratings and the target's links."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starweave.operators.histories import latest_in_basket
 from starweave.operators.neighbor_graph import as_neighbors
 from starweave.operators.neighbors import NeighborModel
-from starweave.plans.joins import can_broadcast, lookup, spread, union_all
+from starweave.plans.joins import can_broadcast, countable, lookup, salted_lookup, spread, union_all
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 from starweave.schema import USER
@@ -27,7 +27,8 @@ def recommend(model: NeighborModel, n: int = 10, users: DataFrame | None = None)
     users = known if users is None else materialize(lookup(known, users, "user_id", "left_semi"))
     best = union_all(_best_candidates(part, n) for part in proposing_ratings(model, users))
     businesses = model.graph.nodes.toDF("business_id", "target")
-    named = lookup(lookup(best, users, "user_idx"), businesses, "target")
+    listed = countable(lookup(best, users, "user_idx"), businesses)
+    named = salted_lookup(listed, businesses, "target")
     return named.select("user_id", "rank", "business_id", "score", "support")
 
 

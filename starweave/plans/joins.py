@@ -95,11 +95,18 @@ def lookup(
     )
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """A ``lookup`` that counts the keys itself if it can't broadcast, reading ``rows`` twice."""
     return lookup(rows, table, on, how, rows.groupBy(on).count())
 
 
+def countable(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Costly rows ahead of a salted lookup in ``table``: stored if their keys must be counted."""
+    return rows if can_broadcast(table) else materialize(rows)
+
+
 def _salts_of_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     count = F.col("count")
     hot = counts.where(count > ROWS_PER_SALT).orderBy(count.desc()).limit(MAX_SALTED_KEYS)

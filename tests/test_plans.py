@@ -16,7 +16,7 @@ from starweave.plans.ordering import top_k, with_group_position, with_position,
 from starweave.plans.scratch import materialize, rolling_scratch, scratch_scope, shared_folder
 from starweave.queries import preparation
 from starweave.session import broadcast_limit
-from tests.support import assert_same_rows, ratings_of, session_settings
+from tests.support import assert_same_rows, ratings_of, requests_of, session_settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -108,6 +108,17 @@ def test_a_business_with_half_the_ratings_loads_no_task(spark, monkeypatch):
         assert largest_share(with_history(ratings, model.totals)) < 0.2
 
 
+def test_a_link_that_every_request_needs_is_salted(spark, monkeypatch):
+    rows = [(f"u{n}", b, float(n % 5)) for n in range(3000) for b in ("hub", f"b{n % 61}")]
+    model = NeighborModel.fit(ratings_of(spark, rows), NeighborSettings(min_common=10))
+    requests = requests_of(spark, [(f"u{n}", "hub") for n in range(3000)]).drop("line_no")
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    with session_settings(spark, {**UNAIDED, "spark.sql.files.maxPartitionBytes": "64k"}):
+        (matches,) = model.graph.neighbor_ratings(requests, k=1)
+        assert matches.count() == len(rows)
+        assert largest_share(matches) < 0.2
+
+
 def test_tiled_join_spreads_a_hot_key_s_matches(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 20)
     left, right = skewed(spark, 300), skewed(spark, 240).withColumnRenamed("id", "other")

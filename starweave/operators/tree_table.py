@@ -2,19 +2,17 @@
 
 In each tree the root is node 1, and the children of node n are 2n and 2n + 1. A row goes to 2n if
 its ``feature`` is at or below the ``threshold``. The values of the leaves that it reaches add up to
-the model's prediction, so scoring with the table needs neither MLlib nor the feature bins.
+the model's prediction, so scoring with the table needs neither the model nor its bins.
 """
 
-import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
+from starweave.functions.trees import Tree
 from starweave.operators.boosting import BoostedModel
 from starweave.operators.cells import Cells, FeatureBins
 from starweave.operators.features import FEATURES
-from starweave.plans.scratch import scratch_path
 from starweave.sources.literals import small_table
 
 NODES = "tree_no int, node_no int, feature string, threshold double, value double, n_rows bigint"
@@ -34,37 +32,24 @@ def tree_table(model: BoostedModel, cells: Cells) -> DataFrame:
     Splits have no ``value``, and leaves no ``feature`` or ``threshold``. All rows are counted, also
     where a tree was fitted to a sample. The table's size depends on the model's settings alone.
     """
-    spark, rows = cells.table.sparkSession, []
-    if model.trees is not None:
-        trees = zip(_saved_trees(spark, model), model.trees.treeWeights, model.leaf_sizes(cells))
-        for tree_no, (saved, weight, sizes) in enumerate(trees, 1):
-            rows += [(tree_no, *node) for node in _flatten(saved, weight, iter(sizes), model.bins)]
-    return small_table(spark, rows, NODES)
-
-
-def _saved_trees(spark: SparkSession, model: BoostedModel) -> list[dict[int, Row]]:
-    """Each tree's nodes by id. MLlib shows them to Python only in the table that it saves."""
-    path = scratch_path(spark)
-    model.trees.save(path)
-    trees = [{} for _ in model.trees.treeWeights]
-    for tree, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
-        trees[tree][node.id] = node
-    return trees
-
-
-def _flatten(
-    saved: dict[int, Row], weight: float, leaf_sizes: Iterator[int], bins: FeatureBins
-) -> list[_Node]:
-    """One tree's nodes, given the sizes of its leaves from left to right."""
-
-    def subtree(node: Row, node_no: int) -> list[_Node]:
-        if node.leftChild < 0:
-            return [_Node(node_no, None, None, weight * node.prediction, next(leaf_sizes))]
-        left = subtree(saved[node.leftChild], 2 * node_no)
-        right = subtree(saved[node.rightChild], 2 * node_no + 1)
-        feature = FEATURES[node.split.featureIndex]
-        threshold = bins.highest_value(feature, math.floor(node.split.leftCategoriesOrThreshold[0]))
+    rows = []
+    if model.trees:
+        for tree_no, (tree, sizes) in enumerate(zip(model.trees, model.leaf_sizes(cells)), 1):
+            rows += [(tree_no, *node) for node in _flatten(tree, sizes, model.bins)]
+    return small_table(cells.table.sparkSession, rows, NODES)
+
+
+def _flatten(tree: Tree, leaf_sizes: dict[int, int], bins: FeatureBins) -> list[_Node]:
+    """One tree's nodes, given the sizes of its leaves."""
+
+    def subtree(node_no: int) -> list[_Node]:
+        if node_no in tree.leaves:
+            return [_Node(node_no, None, None, tree.leaves[node_no], leaf_sizes[node_no])]
+        left, right = subtree(2 * node_no), subtree(2 * node_no + 1)
+        position, last_bin, _ = tree.splits[node_no]
+        feature = FEATURES[position]
+        threshold = bins.highest_value(feature, last_bin)
         n_rows = left[0].n_rows + right[0].n_rows
         return [_Node(node_no, feature, threshold, None, n_rows), *left, *right]
 
-    return subtree(saved[0], 1)
+    return subtree(1)

@@ -17,10 +17,16 @@ from starweave.operators.fallbacks import (
 )
 from starweave.operators.hybrid import HybridModel
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.neighbor_graph import NeighborGraph, heaviest, weighted_mean
+from starweave.operators.neighbor_graph import (
+    REQUEST,
+    NeighborGraph,
+    heaviest,
+    store_reduced,
+    weighted_mean,
+)
 from starweave.operators.neighbors import NeighborModel
 from starweave.operators.recommendations import recommend
-from starweave.plans.joins import lookup, union_all
+from starweave.plans.joins import lookup
 from starweave.plans.scratch import materialize
 from starweave.schema import NEUTRAL_STARS, PAIR
 
@@ -87,8 +93,8 @@ def sweep_neighbor_settings(
             for name, (m, k) in settings.items()
         }
         return (
-            heaviest(per_minimum, [*PAIR, "minimum"], max(ks))
-            .groupBy(*PAIR)
+            heaviest(per_minimum, [*REQUEST, "minimum"], max(ks))
+            .groupBy(*REQUEST)
             .agg(*(weighted_mean(weight).alias(name) for name, weight in weights.items()))
         )
 
@@ -102,7 +108,7 @@ def sweep_neighbor_settings(
         )
 
     parts = graph.neighbor_ratings(held_out.select(*PAIR), max(ks))
-    estimated = lookup(held_out, materialize(union_all(map(estimates, parts))), PAIR)
+    estimated = lookup(held_out, store_reduced(map(estimates, parts)), PAIR)
     results = F.array(*(result(name, *setting) for name, setting in settings.items()))
     return with_history(estimated, matrix).agg(results.alias("results")).select(F.inline("results"))
 

@@ -26,7 +26,8 @@ def multiply_shared(matrix: RatingMatrix, sets: PackedSets, bots: Bots) -> DataF
     businesses = rated_often(matrix, 2)
     if sets.has_copies:
         businesses = materialize(lookup(businesses, sets.sizes, "idx", "left_semi"))
-    counted = PairSums(min_common=2, terms={}, bots=bots.ids).of(Histories.of(matrix, businesses))
+    counts = PairSums(min_common=2, terms={}, bots=bots.ids, fields={})
+    counted = counts.of(Histories.of(matrix, businesses).stored())
     return lookup_both(counted, sets.sizes, "idx")
 
 

@@ -41,6 +41,7 @@ LOW_LIMITS = [
     (baseline, "RATINGS_PER_SALT", 100),
     (buckets, "MAX_BUCKET", 3),
     (histories, "MAX_BASKET", 7),
+    (histories, "MAX_RATERS", 250),
     (joins, "ROWS_PER_SALT", 40),
     (joins, "TILE_ROWS", 30),
     (neighbor_graph, "MAX_REQUESTS", 2),

@@ -6,6 +6,7 @@ A stop leaves every table readable, and running a job again with the same files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.functions.validity import is_usable
 from starweave.operators.profiles import current_profiles
 from starweave.operators.ratings import both_kinds, latest_ratings
 from starweave.plans.concurrency import map_concurrently
@@ -21,7 +22,7 @@ from starweave.sources.tables import current_ratings_table, profile_table
 def store_ratings(spark: SparkSession, ratings_path: str, store_dir: str) -> None:
     """Start the table of current ratings, unless it exists."""
     table = current_ratings_table(spark, store_dir)
-    table.create(latest_ratings(read_ratings(spark, ratings_path)))
+    table.create(read_ratings(spark, ratings_path).where(is_usable()), latest_by="line_no")
 
 
 def upsert_ratings(spark: SparkSession, delivery_path: str, store_dir: str) -> DataFrame:

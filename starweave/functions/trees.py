@@ -66,11 +66,11 @@ def histograms(
         chosen = np.flatnonzero(place > 0)
         columns = (place, weights, residuals, *bins)
         place, weights, residuals, *bins = (column.take(chosen) for column in columns)
-    _, weights, residuals = left_over((bins, weights.astype(float), residuals), trees)
-    terms, start = (weights, weights * residuals), (place.astype(np.intp) - 1) * n_bins
-    sums = np.empty((n_nodes, len(terms), len(bins), n_bins))
-    for feature, column in enumerate(bins):
-        slots = start + column
-        for kind, term in enumerate(terms):
-            sums[:, kind, feature] = np.bincount(slots, term, n_nodes * n_bins).reshape(n_nodes, -1)
-    return sums
+    _, weights, residuals = left_over((bins, weights, residuals), trees)
+    # As the two parts of one complex number, both sums are taken in a single sweep.
+    terms, start = weights.astype(complex), (place.astype(np.intp) - 1) * n_bins
+    np.multiply(weights, residuals, out=terms.imag)
+    sums = np.zeros((len(bins), n_nodes, n_bins), complex)
+    for own, column in zip(sums, bins):
+        np.add.at(own.reshape(-1), start + column, terms)
+    return np.stack([sums.real, sums.imag]).transpose(2, 0, 1, 3).copy()

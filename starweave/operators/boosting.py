@@ -3,6 +3,7 @@
 The trees are fitted to the weighted cells of ``starweave.operators.cells``.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -30,7 +31,13 @@ class BoostedModel:
     @classmethod
     def fit(cls, cells: Cells, params: BoostingParams = BoostingParams()) -> "BoostedModel":
         """Minimize the squared error over the rows behind the cells."""
-        return cls(params, cells.bins, boost(cells, params) if cells.n_rows else [])
+        return cls.fit_each(cells, [params])[0]
+
+    @classmethod
+    def fit_each(cls, cells: Cells, settings: Sequence[BoostingParams]) -> list["BoostedModel"]:
+        """The model that ``fit`` gives for each setting, from shared passes over the cells."""
+        fitted = boost(cells, settings) if cells.n_rows else [[] for _ in settings]
+        return [cls(params, cells.bins, trees) for params, trees in zip(settings, fitted)]
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to rows that have the features."""

@@ -2,13 +2,13 @@
 
 A fit passes over the cells once per tree level. They are therefore cached as blocks of columns
 together with their residuals, and a pass shuffles nothing. The driver sees only histograms, whose
-size depends on the model's settings alone.
+size depends on the model's settings alone. Models that are fitted together share every pass.
 """
 
 import math
 import pickle
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -20,6 +20,7 @@ from pyspark import RDD, StorageLevel, cloudpickle
 
 from starweave.functions.trees import Block, Tree, histograms, left_over, places
 from starweave.operators.cells import BIN_COLUMNS, DEFAULT_MAX_BINS, Cells
+from starweave.plans.concurrency import map_concurrently
 from starweave.plans.scratch import enable_checkpoints
 
 # Tasks carry this module with them, so the executors needn't have the library installed.
@@ -40,6 +41,10 @@ TREES_PER_CHECKPOINT = 7 * TREES_PER_REFRESH
 # Gains within this share of each other are tied, and one below its square is a rounding error.
 TOLERANCE = 1e-9
 
+# A tree in the making: it yields what to sum over the blocks next, and is sent that sum.
+Measure = Callable[[Block], np.ndarray]
+Growth = Generator[Measure, np.ndarray, Tree]
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -85,48 +90,87 @@ def cell_blocks(cells: Cells, ordered: bool = False) -> RDD:
     return table.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def total(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+def total(blocks: RDD, measure: Measure) -> np.ndarray:
     """The sum of an array over all blocks, added up in the order of the partitions."""
     return blocks.map(measure).reduce(add)
 
 
-def boost(cells: Cells, params: BoostingParams) -> list[Tree]:
-    """Fit the first tree to the labels, and each further one to what the earlier ones leave."""
-    n_bins = max(map(len, cells.bins.edges.values())) + 1
-    blocks = cell_blocks(cells, ordered=True)
-    if cells.n_cells <= CELLS_PER_TASK:
+def boost(cells: Cells, settings: Sequence[BoostingParams]) -> list[list[Tree]]:
+    """Per setting, a first tree fitted to the labels and further ones to what the earlier leave."""
+    spark, n_bins = cells.table.sparkSession, max(map(len, cells.bins.edges.values())) + 1
+
+    def alone(params: BoostingParams) -> list[Tree]:
+        blocks = cell_blocks(cells, ordered=True)
         return blocks.mapPartitions(lambda own: _boost_alone(list(own), n_bins, params)).collect()
 
-    enable_checkpoints(cells.table.sparkSession)
-    trees, recent, cached = [], [], []
+    if cells.n_cells <= CELLS_PER_TASK:
+        return map_concurrently(spark, alone, settings)
+    enable_checkpoints(spark)
+    return _boost_across_tasks(cell_blocks(cells, ordered=True), n_bins, settings)
+
+
+def _boost_across_tasks(
+    blocks: RDD, n_bins: int, settings: Sequence[BoostingParams]
+) -> list[list[Tree]]:
+    """Each model has its own view of a block; the views share the arrays of bins and weights."""
+    n_models = len(settings)
+    views = blocks.map(lambda block: [block] * n_models)
+    models, cached, n_applied = [[] for _ in settings], [], 0
     try:
-        for tree_no in range(params.n_trees):
+        for tree_no in range(max(params.n_trees for params in settings)):
             if tree_no % TREES_PER_REFRESH == 0:
-                blocks, recent = blocks.map(partial(left_over, trees=recent)), []
-                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                recent, n_applied = [trees[n_applied:] for trees in models], tree_no
+                views = views.map(lambda own, recent=recent: list(map(left_over, own, recent)))
+                cached.append(views.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 if tree_no % TREES_PER_CHECKPOINT == 0:
-                    blocks.checkpoint()
-            trees.append(_grow(partial(total, blocks), recent, tree_no, n_bins, params))
-            recent.append(trees[-1])
+                    views.checkpoint()
+            growing = {
+                model: _grow(models[model][n_applied:], tree_no, n_bins, params)
+                for model, params in enumerate(settings)
+                if tree_no < params.n_trees
+            }
+            for model, tree in _in_step(growing, partial(_totals, views)):
+                models[model].append(tree)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
-        for blocks in cached:
-            blocks.unpersist()
-    return trees
+        for views in cached:
+            views.unpersist()
+    return models
+
+
+def _totals(views: RDD, measures: dict[int, Measure]) -> dict[int, np.ndarray]:
+    """Each model's ``total`` over its view of the blocks, all in one job."""
+    sums = views.map(lambda own: [measure(own[model]) for model, measure in measures.items()])
+    return dict(zip(measures, sums.reduce(lambda left, right: list(map(add, left, right)))))
 
 
 def _boost_alone(blocks: list[Block], n_bins: int, params: BoostingParams) -> Iterator[Tree]:
     """Cells that fill only one task have no histograms to exchange, and need no job per level."""
+
+    def totals(measures: dict[int, Measure]) -> dict[int, np.ndarray]:
+        return {model: sum(map(measure, blocks)) for model, measure in measures.items()}
+
     for tree_no in range(params.n_trees):
-        tree = _grow(lambda measure: sum(map(measure, blocks)), [], tree_no, n_bins, params)
-        blocks[:] = [left_over(block, [tree]) for block in blocks]
-        yield tree
+        for _, tree in _in_step({0: _grow([], tree_no, n_bins, params)}, totals):
+            blocks[:] = [left_over(block, [tree]) for block in blocks]
+            yield tree
+
+
+def _in_step(growing: dict[int, Growth], totals: Callable) -> Iterator[tuple[int, Tree]]:
+    """Grow a tree per model, with one call of ``totals`` for all that a level needs."""
+    sums = dict.fromkeys(growing)
+    while sums:
+        measures = {}
+        for model, own in sums.items():
+            try:
+                measures[model] = growing[model].send(own)
+            except StopIteration as grown:
+                yield model, grown.value
+        sums = totals(measures) if measures else {}
 
 
-def _grow(
-    total_of: Callable, recent: list[Tree], tree_no: int, n_bins: int, params: BoostingParams
-) -> Tree:
+def _grow(recent: list[Tree], tree_no: int, n_bins: int, params: BoostingParams) -> Growth:
     """One tree. Only the lighter child of a split is summed; the other is the rest of its node."""
     splits, leaves, rate = {}, {}, params.learning_rate if tree_no else 1.0
     seed, cell_share = [params.seed % 2**64, tree_no], params.cell_share
@@ -135,7 +179,7 @@ def _grow(
     # After the first tree, the gain is that of the loss's gradient, which is twice the residual.
     min_gain = params.min_gain / 4 if tree_no else params.min_gain
 
-    def summed(nodes: list[int]) -> dict[int, np.ndarray]:
+    def summed(nodes: list[int]) -> Generator[Measure, np.ndarray, dict[int, np.ndarray]]:
         def measure(block: Block) -> np.ndarray:
             place = places(splits, nodes, block[0])
             if cell_share < 1:
@@ -143,9 +187,9 @@ def _grow(
                 place *= draws.random(len(place)) < cell_share
             return histograms(block, recent, place, len(nodes), n_bins)
 
-        return dict(zip(nodes, total_of(measure)))
+        return dict(zip(nodes, (yield measure)))
 
-    level = summed([1])
+    level = yield from summed([1])
     all_weights, all_sums = level[1]
     leaves[1] = rate * float(all_sums[0].sum() / max(all_weights[0].sum(), 1))
     for depth in range(1, params.max_depth + 1):
@@ -163,7 +207,7 @@ def _grow(
                 lighter.append(2 * node + (sides[1][0] < sides[0][0]))
         if not lighter or depth == params.max_depth:
             break
-        children = summed(lighter)
+        children = yield from summed(lighter)
         level = children | {node ^ 1: level[node // 2] - children[node] for node in children}
     return Tree(splits, leaves)
 

@@ -68,19 +68,14 @@ class Holdout:
         params: BoostingParams = BoostingParams(),
     ) -> tuple[BoostedModel | None, DataFrame]:
         """Fit every depth with every learning rate; return the best model and all errors."""
-
-        def trial(setting: tuple[int, int]) -> tuple[BoostedModel, tuple[float, float]]:
-            depth, percent = setting
-            tried = replace(params, max_depth=depth, learning_rate=percent / 100)
-            model = BoostedModel.fit(self.train, tried)
-            return model, self._errors(model)[-1]
-
         columns = "max_depth int, rate_percent int"
         if self.is_empty:
             return None, self._report({}, columns)
         settings = list(product(depths, rate_percents))
-        models, errors = zip(*map_concurrently(self.train.table.sparkSession, trial, settings))
-        errors = dict(zip(settings, errors))
+        tried = [replace(params, max_depth=depth, learning_rate=n / 100) for depth, n in settings]
+        models = BoostedModel.fit_each(self.train, tried)
+        curves = map_concurrently(self.train.table.sparkSession, self._errors, models)
+        errors = {setting: curve[-1] for setting, curve in zip(settings, curves)}
         return models[settings.index(_best(errors))], self._report(errors, columns)
 
     def _errors(self, model: BoostedModel) -> list[tuple[float, float]]:

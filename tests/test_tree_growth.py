@@ -1,11 +1,14 @@
 """Trees grown from histograms don't depend on how the cells are spread over tasks."""
 
+from dataclasses import replace
+
 import pytest
 
 from starweave.operators import tree_growth
 from starweave.operators.boosting import BoostedModel, BoostingParams
 from starweave.operators.cells import training_cells
 from starweave.operators.explanations import explain_predictions
+from starweave.operators.tuning import Holdout
 from tests.costs import measured
 
 PARAMS = BoostingParams(n_trees=7, max_depth=3)
@@ -35,6 +38,24 @@ def test_many_tasks_grow_the_same_trees_and_shuffle_the_cells_once(spark, traini
         assert all(got.splits[node] == pytest.approx(wanted.splits[node]) for node in wanted.splits)
 
 
+def test_a_search_shares_its_passes_among_the_settings(spark, town, training, monkeypatch):
+    cells, holdout = training[1], Holdout.of(*training, town.validation)
+    monkeypatch.setattr(tree_growth, "CELLS_PER_TASK", cells.n_cells // 2)
+    with measured(spark) as cost:
+        best, _ = holdout.search(depths=(2, 3), params=PARAMS)
+    assert cost.shuffled_rows == cells.n_cells
+    assert cost.n_jobs < 2 * PARAMS.n_trees * PARAMS.max_depth
+    assert best == BoostedModel.fit(cells, best.params)
+
+
+def test_models_fitted_together_equal_those_fitted_alone(training, monkeypatch):
+    cells = training[1]
+    monkeypatch.setattr(tree_growth, "CELLS_PER_TASK", cells.n_cells // 2)
+    settings = [replace(PARAMS, max_depth=1), replace(PARAMS, n_trees=2, cell_share=0.5)]
+    alone = [BoostedModel.fit(cells, params) for params in settings]
+    assert BoostedModel.fit_each(cells, settings) == alone
+
+
 def test_explanations_pass_through_python_once(town, training, capsys):
     features, cells = training
     model = BoostedModel.fit(cells, PARAMS)

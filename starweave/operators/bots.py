@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators import histories
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.sets import IDX_BITS, PackedSets
+from starweave.operators.sets import PackedSets, member_idx
 from starweave.plans.joins import lookup
 from starweave.plans.scratch import materialize
 
@@ -18,13 +18,12 @@ MAX_BOTS = 10
 
 @dataclass(frozen=True)
 class Bots:
-    """The bots' ``ids`` and ``idxs``, and the stored class of each rater set that holds any.
+    """The bots' ``idxs``, and the stored class of each rater set that holds any.
 
     A set's class, the column ``bots``, has one bit for each bot among its members. A single heavy
     user needs none of this, so there are either no bots or several.
     """
 
-    ids: tuple[str, ...] = ()
     idxs: tuple[int, ...] = ()
     classes: DataFrame | None = None
 
@@ -32,17 +31,16 @@ class Bots:
     def of(cls, matrix: RatingMatrix, sets: PackedSets) -> "Bots":
         """Find the bots among the users of the businesses' rater sets."""
         heavy = matrix.users.where(F.col("n_ratings") > histories.MAX_BASKET)
-        heaviest = heavy.orderBy(F.desc("n_ratings"), "user_id").select("user_id", "idx")
+        heaviest = heavy.orderBy(F.desc("n_ratings"), "user_id").select("idx")
         if len(found := heaviest.take(MAX_BOTS)) < 2:
             return cls()
-        ids, idxs = zip(*found)
-        marked = sets.memberships().withColumn("bit", cls(ids, idxs).bit()).where("bit > 0")
-        return cls(ids, idxs, materialize(marked.groupBy("idx").agg(F.bit_or("bit").alias("bots"))))
+        idxs = tuple(bot.idx for bot in found)
+        marked = sets.memberships().withColumn("bit", cls(idxs).bit()).where("bit > 0")
+        return cls(idxs, materialize(marked.groupBy("idx").agg(F.bit_or("bit").alias("bots"))))
 
     def bit(self) -> Column:
         """The bit of a set's ``member``, or 0 if that is no bot."""
-        idx = F.col("member").bitwiseAND((1 << IDX_BITS) - 1)
-        bits = (F.when(idx == bot, 1 << place) for place, bot in enumerate(self.idxs))
+        bits = (F.when(member_idx() == bot, 1 << place) for place, bot in enumerate(self.idxs))
         return F.coalesce(*bits, F.lit(0))
 
     def with_class(self, rows: DataFrame, end: str = "") -> DataFrame:

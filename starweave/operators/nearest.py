@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from starweave.functions.similarity import jaccard
 from starweave.operators.bots import Bots
 from starweave.operators.co_ratings import PairSums
-from starweave.operators.histories import Histories, rated_often
-from starweave.operators.matrix import RatingMatrix
-from starweave.operators.sets import PackedSets
-from starweave.plans.joins import lookup, lookup_both, spread, suffixed, union_all
+from starweave.operators.histories import Histories
+from starweave.operators.matrix import RatingMatrix, RatingTotals
+from starweave.operators.sets import CHUNK_SIZE, PackedSets, member_idx
+from starweave.plans.joins import (
+    countable,
+    lookup,
+    lookup_both,
+    salted_lookup,
+    spread,
+    suffixed,
+    union_all,
+)
 from starweave.plans.ordering import top_k
 from starweave.plans.scratch import materialize
 from starweave.schema import BUSINESS
@@ -23,11 +31,11 @@ def multiply_shared(matrix: RatingMatrix, sets: PackedSets, bots: Bots) -> DataF
 
     Pairs that have nothing but bots in common may be left out.
     """
-    businesses = rated_often(matrix, 2)
-    if sets.has_copies:
-        businesses = materialize(lookup(businesses, sets.sizes, "idx", "left_semi"))
-    counts = PairSums(min_common=2, terms={}, bots=bots.ids, fields={})
-    counted = counts.of(Histories.of(matrix, businesses).stored())
+    raters = sets.memberships().where(F.col("size") > 1)
+    ratings = raters.select(member_idx().alias("user_id"), F.struct("idx").alias("rating"))
+    totals = RatingTotals(matrix.users.withColumn("user_id", F.col("idx")), matrix.businesses)
+    counts = PairSums(min_common=2, terms={}, bots=bots.idxs, fields={})
+    counted = counts.of(Histories.gather(ratings, totals).stored())
     return lookup_both(counted, sets.sizes, "idx")
 
 
@@ -80,7 +88,8 @@ def _singly_shared(sets: PackedSets, strong: DataFrame, k: int) -> DataFrame:
     memberships = sets.memberships().select("member", "idx", "size")
     # One common rater gives a similarity of 1 / size at best.
     closed = strong.where((F.col("rank") == k) & (F.col("similarity") > 1 / F.col("size1")))
-    still_open = lookup(memberships, closed.selectExpr("idx1 AS idx"), "idx", "left_anti")
+    chunks = lookup(sets.sized_chunks, closed.selectExpr("idx1 AS idx"), "idx", "left_anti")
+    still_open = chunks.select(F.explode("members").alias("member"), "idx", "size")
     return _with_smallest(still_open, memberships, F.lit(1), k)
 
 
@@ -98,19 +107,23 @@ def _shared_by_bots(sets: PackedSets, classes: DataFrame, k: int) -> DataFrame:
 def _with_smallest(
     asking: DataFrame, memberships: DataFrame, n_common: Column, k: int
 ) -> DataFrame:
-    """Pair the ``asking`` memberships with the ``k + 1`` smallest sets that have their member."""
+    """Pair each set among the ``asking`` memberships with the ``k`` smallest that it meets."""
     smallest = materialize(
         top_k(memberships, ["member"], ["size", "idx"], k + 1)
         .groupBy("member")
         .agg(F.collect_list(F.struct("idx", "size")).alias("smallest"))
     )
-    asking = spread(suffixed(asking, "1", ["member"]), "idx1", "member")
-    return (
-        lookup(asking, smallest, "member", counts=memberships.groupBy("member").count())
+    asking = countable(spread(suffixed(asking, "1", ["member"]), "idx1", "member"), smallest)
+    # A set's pairs are reduced in one task, or in several if the set is large.
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("size1") / CHUNK_SIZE)).alias("part")
+    pairs = (
+        salted_lookup(asking, smallest, "member")
         .select("*", F.inline("smallest").alias("idx2", "size2"), n_common.alias("n_common"))
         .where(F.col("idx1") != F.col("idx2"))
-        .select(*_COLUMNS)
+        .select(*_COLUMNS, part)
     )
+    pairs = spread(pairs, "idx1", "part").distinct()
+    return top_k(pairs, ["idx1", "part", "n_common"], ["size2", "idx2"], k).select(*_COLUMNS)
 
 
 def _for_all_copies(sets: PackedSets, best: DataFrame, k: int) -> DataFrame:

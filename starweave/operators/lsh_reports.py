@@ -19,7 +19,6 @@ from starweave.operators.lsh import RankHasher, with_crowd_candidates
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import multiply_shared
 from starweave.operators.sets import PAIR_COLUMNS, SET_COLUMNS, PackedSets, n_real_pairs
-from starweave.plans.concurrency import concurrently
 from starweave.plans.joins import lookup, lookup_both, suffixed, tiled_self_join, union_all
 from starweave.plans.scratch import materialize
 from starweave.schema import BUSINESS
@@ -32,9 +31,11 @@ class _Banding:
     """The rater sets filed in buckets under one or more layouts.
 
     Per set and ``n_bands``, the stored table ``filed`` lists the distinct ``buckets``, and
-    ``crowds`` lists the crowded ones among them, if any.
+    ``crowds`` lists the crowded ones among them, if any. The sets are those of the ``matrix``, in
+    which a user's ``idx`` is the rank that the signatures hash.
     """
 
+    matrix: RatingMatrix
     sets: PackedSets
     filed: DataFrame
     buckets: Buckets
@@ -42,11 +43,9 @@ class _Banding:
 
     @classmethod
     def of(cls, matrix: RatingMatrix, layouts: Sequence[int]) -> "_Banding":
-        sets, signatures = concurrently(
-            matrix.spark,
-            lambda: PackedSets.of(matrix, BUSINESS),
-            lambda: materialize(RankHasher.of_users(matrix.users).signatures(matrix.ratings)),
-        )
+        hasher = RankHasher.of_users(matrix.users.drop("idx"))
+        matrix = replace(matrix, users=hasher.ranks.withColumnRenamed("user_idx", "idx"))
+        sets = PackedSets.of(matrix, BUSINESS)
         by_layout = (
             F.struct(
                 F.lit(n_bands).alias("n_bands"),
@@ -54,14 +53,14 @@ class _Banding:
             )
             for n_bands in layouts
         )
-        described = sets.describe(signatures, "business_id")
+        described = hasher.set_signatures(sets)
         filed = materialize(described.select(*SET_COLUMNS, F.inline(F.array(*by_layout))))
         entries = filed.withColumn("bucket", F.explode("buckets")).drop("buckets")
         buckets = Buckets.of(entries, ["bucket", "n_bands"])
         crowds = buckets.crowded.groupBy("idx", "n_bands").agg(
             F.sort_array(F.collect_list("bucket")).alias("crowds")
         )
-        return cls(sets, filed, buckets, materialize(crowds))
+        return cls(matrix, sets, filed, buckets, materialize(crowds))
 
     def listed_candidates(self) -> DataFrame:
         """Per ``n_bands``, the pairs of sets that share a bucket, but no crowded one."""
@@ -92,9 +91,8 @@ class _Banding:
 
 def recall_by_similarity(ratings: DataFrame, n_bands: int = N_BANDS) -> DataFrame:
     """Per ``tenth`` of true similarity: the pairs with a common rater, and the share found."""
-    matrix = RatingMatrix.of_raters(ratings)
-    banding = _Banding.of(matrix, [n_bands])
-    sets, crowds = banding.sets, banding.crowds.drop("n_bands")
+    banding = _Banding.of(RatingMatrix.of_raters(ratings), [n_bands])
+    matrix, sets, crowds = banding.matrix, banding.sets, banding.crowds.drop("n_bands")
     bots, shared_bots = Bots.of(matrix, sets), F.col("bots1").bitwiseAND(F.col("bots2"))
     n_common, n_pairs, n_bots = F.col("n_common"), F.col("n_pairs"), F.bit_count(shared_bots)
 

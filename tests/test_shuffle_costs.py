@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from starweave.operators import lsh_reports
 from starweave.operators.nearest import nearest_businesses
 from starweave.plans.scratch import materialize
 from tests.costs import measured
@@ -32,3 +33,7 @@ def assert_ids_stay_behind(spark, rows, operator):
 
 def test_nearest_businesses_shuffle_no_ids_with_the_ratings(spark, rows):
     assert_ids_stay_behind(spark, rows, lambda ratings: nearest_businesses(ratings, k=2))
+
+
+def test_the_recall_report_shuffles_no_ids_with_the_ratings(spark, rows):
+    assert_ids_stay_behind(spark, rows, lsh_reports.recall_by_similarity)

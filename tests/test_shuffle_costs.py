@@ -5,6 +5,8 @@ import random
 import pytest
 
 from starweave.operators import lsh_reports
+from starweave.operators.co_ratings import co_rating_moments
+from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import nearest_businesses
 from starweave.plans.scratch import materialize
 from tests.costs import measured
@@ -37,3 +39,7 @@ def test_nearest_businesses_shuffle_no_ids_with_the_ratings(spark, rows):
 
 def test_the_recall_report_shuffles_no_ids_with_the_ratings(spark, rows):
     assert_ids_stay_behind(spark, rows, lsh_reports.recall_by_similarity)
+
+
+def test_pair_sums_shuffle_no_ids_with_the_ratings(spark, rows):
+    assert_ids_stay_behind(spark, rows, lambda own: co_rating_moments(RatingMatrix.of_stars(own)))

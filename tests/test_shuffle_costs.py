@@ -1,14 +1,19 @@
 """What the operators shuffle once their tables are too large to broadcast."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from starweave.operators import lsh_reports
+from starweave.operators import lsh_reports, sets
 from starweave.operators.co_ratings import co_rating_moments
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import nearest_businesses
+from starweave.plans.joins import suffixed
 from starweave.plans.scratch import materialize
+from starweave.schema import BUSINESS
 from tests.costs import measured
 from tests.support import assert_same_rows, ratings_of, session_settings
 
@@ -43,3 +48,20 @@ def test_the_recall_report_shuffles_no_ids_with_the_ratings(spark, rows):
 
 def test_pair_sums_shuffle_no_ids_with_the_ratings(spark, rows):
     assert_ids_stay_behind(spark, rows, lambda own: co_rating_moments(RatingMatrix.of_stars(own)))
+
+
+def test_a_set_is_not_shuffled_with_each_of_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(sets, "PAIRS_PER_TILE", 300)
+    draw, raters = random.Random(0), defaultdict(set)
+    for _ in range(40_000):
+        raters[f"b{draw.randrange(30)}"].add(f"u{draw.randrange(3000)}")
+    rated = [(user, business, 1.0) for business in raters for user in raters[business]]
+    packed = sets.PackedSets.of(RatingMatrix.of_raters(ratings_of(spark, rated)), BUSINESS)
+    first, second = (suffixed(packed.sizes, end) for end in "12")
+    pairs = materialize(first.crossJoin(second).where(F.col("idx1") < F.col("idx2")))
+    with session_settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "32"}):
+        with measured(spark) as cost:
+            counted = materialize(packed.count_common(pairs))
+    expected = [(a, b, len(raters[a] & raters[b])) for a, b in combinations(sorted(raters), 2)]
+    assert_same_rows(packed.named_pairs(counted).select("id1", "id2", "n_common"), expected)
+    assert cost.shuffled_bytes < 30 * len(rated)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from starweave.functions.minhash import N_BANDS, N_HASHES, band_length, bands
 from starweave.operators.bots import Bots
-from starweave.operators.buckets import Buckets, share_a_bucket
+from starweave.operators.buckets import Buckets
 from starweave.operators.jaccard import Threshold, smaller_first, verify
 from starweave.operators.lsh import RankHasher, with_crowd_candidates
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.nearest import multiply_shared
 from starweave.operators.sets import PAIR_COLUMNS, SET_COLUMNS, PackedSets, n_real_pairs
-from starweave.plans.joins import lookup, lookup_both, suffixed, tiled_self_join, union_all
+from starweave.plans.joins import lookup, lookup_both, tiled_self_join, union_all
 from starweave.plans.scratch import materialize
 from starweave.schema import BUSINESS
 
@@ -30,14 +30,14 @@ LEVELS = 10
 class _Banding:
     """The rater sets filed in buckets under one or more layouts.
 
-    Per set and ``n_bands``, the stored table ``filed`` lists the distinct ``buckets``, and
-    ``crowds`` lists the crowded ones among them, if any. The sets are those of the ``matrix``, in
-    which a user's ``idx`` is the rank that the signatures hash.
+    The stored table ``signed`` has each set's ``signature``. Per set and ``n_bands``, ``crowds``
+    lists its crowded buckets, if any. The sets are those of the ``matrix``, in which a user's
+    ``idx`` is the rank that the signatures hash.
     """
 
     matrix: RatingMatrix
     sets: PackedSets
-    filed: DataFrame
+    signed: DataFrame
     buckets: Buckets
     crowds: DataFrame
 
@@ -53,14 +53,14 @@ class _Banding:
             )
             for n_bands in layouts
         )
-        described = hasher.set_signatures(sets)
-        filed = materialize(described.select(*SET_COLUMNS, F.inline(F.array(*by_layout))))
+        signed = materialize(hasher.set_signatures(sets))
+        filed = signed.select(*SET_COLUMNS, F.inline(F.array(*by_layout)))
         entries = filed.withColumn("bucket", F.explode("buckets")).drop("buckets")
         buckets = Buckets.of(entries, ["bucket", "n_bands"])
         crowds = buckets.crowded.groupBy("idx", "n_bands").agg(
             F.sort_array(F.collect_list("bucket")).alias("crowds")
         )
-        return cls(matrix, sets, filed, buckets, materialize(crowds))
+        return cls(matrix, sets, signed, buckets, materialize(crowds))
 
     def listed_candidates(self) -> DataFrame:
         """Per ``n_bands``, the pairs of sets that share a bucket, but no crowded one."""
@@ -74,12 +74,16 @@ class _Banding:
         counted = _count_pairs(entries, self.buckets.keys, ["crowds"])
         return counted.where("bucket = array_min(array_intersect(crowds1, crowds2))")
 
-    def layouts_finding(self, pairs: DataFrame) -> DataFrame:
+    def layouts_finding(self, pairs: DataFrame, layouts: Sequence[int]) -> DataFrame:
         """Each pair of sets once for every ``n_bands`` under which it shares a bucket."""
-        filed = self.filed.select("idx", "n_bands", "buckets")
-        first, second = (suffixed(filed, end, keep=["n_bands"]) for end in "12")
-        both = lookup(lookup(pairs, first, "idx1"), second, ["idx2", "n_bands"])
-        return both.where(share_a_bucket())
+
+        def if_shared(n_bands: int) -> Column:
+            buckets = (bands(f"signature{end}", N_HASHES, n_bands) for end in "12")
+            return F.when(F.arrays_overlap(*buckets), n_bands)
+
+        both = lookup_both(pairs, self.signed.select("idx", "signature"), "idx")
+        finding = F.array_compact(F.array(*map(if_shared, layouts)))
+        return both.withColumn("n_bands", F.explode(finding))
 
     def pairs_of_copies(self) -> DataFrame:
         """One row with the ``n_pairs`` of identical sets that a single set stands for."""
@@ -136,6 +140,7 @@ def compare_layouts(
     sets, buckets = banding.sets, banding.buckets
     listed = materialize(banding.listed_candidates())
     similar = verify(sets, with_crowd_candidates(listed, sets, buckets, threshold), threshold)
+    found = banding.layouts_finding(similar, layouts)
     bucket_sizes = (
         buckets.ordinary.unionByName(buckets.crowded)
         .groupBy(*buckets.keys)
@@ -147,7 +152,7 @@ def compare_layouts(
         .selectExpr("n_pairs AS n_candidates", "n_pairs AS n_similar")
         .withColumn("n_bands", F.explode(F.lit(list(layouts)))),
         listed.select("n_bands", n_real_pairs().alias("n_candidates")),
-        banding.layouts_finding(similar).select("n_bands", n_real_pairs().alias("n_similar")),
+        found.select("n_bands", n_real_pairs().alias("n_similar")),
         bucket_sizes.select("n_bands", "bucket_size"),
     ]
     if buckets.has_crowds:

@@ -65,3 +65,7 @@ def test_a_set_is_not_shuffled_with_each_of_its_pairs(spark, monkeypatch):
     expected = [(a, b, len(raters[a] & raters[b])) for a, b in combinations(sorted(raters), 2)]
     assert_same_rows(packed.named_pairs(counted).select("id1", "id2", "n_common"), expected)
     assert cost.shuffled_bytes < 30 * len(rated)
+
+
+def test_the_layout_comparison_shuffles_no_ids_with_the_ratings(spark, rows):
+    assert_ids_stay_behind(spark, rows, lsh_reports.compare_layouts)

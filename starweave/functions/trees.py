@@ -1,5 +1,6 @@
 """A regression tree over feature bins, and what a task does with it on a block of cells."""
 
+import math
 import sys
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,8 +11,15 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so the executors needn't have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Some cells: an array of bins per feature, their weights and their residuals.
-Block = tuple[list[np.ndarray], np.ndarray, np.ndarray]
+# Trees whose thresholds cut the bins into more boxes than this are walked instead of tabulated.
+MAX_BOXES = 500_000
+
+# The user's or the business's half of some cells: an array of bins per feature, which together
+# list the different combinations, and each cell's position in that list.
+Half = tuple[list[np.ndarray], np.ndarray]
+
+# Some cells: their halves, their weights and their residuals.
+Block = tuple[list[Half], np.ndarray, np.ndarray]
 
 
 class Tree(NamedTuple):
@@ -25,10 +33,90 @@ class Tree(NamedTuple):
     leaves: dict[int, float]
 
 
-def places(splits: dict, nodes: Sequence[int], bins: list[np.ndarray]) -> np.ndarray:
-    """Which of the unsplit ``nodes`` each cell reaches, counted from 1; 0 for any other node."""
-    numbers = {node: number for number, node in enumerate(nodes, 1)}
-    found = np.zeros(len(bins[0]), np.min_scalar_type(len(nodes)))
+class Outputs:
+    """The sum of the leaves that a cell reaches in some trees; any other end of a path adds 0.
+
+    The thresholds of all the trees cut the bins into boxes in which that sum is constant. A task
+    tabulates them on first use, so a cell costs the same however many nodes there are.
+    """
+
+    def __init__(self, trees: Sequence[Tree], dtype: np.dtype | type = float):
+        self.trees, self.dtype = [tuple(tree) for tree in trees], dtype
+        self._table, self._by_bin, cuts = None, {}, {}
+        for splits, _ in trees:
+            for feature, last_bin, _ in splits.values():
+                cuts.setdefault(feature, set()).add(last_bin)
+        self._cuts = {feature: np.array(sorted(cuts[feature])) for feature in sorted(cuts)}
+        self._shape = [len(own) + 1 for own in self._cuts.values()]
+        self._steps = {name: math.prod(self._shape[n:]) for n, name in enumerate(self._cuts, 1)}
+
+    @classmethod
+    def places(cls, splits: dict, nodes: Sequence[int]) -> "Outputs":
+        """Which of the unsplit ``nodes`` a cell reaches, counted from 1; 0 for any other node."""
+        numbers = {node: number for number, node in enumerate(nodes, 1)}
+        return cls([Tree(dict(splits), numbers)], np.min_scalar_type(len(nodes)))
+
+    def of_bins(self, bins: list[np.ndarray]) -> np.ndarray:
+        """The sum for each row, given an array of bins per feature."""
+        if math.prod(self._shape) > MAX_BOXES:
+            return sum(_walk(*tree, bins).astype(self.dtype) for tree in self.trees)
+        return _at(self._tabulated(), self._offsets(bins, 0))
+
+    def of_cells(self, halves: list[Half]) -> np.ndarray:
+        """The sum for each cell. Only the halves' different combinations meet the thresholds."""
+        if math.prod(self._shape) > MAX_BOXES:
+            return self.of_bins([own.take(members) for bins, members in halves for own in bins])
+        (user_bins, users), (business_bins, businesses) = halves
+        table = self._tabulated()
+        small = np.min_scalar_type(len(table))
+        boxes = _at(self._offsets(user_bins, 0).astype(small), users)
+        boxes += _at(self._offsets(business_bins, len(user_bins)).astype(small), businesses)
+        return _at(table, boxes)
+
+    def _offsets(self, bins: list[np.ndarray], first_feature: int) -> np.ndarray:
+        offsets = np.zeros(len(bins[0]), np.intp)
+        for feature, own in enumerate(bins, first_feature):
+            if feature in self._cuts:
+                offsets += self._offsets_by_bin(feature).take(own, mode="clip")
+        return offsets
+
+    def _offsets_by_bin(self, feature: int) -> np.ndarray:
+        """The last offset also holds for all higher bins."""
+        if feature not in self._by_bin:
+            cuts = self._cuts[feature]
+            n_passed = cuts.searchsorted(np.arange(cuts[-1] + 2))
+            self._by_bin[feature] = n_passed * self._steps[feature]
+        return self._by_bin[feature]
+
+    def _tabulated(self) -> np.ndarray:
+        if self._table is not None:
+            return self._table
+        table = np.zeros(self._shape, self.dtype)
+        for splits, leaves in self.trees:
+            pending = [(1, {feature: slice(0, n) for feature, n in zip(self._cuts, self._shape)})]
+            while pending:
+                node, box = pending.pop()
+                if node in splits:
+                    feature, last_bin, _ = splits[node]
+                    span, cut = box[feature], self._cuts[feature].searchsorted(last_bin) + 1
+                    left = box | {feature: slice(span.start, min(cut, span.stop))}
+                    right = box | {feature: slice(max(cut, span.start), span.stop)}
+                    pending += [(2 * node, left), (2 * node + 1, right)]
+                elif node in leaves:
+                    table[tuple(box.values())] += leaves[node]
+        self._table = table.reshape(-1)
+        return self._table
+
+
+def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at positions known to be in range, which NumPy clips faster than it checks."""
+    return values.take(positions, mode="clip")
+
+
+def _walk(splits: dict, leaves: dict, bins: list[np.ndarray]) -> np.ndarray:
+    """The value of the leaf that each row reaches, found node by node."""
+    numbers = {node: number for number, node in enumerate(leaves, 1)}
+    found = np.zeros(len(bins[0]), np.min_scalar_type(len(leaves)))
     pending = [(1, np.ones(len(found), bool))]
     while pending:
         node, inside = pending.pop()
@@ -38,39 +126,62 @@ def places(splits: dict, nodes: Sequence[int], bins: list[np.ndarray]) -> np.nda
             pending += [(2 * node, left), (2 * node + 1, inside ^ left)]
         elif node in numbers:
             found += inside.view(np.uint8) * found.dtype.type(numbers[node])
-    return found
+    return np.array([0.0, *leaves.values()]).take(found)
+
 
+def half_of(codes: np.ndarray, shape: Sequence[int]) -> Half:
+    """The half of the cells that have these positions in a grid of bins of this ``shape``."""
+    different, members = np.unique(codes, return_inverse=True)
+    return [compact(own) for own in np.unravel_index(different, shape)], compact(members)
 
-def output(splits: dict, leaves: dict, bins: list[np.ndarray]) -> np.ndarray:
-    """The value of the leaf that each cell reaches."""
-    return np.array([0.0, *leaves.values()]).take(places(splits, list(leaves), bins))
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
 
-def left_over(block: Block, trees: Sequence[Tree]) -> Block:
-    """The block with what these trees leave of its residuals."""
-    bins, weights, residuals = block
-    for tree in trees:
-        residuals = residuals - output(*tree, bins)
-    return bins, weights, residuals
+
+def left_over(block: Block, outputs: Outputs) -> Block:
+    """The block with what these outputs leave of its residuals."""
+    halves, weights, residuals = block
+    return (halves, weights, residuals - outputs.of_cells(halves)) if outputs.trees else block
 
 
 def histograms(
-    block: Block, trees: Sequence[Tree], place: np.ndarray, n_nodes: int, n_bins: int
+    block: Block, outputs: Outputs, place: np.ndarray | None, n_nodes: int, n_bins: int
 ) -> np.ndarray:
-    """The placed cells' weights, and the weighted residuals that the ``trees`` leave, summed.
+    """The placed cells' weights, and the weighted residuals that the ``outputs`` leave, summed.
 
-    The axes are the node, which of the two sums, the feature and the bin.
+    Without a ``place``, all cells are in one node. The axes are the node, which of the two sums,
+    the feature and the bin.
     """
-    bins, weights, residuals = block
-    if not place.all():
+    halves, weights, residuals = block
+    node = 0
+    if place is not None:
         chosen = np.flatnonzero(place > 0)
-        columns = (place, weights, residuals, *bins)
-        place, weights, residuals, *bins = (column.take(chosen) for column in columns)
-    _, weights, residuals = left_over((bins, weights, residuals), trees)
+        halves = [(bins, _at(members, chosen)) for bins, members in halves]
+        weights, residuals = _at(weights, chosen), _at(residuals, chosen)
+        node = _at(place, chosen).astype(np.intp) - 1
+    halves = [(bins, members.astype(np.intp)) for bins, members in halves]
+    _, weights, residuals = left_over((halves, weights, residuals), outputs)
     # As the two parts of one complex number, both sums are taken in a single sweep.
-    terms, start = weights.astype(complex), (place.astype(np.intp) - 1) * n_bins
-    np.multiply(weights, residuals, out=terms.imag)
-    sums = np.zeros((len(bins), n_nodes, n_bins), complex)
-    for own, column in zip(sums, bins):
-        np.add.at(own.reshape(-1), start + column, terms)
+    terms = weights.astype(complex)
+    np.multiply(terms.real, residuals, out=terms.imag)
+    sums = np.array([own for half in halves for own in _by_bin(half, node, terms, n_nodes, n_bins)])
     return np.stack([sums.real, sums.imag]).transpose(2, 0, 1, 3).copy()
+
+
+def _by_bin(
+    half: Half, node: np.ndarray | int, terms: np.ndarray, n_nodes: int, n_bins: int
+) -> list[np.ndarray]:
+    """Per feature, the sums by node and bin; by way of the combinations where those are fewer."""
+    bins, members = half
+
+    def summed(keys: np.ndarray, n_keys: int) -> np.ndarray:
+        sums = np.zeros(n_nodes * n_keys, complex)
+        np.add.at(sums, (node * n_keys + keys).reshape(-1) if n_nodes > 1 else keys, terms)
+        return sums.reshape(n_nodes, n_keys)
+
+    if n_nodes * len(bins[0]) > len(members):
+        return [summed(own.take(members), n_bins) for own in bins]
+    terms, node = summed(members, len(bins[0])).reshape(-1), np.arange(n_nodes)[:, None]
+    return [summed(own, n_bins) for own in bins]

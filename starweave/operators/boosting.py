@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import filesystem
-from starweave.functions.trees import Block, Tree, output, places
+from starweave.functions.trees import Block, Outputs, Tree
 from starweave.operators.cells import Cells, FeatureBins, training_cells
 from starweave.operators.features import FEATURES, FeatureTables
 from starweave.operators.profiles import Profiles
@@ -43,24 +43,25 @@ class BoostedModel:
         """Add the unclipped prediction to rows that have the features."""
         if not self.trees:
             return rows.withColumn(name, F.lit(NEUTRAL_STARS))
-        trees, edges = self.trees, [self.bins.edges[feature] for feature in FEATURES]
+        outputs = [Outputs([tree]) for tree in self.trees]
+        edges = [self.bins.edges[feature] for feature in FEATURES]
 
         @F.arrow_udf("double")
         def boosted_prediction(*features: pa.Array) -> pa.Array:
             bins = [np.searchsorted(*feature, side="right") for feature in zip(edges, features)]
-            return pa.array(sum(output(*tree, bins) for tree in trees))
+            return pa.array(sum(output.of_bins(bins) for output in outputs))
 
         values = (F.col(feature).cast("double") for feature in FEATURES)
         return rows.withColumn(name, boosted_prediction(*values))
 
     def rmse_by_trees(self, cells: Cells) -> list[float]:
         """The error over the rows behind the cells after the first, second, ... tree."""
-        trees = self.trees
+        outputs = [Outputs([tree]) for tree in self.trees]
 
         def squared_errors(block: Block) -> np.ndarray:
-            (bins, weights, residuals), errors = block, []
-            for tree in trees:
-                residuals = residuals - output(*tree, bins)
+            (halves, weights, residuals), errors = block, []
+            for output in outputs:
+                residuals = residuals - output.of_cells(halves)
                 errors.append(np.sum(weights * residuals**2))
             return np.array(errors)
 
@@ -70,12 +71,12 @@ class BoostedModel:
     def leaf_sizes(self, cells: Cells) -> list[dict[int, int]]:
         """Per tree, how many of the rows behind the cells reach each leaf."""
         trees = self.trees
+        places = [Outputs.places(splits, list(leaves)) for splits, leaves in trees]
 
         def counts(block: Block) -> np.ndarray:
-            (bins, weights, _), by_tree = block, []
-            for splits, leaves in trees:
-                reached = places(splits, list(leaves), bins)
-                by_tree.append(np.bincount(reached, weights, len(leaves) + 1)[1:])
+            (halves, weights, _), by_tree = block, []
+            for place, (_, leaves) in zip(places, trees):
+                by_tree.append(np.bincount(place.of_cells(halves), weights, len(leaves) + 1)[1:])
             return np.concatenate(by_tree)
 
         sizes = iter(total(cell_blocks(cells), counts))

@@ -7,22 +7,49 @@ than ratings or combinations of bins, and every rating still counts.
 """
 
 import math
+import sys
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.operators.features import FEATURES, FeatureTables
+from starweave.functions.validity import is_usable
+from starweave.operators.features import FEATURES, FeatureTables, features_of
 from starweave.operators.matrix import RatingTotals
 from starweave.operators.profiles import Profiles
+from starweave.plans import digests
+from starweave.plans.bundles import (
+    BundleJoin,
+    as_bundles,
+    bucket_count,
+    buckets_of,
+    bundles,
+    opened,
+)
+from starweave.plans.concurrency import map_concurrently
 from starweave.plans.ordering import with_sum_before
 from starweave.plans.scratch import materialize
+from starweave.schema import BUSINESS, PAIR, SIDES, USER, Side
+from starweave.session import fixed_width_batches
+
+# Tasks carry this module with them, so the executors needn't have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_MAX_BINS = 256
 
 BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
 
+# Per side, the column that holds the bins of both its features as one number.
+CODES = {side: f"{side.kind}_bins" for side in SIDES}
+
+_RATING = np.dtype([("user", "i8"), ("business", "i8"), ("label", "f8")])
+_CELL = np.dtype([("number", "i8"), ("label", "f8"), ("weight", "i8"), ("variance", "f8")])
+
 
 @dataclass(frozen=True)
 class FeatureBins:
@@ -56,11 +83,22 @@ class FeatureBins:
         )
         return cls({name: edges.get(name, [0.0]) for name in FEATURES})
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``BIN_COLUMNS`` to rows that have the features."""
-        splits = [[-math.inf, *self.edges[name], math.inf] for name in FEATURES]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=FEATURES, outputCols=BIN_COLUMNS)
-        return bucketizer.transform(rows)
+    def assign(self, rows: DataFrame, names: list[str] = FEATURES) -> DataFrame:
+        """Add the ``BIN_COLUMNS`` of the named features to rows that have those."""
+        splits = [[-math.inf, *self.edges[name], math.inf] for name in names]
+        columns = [f"{name}_bin" for name in names]
+        return Bucketizer(splitsArray=splits, inputCols=names, outputCols=columns).transform(rows)
+
+    def shape(self, side: Side) -> list[int]:
+        """The number of bins of each of a side's features."""
+        return [len(self.edges[name]) + 1 for name in features_of(side)]
+
+    def encode(self, rows: DataFrame, side: Side) -> DataFrame:
+        """Replace a side's features by its column of ``CODES``, their position in ``shape``."""
+        names = features_of(side)
+        count, stars = (F.col(f"{name}_bin").cast("long") for name in names)
+        code = (count * self.shape(side)[1] + stars).alias(CODES[side])
+        return self.assign(rows, names).select(*rows.drop(*names).columns, code)
 
     def highest_value(self, feature: str, bin_no: int) -> float:
         """The largest double that ``assign`` puts into a bin other than the last."""
@@ -69,7 +107,7 @@ class FeatureBins:
 
 @dataclass(frozen=True)
 class Cells:
-    """Labelled rows reduced to a stored mean ``label`` and ``weight`` per combination of bins.
+    """Labelled rows reduced to a stored mean ``label`` and ``weight`` per combination of ``CODES``.
 
     ``noise`` is the mean squared distance of the rows' labels from their cell's: the part of any
     model's error that the cells no longer show.
@@ -85,15 +123,35 @@ class Cells:
     @classmethod
     def of(cls, rows: DataFrame, bins: FeatureBins) -> "Cells":
         """Reduce rows of features and ``label`` in one pass."""
-        table = materialize(
-            bins.assign(rows)
-            .groupBy(*BIN_COLUMNS)
-            .agg(
-                F.avg("label").alias("label"),
-                F.count("*").alias("weight"),
-                F.var_pop("label").alias("variance"),
-            )
+        by_cell = reduce(bins.encode, SIDES, rows).groupBy(*CODES.values())
+        cells = by_cell.agg(
+            F.avg("label").alias("label"),
+            F.count("*").alias("weight"),
+            F.var_pop("label").alias("variance"),
         )
+        return cls._stored(cells, bins)
+
+    @classmethod
+    def of_ratings(cls, ratings: DataFrame, features: FeatureTables, bins: FeatureBins) -> "Cells":
+        """Join the ratings to the ``features`` that were built from them, and reduce them.
+
+        Many ratings travel in bundles of numbers, unless two ids or cells would share a number.
+        """
+        n_buckets = bucket_count(features.n_ratings())
+        n_possible = math.prod(n_bins for side in SIDES for n_bins in bins.shape(side))
+
+        def has_digests(side: Side) -> bool:
+            return digests.tells_apart(features.tables[side], side.id)
+
+        fits = n_buckets > 1 and n_possible <= np.iinfo(np.int64).max
+        if fits and all(map_concurrently(ratings.sparkSession, has_digests, SIDES)):
+            with fixed_width_batches(ratings.sparkSession):
+                return cls._stored(_bundled_cells(ratings, features, bins, n_buckets), bins)
+        return cls.of(features.labelled(ratings), bins)
+
+    @classmethod
+    def _stored(cls, cells: DataFrame, bins: FeatureBins) -> "Cells":
+        table = materialize(cells)
         totals = table.agg(
             F.count("*"),
             F.zeroifnull(F.sum("weight")),
@@ -108,6 +166,53 @@ class Cells:
         return math.sqrt(self.noise + between_cells.first()[0])
 
 
+def _bundled_cells(
+    ratings: DataFrame, features: FeatureTables, bins: FeatureBins, n_buckets: int
+) -> DataFrame:
+    """Swap each rating's ids for their ``CODES``, and merge cells before and after a shuffle."""
+    shape = [math.prod(bins.shape(side)) for side in (USER, BUSINESS)]
+    columns = [CODES[USER], CODES[BUSINESS], "label", "weight", "variance"]
+
+    def codes_of(side: Side) -> DataFrame:
+        return bins.encode(features.tables[side], side).select(
+            digests.digest(side.id).alias("key"),
+            F.col(CODES[side]).alias("value"),
+            F.col("n_ratings").alias("count"),
+        )
+
+    def deal_cells(rated: np.ndarray) -> pa.Table:
+        numbers = rated["user"] * shape[1] + rated["business"]
+        cells = _merged(numbers, rated["label"], np.ones(len(rated)), 0.0)
+        return bundles(cells, buckets_of(cells["number"], n_buckets))
+
+    def finish(bundled: pa.Table) -> pa.Table:
+        parts = opened(bundled, _CELL)
+        cells = _merged(*(parts[name] for name in _CELL.names))
+        numbers, *moments = (cells[name] for name in _CELL.names)
+        return pa.table([*divmod(numbers, shape[1]), *moments], names=columns)
+
+    users, businesses = codes_of(USER), codes_of(BUSINESS)
+    by_user = BundleJoin.of(users, "user", n_buckets)
+    by_business = BundleJoin.of(businesses, "business", n_buckets)
+    rows = ratings.where(is_usable()).select(*map(digests.digest, PAIR), "stars")
+    rows = as_bundles(rows.toDF(*_RATING.names), _RATING, by_user.deal)
+    rows = by_user.apply(rows, _RATING, users, by_business.deal)
+    rows = by_business.apply(rows, _RATING, businesses, deal_cells)
+    schema = "{} bigint, {} bigint, {} double, {} bigint, {} double".format(*columns)
+    return rows.groupBy("bucket").applyInArrow(finish, schema)
+
+
+def _merged(
+    numbers: np.ndarray, labels: np.ndarray, weights: np.ndarray, variances: np.ndarray | float
+) -> np.ndarray:
+    """One record per cell number, from the mean labels, weights and variances of its parts."""
+    different, cell = np.unique(numbers, return_inverse=True)
+    weight = np.bincount(cell, weights)
+    label = np.bincount(cell, weights * labels) / weight
+    variance = np.bincount(cell, weights * (variances + (labels - label[cell]) ** 2)) / weight
+    return np.rec.fromarrays([different, label, weight, variance], dtype=_CELL)
+
+
 def _row_mean(value: Column) -> Column:
     """Aggregate: the mean of a cell's value over the rows behind the cells; 0 without any."""
     return F.zeroifnull(F.sum(value * F.col("weight")) / F.sum("weight"))
@@ -121,6 +226,6 @@ def training_cells(
 ) -> tuple[FeatureTables, Cells]:
     """Join the ratings to their features and reduce them, logging the rows without a profile."""
     features = FeatureTables.build(ratings, profiles, totals)
-    cells = Cells.of(features.labelled(ratings), FeatureBins.fit(features, max_bins))
+    cells = Cells.of_ratings(ratings, features, FeatureBins.fit(features, max_bins))
     features.report_unprofiled(cells.n_rows)
     return features, cells

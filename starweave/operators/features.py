@@ -98,10 +98,13 @@ class FeatureTables:
         rows = replace_keys(ratings.where(is_usable()), tables, counts)
         return rows.select(*FEATURES, F.col("stars").alias("label"))
 
+    def n_ratings(self) -> int:
+        """How many usable ratings the tables were built from."""
+        return self.tables[BUSINESS].agg(F.sum("n_ratings")).first()[0] or 0
+
     def report_unprofiled(self, n_kept: int) -> int:
         """Log and return how many ratings ``for_training`` left out, given how many it kept."""
-        n_usable = self.tables[BUSINESS].agg(F.sum("n_ratings")).first()[0] or 0
-        n_left_out = n_usable - n_kept
+        n_left_out = self.n_ratings() - n_kept
         level = logging.WARNING if n_left_out else logging.INFO
         logger.log(level, "%d training rows lack a user or business profile", n_left_out)
         return n_left_out

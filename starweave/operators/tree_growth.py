@@ -17,11 +17,13 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import functions as F
 
-from starweave.functions.trees import Block, Tree, histograms, left_over, places
-from starweave.operators.cells import BIN_COLUMNS, DEFAULT_MAX_BINS, Cells
+from starweave.functions.trees import Block, Outputs, Tree, compact, half_of, histograms, left_over
+from starweave.operators.cells import BIN_COLUMNS, CODES, DEFAULT_MAX_BINS, Cells
 from starweave.plans.concurrency import map_concurrently
 from starweave.plans.scratch import enable_checkpoints
+from starweave.session import fixed_width_batches
 
 # Tasks carry this module with them, so the executors needn't have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELLS_PER_TASK = 500_000
 
 # This many Arrow batches make a block that still fits a processor's cache.
-BATCHES_PER_BLOCK = 6
+BATCHES_PER_BLOCK = 12
 
 # The residuals are cached anew after this many trees. Until then each pass applies the new trees.
 TREES_PER_REFRESH = 5
@@ -75,19 +77,25 @@ class BoostingParams:
 
 def cell_blocks(cells: Cells, ordered: bool = False) -> RDD:
     """The cells with their labels as residuals; ``ordered`` ones let a seed repeat a fit."""
-    table, n_batches = cells.table.select(*BIN_COLUMNS, "weight", "label"), BATCHES_PER_BLOCK
+    table, n_batches = cells.table.select(*CODES.values(), "weight", "label"), BATCHES_PER_BLOCK
+    shapes = [cells.bins.shape(side) for side in CODES]
     if ordered:
         n_cores = table.sparkSession.sparkContext.defaultParallelism
         n_tasks = min(math.ceil(cells.n_cells / CELLS_PER_TASK), n_cores)
-        table = table.repartition(n_tasks, *BIN_COLUMNS).sortWithinPartitions(*BIN_COLUMNS)
+        user, business = map(F.col, CODES.values())
+        # One number sorts much faster than several columns.
+        position = user * float(math.prod(shapes[1])) + business
+        table = table.repartition(n_tasks, user).sortWithinPartitions(position)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, n_batches)):
-            *counts, labels = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-            *bins, weights = (n.astype(np.min_scalar_type(int(n.max()))) for n in counts)
-            yield pa.record_batch({"block": [pickle.dumps((bins, weights, labels))]})
+            columns = pa.Table.from_batches(some).columns
+            *codes, weights, labels = (column.to_numpy() for column in columns)
+            block = (list(map(half_of, codes, shapes)), compact(weights), labels)
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    return table.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    with fixed_width_batches(table.sparkSession):
+        return table.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
 def total(blocks: RDD, measure: Measure) -> np.ndarray:
@@ -119,13 +127,13 @@ def _boost_across_tasks(
     try:
         for tree_no in range(max(params.n_trees for params in settings)):
             if tree_no % TREES_PER_REFRESH == 0:
-                recent, n_applied = [trees[n_applied:] for trees in models], tree_no
+                recent, n_applied = [Outputs(trees[n_applied:]) for trees in models], tree_no
                 views = views.map(lambda own, recent=recent: list(map(left_over, own, recent)))
                 cached.append(views.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 if tree_no % TREES_PER_CHECKPOINT == 0:
                     views.checkpoint()
             growing = {
-                model: _grow(models[model][n_applied:], tree_no, n_bins, params)
+                model: _grow(Outputs(models[model][n_applied:]), tree_no, n_bins, params)
                 for model, params in enumerate(settings)
                 if tree_no < params.n_trees
             }
@@ -152,8 +160,9 @@ def _boost_alone(blocks: list[Block], n_bins: int, params: BoostingParams) -> It
         return {model: sum(map(measure, blocks)) for model, measure in measures.items()}
 
     for tree_no in range(params.n_trees):
-        for _, tree in _in_step({0: _grow([], tree_no, n_bins, params)}, totals):
-            blocks[:] = [left_over(block, [tree]) for block in blocks]
+        for _, tree in _in_step({0: _grow(Outputs([]), tree_no, n_bins, params)}, totals):
+            outputs = Outputs([tree])
+            blocks[:] = [left_over(block, outputs) for block in blocks]
             yield tree
 
 
@@ -170,7 +179,7 @@ def _in_step(growing: dict[int, Growth], totals: Callable) -> Iterator[tuple[int
         sums = totals(measures) if measures else {}
 
 
-def _grow(recent: list[Tree], tree_no: int, n_bins: int, params: BoostingParams) -> Growth:
+def _grow(recent: Outputs, tree_no: int, n_bins: int, params: BoostingParams) -> Growth:
     """One tree. Only the lighter child of a split is summed; the other is the rest of its node."""
     splits, leaves, rate = {}, {}, params.learning_rate if tree_no else 1.0
     seed, cell_share = [params.seed % 2**64, tree_no], params.cell_share
@@ -180,11 +189,13 @@ def _grow(recent: list[Tree], tree_no: int, n_bins: int, params: BoostingParams)
     min_gain = params.min_gain / 4 if tree_no else params.min_gain
 
     def summed(nodes: list[int]) -> Generator[Measure, np.ndarray, dict[int, np.ndarray]]:
+        places, takes_all = Outputs.places(splits, nodes), not splits and cell_share == 1
+
         def measure(block: Block) -> np.ndarray:
-            place = places(splits, nodes, block[0])
+            place = None if takes_all else places.of_cells(block[0])
             if cell_share < 1:
-                draws = np.random.default_rng([*seed, *(int(bins[0]) for bins in block[0])])
-                place *= draws.random(len(place)) < cell_share
+                first = (int(own[members[0]]) for bins, members in block[0] for own in bins)
+                place *= np.random.default_rng([*seed, *first]).random(len(place)) < cell_share
             return histograms(block, recent, place, len(nodes), n_bins)
 
         return dict(zip(nodes, (yield measure)))

@@ -56,6 +56,12 @@ class Outputs:
         numbers = {node: number for number, node in enumerate(nodes, 1)}
         return cls([Tree(dict(splits), numbers)], np.min_scalar_type(len(nodes)))
 
+    @classmethod
+    def sides(cls, cuts: Sequence[tuple[int, int]]) -> "Outputs":
+        """1 plus a number whose bit n is set for cells beyond the n-th feature and last bin."""
+        stumps = [Tree({1: (*cut, 0.0)}, {3: 2**n}) for n, cut in enumerate(cuts)]
+        return cls([Tree({}, {1: 1}), *stumps], np.min_scalar_type(2 ** len(cuts)))
+
     def of_bins(self, bins: list[np.ndarray]) -> np.ndarray:
         """The sum for each row, given an array of bins per feature."""
         if math.prod(self._shape) > MAX_BOXES:
@@ -155,12 +161,11 @@ def histograms(
     the feature and the bin.
     """
     halves, weights, residuals = block
-    node = 0
-    if place is not None:
+    if place is not None and not place.all():
         chosen = np.flatnonzero(place > 0)
         halves = [(bins, _at(members, chosen)) for bins, members in halves]
-        weights, residuals = _at(weights, chosen), _at(residuals, chosen)
-        node = _at(place, chosen).astype(np.intp) - 1
+        weights, residuals, place = (_at(own, chosen) for own in (weights, residuals, place))
+    node = 0 if place is None else (place - 1).astype(np.intp)
     halves = [(bins, members.astype(np.intp)) for bins, members in halves]
     _, weights, residuals = left_over((halves, weights, residuals), outputs)
     # As the two parts of one complex number, both sums are taken in a single sweep.

@@ -3,8 +3,12 @@
 A fit passes over the cells once per tree level. They are therefore cached as blocks of columns
 together with their residuals, and a pass shuffles nothing. The driver sees only histograms, whose
 size depends on the model's settings alone. Models that are fitted together share every pass.
+
+The pass for a root also sums both sides of its likeliest splits. If the best split, which is still
+chosen from the exact sums, is one of those, the next level needs no pass of its own.
 """
 
+import gc
 import math
 import pickle
 import sys
@@ -40,12 +44,16 @@ TREES_PER_REFRESH = 5
 # The residuals are stored after this many trees, which bounds the work lost with an executor.
 TREES_PER_CHECKPOINT = 7 * TREES_PER_REFRESH
 
+# The pass for a root sums the cells apart by their sides of this many likely splits.
+LIKELY_SPLITS = 3
+
 # Gains within this share of each other are tied, and one below its square is a rounding error.
 TOLERANCE = 1e-9
 
-# A tree in the making: it yields what to sum over the blocks next, and is sent that sum.
+# A tree in the making: it yields what to sum over the blocks next, and is sent that sum. It
+# returns the tree and an outlook: an estimate of the histograms of the next tree's root.
 Measure = Callable[[Block], np.ndarray]
-Growth = Generator[Measure, np.ndarray, Tree]
+Growth = Generator[Measure, np.ndarray, tuple[Tree, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -124,6 +132,7 @@ def _boost_across_tasks(
     n_models = len(settings)
     views = blocks.map(lambda block: [block] * n_models)
     models, cached, n_applied = [[] for _ in settings], [], 0
+    likely = [[] for _ in settings]
     try:
         for tree_no in range(max(params.n_trees for params in settings)):
             if tree_no % TREES_PER_REFRESH == 0:
@@ -133,12 +142,13 @@ def _boost_across_tasks(
                 if tree_no % TREES_PER_CHECKPOINT == 0:
                     views.checkpoint()
             growing = {
-                model: _grow(Outputs(models[model][n_applied:]), tree_no, n_bins, params)
-                for model, params in enumerate(settings)
+                model: _grow(Outputs(trees[n_applied:]), tree_no, n_bins, params, likely[model])
+                for model, (trees, params) in enumerate(zip(models, settings))
                 if tree_no < params.n_trees
             }
-            for model, tree in _in_step(growing, partial(_totals, views)):
+            for model, (tree, outlook) in _in_step(growing, partial(_totals, views)):
                 models[model].append(tree)
+                likely[model] = _likely_splits(outlook, settings[model].min_leaf_ratings)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -149,8 +159,20 @@ def _boost_across_tasks(
 
 def _totals(views: RDD, measures: dict[int, Measure]) -> dict[int, np.ndarray]:
     """Each model's ``total`` over its view of the blocks, all in one job."""
-    sums = views.map(lambda own: [measure(own[model]) for model, measure in measures.items()])
-    return dict(zip(measures, sums.reduce(lambda left, right: list(map(add, left, right)))))
+
+    def of_task(blocks: Iterator[list[Block]]) -> Iterator[dict[int, np.ndarray]]:
+        # A worker collects garbage between tasks. Searching all its modules for some would take
+        # about as long as a pass.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        sums = dict.fromkeys(measures, 0)
+        for own in blocks:
+            for model, measure in measures.items():
+                sums[model] += measure(own[model])
+        yield sums
+
+    by_task = views.mapPartitions(of_task).collect()
+    return {model: sum(sums[model] for sums in by_task) for model in measures}
 
 
 def _boost_alone(blocks: list[Block], n_bins: int, params: BoostingParams) -> Iterator[Tree]:
@@ -160,13 +182,13 @@ def _boost_alone(blocks: list[Block], n_bins: int, params: BoostingParams) -> It
         return {model: sum(map(measure, blocks)) for model, measure in measures.items()}
 
     for tree_no in range(params.n_trees):
-        for _, tree in _in_step({0: _grow(Outputs([]), tree_no, n_bins, params)}, totals):
+        for _, (tree, _) in _in_step({0: _grow(Outputs([]), tree_no, n_bins, params, [])}, totals):
             outputs = Outputs([tree])
             blocks[:] = [left_over(block, outputs) for block in blocks]
             yield tree
 
 
-def _in_step(growing: dict[int, Growth], totals: Callable) -> Iterator[tuple[int, Tree]]:
+def _in_step(growing: dict[int, Growth], totals: Callable) -> Iterator[tuple[int, tuple]]:
     """Grow a tree per model, with one call of ``totals`` for all that a level needs."""
     sums = dict.fromkeys(growing)
     while sums:
@@ -179,7 +201,9 @@ def _in_step(growing: dict[int, Growth], totals: Callable) -> Iterator[tuple[int
         sums = totals(measures) if measures else {}
 
 
-def _grow(recent: Outputs, tree_no: int, n_bins: int, params: BoostingParams) -> Growth:
+def _grow(
+    recent: Outputs, tree_no: int, n_bins: int, params: BoostingParams, likely: list[tuple]
+) -> Growth:
     """One tree. Only the lighter child of a split is summed; the other is the rest of its node."""
     splits, leaves, rate = {}, {}, params.learning_rate if tree_no else 1.0
     seed, cell_share = [params.seed % 2**64, tree_no], params.cell_share
@@ -188,24 +212,26 @@ def _grow(recent: Outputs, tree_no: int, n_bins: int, params: BoostingParams) ->
     # After the first tree, the gain is that of the loss's gradient, which is twice the residual.
     min_gain = params.min_gain / 4 if tree_no else params.min_gain
 
-    def summed(nodes: list[int]) -> Generator[Measure, np.ndarray, dict[int, np.ndarray]]:
-        places, takes_all = Outputs.places(splits, nodes), not splits and cell_share == 1
+    def by_place(places: Outputs, n_places: int) -> Measure:
+        takes_all = not splits and not likely and cell_share == 1
 
         def measure(block: Block) -> np.ndarray:
             place = None if takes_all else places.of_cells(block[0])
             if cell_share < 1:
                 first = (int(own[members[0]]) for bins, members in block[0] for own in bins)
                 place *= np.random.default_rng([*seed, *first]).random(len(place)) < cell_share
-            return histograms(block, recent, place, len(nodes), n_bins)
+            return histograms(block, recent, place, n_places, n_bins)
 
-        return dict(zip(nodes, (yield measure)))
+        return measure
 
-    level = yield from summed([1])
+    by_sides = yield by_place(Outputs.sides(likely), 2 ** len(likely))
+    level, ready, spreads = {1: by_sides.sum(axis=0)}, {}, {}
     all_weights, all_sums = level[1]
     leaves[1] = rate * float(all_sums[0].sum() / max(all_weights[0].sum(), 1))
     for depth in range(1, params.max_depth + 1):
         lighter = []
         for node, sums in level.items():
+            spreads[node] = sums[0]
             features = np.sort(random.permutation(len(BIN_COLUMNS))[:n_features])
             if best := _best_split(sums, features, params.min_leaf_ratings, min_gain):
                 feature, last_bin, gain, sides = best
@@ -216,11 +242,46 @@ def _grow(recent: Outputs, tree_no: int, n_bins: int, params: BoostingParams) ->
                 for child, (weight, residual) in enumerate(sides, 2 * node):
                     leaves[child] = rate * residual / weight
                 lighter.append(2 * node + (sides[1][0] < sides[0][0]))
+                spreads.update(enumerate(_divided(sums[0], feature, last_bin), 2 * node))
+                if node == 1 and (feature, last_bin) in likely:
+                    side = np.arange(len(by_sides)) >> likely.index((feature, last_bin)) & 1
+                    ready = {child: by_sides[side == child % 2].sum(axis=0) for child in lighter}
         if not lighter or depth == params.max_depth:
             break
-        children = yield from summed(lighter)
+        if lighter[0] in ready:
+            children = ready
+        else:
+            by_child = yield by_place(Outputs.places(splits, lighter), len(lighter))
+            children = dict(zip(lighter, by_child))
         level = children | {node ^ 1: level[node // 2] - children[node] for node in children}
-    return Tree(splits, leaves)
+    fitted = sum(value * spreads.get(node, all_weights) for node, value in leaves.items())
+    return Tree(splits, leaves), np.stack([all_weights, all_sums - fitted])
+
+
+def _divided(weights: np.ndarray, feature: int, last_bin: int) -> list[np.ndarray]:
+    """A node's weights by bin on each side of a split, were its features independent."""
+    passing = np.where(np.arange(weights.shape[1]) <= last_bin, weights[feature], 0)
+    left = weights * (passing.sum() / weights[feature].sum())
+    left[feature] = passing
+    return [left, weights - left]
+
+
+def _likely_splits(outlook: np.ndarray, min_leaf: int) -> list[tuple[int, int]]:
+    """The feature and last bin to the left of the splits that promise most."""
+    gains, _, _ = _gains(outlook, min_leaf, 0)
+    best = np.argsort(-gains, axis=None, kind="stable")[:LIKELY_SPLITS]
+    return [divmod(int(position), gains.shape[1]) for position in best if gains.flat[position]]
+
+
+def _gains(sums: np.ndarray, min_leaf: int, min_gain: float) -> tuple[np.ndarray, ...]:
+    """The variance that each split removes, 0 if it isn't allowed, and the sums of its sides."""
+    is_filled = sums[0] > 0
+    left = np.cumsum(sums * is_filled, axis=-1)
+    right, weight = left[..., -1:] - left, max(left[0, 0, -1], 1)
+    step = left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1)
+    gains = left[0] * right[0] * (step / weight) ** 2
+    allowed = is_filled & (np.minimum(left[0], right[0]) >= min_leaf)
+    return np.where(allowed & (gains >= max(min_gain, TOLERANCE**2)), gains, 0), left, right
 
 
 def _best_split(
@@ -230,16 +291,9 @@ def _best_split(
 
     Ties go to the earlier feature and then to the lower bin.
     """
-    sums = sums[:, features]
-    is_filled = sums[0] > 0
-    left = np.cumsum(sums * is_filled, axis=-1)
-    right, weight = left[..., -1:] - left, left[0, 0, -1]
-    step = left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1)
-    gains = left[0] * right[0] * (step / weight) ** 2
-    allowed = is_filled & (np.minimum(left[0], right[0]) >= min_leaf)
-    gains = np.where(allowed & (gains >= max(min_gain, TOLERANCE**2)), gains, 0)
+    gains, left, right = _gains(sums[:, features], min_leaf, min_gain)
     if not gains.any():
         return None
     row, last_bin = divmod(int(np.argmax(gains >= gains.max() * (1 - TOLERANCE))), gains.shape[1])
     sides = [side[:, row, last_bin].tolist() for side in (left, right)]
-    return int(features[row]), last_bin, float(gains[row, last_bin] * weight), sides
+    return int(features[row]), last_bin, float(gains[row, last_bin] * left[0, 0, -1]), sides

@@ -79,6 +79,23 @@ class Outputs:
         boxes += _at(self._offsets(business_bins, len(user_bins)).astype(small), businesses)
         return _at(table, boxes)
 
+    def of_lines(
+        self, bins: list[np.ndarray], lengths: np.ndarray | int, feature: int, along: np.ndarray
+    ) -> np.ndarray:
+        """The sum for each cell of lines that start at ``bins`` and run ``along`` a feature."""
+        if math.prod(self._shape) > MAX_BOXES:
+            by_cell = [own.repeat(lengths) for own in bins]
+            by_cell[feature] = along
+            return self.of_bins(by_cell)
+        boxes = self._offsets(bins, 0).repeat(lengths)
+        if feature in self._cuts:
+            boxes += _at(self._offsets_by_bin(feature), along)
+        return _at(self._tabulated(), boxes)
+
+    def first_bins(self, feature: int) -> np.ndarray:
+        """The bins of a feature from which on the sum can be another, beginning with 0."""
+        return np.array([-1, *self._cuts.get(feature, [])]) + 1
+
     def _offsets(self, bins: list[np.ndarray], first_feature: int) -> np.ndarray:
         offsets = np.zeros(len(bins[0]), np.intp)
         for feature, own in enumerate(bins, first_feature):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave import filesystem
+from starweave.functions.lines import lined, placed_weights, remainder
 from starweave.functions.trees import Block, Outputs, Tree
 from starweave.operators.cells import Cells, FeatureBins, training_cells
 from starweave.operators.features import FEATURES, FeatureTables
@@ -59,9 +60,9 @@ class BoostedModel:
         outputs = [Outputs([tree]) for tree in self.trees]
 
         def squared_errors(block: Block) -> np.ndarray:
-            (halves, weights, residuals), errors = block, []
+            block, errors = lined(block), []
             for output in outputs:
-                residuals = residuals - output.of_cells(halves)
+                *_, weights, residuals = block = remainder(block, output)
                 errors.append(np.sum(weights * residuals**2))
             return np.array(errors)
 
@@ -74,9 +75,9 @@ class BoostedModel:
         places = [Outputs.places(splits, list(leaves)) for splits, leaves in trees]
 
         def counts(block: Block) -> np.ndarray:
-            (halves, weights, _), by_tree = block, []
+            block, by_tree = lined(block), []
             for place, (_, leaves) in zip(places, trees):
-                by_tree.append(np.bincount(place.of_cells(halves), weights, len(leaves) + 1)[1:])
+                by_tree.append(placed_weights(block, place, len(leaves)))
             return np.concatenate(by_tree)
 
         sizes = iter(total(cell_blocks(cells), counts))

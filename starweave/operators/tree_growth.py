@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import functions as F
 
+from starweave.functions.lines import lined, placed_histograms, remainder
 from starweave.functions.trees import Block, Outputs, Tree, compact, half_of, histograms, left_over
 from starweave.operators.cells import BIN_COLUMNS, CODES, DEFAULT_MAX_BINS, Cells
 from starweave.plans.concurrency import map_concurrently
@@ -129,15 +130,20 @@ def _boost_across_tasks(
     blocks: RDD, n_bins: int, settings: Sequence[BoostingParams]
 ) -> list[list[Tree]]:
     """Each model has its own view of a block; the views share the arrays of bins and weights."""
-    n_models = len(settings)
-    views = blocks.map(lambda block: [block] * n_models)
+    samples = [params.cell_share < 1 for params in settings]
+
+    def views_of(block: Block) -> list:
+        whole = lined(block)
+        return [block if is_sampled else whole for is_sampled in samples]
+
+    views = blocks.map(views_of)
     models, cached, n_applied = [[] for _ in settings], [], 0
     likely = [[] for _ in settings]
     try:
         for tree_no in range(max(params.n_trees for params in settings)):
             if tree_no % TREES_PER_REFRESH == 0:
                 recent, n_applied = [Outputs(trees[n_applied:]) for trees in models], tree_no
-                views = views.map(lambda own, recent=recent: list(map(left_over, own, recent)))
+                views = views.map(lambda own, recent=recent: list(map(remainder, own, recent)))
                 cached.append(views.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 if tree_no % TREES_PER_CHECKPOINT == 0:
                     views.checkpoint()
@@ -213,13 +219,12 @@ def _grow(
     min_gain = params.min_gain / 4 if tree_no else params.min_gain
 
     def by_place(places: Outputs, n_places: int) -> Measure:
-        takes_all = not splits and not likely and cell_share == 1
-
         def measure(block: Block) -> np.ndarray:
-            place = None if takes_all else places.of_cells(block[0])
-            if cell_share < 1:
-                first = (int(own[members[0]]) for bins, members in block[0] for own in bins)
-                place *= np.random.default_rng([*seed, *first]).random(len(place)) < cell_share
+            if cell_share == 1:
+                return placed_histograms(block, recent, places, n_places, n_bins)
+            place = places.of_cells(block[0])
+            first = (int(own[members[0]]) for bins, members in block[0] for own in bins)
+            place *= np.random.default_rng([*seed, *first]).random(len(place)) < cell_share
             return histograms(block, recent, place, n_places, n_bins)
 
         return measure

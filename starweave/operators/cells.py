@@ -8,8 +8,9 @@ than ratings or combinations of bins, and every rating still counts.
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,15 @@ BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
 # Per side, the column that holds the bins of both its features as one number.
 CODES = {side: f"{side.kind}_bins" for side in SIDES}
 
+# Many cells are stored in runs of up to this many per row.
+CELLS_PER_RUN = 8_000
+
+# The cells of one user code and this many business codes share a bucket. That keeps their lines
+# whole, and bounds what a common user code brings to one task.
+CODES_TOGETHER = 4096
+
+_COLUMNS = [CODES[USER], CODES[BUSINESS], "label", "weight", "variance"]
+_RUNS = "place double, records binary, n_cells bigint, label double, weight bigint, variance double"
 _RATING = np.dtype([("user", "i8"), ("business", "i8"), ("label", "f8")])
 _CELL = np.dtype([("number", "i8"), ("label", "f8"), ("weight", "i8"), ("variance", "f8")])
 
@@ -93,6 +103,10 @@ class FeatureBins:
         """The number of bins of each of a side's features."""
         return [len(self.edges[name]) + 1 for name in features_of(side)]
 
+    def n_codes(self, side: Side) -> int:
+        """How many combinations of bins a side has."""
+        return math.prod(self.shape(side))
+
     def encode(self, rows: DataFrame, side: Side) -> DataFrame:
         """Replace a side's features by its column of ``CODES``, their position in ``shape``."""
         names = features_of(side)
@@ -111,6 +125,9 @@ class Cells:
 
     ``noise`` is the mean squared distance of the rows' labels from their cell's: the part of any
     model's error that the cells no longer show.
+
+    Many cells are stored as ``runs`` of packed ``records``, each with its ``place`` among all cells
+    from 0 to below 1. The ``table`` then unpacks those whenever it is read.
     """
 
     bins: FeatureBins
@@ -119,6 +136,7 @@ class Cells:
     n_rows: int
     mean_label: float
     noise: float
+    runs: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, bins: FeatureBins) -> "Cells":
@@ -146,19 +164,20 @@ class Cells:
         fits = n_buckets > 1 and n_possible <= np.iinfo(np.int64).max
         if fits and all(map_concurrently(ratings.sparkSession, has_digests, SIDES)):
             with fixed_width_batches(ratings.sparkSession):
-                return cls._stored(_bundled_cells(ratings, features, bins, n_buckets), bins)
+                return cls._of_runs(_bundled_cells(ratings, features, bins, n_buckets), bins)
         return cls.of(features.labelled(ratings), bins)
 
     @classmethod
     def _stored(cls, cells: DataFrame, bins: FeatureBins) -> "Cells":
         table = materialize(cells)
-        totals = table.agg(
-            F.count("*"),
-            F.zeroifnull(F.sum("weight")),
-            _row_mean(F.col("label")),
-            _row_mean(F.col("variance")),
-        )
-        return cls(bins, table, *totals.first())
+        return cls(bins, table, *_totals(table.withColumn("n_cells", F.lit(1))))
+
+    @classmethod
+    def _of_runs(cls, runs: DataFrame, bins: FeatureBins) -> "Cells":
+        runs = materialize(runs)
+        schema = "{} bigint, {} bigint, {} double, {} bigint, {} double".format(*_COLUMNS)
+        table = runs.mapInArrow(partial(unpacked, n_codes=bins.n_codes(BUSINESS)), schema)
+        return cls(bins, table, *_totals(runs), runs)
 
     def label_stddev(self) -> float:
         """The population standard deviation of the rows' labels."""
@@ -166,12 +185,26 @@ class Cells:
         return math.sqrt(self.noise + between_cells.first()[0])
 
 
+def unpacked(runs: Iterator[pa.RecordBatch], n_codes: int) -> Iterator[pa.RecordBatch]:
+    """A batch of cells for each run, given the businesses' number of codes."""
+    for batch in runs:
+        for records in batch["records"]:
+            cells = np.frombuffer(records.as_buffer(), _CELL)
+            numbers, *moments = (cells[name].copy() for name in _CELL.names)
+            yield pa.record_batch([*divmod(numbers, n_codes), *moments], names=_COLUMNS)
+
+
+def _totals(cells: DataFrame) -> tuple[int, int, float, float]:
+    """The numbers of cells and of rows, the mean label and the noise."""
+    counts = (F.zeroifnull(F.sum(name)) for name in ("n_cells", "weight"))
+    return cells.agg(*counts, _row_mean(F.col("label")), _row_mean(F.col("variance"))).first()
+
+
 def _bundled_cells(
     ratings: DataFrame, features: FeatureTables, bins: FeatureBins, n_buckets: int
 ) -> DataFrame:
     """Swap each rating's ids for their ``CODES``, and merge cells before and after a shuffle."""
-    shape = [math.prod(bins.shape(side)) for side in (USER, BUSINESS)]
-    columns = [CODES[USER], CODES[BUSINESS], "label", "weight", "variance"]
+    n_codes, run_length = bins.n_codes(BUSINESS), CELLS_PER_RUN
 
     def codes_of(side: Side) -> DataFrame:
         return bins.encode(features.tables[side], side).select(
@@ -181,15 +214,19 @@ def _bundled_cells(
         )
 
     def deal_cells(rated: np.ndarray) -> pa.Table:
-        numbers = rated["user"] * shape[1] + rated["business"]
+        numbers = rated["user"] * n_codes + rated["business"]
         cells = _merged(numbers, rated["label"], np.ones(len(rated)), 0.0)
-        return bundles(cells, buckets_of(cells["number"], n_buckets))
+        first = cells["number"] - cells["number"] % n_codes % CODES_TOGETHER
+        return bundles(cells, buckets_of(first, n_buckets))
 
     def finish(bundled: pa.Table) -> pa.Table:
         parts = opened(bundled, _CELL)
         cells = _merged(*(parts[name] for name in _CELL.names))
-        numbers, *moments = (cells[name] for name in _CELL.names)
-        return pa.table([*divmod(numbers, shape[1]), *moments], names=columns)
+        bucket, runs = bundled["bucket"][0].as_py(), []
+        for start in range(0, len(cells), run_length):
+            place = (bucket + start / len(cells)) / n_buckets
+            runs.append({"place": place, **_run_of(cells[start : start + run_length])})
+        return pa.Table.from_pylist(runs)
 
     users, businesses = codes_of(USER), codes_of(BUSINESS)
     by_user = BundleJoin.of(users, "user", n_buckets)
@@ -198,8 +235,18 @@ def _bundled_cells(
     rows = as_bundles(rows.toDF(*_RATING.names), _RATING, by_user.deal)
     rows = by_user.apply(rows, _RATING, users, by_business.deal)
     rows = by_business.apply(rows, _RATING, businesses, deal_cells)
-    schema = "{} bigint, {} bigint, {} double, {} bigint, {} double".format(*columns)
-    return rows.groupBy("bucket").applyInArrow(finish, schema)
+    return rows.groupBy("bucket").applyInArrow(finish, _RUNS)
+
+
+def _run_of(cells: np.ndarray) -> dict:
+    """The packed cells, with the sums and means that spare unpacking them for ``_totals``."""
+    return {
+        "records": cells.tobytes(),
+        "n_cells": len(cells),
+        "label": np.average(cells["label"], weights=cells["weight"]),
+        "weight": cells["weight"].sum(),
+        "variance": np.average(cells["variance"], weights=cells["weight"]),
+    }
 
 
 def _merged(

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from starweave.functions.lines import lined, placed_histograms, remainder
 from starweave.functions.trees import Block, Outputs, Tree, compact, half_of, histograms, left_over
-from starweave.operators.cells import BIN_COLUMNS, CODES, DEFAULT_MAX_BINS, Cells
+from starweave.operators.cells import BIN_COLUMNS, CODES, DEFAULT_MAX_BINS, Cells, unpacked
 from starweave.plans.concurrency import map_concurrently
 from starweave.plans.scratch import enable_checkpoints
+from starweave.schema import BUSINESS
 from starweave.session import fixed_width_batches
 
 # Tasks carry this module with them, so the executors needn't have the library installed.
@@ -86,24 +87,31 @@ class BoostingParams:
 
 def cell_blocks(cells: Cells, ordered: bool = False) -> RDD:
     """The cells with their labels as residuals; ``ordered`` ones let a seed repeat a fit."""
-    table, n_batches = cells.table.select(*CODES.values(), "weight", "label"), BATCHES_PER_BLOCK
-    shapes = [cells.bins.shape(side) for side in CODES]
-    if ordered:
-        n_cores = table.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(math.ceil(cells.n_cells / CELLS_PER_TASK), n_cores)
-        user, business = map(F.col, CODES.values())
-        # One number sorts much faster than several columns.
-        position = user * float(math.prod(shapes[1])) + business
-        table = table.repartition(n_tasks, user).sortWithinPartitions(position)
+    spark, names = cells.table.sparkSession, [*CODES.values(), "weight", "label"]
+    shapes, n_codes = [cells.bins.shape(side) for side in CODES], cells.bins.n_codes(BUSINESS)
+    n_tasks = min(math.ceil(cells.n_cells / CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+    n_tasks, n_batches = max(n_tasks, 1), BATCHES_PER_BLOCK
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, n_batches)):
-            columns = pa.Table.from_batches(some).columns
+            columns = pa.Table.from_batches(some).select(names).columns
             *codes, weights, labels = (column.to_numpy() for column in columns)
             block = (list(map(half_of, codes, shapes)), compact(weights), labels)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    with fixed_width_batches(table.sparkSession):
+    if cells.runs is not None:
+        task = (F.col("place") * n_tasks).cast("int")
+        runs = cells.runs.repartitionById(n_tasks, task).sortWithinPartitions("place")
+        blocks = runs.mapInArrow(lambda own: pack(unpacked(own, n_codes)), "block binary")
+        return blocks.rdd.map(lambda row: pickle.loads(row.block))
+
+    table = cells.table.select(*names)
+    if ordered:
+        user, business = map(F.col, CODES.values())
+        # One number sorts much faster than several columns.
+        position = user * float(n_codes) + business
+        table = table.repartition(n_tasks, user).sortWithinPartitions(position)
+    with fixed_width_batches(spark):
         return table.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 

@@ -1,6 +1,6 @@
 """Counts by id skip Spark's small first hash map, and leave the session as it was."""
 
-from starweave.operators import matrix
+from starweave.operators import features, matrix
 from starweave.plans.scratch import materialize
 
 TWO_MAPS = "spark.sql.codegen.aggregate.map.twolevel.enabled"
@@ -21,3 +21,9 @@ def test_rating_totals_use_one_hash_map(spark, town, monkeypatch):
     seen = settings_at_writes(matrix, monkeypatch)
     matrix.RatingMatrix.of_stars(town.train)
     assert (seen, spark.conf.get(TWO_MAPS)) == ({"false"}, "true")
+
+
+def test_feature_tables_use_one_hash_map(spark, town, monkeypatch):
+    seen = settings_at_writes(features, monkeypatch)
+    features.FeatureTables.build(town.train, town.profiles)
+    assert (seen, spark.conf.get(TWO_MAPS)) == ({"false"}, "true")

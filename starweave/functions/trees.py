@@ -158,6 +158,18 @@ def half_of(codes: np.ndarray, shape: Sequence[int]) -> Half:
     return [compact(own) for own in np.unravel_index(different, shape)], compact(members)
 
 
+def predictions(outputs: Sequence[Outputs], bins: list[np.ndarray]) -> np.ndarray:
+    """Each row's sum of the outputs, which are asked once about each combination of bins."""
+    members = np.zeros(len(bins[0]), np.intp)
+    for own in bins:
+        codes = members * (own.max(initial=0) + 1) + own
+        different, members = np.unique(codes, return_inverse=True)
+    examples = np.empty(len(different), np.intp)
+    examples[members] = np.arange(len(members))
+    combinations = [own[examples] for own in bins]
+    return sum(output.of_bins(combinations) for output in outputs)[members]
+
+
 def compact(counts: np.ndarray) -> np.ndarray:
     """Whole numbers from 0 up, in the smallest type that holds them."""
     return counts.astype(np.min_scalar_type(int(counts.max())))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starweave import filesystem
 from starweave.functions.lines import lined, placed_weights, remainder
-from starweave.functions.trees import Block, Outputs, Tree
+from starweave.functions.trees import Block, Outputs, Tree, predictions
 from starweave.operators.cells import Cells, FeatureBins, training_cells
 from starweave.operators.features import FEATURES, FeatureTables
 from starweave.operators.profiles import Profiles
@@ -50,7 +50,7 @@ class BoostedModel:
         @F.arrow_udf("double")
         def boosted_prediction(*features: pa.Array) -> pa.Array:
             bins = [np.searchsorted(*feature, side="right") for feature in zip(edges, features)]
-            return pa.array(sum(output.of_bins(bins) for output in outputs))
+            return pa.array(predictions(outputs, bins))
 
         values = (F.col(feature).cast("double") for feature in FEATURES)
         return rows.withColumn(name, boosted_prediction(*values))
